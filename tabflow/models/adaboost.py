@@ -51,5 +51,4 @@ class AdaBoost:
 def _contributions(log_mean_weight: float, block: Block):
     signed_margin = np.where(block.label == 1, block.margin, -block.margin)
     mass = on_grid(block.weight * np.exp(-signed_margin - log_mean_weight))
-    terms = np.array([mass * block.label, mass, block.weight])
-    return lambda _: (np.arange(len(mass)), terms)
+    return lambda _: (mass * block.label, mass)

@@ -30,7 +30,7 @@ BLOCK_ROWS = 131_072
 MAX_CONTINGENCY_GRID = 1 << 24
 # A pass is shared out so that a task has at least this many cells to visit, if there are idle
 # cores, and never holds more than this many bytes of sums.
-TASK_CELLS = 8_000_000
+TASK_CELLS = 12_000_000
 TASK_BYTES = 128 << 20
 CHECKPOINT_EVERY = 10
 
@@ -202,8 +202,8 @@ def _describe(train: DataFrame, max_bins: int) -> Layout:
     evenly_ranked = F.transform(ranks, lambda p: values[(p * (F.size(values) - 1)).cast("int")])
     levels = F.when(F.size(different) <= max_bins, different).otherwise(evenly_ranked)
     per_feature = (
-        train.where(F.pmod(fingerprint, F.lit(n_distinct)) < EDGE_SAMPLE_ROWS)
-        .select("features")
+        train.select("features")
+        .where(F.pmod(fingerprint, F.lit(n_distinct)) < EDGE_SAMPLE_ROWS)
         .distinct()
         .select(F.posexplode("features").alias("feature", "value"))
         .groupBy("feature")

@@ -7,7 +7,7 @@ the start of the wave. Leaf values are then fitted to the residuals of all earli
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.models.binned import MAX_BINS, BinnedTable, Block, ContingencyTable, Layout, Sums, Table
-from tabflow.models.growth import MASS, TARGET, TreeRules, grow_trees, on_grid
+from tabflow.models.growth import TARGET_BITS, TreeRules, grow_trees, on_grid
 from tabflow.models.trees import Tree, TreeEnsemble
 from tabflow.operators.metrics import roc_auc
 from tabflow.runtime.session import literal_table
@@ -27,7 +27,9 @@ from tabflow.runtime.session import literal_table
 WAVE_STEP = 0.5
 MAX_WAVE_TREES = 64
 # Leaf values count as settled when a pass moves none by more than this share of the largest.
-SETTLED = 0.02
+SETTLED = 0.05
+# A Newton step on the log-odds overshoots wildly where the model is already almost certain.
+MAX_STEP = 10.0
 
 
 class EarlyStopped(NamedTuple):
@@ -41,8 +43,10 @@ class EarlyStopped(NamedTuple):
 class GradientBoosting:
     """Boosted trees, stochastic if ``row_share`` or ``feature_share`` is below 1.
 
-    Rows are redrawn every ``redraw_every`` rounds and features for every tree. ``min_child_weight``
-    bounds a leaf's summed curvature. ``trees_per_wave=1`` gives textbook boosting.
+    Rows are redrawn every ``redraw_every`` rounds and features for every tree. Splits fit the
+    residuals by least squares and leave at least ``min_leaf_rows`` rows a side. If ``min_child_weight``
+    is set, they are second-order instead and leave that much summed curvature a side.
+    ``trees_per_wave=1`` gives textbook boosting.
     """
 
     rounds: int = 100
@@ -50,7 +54,7 @@ class GradientBoosting:
     max_leaves: int | None = None
     max_depth: int | None = None
     min_leaf_rows: int = 20
-    min_child_weight: float = 1e-3
+    min_child_weight: float | None = None
     min_gain: float = 0.0
     l2: float = 0.0
     row_share: float = 1.0
@@ -94,71 +98,69 @@ class GradientBoosting:
         rules = TreeRules(
             max_depth=self.max_depth,
             max_leaves=self.max_leaves,
-            min_leaf_rows=self.min_leaf_rows,
-            min_leaf_mass=self.min_child_weight,
+            min_leaf_mass=self.min_child_weight or self.min_leaf_rows,
             min_gain=self.min_gain,
             l2=self.l2,
             features_per_tree=max(1, round(self.feature_share * len(table.layout.levels))),
             seed=self.seed,
         )
-        width = self.trees_per_wave or min(MAX_WAVE_TREES, max(1, int(WAVE_STEP / self.rate)))
-        if isinstance(table, ContingencyTable):
-            width = self.trees_per_wave or 1
+        # Passes over a table of counts cost next to nothing, so there is no call for waves.
+        fitting = 1 if isinstance(table, ContingencyTable) else int(WAVE_STEP / self.rate)
+        width = self.trees_per_wave or min(max(fitting, 1), MAX_WAVE_TREES)
         bias = _prior_log_odds(table.layout)
         for first in range(0, self.rounds, width):
             numbers = range(first, min(first + width, self.rounds))
-            trees = grow_trees(table, numbers, rules, partial(self._contributions, bias))
-            trees = [tree._replace(value=self._step(tree.value) * tree.is_leaf) for tree in trees]
-            trees = self._settle(table, dict(zip(numbers, trees)), bias)
+            shapes = grow_trees(table, numbers, rules, partial(self._contributions, bias))
+            trees = self._fit_leaves(table, dict(zip(numbers, shapes)), bias)
             table.add_trees(trees)
             yield trees
 
-    def _settle(self, table: Table, wave: dict[int, Tree], bias: float) -> list[Tree]:
-        """Refit each tree's leaves to the residuals that the wave's earlier trees leave.
+    def _fit_leaves(self, table: Table, shapes: dict[int, Tree], bias: float) -> list[Tree]:
+        """Give each leaf a Newton step on the residuals that all earlier trees leave.
 
-        One pass refits all trees against the others' current values. Each pass makes one more tree
-        exact and shrinks the error of the rest factorially, so a few passes are enough.
+        One pass refits all trees of the wave against the others' current values. Each pass makes one
+        more tree exact and shrinks the error of the rest factorially, so a few passes are enough.
         """
-        for _ in range(len(wave) - 1):
-            moved = 0.0
-            for number, sums in table.aggregate([dict(wave)], partial(self._leaf_sums, bias)):
-                value = self._step(sums)
+        wave = {number: tree._replace(value=np.zeros(len(tree.left))) for number, tree in shapes.items()}
+        for _ in shapes:
+            moved = largest = 0.0
+            for number, (residual, curvature) in table.aggregate([wave], partial(self._leaf_sums, bias)):
+                step = residual / np.maximum(curvature + self.l2, 1e-9)
+                value = self.rate * step.clip(-MAX_STEP, MAX_STEP)
                 moved = max(moved, np.abs(value - wave[number].value).max())
+                largest = max(largest, np.abs(value).max())
                 wave[number] = wave[number]._replace(value=value)
-            if moved <= SETTLED * max(np.abs(tree.value).max() for tree in wave.values()):
+            if moved <= SETTLED * largest:
                 break
         return list(wave.values())
 
-    def _step(self, sums: np.ndarray) -> np.ndarray:
-        return self.rate * sums[TARGET] / np.maximum(sums[MASS] + self.l2, 1e-3)
-
     def _bag(self, block: Block, number: int) -> np.ndarray:
         """How many of the rows that each block row stands for are drawn for a tree."""
         if self.row_share == 1:
             return block.weight
         generator = np.random.default_rng([self.seed, 0, number // self.redraw_every, block.number])
-        drawn = (generator.random(len(block.weight)) < self.row_share).astype(np.int64)
+        drawn = (generator.random(len(block.weight), np.float32) < self.row_share).astype(np.int64)
         merged = np.flatnonzero(block.weight > 1)
         drawn[merged] = generator.binomial(block.weight[merged], self.row_share)
         return drawn
 
-    def _contributions(self, bias: float, block: Block):
-        per_row = np.vstack([_derivatives(block.label, bias + block.margin), np.ones(len(block.label))])
+    def _contributions(self, bias: float, block: Block) -> Callable:
+        residual, curvature = _derivatives(block.label, bias + block.margin)
+        residual = on_grid(residual, TARGET_BITS)
 
         def for_tree(number: int) -> tuple[np.ndarray, np.ndarray]:
             drawn = self._bag(block, number)
-            rows = np.flatnonzero(drawn)
-            return rows, per_row.take(rows, axis=1) * drawn[rows]
+            return drawn * residual, drawn * curvature if self.min_child_weight else drawn
 
         return for_tree
 
     def _leaf_sums(self, bias: float, block: Block, waves: Sequence[dict[int, Tree]]) -> Sums:
-        margin = block.margin
+        margin = bias + block.margin
         for number, tree in waves[0].items():
             leaf = tree.route(block.bins)
-            terms = _derivatives(block.label, bias + margin) * self._bag(block, number)
+            terms = _derivatives(block.label, margin) * self._bag(block, number)
             yield number, np.array([np.bincount(leaf, term, len(tree.left)) for term in terms])
-            margin = margin + tree.value[leaf]
+            margin += tree.value[leaf]
 
 
 def learning_curve(model: TreeEnsemble, holdout: DataFrame, skip: int = 0) -> DataFrame:

@@ -29,17 +29,15 @@ class _Forest:
     def fit(self, train: DataFrame) -> TreeEnsemble:
         """The model's score is the mean over trees of the positive share in the row's leaf."""
         with BinnedTable.of(train, self.max_bins) as table:
-            layout = table.layout
+            layout, numbers = table.layout, range(self.n_trees)
             rules = TreeRules(
                 max_depth=self.max_depth,
-                min_leaf_rows=self.min_leaf_rows,
+                min_leaf_mass=self.min_leaf_rows,
                 features_per_node=self.features_per_node or math.isqrt(len(layout.levels)),
                 random_cuts=self.random_cuts,
                 seed=self.seed,
             )
-            trees = table.solve(
-                lambda rows: grow_trees(rows, range(self.n_trees), rules, self._contributions)
-            )
+            trees = table.solve(lambda rows: grow_trees(rows, numbers, rules, self._contributions))
         # On a handful of rows a bootstrap sample can be empty.
         trees = [tree for tree in trees if tree.value[MASS, 0] > 0]
         votes = [t._replace(value=t.value[TARGET] / t.value[MASS] / len(trees)) for t in trees]
@@ -50,8 +48,7 @@ class _Forest:
             drawn = block.weight
             if self.bootstrap:
                 drawn = np.random.default_rng([self.seed, 0, number, block.number]).poisson(drawn)
-            rows = np.flatnonzero(drawn)
-            return rows, np.array([drawn * block.label, drawn, drawn], float).take(rows, axis=1)
+            return drawn * block.label, drawn
 
         return for_tree
 

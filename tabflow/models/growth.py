@@ -2,9 +2,14 @@
 
 In a pass, every task sums its rows into histograms by tree, node, feature and bin. The histograms
 are shuffled by tree and group of features, the reducers search them, and only each node's best
-split is collected. Forests, AdaBoost and gradient boosting differ only in what a row contributes.
+split is collected.
+
+Forests, AdaBoost and gradient boosting differ only in what a row contributes: a *target* and a
+*mass*. A split is worth the rise in ``target ** 2 / mass`` summed over nodes. With labels as targets
+that is the fall in Gini impurity, and with residuals the fall in squared error.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,16 +20,15 @@ import numpy as np
 from tabflow.models.binned import Block, Layout, Sums, Table
 from tabflow.models.trees import Tree
 
-# What is summed per node. A split is worth the rise in TARGET ** 2 / MASS: with labels and weights
-# that is the fall in Gini impurity, with residuals and curvatures the fall in loss.
-TARGET, MASS, ROWS = range(3)
-# The columns of a table of splits; the sums of the left and right child follow.
-_GAIN, _FEATURE, _CUT = range(3)
-_LEFT, _RIGHT = slice(3, 6), slice(6, 9)
+TARGET, MASS = range(2)
+# The columns of a table of splits: then come the target and mass of the left and the right child.
+_GAIN, _FEATURE, _CUT, _CHILDREN = range(4)
 # Features are handled in groups of about this many cells, which fit the processor's cache.
 _GROUP_CELLS = 32_768
+# Targets of whole masses are multiples of 2 ** -TARGET_BITS, and no larger than their mass.
+TARGET_BITS = 16
 
-# Given a block, a function from a tree's number to the rows it learns from and their three terms.
+# Given a block, a function from a tree's number to the target and the mass of each row.
 Contributions = Callable[[Block], Callable[[int], tuple[np.ndarray, np.ndarray]]]
 
 
@@ -34,7 +38,6 @@ class TreeRules:
 
     max_depth: int | None = None
     max_leaves: int | None = None
-    min_leaf_rows: int = 1
     min_leaf_mass: float = 1e-9
     min_gain: float = 0.0
     l2: float = 0.0
@@ -45,53 +48,47 @@ class TreeRules:
 
 
 class _Request(NamedTuple):
-    """A tree's open nodes, and the features they may test, in groups.
+    """A tree's open nodes and the features they may test, in groups of ``step``.
 
-    A group has a row per feature, and either a column per node or one column that all share.
+    ``features`` has a row per feature, and either a column per node or one that all nodes share.
     """
 
     number: int
     tree: Tree
     nodes: np.ndarray
-    groups: list[np.ndarray]
+    features: np.ndarray
+    step: int
 
 
-def on_grid(values: np.ndarray) -> np.ndarray:
-    """Round to multiples of 2 ** -24. Their sums are exact, whichever task adds them first."""
-    return np.rint(values * 2.0**24) / 2.0**24
+def on_grid(values: np.ndarray, bits: int = 24) -> np.ndarray:
+    """Round to multiples of ``2 ** -bits``. Their sums are exact, whichever task adds them first."""
+    return np.rint(values * 2.0**bits) * 2.0**-bits
 
 
 def grow_trees(
     table: Table, numbers: Iterable[int], rules: TreeRules, contributions: Contributions
 ) -> list[Tree]:
-    """Grow one tree per number. Each tree's ``value`` holds its nodes' sums, one row per term.
+    """Grow one tree per number. A tree's ``value`` holds its nodes' targets and masses, as two rows.
 
     When a level has more splits than ``max_leaves`` allows, those with the highest gain are made.
     """
     layout = table.layout
     widths = np.array([len(levels) for levels in layout.levels])
-    root = Tree(np.zeros(1, int), np.full(1, np.inf), np.zeros(1, int), np.zeros((3, 1)), 0)
+    widest, levels = int(widths.max()), _cut_levels(layout) if rules.random_cuts else None
+    root = Tree(np.zeros(1, int), np.full(1, np.inf), np.zeros(1, int), None, 0)
     trees = dict.fromkeys(numbers, root)
-    open_nodes = {number: np.zeros(1, int) for number in trees}
+    open_nodes = dict.fromkeys(trees, root.left)
     while open_nodes:
-        requests, cells, size = [], 0, 0
+        requests, cells, size = {}, 0, 0
         for number, nodes in open_nodes.items():
-            tree = trees[number]
-            share = tree.value[ROWS, nodes].sum() / layout.n_rows if tree.depth else 1.0
+            tree, histogram = trees[number]._replace(value=None), len(nodes) * widest
             features = _draw_features(rules, widths, number, tree.depth, len(nodes))
-            histogram = len(nodes) * widths.max()
-            step = int(max(1, _GROUP_CELLS // max(histogram, share * layout.block_rows)))
-            groups = [features[i : i + step] for i in range(0, len(features), step)]
-            requests.append(_Request(number, tree._replace(value=None), nodes, groups))
-            cells += len(features) * (share * layout.n_distinct + 3 * histogram)
-            size += len(features) * histogram * 24
-        found = table.aggregate(
-            requests,
-            partial(_histograms, contributions, widths),
-            partial(_search, {r.number: r for r in requests}, rules, _cut_levels(rules, layout)),
-            cells=cells,
-            size=size,
-        )
+            requests[number] = _Request(number, tree, nodes, features, max(1, _GROUP_CELLS // histogram))
+            cells += len(features) * (layout.n_distinct + 3 * histogram)
+            size += len(features) * histogram * 16
+        summarize = partial(_histograms, contributions, widths)
+        search = partial(_search, requests, rules, levels)
+        found = table.aggregate(list(requests.values()), summarize, search, cells=cells, size=size)
         for number, splits in _best_per_tree(found):
             trees[number], nodes = _split(trees[number], open_nodes.pop(number), splits, rules)
             if len(nodes):
@@ -99,24 +96,20 @@ def grow_trees(
     return list(trees.values())
 
 
-def _draw_features(
-    rules: TreeRules, widths: np.ndarray, number: int, depth: int, n_nodes: int
-) -> np.ndarray:
+def _draw_features(rules: TreeRules, widths: np.ndarray, number: int, depth: int, n_nodes: int) -> np.ndarray:
     if rules.features_per_node:
         lots = np.random.default_rng([rules.seed, 1, number, depth]).random((len(widths), n_nodes))
-        return np.argsort(lots, axis=0)[: rules.features_per_node]
+        return lots.argsort(axis=0)[: rules.features_per_node]
     # Features of similar width go together, so that narrow ones get narrow histograms.
-    features = np.argsort(widths, kind="stable")
+    features = widths.argsort(kind="stable")
     if rules.features_per_tree and rules.features_per_tree < len(widths):
         lots = np.random.default_rng([rules.seed, 2, number]).permutation(len(widths))
         features = features[lots < rules.features_per_tree]
     return features[:, None]
 
 
-def _cut_levels(rules: TreeRules, layout: Layout) -> np.ndarray | None:
-    """The value of every bin of every feature, which only random cuts need."""
-    if not rules.random_cuts:
-        return None
+def _cut_levels(layout: Layout) -> np.ndarray:
+    """The value of every bin of every feature."""
     width = max(map(len, layout.levels))
     return np.array([np.pad(row, (0, width - len(row)), "edge") for row in layout.levels])
 
@@ -124,27 +117,49 @@ def _cut_levels(rules: TreeRules, layout: Layout) -> np.ndarray | None:
 def _histograms(
     contributions: Contributions, widths: np.ndarray, block: Block, requests: Sequence[_Request]
 ) -> Sums:
-    """One block's sums per tree and feature group, as term by feature by node by bin."""
+    """One block's sums per tree and group of features: by term, feature and node, up to each bin."""
     for_tree = contributions(block)
-    for number, tree, nodes, groups in requests:
-        rows, terms = for_tree(number)
+    for number, tree, nodes, features, step in requests:
         slot_of = np.full(len(tree.left), -1)
         slot_of[nodes] = np.arange(len(nodes))
-        slots = slot_of[tree.route(block.bins, rows)]
-        inside = np.flatnonzero(slots >= 0)
-        rows, slots = rows[inside], slots[inside]
-        terms = np.tile(terms.take(inside, axis=1), len(groups[0]))
-        for group, features in enumerate(groups):
-            if features.shape[1] == 1:
-                bins = block.bins[features[:, 0]].take(rows, axis=1)
-            else:
-                bins = block.bins[features[:, slots], rows]
-            shape = (len(features), len(nodes), widths[features].max())
-            cell = np.arange(shape[0])[:, None] * (shape[1] * shape[2]) + slots * shape[2]
-            cell += bins
-            n_cells = shape[0] * shape[1] * shape[2]
-            sums = [np.bincount(cell.ravel(), term[: cell.size], n_cells) for term in terms]
-            yield (number, group), np.array(sums, float).reshape(3, *shape)
+        slots = slot_of.take(tree.route(block.bins))
+        target, mass = (term * (slots >= 0) for term in for_tree(number))
+        # Rows without mass add nothing. Leaving them out pays only when they are the majority.
+        rows = np.flatnonzero(mass)
+        if features.shape[1] > 1:
+            bins = block.bins[features[:, slots[rows]], rows]
+        elif 2 * len(rows) < len(mass):
+            bins = block.bins[features[:, 0]].take(rows, axis=1, mode="clip")
+        else:
+            bins, rows = block.bins[features[:, 0]], slice(None)
+        add_up = _adder(target[rows], mass[rows], np.maximum(slots[rows], 0), len(nodes))
+        for first in range(0, len(features), step):
+            group = slice(first, first + step)
+            yield (number, first), add_up(bins[group], widths[features[group]].max())
+
+
+def _adder(target: np.ndarray, mass: np.ndarray, slots: np.ndarray, n_nodes: int) -> Callable:
+    """A function from some features' bins to the running sums of both terms over those bins."""
+
+    def running(term: np.ndarray, bins: np.ndarray, width: int) -> np.ndarray:
+        starts = slots * width
+        sums = [np.bincount(starts + feature, term, n_nodes * width) for feature in bins]
+        return np.array(sums, float).reshape(-1, n_nodes, width).cumsum(axis=-1)
+
+    # Counting is most of the cost of a fit. Where one double holds both sums exactly, the mass in
+    # its high bits and the target in its low ones, it is done once instead of twice.
+    bits = math.frexp(mass.sum())[1]
+    if mass.dtype.kind != "i" or 2 * bits + 1 + TARGET_BITS > 53:
+        return lambda bins, width: np.array([running(term, bins, width) for term in (target, mass)])
+    spacing = 2.0 ** (bits + 1)
+    both = mass * spacing + target
+
+    def unpacked(bins: np.ndarray, width: int) -> np.ndarray:
+        sums = running(both, bins, width)
+        masses = np.rint(sums / spacing)
+        return np.array([sums - masses * spacing, masses])
+
+    return unpacked
 
 
 def _search(
@@ -153,48 +168,44 @@ def _search(
     """The best split of each node among the complete histograms that one reducer holds."""
 
     def splits() -> Iterator[tuple[int, np.ndarray]]:
-        for (number, group), histogram in histograms:
-            request = requests[number]
-            features = np.broadcast_to(request.groups[group], histogram.shape[1:3])
-            allowed = True
+        for (number, first), left in histograms:
+            _, tree, nodes, features, step = requests[number]
+            group, allowed = slice(first, first + step), True
             if rules.random_cuts:
-                generator = np.random.default_rng([rules.seed, 3, number, request.tree.depth])
-                lots = generator.random((len(levels), len(request.nodes)))
-                allowed = _random_cut(histogram, levels[features], np.take_along_axis(lots, features, 0))
-            yield number, _best_splits(histogram, features, allowed, rules)
+                generator = np.random.default_rng([rules.seed, 3, number, tree.depth])
+                lots = generator.random((len(features), len(nodes)))
+                allowed = _random_cut(left[MASS], levels[features[group]], lots[group])
+            yield number, _best_splits(left, features[group], allowed, rules)
 
     return _best_per_tree(splits())
 
 
-def _random_cut(histogram: np.ndarray, levels: np.ndarray, lots: np.ndarray) -> np.ndarray:
+def _random_cut(mass: np.ndarray, levels: np.ndarray, lots: np.ndarray) -> np.ndarray:
     """Mark one bin per feature and node: that of a uniform draw from the node's range of values."""
-    filled, levels = histogram[ROWS] > 0, levels[..., : histogram.shape[-1]]
-    low = np.where(filled, levels, levels[..., -1:]).min(axis=-1)
-    high = np.where(filled, levels, levels[..., :1]).max(axis=-1)
+    levels = levels[..., : mass.shape[-1]]
+    low = np.where(mass > 0, levels, levels[..., -1:]).min(axis=-1)
+    high = np.where(mass == mass[..., -1:], levels, np.inf).min(axis=-1)
     cut = low * (1 - lots) + high * lots
     return np.arange(levels.shape[-1]) == (levels <= cut[..., None]).sum(-1, keepdims=True) - 1
 
 
 def _best_splits(
-    histogram: np.ndarray, features: np.ndarray, allowed: np.ndarray | bool, rules: TreeRules
+    left: np.ndarray, features: np.ndarray, allowed: np.ndarray | bool, rules: TreeRules
 ) -> np.ndarray:
-    left = np.cumsum(histogram, axis=-1)
-    right = left[..., -1:] - left
-    allowed = allowed & (np.minimum(left[ROWS], right[ROWS]) >= rules.min_leaf_rows)
-    allowed &= np.minimum(left[MASS], right[MASS]) >= rules.min_leaf_mass
-
     def worth(sums: np.ndarray) -> np.ndarray:
         return sums[TARGET] ** 2 / (sums[MASS] + max(rules.l2, 1e-100))
 
+    right = left[..., -1:] - left
+    allowed = allowed & (np.minimum(left[MASS], right[MASS]) >= rules.min_leaf_mass)
     after = np.where(allowed, worth(left) + worth(right), -np.inf)
     nodes, per_feature = np.arange(after.shape[1]), after.max(axis=-1)
     best = per_feature.max(axis=0)
-    row = np.where(per_feature == best, features, np.inf).argmin(axis=0)
+    winners = np.where(per_feature == best, features, np.inf)
+    row = winners.argmin(axis=0)
     cut = after[row, nodes].argmax(axis=-1)
     # The slack keeps rounding errors from passing for a gain in a pure node.
     gain = best - worth(left[:, 0, :, -1]) * (1 + 1e-12)
-    children = [*left[:, row, nodes, cut], *right[:, row, nodes, cut]]
-    return np.array([gain, features[row, nodes], cut, *children]).T
+    return np.array([gain, winners[row, nodes], cut, *left[:, row, nodes, cut], *right[:, row, nodes, cut]]).T
 
 
 def _best_per_tree(found: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
@@ -208,23 +219,21 @@ def _best_per_tree(found: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[in
     return iter(best.items())
 
 
-def _split(
-    tree: Tree, nodes: np.ndarray, splits: np.ndarray, rules: TreeRules
-) -> tuple[Tree, np.ndarray]:
+def _split(tree: Tree, nodes: np.ndarray, splits: np.ndarray, rules: TreeRules) -> tuple[Tree, np.ndarray]:
     """The tree one level deeper, and those of its new leaves that may split again."""
     size = len(tree.left)
-    sums = tree.value if tree.depth else (splits[:, _LEFT] + splits[:, _RIGHT]).T
+    sums = tree.value if tree.depth else splits[0, _CHILDREN:].reshape(2, 2).sum(axis=0)[:, None]
     room = rules.max_leaves - (size + 1) // 2 if rules.max_leaves else None
-    chosen = np.argsort(-splits[:, _GAIN], kind="stable")[:room]
+    chosen = (-splits[:, _GAIN]).argsort(kind="stable")[:room]
     chosen = chosen[splits[chosen, _GAIN] > rules.min_gain]
     if not len(chosen):
         return tree._replace(value=sums), chosen
 
     parents, splits = nodes[chosen], splits[chosen]
     children = np.arange(size, size + 2 * len(parents))
-    child_sums = splits[:, _LEFT.start :].reshape(-1, 3).T
+    child_sums = splits[:, _CHILDREN:].reshape(-1, 2).T
     grown = Tree(
-        np.concatenate([tree.feature, np.zeros_like(children)]),
+        np.concatenate([tree.feature, np.zeros(len(children), int)]),
         np.concatenate([tree.cut, np.full(len(children), np.inf)]),
         np.concatenate([tree.left, children]),
         np.concatenate([sums, child_sums], axis=1),
@@ -235,5 +244,4 @@ def _split(
     grown.left[parents] = children[::2]
     if grown.depth == rules.max_depth or len(parents) == room:
         return grown, children[:0]
-    large = child_sums[ROWS] >= 2 * rules.min_leaf_rows
-    return grown, children[large & (child_sums[MASS] >= 2 * rules.min_leaf_mass)]
+    return grown, children[child_sums[MASS] >= 2 * rules.min_leaf_mass]

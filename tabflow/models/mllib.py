@@ -3,14 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tabflow.models.base import row_weight
-
 
 @dataclass(frozen=True)
 class MLlibModel:
@@ -41,27 +38,6 @@ class MLlibLearner:
         return MLlibModel(classifier.fit(_with_vector(train).withMetadata("label", two_classes)))
 
 
-@dataclass(frozen=True)
-class LinearSVM:
-    """Minimise half the squared weights plus ``c`` times the summed hinge loss, on unscaled features.
-
-    The intercept is not penalised.
-    """
-
-    c: float = 1.0
-    max_iterations: int = 200
-
-    def fit(self, train: DataFrame) -> MLlibModel:
-        n_rows = train.agg(F.sum(row_weight(train))).first()[0]
-        if not n_rows:
-            raise ValueError("a model needs training rows")
-        # MLlib averages the loss, which divides the whole objective by c * n.
-        svm = LinearSVC(
-            regParam=1 / (self.c * n_rows), standardization=False, maxIter=self.max_iterations
-        )
-        return MLlibLearner(svm).fit(train)
-
-
 def _with_vector(df: DataFrame) -> DataFrame:
     is_array = isinstance(df.schema["features"].dataType, ArrayType)
     return df.withColumn("_vector", array_to_vector("features") if is_array else F.col("features"))

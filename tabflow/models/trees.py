@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.operators.vectors import feature_names
+from tabflow.operators.vectors import feature_names, require_features
 from tabflow.runtime.session import literal_table
 from tabflow.runtime.storage import publish, ship_package
 
@@ -36,13 +36,15 @@ class Tree(NamedTuple):
     def is_leaf(self) -> np.ndarray:
         return self.left == np.arange(len(self.left))
 
-    def route(self, columns: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+    def route(self, columns: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches, given a features-by-rows matrix."""
-        rows = np.arange(columns.shape[1]) if rows is None else rows
-        cells, starts = columns.ravel(), self.feature * columns.shape[1]
+        rows = np.arange(columns.shape[1])
+        cells, starts = columns.ravel(), self.feature * len(rows)
         node = np.zeros(len(rows), np.intp)
         for _ in range(self.depth):
-            node = self.left[node] + (cells[starts[node] + rows] > self.cut[node])
+            # All indexes are in range, and wrapping is quicker than checking them.
+            tested = cells.take(starts.take(node, mode="wrap") + rows, mode="wrap")
+            node = self.left.take(node, mode="wrap") + (tested > self.cut.take(node, mode="wrap"))
         return node
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
@@ -129,8 +131,7 @@ class TreeEnsemble:
         return cls(trees, names, bias, output)
 
     def _evaluate(self, df: DataFrame, compute: Callable, result_type: str) -> Column:
-        if feature_names(df) != list(self.feature_names):
-            raise ValueError("the model was fitted on other features, or in another order")
+        require_features(df, self.feature_names)
         return map_features(df, compute, result_type)
 
 

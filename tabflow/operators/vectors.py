@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.functions.evaluation import computed_once
 from tabflow.functions.missing import present
 from tabflow.functions.names import Names, column, require_columns
 from tabflow.functions.polynomial import polynomial_names, polynomial_terms
@@ -51,5 +52,11 @@ def feature_names(df: DataFrame, col: str = "features") -> list[str]:
     return list(metadata[_NAMES_KEY])
 
 
+def require_features(df: DataFrame, names: Sequence[str]) -> None:
+    """Refuse vectors of another layout, which a model would score without noticing."""
+    if feature_names(df) != list(names):
+        raise ValueError("the model was fitted on other features, or in another order")
+
+
 def _with_vector(df: DataFrame, out: str, vector: Column, names: Sequence[str]) -> DataFrame:
-    return df.withColumn(out, vector).withMetadata(out, {_NAMES_KEY: list(names)})
+    return df.withColumn(out, computed_once(vector)).withMetadata(out, {_NAMES_KEY: list(names)})

@@ -5,8 +5,23 @@ A *query* takes ``(spark, folder)``, reads the tables in that folder and returns
 can state a query's result, the statement lies in the package's ``sql`` folder under the query's name.
 """
 
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def find_query(subject: str, name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The query of this name in a subject's package."""
+    package = import_module(f"{__package__}.{subject}")
+    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+        query = getattr(import_module(module.name), name, None)
+        if getattr(query, "__module__", None) == module.name:
+            return query
+    raise LookupError(f"{subject} has no query named {name}")
+
 
 def expected_sql(subject: str, query: str) -> str:
     """DuckDB SQL for what a query returns, over views named like its input tables."""

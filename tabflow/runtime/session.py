@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -49,7 +50,7 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def run_concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once: int = 8) -> list:
     """Run ``action`` on each item from its own thread, so that their Spark jobs overlap."""
-    items = list(items)
+    in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, in_same_job_group(action), item) for item in items]
         return [future.result() for future in futures]

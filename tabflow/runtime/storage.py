@@ -9,7 +9,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 _lock = threading.RLock()
-_run_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _shipped_to: set[str] = set()
 
 
@@ -36,19 +38,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in this run's own part of the shared folder."""
-    with _lock:
-        run = spark.sparkContext.applicationId
-        if run not in _run_folders:
-            _run_folders[run] = f"{shared_folder(spark)}/tabflow-{uuid.uuid4().hex}"
-        return f"{_run_folders[run]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh path in the shared folder: inside the current :func:`scratch_scope`, if there is one."""
+    parent = _scope.get() or f"{shared_folder(spark)}/tabflow-{spark.sparkContext.applicationId}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders this run made. Frames that read from them stop working."""
-    with _lock:
-        own_folder = _run_folders.pop(spark.sparkContext.applicationId, None)
-    if own_folder:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch tables made inside the block in a new folder, and remove it afterwards.
+
+    Frames that read from them stop working then, so results must be written before the block ends.
+    """
+    own_folder = scratch_folder(spark, "scope")
+    token = _scope.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
         system, path = _locate(spark, own_folder)
         system.delete(path, True)
 

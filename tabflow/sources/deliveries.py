@@ -21,6 +21,7 @@ from tabflow.functions.csv_text import (
     split_records,
     unless_missing,
 )
+from tabflow.functions.evaluation import computed_once
 from tabflow.functions.text import look_up, romanize
 from tabflow.runtime.session import literal_table
 from tabflow.runtime.storage import materialize, ship_package
@@ -138,7 +139,7 @@ def ingest(
         "record_no",
         *[value.alias(name) for name, value in zip(columns.names, values)],
         "record",
-        _once(reason).alias("reason"),
+        computed_once(reason).alias("reason"),
     )
     return Ingested(outcomes.withColumn("record", F.when(F.isnotnull("reason"), F.col("record"))))
 
@@ -169,7 +170,7 @@ def _opened(files: DataFrame) -> DataFrame:
     text = F.arrow_udf(_decode_all, "string")("content", "encoding")
     lines = F.col("lines")
     status = F.when(lines.isNull(), "undecodable").when(F.size(lines) == 0, "empty").otherwise("ok")
-    return files.select(*_FILE, _once(split_records(text)).alias("lines")).select(
+    return files.select(*_FILE, computed_once(split_records(text)).alias("lines")).select(
         *_FILE,
         status.alias("status"),
         split_fields(F.get(lines, 0)).alias("header"),
@@ -177,11 +178,6 @@ def _opened(files: DataFrame) -> DataFrame:
     )
 
 
-def _once(costly: Column) -> Column:
-    """The value through a generator, or Spark would copy its expression into every later filter."""
-    return F.explode_outer(F.array(costly))
-
-
 def _by_name(files: DataFrame) -> DataFrame:
     escaped = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     return files.withColumn("file_name", F.url_decode(escaped)).drop("path")

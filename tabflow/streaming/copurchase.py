@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.operators.cooccurrence import shared_groups
 from tabflow.operators.joins import lookup
-from tabflow.runtime.storage import materialize
+from tabflow.runtime.storage import materialize, scratch_scope
 from tabflow.sources.batch_log import BatchLog, UpsertTable
 from tabflow.streaming.files import start
 
@@ -37,8 +37,11 @@ class CopurchaseCounts:
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Count a batch of ``(group, item)`` rows. Replaying a batch changes nothing."""
-        if self._pairs.has(batch_id):
-            return
+        if not self._pairs.has(batch_id):
+            with scratch_scope(self._spark):
+                self._pairs.upsert(self._changed_counts(rows, batch_id), batch_id)
+
+    def _changed_counts(self, rows: DataFrame, batch_id: int) -> DataFrame:
         arrived = materialize(rows.distinct())
         touched = arrived.select("group").distinct()
         earlier = self._ledger.read(last=batch_id - 1).drop("batch")
@@ -53,5 +56,4 @@ class CopurchaseCounts:
             F.greatest("item", "neighbour").alias("item_b"),
         ).agg(F.sum("n").alias("n"))
         totals = increments.join(self._pairs.read(batch_id - 1), ["item_a", "item_b"], "left")
-        changed = totals.selectExpr("item_a", "item_b", "n + coalesce(n_baskets, 0) AS n_baskets")
-        self._pairs.upsert(changed, batch_id)
+        return totals.selectExpr("item_a", "item_b", "n + coalesce(n_baskets, 0) AS n_baskets")
