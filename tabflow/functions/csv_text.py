@@ -32,7 +32,7 @@ def split_fields(record: Column) -> Column:
 
 def unless_missing(field: Column) -> Column:
     """The field, or null if it is a missing token."""
-    return F.when(~field.isin(*MISSING_TOKENS), field)
+    return F.when(~F.array_contains(F.expr(f"array{MISSING_TOKENS}"), field), field)
 
 
 def is_number(field: Column) -> Column:

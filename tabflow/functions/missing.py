@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tabflow.functions.names import column
+from tabflow.functions.names import quoted
 
 
 def is_floating(df: DataFrame, name: str) -> bool:
@@ -18,6 +18,13 @@ def is_floating(df: DataFrame, name: str) -> bool:
 
 def present(df: DataFrame, name: str) -> Column:
     """The column with NaN turned into null."""
-    if is_floating(df, name):
-        return F.nanvl(column(name), F.lit(None).cast(df.schema[name].dataType.simpleString()))
-    return column(name)
+    return F.expr(present_sql(df, name))
+
+
+def present_sql(df: DataFrame, name: str) -> str:
+    """:func:`present` as SQL text.
+
+    Every operation on a ``Column`` is a round trip to the JVM, which adds up to seconds on a wide
+    table. Expressions that span many columns are therefore put together as text.
+    """
+    return f"nanvl({quoted(name)}, NULL)" if is_floating(df, name) else quoted(name)

@@ -19,6 +19,13 @@ class Learner(Protocol):
         """Learn a fresh model; nothing carries over from earlier calls."""
 
 
+def with_score(df: DataFrame, raw: Column, output: str) -> DataFrame:
+    """Add ``score`` and ``predicted`` from a model's ``log_odds``, ``probability`` or ``margin``."""
+    score = 1 / (1 + F.exp(-raw)) if output == "log_odds" else raw
+    positive = F.col("score") > (0.0 if output == "margin" else 0.5)
+    return df.withColumn("score", score).withColumn("predicted", positive.cast("int"))
+
+
 def row_weight(df: DataFrame) -> Column:
     """How many rows each row stands for."""
     return F.col("weight") if "weight" in df.columns else F.lit(1)

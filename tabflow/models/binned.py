@@ -4,9 +4,11 @@ Fitting trees takes hundreds of passes over the same rows. As in MLlib's own tre
 on an RDD: its blocks stay cached in the form the tasks use, and no pass has to be planned.
 """
 
+import gc
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +32,7 @@ BLOCK_ROWS = 131_072
 MAX_CONTINGENCY_GRID = 1 << 24
 # A pass is shared out so that a task has at least this many cells to visit, if there are idle
 # cores, and never holds more than this many bytes of sums.
-TASK_CELLS = 12_000_000
+TASK_CELLS = 8_000_000
 TASK_BYTES = 128 << 20
 CHECKPOINT_EVERY = 10
 
@@ -114,6 +116,7 @@ class BinnedTable:
             self._copies[shares] = self._cached[-1].context.union([self._cached[-1]] * shares)
 
         def task(index: int, blocks: Iterable[Block]) -> Sums:
+            _spare_modules_from_gc()
             for block in blocks:
                 yield from summarize(block, jobs[index // partitions :: shares])
 
@@ -184,6 +187,12 @@ class ContingencyTable:
 Table = BinnedTable | ContingencyTable
 
 
+@cache
+def _spare_modules_from_gc() -> None:
+    """Workers collect garbage after every task, and scanning the loaded modules outlasts a short pass."""
+    gc.freeze()
+
+
 def _describe(train: DataFrame, max_bins: int) -> Layout:
     """Count the rows and choose each feature's levels: all its values, or evenly ranked ones."""
     if not 2 <= max_bins <= 256:

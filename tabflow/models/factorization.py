@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tabflow.functions.names import column
 from tabflow.operators.joins import lookup
 from tabflow.operators.ordering import top_per_group, with_position
+from tabflow.operators.tiles import top_cells
 from tabflow.runtime.session import run_concurrently
 from tabflow.runtime.storage import materialize, ship_package
 
@@ -131,17 +132,12 @@ def best_unseen(
 def _search_slab(shard: pa.Table, slab: pa.Table, k: int) -> pa.Table:
     ids, factors = slab["items"].combine_chunks().flatten().flatten()
     item_matrix = factors.flatten().to_numpy().reshape(len(ids), -1).astype(float)
-    k, found = min(k, len(ids)), []
+    found = []
     for batch in shard.to_batches(BATCH_USERS):
         scores = batch["factors"].flatten().to_numpy().reshape(len(batch), -1) @ item_matrix.T
         seen_columns = pc.index_in(batch["seen"].flatten(), ids).to_numpy()
         scores[pc.list_parent_indices(batch["seen"]).to_numpy(), seen_columns] = -np.inf
-        kth = np.partition(scores, -k, axis=1)[:, [-k]]
-        rows, columns = np.nonzero(scores >= np.maximum(kth, np.finfo(float).min))
-        # The sort is stable and the slab is in id order, so ties at the k-th score keep lower ids.
-        order = np.lexsort((-scores[rows, columns], rows))
-        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        rows, columns = rows[order], columns[order]
+        rows, columns = np.nonzero(top_cells(scores, k) & (scores > -np.inf))
         best = [batch["user"].take(rows), ids.take(columns), scores[rows, columns]]
         found.append(pa.table(best, ["user", "item", "score"]))
     return pa.concat_tables(found)

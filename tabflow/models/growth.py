@@ -25,6 +25,8 @@ TARGET, MASS = range(2)
 _GAIN, _FEATURE, _CUT, _CHILDREN = range(4)
 # Features are handled in groups of about this many cells, which fit the processor's cache.
 _GROUP_CELLS = 32_768
+# What a tree costs in a pass before any row is counted, as a number of cells.
+_FIXED_CELLS = 200_000
 # Targets of whole masses are multiples of 2 ** -TARGET_BITS, and no larger than their mass.
 TARGET_BITS = 16
 
@@ -84,7 +86,7 @@ def grow_trees(
             tree, histogram = trees[number]._replace(value=None), len(nodes) * widest
             features = _draw_features(rules, widths, number, tree.depth, len(nodes))
             requests[number] = _Request(number, tree, nodes, features, max(1, _GROUP_CELLS // histogram))
-            cells += len(features) * (layout.n_distinct + 3 * histogram)
+            cells += _FIXED_CELLS + (len(features) + 2 * tree.depth) * (layout.n_distinct + 3 * histogram)
             size += len(features) * histogram * 16
         summarize = partial(_histograms, contributions, widths)
         search = partial(_search, requests, rules, levels)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.models.base import with_score
 from tabflow.operators.vectors import feature_names, require_features
 from tabflow.runtime.session import literal_table
 from tabflow.runtime.storage import publish, ship_package
@@ -69,11 +70,7 @@ class TreeEnsemble:
             start = np.full(columns.shape[1], self.bias)
             return sum((tree.predict(columns) for tree in self.trees), start)
 
-        score = self._evaluate(df, total, "double")
-        if self.output == "log_odds":
-            score = 1 / (1 + F.exp(-score))
-        positive = F.col("score") > (0.0 if self.output == "margin" else 0.5)
-        return df.withColumn("score", score).withColumn("predicted", positive.cast("int"))
+        return with_score(df, self._evaluate(df, total, "double"), self.output)
 
     def first(self, n_trees: int) -> "TreeEnsemble":
         """A boosted model as it was after its first ``n_trees`` trees."""

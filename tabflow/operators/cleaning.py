@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tabflow.functions.missing import present
+from tabflow.functions.missing import present, present_sql
 from tabflow.functions.names import Names, as_list, require_columns
-from tabflow.functions.numeric import draw, total
+from tabflow.functions.numeric import draw
 from tabflow.operators.quantiles import rank_columns
 
 
@@ -26,7 +26,7 @@ def fill_constant(df: DataFrame, value: float | str, cols: Names | None = None)
         if name not in fillable:
             raise TypeError(f"{value!r} cannot fill column {name}")
         is_text = isinstance(df.schema[name].dataType, StringType)
-        filled[name] = F.coalesce(present(df, name), F.lit(str(value) if is_text else value))
+        filled[name] = F.ifnull(present(df, name), F.lit(str(value) if is_text else value))
     return df.withColumns(filled)
 
 
@@ -44,7 +44,7 @@ class MedianFill:
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns(
             {
-                name: F.coalesce(present(df, name), F.lit(median).cast("double"))
+                name: F.ifnull(present(df, name), F.lit(median).cast("double"))
                 for name, median in self.medians.items()
             }
         )
@@ -82,15 +82,14 @@ def impute_random(df: DataFrame, col: str, key: Names, seed: int = 0) -> DataFra
 
 def missing_counts(df: DataFrame, groups: Sequence[Names], prefix: str = "miss_") -> DataFrame:
     """Add one column per group, numbered from 0, that counts the row's gaps in that group."""
-    gaps = {name: _gap(df, name) for group in groups for name in as_list(group)}
-    counts = [total(gaps[name] for name in as_list(group)) for group in groups]
-    return df.withColumns({f"{prefix}{i}": count for i, count in enumerate(counts)})
+    counts = [" + ".join(_gap(df, name) for name in as_list(group)) or "0" for group in groups]
+    return df.withColumns({f"{prefix}{i}": F.expr(count) for i, count in enumerate(counts)})
 
 
 def missing_pattern(df: DataFrame, cols: Names, out: str = "missing_pattern") -> DataFrame:
     """Add a text with one character per column: 1 where it is missing, else 0."""
-    return df.withColumn(out, F.concat(*[_gap(df, name).cast("string") for name in as_list(cols)]))
+    return df.withColumn(out, F.expr(" || ".join(f"string({_gap(df, name)})" for name in as_list(cols))))
 
 
-def _gap(df: DataFrame, name: str) -> Column:
-    return present(df, name).isNull().cast("int")
+def _gap(df: DataFrame, name: str) -> str:
+    return f"int({present_sql(df, name)} IS NULL)"

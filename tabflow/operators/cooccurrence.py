@@ -2,13 +2,13 @@
 
 Pairing up the items of a group is quadratic in its size, and a crawler's day can be huge. So only
 *narrow* groups are paired, at a bounded cost per row. *Wide* groups count just as much, but by
-another route: items that lie in exactly the same wide groups form a *cohort* and are
-interchangeable there. Overlaps are counted between cohorts, and of each cohort only the ``k + 1``
-items that win ties can be anyone's neighbour through wide groups alone. One giant group is a single
-cohort, and costs no more than reading it.
+another route. Items that lie in exactly the same wide groups form a *cohort* and are interchangeable
+there: one *lead* stands for them all, and only the ``k + 1`` *delegates* that win ties can be anyone's
+neighbour through wide groups alone. One giant group is a single cohort, and costs no more than
+reading it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from tabflow.functions.names import column
 from tabflow.operators.joins import lookup
 from tabflow.operators.ordering import top_per_group
-from tabflow.runtime.session import parallelism
+from tabflow.operators.tiles import count_cells, group_sizes, shared_groups, strongest_shared_groups
 from tabflow.runtime.storage import materialize
 
 MAX_NARROW_GROUP = 64
-TILE_SIDE = 256
+# Cohorts are compared as matrices once their wide groups hold this many pairs per possible pair.
+CROWDED = 0.05
 
 
 def also_viewed(views: DataFrame, user: str, item: str, ts: str, k: int = 10) -> DataFrame:
@@ -48,25 +49,16 @@ def top_neighbours(
     """
     key = F.struct(*[part.alias(f"part{i}") for i, part in enumerate(group)])
     members = df.select(key.alias("group"), column(item).alias("item")).dropna().distinct()
-    wide_sizes = _sizes(members).where(F.col("size") > max_narrow)
-    members = materialize(lookup(members, wide_sizes, "group"))
+    members = materialize(lookup(members, group_sizes(members).where(F.col("size") > max_narrow), "group"))
+    support = materialize(members.groupBy("item").agg(F.count("*").alias("support"))) if cosine else None
 
-    # Only the neighbour's own count of groups matters for the order of an item's cosines, and
-    # comparing squares makes equal cosines tie exactly.
-    if cosine:
-        support = materialize(members.groupBy("item").agg(F.count("*").alias("support")))
-        strength = F.col("n").cast("double") * F.col("n") / F.col("support")
-    else:
-        support, strength = None, F.col("n")
-
-    def best(pairs: DataFrame, by: str, limit: int) -> DataFrame:
-        if cosine:
-            pairs = lookup(pairs, support.withColumnRenamed("item", "neighbour"), "neighbour")
-        return top_per_group(pairs, by, [strength.desc(), "neighbour"], limit)
-
-    narrow = _narrow_counts(members.where("size IS NULL"))
-    candidates = _add_wide_groups(narrow, members.where("size IS NOT NULL"), k, best)
-    ranked, scores = best(candidates, "item", k), []
+    narrow = members.where("size IS NULL").groupBy("group").agg(F.collect_list("item").alias("items"))
+    pairs = count_cells(narrow, "items", "items").where("item != neighbour")
+    wide = members.where("size IS NOT NULL").drop("size")
+    if not wide.isEmpty():
+        pairs = _add_wide_groups(materialize(pairs), wide, support, k)
+
+    ranked, scores = _strongest(pairs, support, k), []
     if cosine:
         ranked = lookup(ranked, support.withColumnRenamed("support", "own"), "item")
         scores = [F.expr("n / sqrt(double(own) * support) AS cosine")]
@@ -74,29 +66,6 @@ def top_neighbours(
     return ranked.select(*[F.col(old).alias(new) for old, new in names.items()], *scores, "rank_no")
 
 
-def shared_groups(left: DataFrame, right: DataFrame) -> DataFrame:
-    """``item``, ``neighbour`` and ``n``: how many groups hold an item of ``left`` and one of ``right``.
-
-    Both inputs are distinct ``(group, item)`` rows. Groups are cut into tiles of a bounded size that
-    are dealt out over the cluster, and counts are combined in each task before they are shuffled.
-    """
-
-    def strips(members: DataFrame, name: str) -> DataFrame:
-        n_strips = F.ceil(F.col("size") / TILE_SIDE)
-        return (
-            lookup(members, _sizes(members), "group")
-            .groupBy("group", F.pmod(F.xxhash64("item"), n_strips).alias(f"{name}_strip"))
-            .agg(F.collect_list("item").alias(f"{name}s"))
-        )
-
-    rows, columns = strips(left, "item"), strips(right, "neighbour")
-    # An explicit task count keeps tiles, which are small until unfolded, from being coalesced.
-    tiles = rows.join(columns, "group").repartition(
-        parallelism(left.sparkSession), "group", "item_strip", "neighbour_strip"
-    )
-    return _count_cells(tiles, "items", "neighbours")
-
-
 def recommend_from_neighbours(
     seen: DataFrame, neighbours: DataFrame, user: str, item: str, k: int = 10
 ) -> DataFrame:
@@ -116,46 +85,51 @@ def recommend_from_neighbours(
     return top_per_group(scored.where("NOT _seen").drop("_seen"), user, [F.desc("score"), item], k)
 
 
-def _sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("group").agg(F.count("item").alias("size"))
-
-
-def _count_cells(tiles: DataFrame, rows: str, columns: str) -> DataFrame:
-    return (
-        tiles.select(F.explode(rows).alias("item"), columns)
-        .select("item", F.explode(columns).alias("neighbour"))
-        .groupBy("item", "neighbour")
-        .agg(F.count("*").alias("n"))
-    )
+def _with_support(df: DataFrame, support: DataFrame | None, of: str) -> DataFrame:
+    """Add the number of groups of the item in column ``of``; or 1, if plain counts are ranked."""
+    if support is None:
+        return df.withColumn("support", F.lit(1))
+    return lookup(df, support.withColumnRenamed("item", of), of)
 
 
-def _narrow_counts(members: DataFrame) -> DataFrame:
-    groups = members.groupBy("group").agg(F.collect_list("item").alias("items"))
-    return _count_cells(groups, "items", "items").where("item != neighbour")
+def _strongest(pairs: DataFrame, support: DataFrame | None, k: int) -> DataFrame:
+    """An item's own support does not affect the order, and squares make equal cosines tie exactly."""
+    strength = F.col("n").cast("double") * F.col("n") / F.col("support")
+    return top_per_group(_with_support(pairs, support, "neighbour"), "item", [strength.desc(), "neighbour"], k)
 
 
-def _add_wide_groups(narrow: DataFrame, wide: DataFrame, k: int, best: Callable) -> DataFrame:
+def _add_wide_groups(narrow: DataFrame, wide: DataFrame, support: DataFrame | None, k: int) -> DataFrame:
     """Complete the narrow counts, and add the few pairs that wide groups alone can put on top.
 
     A pair left out shares no narrow group, and ``k`` others beat it even without their narrow counts.
     """
     # A 128-bit digest identifies an item's set of groups without gathering the set.
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(f"half{half}") for half in (0, 1)]
-    cohorts = materialize(wide.groupBy("item").agg(F.struct(*halves).alias("cohort")))
-    if cohorts.isEmpty():
-        return narrow
-    placed = materialize(lookup(wide, cohorts, "item").selectExpr("group", "cohort AS item").distinct())
-    overlaps = materialize(shared_groups(placed, placed).toDF("cohort", "other", "overlap"))
-
-    others = cohorts.toDF("neighbour", "other")
-    completed = (
-        lookup(lookup(narrow, cohorts, "item", "inner"), others, "neighbour", "inner")
-        .join(overlaps, ["cohort", "other"])
-        .selectExpr("item", "neighbour", "n + overlap AS n")
-    )
-    delegates = best(others.withColumn("n", F.lit(1)), "other", k + 1).select("other", "neighbour")
-    reachable = overlaps.join(delegates, "other").selectExpr("cohort", "neighbour", "overlap AS n")
-    offers = materialize(best(reachable, "cohort", k + 1).select("cohort", "neighbour", "n"))
-    offered = cohorts.join(offers, "cohort").where("item != neighbour").drop("cohort")
-    candidates = narrow.unionByName(completed).unionByName(offered)
+    cohorts = _with_support(wide.groupBy("item").agg(F.struct(*halves).alias("cohort")), support, "item")
+    delegates = materialize(top_per_group(cohorts, "cohort", ["support", "item"], k + 1))
+    first = delegates.where("rank_no = 1").selectExpr("cohort", "item AS lead")
+    leads = materialize(lookup(cohorts, first, "cohort").select("item", "lead"))
+
+    between = lookup(narrow, leads, "item", "inner")
+    between = lookup(between, leads.toDF("neighbour", "other"), "neighbour", "inner")
+    wanted = between.select("lead", "other").distinct().toDF("item", "neighbour")
+    overlaps = materialize(_overlaps(wide, delegates, wanted, k + 1))
+
+    completed = between.join(overlaps.toDF("lead", "other", "overlap"), ["lead", "other"])
+    offers = _strongest(overlaps, support, k + 1).selectExpr("item AS lead", "struct(neighbour, n) AS offer")
+    offers = offers.groupBy("lead").agg(F.collect_list("offer").alias("offers"))
+    offered = lookup(leads, offers, "lead").select("item", F.inline("offers")).where("item != neighbour")
+    candidates = narrow.union(completed.selectExpr("item", "neighbour", "n + overlap")).union(offered)
     return candidates.groupBy("item", "neighbour").agg(F.max("n").alias("n"))
+
+
+def _overlaps(wide: DataFrame, delegates: DataFrame, wanted: DataFrame, limit: int) -> DataFrame:
+    """The wide groups that leads share with delegates: at least the wanted pairs and the strongest."""
+    placed = materialize(wide.join(delegates.drop("cohort"), "item"))
+    leading = placed.where("rank_no = 1")
+    n_pairs = F.expr("double(count_if(rank_no = 1)) * count(*) AS n_pairs")
+    occurring = placed.groupBy("group").agg(n_pairs).agg(F.sum("n_pairs")).first()[0]
+    possible, n_delegates = delegates.agg(n_pairs, F.count("*")).first()
+    if occurring >= CROWDED * possible:
+        return strongest_shared_groups(leading, placed, n_delegates, wanted, limit)
+    return shared_groups(leading, placed)

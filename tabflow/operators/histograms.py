@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tabflow.functions.missing import present
-from tabflow.functions.names import Names, as_list
+from tabflow.functions.missing import present_sql
+from tabflow.functions.names import Names, as_list, text_literal
 from tabflow.runtime.session import literal_table
 
 MAX_SERIES = 1024
@@ -35,12 +35,8 @@ class Slice(NamedTuple):
 
 def to_series(df: DataFrame, cols: Names, keep: Names = ()) -> DataFrame:
     """Numeric columns as ``(series, value)`` rows; a missing value gives a null."""
-    cols, keep = as_list(cols), as_list(keep)
-    cells = [
-        F.struct(F.lit(name).alias("series"), present(df, name).cast("double").alias("value"))
-        for name in cols
-    ]
-    return df.select(*keep, F.inline(F.array(*cells)))
+    cells = [f"struct({text_literal(c)} AS series, double({present_sql(df, c)}) AS value)" for c in as_list(cols)]
+    return df.select(*as_list(keep), F.expr(f"inline(array({', '.join(cells)}))"))
 
 
 def whole_ranges(values: DataFrame, counts: Sequence[Column]) -> list[Slice]:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.evaluation import computed_once
-from tabflow.functions.missing import present
-from tabflow.functions.names import Names, column, require_columns
+from tabflow.functions.missing import present_sql
+from tabflow.functions.names import Names, column, require_columns, text_literal
 from tabflow.functions.polynomial import polynomial_names, polynomial_terms
 
 _NAMES_KEY = "feature_names"
@@ -21,11 +21,12 @@ def assemble_features(
     Models cannot take gaps, so a missing value fails the job and names its column.
     """
     cols = require_columns(df, cols)
-    elements = [
-        F.coalesce(present(df, name).cast("double"), F.raise_error(f"feature {name} has a gap"))
-        for name in cols
-    ]
-    assembled = _with_vector(df, out, F.array(*elements), cols)
+
+    def element(name: str) -> str:
+        complaint = text_literal(f"feature {name} has a gap")
+        return f"coalesce(double({present_sql(df, name)}), raise_error({complaint}))"
+
+    assembled = _with_vector(df, out, F.expr(f"array({', '.join(map(element, cols))})"), cols)
     return assembled if label is None else assembled.withColumn("label", column(label))
 
 

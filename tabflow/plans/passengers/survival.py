@@ -13,8 +13,8 @@ from tabflow.models.adaboost import AdaBoost
 from tabflow.models.base import Learner, tally, transform_distinct
 from tabflow.models.boosting import GradientBoosting
 from tabflow.models.forests import ExtraTrees, RandomForest
+from tabflow.models.linear import LinearSVM
 from tabflow.models.stacking import stack_features, stack_predict
-from tabflow.models.svm import LinearSVM
 from tabflow.operators.splits import kfold
 from tabflow.operators.target_encoding import FoldCounts
 from tabflow.operators.unions import union_all, union_tagged

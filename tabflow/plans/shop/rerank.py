@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.numeric import draw
-from tabflow.models.boosting import GradientBoosting
+from tabflow.models.linear import LinearModel, Logistic
 from tabflow.models.ranking import rerank
-from tabflow.models.trees import TreeEnsemble
 from tabflow.operators.cleaning import fill_constant
-from tabflow.operators.joins import lookup
 from tabflow.operators.target_encoding import target_encode
 from tabflow.operators.vectors import assemble_features
 from tabflow.plans.shop.actions import identified, read_actions
@@ -19,9 +17,9 @@ from tabflow.runtime.storage import materialize
 
 RECENT_DAYS = 7
 FOLDS = 5
-RATED = ["item_id", "user_id", "category"]
-FEATURES = ["n_views", "category_share", *(f"{name}_rate" for name in RATED)]
-PURCHASE_MODEL = GradientBoosting(rounds=40, rate=0.1, max_depth=3, min_leaf_rows=50, l2=10, row_share=0.8)
+PAIR = ["user_id", "item_id"]
+FEATURES = ["n_views", "user_id_rate", "item_id_rate"]
+NO_OPINION = LinearModel(FEATURES, [0.0] * len(FEATURES), 0.0, "log_odds")
 
 
 def viewed_pairs(actions: DataFrame) -> DataFrame:
@@ -36,32 +34,23 @@ def viewed_pairs(actions: DataFrame) -> DataFrame:
     viewed, bought = F.col("kind") == "view", (F.col("kind") == "buy") & ~recent
     return (
         actions.where(viewed | bought)
-        .select("action_id", *RATED, recent.alias("recent"), viewed.alias("viewed"))
+        .select("action_id", *PAIR, recent.alias("recent"), viewed.alias("viewed"))
         .distinct()
-        .groupBy("recent", "user_id", "item_id")
-        .agg(
-            F.max(F.when(F.col("viewed"), F.col("category"))).alias("category"),
-            F.count_if("viewed").alias("n_views"),
-            F.bool_or(~F.col("viewed")).cast("int").alias("label"),
-        )
+        .groupBy("recent", *PAIR)
+        .agg(F.count_if("viewed").alias("n_views"), F.bool_or(~F.col("viewed")).cast("int").alias("label"))
         .where("n_views > 0")
     )
 
 
 def with_pair_features(pairs: DataFrame) -> DataFrame:
-    """Add ``features``: the pair's views, the category's share of the user's, and past buy rates.
+    """Add ``features``: the logarithms of the pair's views and of its user's and item's past buy rates.
 
     Earlier pairs take their rates from the other folds, so no pair's own label enters them.
     """
-    fold = F.pmod(draw(["user_id", "item_id"], 0), F.lit(FOLDS)).cast("int")
-    folded = pairs.withColumn("fold", F.when(~F.col("recent"), fold))
-    rows = target_encode(folded, RATED, "label", "fold", k=FOLDS)
-    by_category = pairs.groupBy("recent", "user_id", "category").agg(F.sum("n_views").alias("in_category"))
-    by_user = by_category.groupBy("recent", "user_id").agg(F.sum("in_category").alias("in_all"))
-    shares = lookup(by_category, by_user, ["recent", "user_id"])
-    rows = lookup(rows, shares, ["recent", "user_id", "category"])
-    rows = rows.withColumn("category_share", F.col("in_category") / F.col("in_all"))
-    return assemble_features(fill_constant(rows, 0, FEATURES), FEATURES)
+    fold = F.when(~F.col("recent"), F.pmod(draw(PAIR, 0), F.lit(FOLDS)).cast("int"))
+    rated = target_encode(pairs.withColumn("fold", fold), PAIR, "label", "fold", k=FOLDS)
+    logarithms = rated.withColumns({name: F.log(name) for name in FEATURES})
+    return assemble_features(fill_constant(logarithms, 0, FEATURES), FEATURES)
 
 
 def rank_recent_views(actions: DataFrame, k: int = TOP) -> DataFrame:
@@ -70,9 +59,9 @@ def rank_recent_views(actions: DataFrame, k: int = TOP) -> DataFrame:
     With no earlier period to learn from, every candidate scores 0.5.
     """
     rows = with_pair_features(materialize(viewed_pairs(actions)))
-    rows = materialize(rows.select("recent", "user_id", "item_id", "features", "label"))
+    rows = materialize(rows.select("recent", *PAIR, "features", "label"))
     history = rows.where("NOT recent")
-    model = TreeEnsemble([], FEATURES) if history.isEmpty() else PURCHASE_MODEL.fit(history)
+    model = NO_OPINION if history.isEmpty() else Logistic().fit(history)
     return rerank(model, rows.where("recent"), "user_id", "item_id", k)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabflow.operators.cooccurrence import shared_groups
 from tabflow.operators.joins import lookup
+from tabflow.operators.tiles import shared_groups
 from tabflow.runtime.storage import materialize, scratch_scope
 from tabflow.sources.batch_log import BatchLog, UpsertTable
 from tabflow.streaming.files import start

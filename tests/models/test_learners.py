@@ -10,9 +10,9 @@ from tabflow.models.adaboost import AdaBoost
 from tabflow.models.base import tally, transform_distinct
 from tabflow.models.boosting import GradientBoosting
 from tabflow.models.forests import ExtraTrees, RandomForest
+from tabflow.models.linear import LinearSVM, Logistic
 from tabflow.models.mllib import MLlibLearner
 from tabflow.models.stacking import out_of_fold, stack_predict
-from tabflow.models.svm import LinearSVM
 from tabflow.models.validation import cross_val_scores
 from tests.support import pairwise_auc, rows, values
 
@@ -32,7 +32,7 @@ class MissingFold:
 
 @pytest.mark.parametrize(
     "learner",
-    [RandomForest(n_trees=20), ExtraTrees(n_trees=20), AdaBoost(rounds=6), LinearSVM()],
+    [RandomForest(n_trees=20), ExtraTrees(n_trees=20), AdaBoost(rounds=6), LinearSVM(), Logistic()],
     ids=lambda learner: type(learner).__name__,
 )
 def test_learners_predict_rows_they_did_not_see(continuous, learner):

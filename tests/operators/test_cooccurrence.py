@@ -26,8 +26,13 @@ def brute_force(groups: list[set[int]], k: int, cosine: bool) -> list[tuple]:
 
 
 @pytest.mark.parametrize("cosine", [False, True])
-@pytest.mark.parametrize("max_narrow", [0, 5, 1000])
-def test_neighbours_are_exact_wherever_wide_groups_begin(table, max_narrow, cosine):
+@pytest.mark.parametrize(
+    ("max_narrow", "crowded"), [(1000, 0), (5, math.inf), (4, 0)], ids=["all narrow", "as rows", "as matrices"]
+)
+def test_neighbours_are_exact_however_groups_are_counted(table, monkeypatch, max_narrow, crowded, cosine):
+    monkeypatch.setattr("tabflow.operators.cooccurrence.CROWDED", crowded)
+    monkeypatch.setattr("tabflow.operators.tiles.MATRIX_SIDE", 20)
+    monkeypatch.setattr("tabflow.operators.tiles.STRIP_ITEMS", 20)
     draw = random.Random(max_narrow)
     groups = [set(draw.sample(range(400), size)) for size in (300, 280, 90, 12)]
     groups += [set(draw.choices(range(330, 430), k=draw.randint(1, 7))) for _ in range(150)]
