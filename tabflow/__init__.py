@@ -1,3 +1 @@
 """Raw tables to validated predictions and recommendations, on Spark."""
-
-__version__ = "0.1.0"

@@ -15,6 +15,11 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(add, list(terms) or [F.lit(0)])
 
 
+def array_sum(terms: Column, start: Column) -> Column:
+    """``start`` plus the elements of an array."""
+    return F.aggregate(terms, start, lambda so_far, term: so_far + term)
+
+
 def band(value: Column, edges: Sequence[float]) -> Column:
     """How many edges lie strictly below the value, so a value on an edge is in the lower band."""
     return F.when(value.isNotNull(), total((value > edge).cast("int") for edge in edges))

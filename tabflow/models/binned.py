@@ -21,7 +21,7 @@ from tabflow.models.base import row_weight
 from tabflow.models.trees import Tree, map_features
 from tabflow.operators.vectors import feature_names
 from tabflow.runtime.session import parallelism
-from tabflow.runtime.storage import shared_folder
+from tabflow.runtime.storage import discard_checkpoint, shared_folder
 
 MAX_BINS = 64
 # Bin edges are read off about this many rows. All rows are then binned and trained on.
@@ -92,6 +92,7 @@ class BinnedTable:
         self._cores = cores
         self._partitions = blocks.getNumPartitions()
         self._cached: list[RDD] = []
+        self._checkpointed: list[RDD] = []
         self._version = 0
         self._keep(blocks)
 
@@ -144,16 +145,21 @@ class BinnedTable:
         return self._cached[-1].map(lambda block: fit(ContingencyTable(block, layout))).collect()[0]
 
     def _keep(self, blocks: RDD) -> None:
+        """Make ``blocks`` the current version. Checkpoints bound what a lost executor has to redo."""
         blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if self._version % CHECKPOINT_EVERY == 0:
             blocks.checkpoint()
+            self._checkpointed.append(blocks)
         self._version += 1
         self._cached.append(blocks)
         self._copies = {1: blocks}
 
     def _release(self, keep: int) -> None:
+        """Let go of all but the latest ``keep`` cached versions and checkpoints."""
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > keep:
+            discard_checkpoint(self._checkpointed.pop(0))
 
     @classmethod
     @contextmanager

@@ -17,7 +17,9 @@ from tabflow.runtime.session import run_concurrently
 from tabflow.runtime.storage import materialize, ship_package
 
 MAX_IDS = 2**31 - 1
-PAIRS_PER_BLOCK = 5_000_000
+# User-item pairs per block of the factorisation: enough to be worth a task, few enough to fit one.
+MIN_BLOCK_PAIRS = 40_000
+MAX_BLOCK_PAIRS = 5_000_000
 # One search holds a slab of items and a shard of users, and scores a batch of those users at a time.
 SLAB_ITEMS = 4096
 SHARD_USERS = 100_000
@@ -52,7 +54,8 @@ def als_recommend(
         return ids.withColumn(f"{side}_no", F.col(f"{side}_no").cast("int"))
 
     users, items = run_concurrently(spark, numbered, ["user", "item"])
-    blocks = max(math.isqrt(spark.sparkContext.defaultParallelism), math.ceil(n_pairs / PAIRS_PER_BLOCK))
+    cores = spark.sparkContext.defaultParallelism
+    blocks = max(min(cores, n_pairs // MIN_BLOCK_PAIRS), math.ceil(n_pairs / MAX_BLOCK_PAIRS))
     model = ALS(
         rank=factors,
         maxIter=iterations,

@@ -3,11 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tabflow.models.linear import LinearModel
+from tabflow.operators.vectors import feature_names
+
 
 @dataclass(frozen=True)
 class MLlibModel:
@@ -38,6 +42,21 @@ class MLlibLearner:
         return MLlibModel(classifier.fit(_with_vector(train).withMetadata("label", two_classes)))
 
 
+@dataclass(frozen=True)
+class Logistic:
+    """MLlib's logistic regression, with weights rounded to six significant digits.
+
+    The last digits depend on the order in which tasks finish. Without them, reruns score alike.
+    """
+
+    ridge: float = 1e-3
+
+    def fit(self, train: DataFrame) -> LinearModel:
+        fitted = MLlibLearner(LogisticRegression(regParam=self.ridge)).fit(train).fitted
+        *weights, intercept = (float(f"{w:.6g}") for w in [*fitted.coefficients.toArray(), fitted.intercept])
+        return LinearModel(feature_names(train), weights, intercept, "log_odds")
+
+
 def _with_vector(df: DataFrame) -> DataFrame:
     is_array = isinstance(df.schema["features"].dataType, ArrayType)
     return df.withColumn("_vector", array_to_vector("features") if is_array else F.col("features"))

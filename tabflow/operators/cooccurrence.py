@@ -95,7 +95,8 @@ def _with_support(df: DataFrame, support: DataFrame | None, of: str) -> DataFram
 def _strongest(pairs: DataFrame, support: DataFrame | None, k: int) -> DataFrame:
     """An item's own support does not affect the order, and squares make equal cosines tie exactly."""
     strength = F.col("n").cast("double") * F.col("n") / F.col("support")
-    return top_per_group(_with_support(pairs, support, "neighbour"), "item", [strength.desc(), "neighbour"], k)
+    supported = _with_support(pairs, support, "neighbour")
+    return top_per_group(supported, "item", [strength.desc(), "neighbour"], k)
 
 
 def _add_wide_groups(narrow: DataFrame, wide: DataFrame, support: DataFrame | None, k: int) -> DataFrame:

@@ -35,7 +35,10 @@ class Slice(NamedTuple):
 
 def to_series(df: DataFrame, cols: Names, keep: Names = ()) -> DataFrame:
     """Numeric columns as ``(series, value)`` rows; a missing value gives a null."""
-    cells = [f"struct({text_literal(c)} AS series, double({present_sql(df, c)}) AS value)" for c in as_list(cols)]
+    cells = [
+        f"struct({text_literal(name)} AS series, double({present_sql(df, name)}) AS value)"
+        for name in as_list(cols)
+    ]
     return df.select(*as_list(keep), F.expr(f"inline(array({', '.join(cells)}))"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabflow.functions.evaluation import computed_once
 from tabflow.functions.missing import present_sql
 from tabflow.functions.names import Names, column, require_columns, text_literal
-from tabflow.functions.polynomial import polynomial_names, polynomial_terms
+from tabflow.functions.polynomial import list_terms, term_values
 
 _NAMES_KEY = "feature_names"
 
@@ -26,7 +26,8 @@ def assemble_features(
         complaint = text_literal(f"feature {name} has a gap")
         return f"coalesce(double({present_sql(df, name)}), raise_error({complaint}))"
 
-    assembled = _with_vector(df, out, F.expr(f"array({', '.join(map(element, cols))})"), cols)
+    vector = computed_once(F.expr(f"array({', '.join(map(element, cols))})"))
+    assembled = _with_vector(df, out, vector, cols)
     return assembled if label is None else assembled.withColumn("label", column(label))
 
 
@@ -40,9 +41,9 @@ def polynomial_features(
 ) -> DataFrame:
     """Add a vector of the constant 1, the columns, and their products up to ``degree``."""
     cols = require_columns(df, cols)
-    shape = (degree, interaction_only, include_bias)
-    terms = polynomial_terms(F.col(out), len(cols), *shape)
-    return _with_vector(assemble_features(df, cols, out=out), out, terms, polynomial_names(cols, *shape))
+    terms = list_terms(len(cols), degree, interaction_only, include_bias)
+    names = ["*".join(cols[i] for i in term) or "1" for term in terms]
+    return _with_vector(assemble_features(df, cols, out=out), out, term_values(out, terms), names)
 
 
 def feature_names(df: DataFrame, col: str = "features") -> list[str]:
@@ -60,4 +61,4 @@ def require_features(df: DataFrame, names: Sequence[str]) -> None:
 
 
 def _with_vector(df: DataFrame, out: str, vector: Column, names: Sequence[str]) -> DataFrame:
-    return df.withColumn(out, computed_once(vector)).withMetadata(out, {_NAMES_KEY: list(names)})
+    return df.withColumn(out, vector).withMetadata(out, {_NAMES_KEY: list(names)})

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.numeric import draw
-from tabflow.models.linear import LinearModel, Logistic
+from tabflow.models.linear import LinearModel
+from tabflow.models.mllib import Logistic
 from tabflow.models.ranking import rerank
 from tabflow.operators.cleaning import fill_constant
 from tabflow.operators.target_encoding import target_encode

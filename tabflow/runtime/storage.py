@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
+from pyspark import RDD, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE = Path(__file__).resolve().parents[1]
@@ -70,6 +71,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard_checkpoint(rdd: RDD) -> None:
+    """Remove the files that checkpointing this RDD wrote, once nothing depends on them."""
+    if rdd.isCheckpointed():
+        system, path = _locate(rdd.context, rdd.getCheckpointFile())
+        system.delete(path, True)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     system, path = _locate(spark, location)
@@ -132,7 +140,7 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def _locate(spark: SparkSession, location: str):
+def _locate(spark: SparkSession | SparkContext, location: str):
     """The Hadoop file system that serves ``location``, and its qualified path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     system = path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -30,7 +30,8 @@ def leaves_by_search(x, target, mass, members, depth, min_mass, l2=0.0, min_gain
     best = max(sides, key=lambda pair: sum(map(worth, pair)), default=None)
     if best is None or sum(map(worth, best)) - worth(members) <= min_gain:
         return [members]
-    return [leaf for side in best for leaf in leaves_by_search(x, target, mass, side, depth - 1, min_mass, l2, min_gain)]
+    deeper = (depth - 1, min_mass, l2, min_gain)
+    return [leaf for side in best for leaf in leaves_by_search(x, target, mass, side, *deeper)]
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +73,20 @@ def test_counts_give_the_same_model_as_distributed_rows(coded, monkeypatch):
     assert same_trees(learner.fit(coded.df), from_counts)
 
 
+def test_losing_the_cache_between_passes_changes_nothing(spark, continuous, monkeypatch):
+    learner = replace(SMALL, rounds=5, max_leaves=2, row_share=0.8, trees_per_wave=1)
+    expected, add_trees = learner.fit(continuous.df), binned.BinnedTable.add_trees
+
+    def add_trees_after_a_loss(table, trees):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        add_trees(table, trees)
+
+    monkeypatch.setattr(binned, "CHECKPOINT_EVERY", 2)
+    monkeypatch.setattr(binned.BinnedTable, "add_trees", add_trees_after_a_loss)
+    assert same_trees(learner.fit(continuous.df), expected)
+
+
 def test_billions_of_equal_rows_split_like_few(coded):
     learner, counts = GradientBoosting(rounds=2, max_depth=2, min_leaf_rows=1), tally(coded.df)
     heavy = counts.withColumn("weight", counts.weight * 2**30)
@@ -128,7 +143,8 @@ def test_a_holdout_of_one_class_stops_at_the_first_round(continuous):
 
 def test_a_stored_model_scores_alike(spark, continuous, model, tmp_path):
     model.save(spark, f"{tmp_path}/model")
-    assert list(continuous.scores(TreeEnsemble.load(spark, f"{tmp_path}/model"))) == list(continuous.scores(model))
+    loaded = TreeEnsemble.load(spark, f"{tmp_path}/model")
+    assert list(continuous.scores(loaded)) == list(continuous.scores(model))
 
 
 def test_importance_counts_splits(spark, model):

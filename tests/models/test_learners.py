@@ -10,8 +10,8 @@ from tabflow.models.adaboost import AdaBoost
 from tabflow.models.base import tally, transform_distinct
 from tabflow.models.boosting import GradientBoosting
 from tabflow.models.forests import ExtraTrees, RandomForest
-from tabflow.models.linear import LinearSVM, Logistic
-from tabflow.models.mllib import MLlibLearner
+from tabflow.models.linear import LinearSVM
+from tabflow.models.mllib import Logistic, MLlibLearner
 from tabflow.models.stacking import out_of_fold, stack_predict
 from tabflow.models.validation import cross_val_scores
 from tests.support import pairwise_auc, rows, values
@@ -132,13 +132,14 @@ def test_labels_of_a_fold_do_not_move_its_predictions(coded):
     flipped = coded.df.withColumn("label", F.expr("if(fold = 1, 1 - label, label)"))
     before, after = (out_of_fold(RandomForest(n_trees=3), df, k=3) for df in (coded.df, flipped))
     for fold, unchanged in ((1, True), (2, False)):
-        first, second = (values(df.where(F.col("fold") == fold), "out_of_fold", "id") for df in (before, after))
+        first, second = (values(df.where(f"fold = {fold}"), "out_of_fold", "id") for df in (before, after))
         assert (first == second) == unchanged
 
 
 def test_second_level_cuts_votes_halfway(table):
     train = [(i, 0, i % 2, float(i % 2)) for i in range(100)]
-    stacked = table("id int, fold int, label int, vote double", [*train, (100, None, None, 0.4), (101, None, None, 0.6)])
+    test = [(100, None, None, 0.4), (101, None, None, 0.6)]
+    stacked = table("id int, fold int, label int, vote double", train + test)
     predicted = stack_predict(GradientBoosting(rounds=5, max_depth=1), stacked, ["vote"])
     assert values(predicted, "predicted", "id") == [0, 1]
 

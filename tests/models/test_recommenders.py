@@ -34,7 +34,8 @@ def test_no_actions_give_no_recommendations(table):
 
 def test_long_sequences_are_cut_without_losing_a_neighbour(table):
     taps = [("long", step, step) for step in range(95)] + [("short", 0, 100), ("short", 1, 101)]
-    parts = values(sentences(table("ip string, at int, app int", taps[::-1]), "ip", "app", "at", 3, 20), "tokens")
+    log = table("ip string, at int, app int", taps[::-1])
+    parts = values(sentences(log, "ip", "app", "at", context=3, length=20), "tokens")
     assert max(map(len, parts)) == 23
     nearby = {(int(a), int(b)) for part in parts for gap in (1, 2, 3) for a, b in zip(part, part[gap:])}
     assert nearby == {(a, a + gap) for gap in (1, 2, 3) for a in range(95 - gap)} | {(100, 101)}
@@ -48,7 +49,8 @@ def test_values_with_the_same_effect_get_near_vectors(table):
     draws = np.random.default_rng(0)
     gene, noise = draws.integers(0, 4, (2, 3000))
     label = (draws.random(3000) < np.where(gene % 2, 0.85, 0.15)).astype(int)
-    train = table("gene int, noise int, y int", list(zip(gene.tolist(), noise.tolist(), label.tolist()))[:2000])
+    records = list(zip(gene.tolist(), noise.tolist(), label.tolist()))
+    train = table("gene int, noise int, y int", records[:2000])
     learned = CategoryEmbeddings.fit(train, ["gene", "noise"], "y", width=3, iterations=15).vectors["gene"]
     vectors = np.array([learned[f"={value}"] for value in range(4)])
     # The direction from value 0 to value 1 also separates values 2 and 3 in rows that were held out.

@@ -82,7 +82,8 @@ def shop_actions(draw: random.Random, n: int = 1500) -> list[tuple]:
         category = None if item is None or draw.random() < 0.05 else item % 4
         order = _skewed(draw, 60, also=None) if kind.startswith("buy") else None
         logged = acted + timedelta(days=draw.choice([-1, 0, 0, 5]))
-        actions.append((_BIG + number, _skewed(draw, 30, also=None), item, category, kind, order, acted, logged))
+        user = _skewed(draw, 30, also=None)
+        actions.append((_BIG + number, user, item, category, kind, order, acted, logged))
     return actions + draw.choices(actions, k=n // 10)
 
 

@@ -27,7 +27,9 @@ def brute_force(groups: list[set[int]], k: int, cosine: bool) -> list[tuple]:
 
 @pytest.mark.parametrize("cosine", [False, True])
 @pytest.mark.parametrize(
-    ("max_narrow", "crowded"), [(1000, 0), (5, math.inf), (4, 0)], ids=["all narrow", "as rows", "as matrices"]
+    ("max_narrow", "crowded"),
+    [(1000, 0), (5, math.inf), (4, 0)],
+    ids=["all narrow", "as rows", "as matrices"],
 )
 def test_neighbours_are_exact_however_groups_are_counted(table, monkeypatch, max_narrow, crowded, cosine):
     monkeypatch.setattr("tabflow.operators.cooccurrence.CROWDED", crowded)

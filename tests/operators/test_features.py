@@ -96,7 +96,8 @@ def test_vectors_leave_the_optimizer_no_wide_constraints(spark):
 
 @pytest.fixture(scope="module")
 def folded(table):
-    records = [("a", 1, 0), ("a", 0, 1), ("a", 1, 1), (None, 1, 0), (None, 0, 1), ("b", 0, 1), ("a", None, None)]
+    train = [("a", 1, 0), ("a", 0, 1), ("a", 1, 1), (None, 1, 0), (None, 0, 1), ("b", 0, 1)]
+    records = [*train, ("a", None, None)]
     return table("id int, code string, y int, fold int", [(i, *record) for i, record in enumerate(records)])
 
 

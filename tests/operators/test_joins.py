@@ -40,7 +40,8 @@ def test_exclusion_keeps_repeats(table):
 
 
 def test_columns_attach_by_key_and_not_by_position(table):
-    frames = [table("k int", [1, 2]), table("k int, a int", [(2, 20), (1, 10)]), table("k int, b int", [(2, 7)])]
+    ids = table("k int", [1, 2])
+    frames = [ids, table("k int, a int", [(2, 20), (1, 10)]), table("k int, b int", [(2, 7)])]
     assert rows(joins.attach_columns(frames, "k")) == [(1, 10, None), (2, 20, 7)]
 
 

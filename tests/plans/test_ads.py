@@ -71,5 +71,6 @@ def test_large_address_estimates_ignore_repeats_and_order(spark, tmp_path):
         (tmp_path / name / "ad_taps.parquet").mkdir(parents=True)
         for number, part in enumerate(content):
             part.to_parquet(tmp_path / name / "ad_taps.parquet" / f"{number}.parquet", index=False)
-        estimates.append(values(rates.approx_distinct_ad_sources(spark, f"{tmp_path}/{name}"), "approx_ips", "channel"))
+        channels = rates.approx_distinct_ad_sources(spark, f"{tmp_path}/{name}")
+        estimates.append(values(channels, "approx_ips", "channel"))
     assert estimates[0] == estimates[1] == pytest.approx([130_000, 20_000], rel=0.05)

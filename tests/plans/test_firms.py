@@ -21,6 +21,11 @@ def scored(spark, medium, tmp_path_factory):
     return output, risk.run_risk_scoring(spark, medium, str(output))
 
 
+@pytest.fixture(scope="module")
+def holdout_scores(spark, medium) -> pd.DataFrame:
+    return risk.firm_boosting_scores(spark, medium).toPandas()
+
+
 @pytest.mark.slow
 def test_job_scores_each_firm_once_and_ranks_debt_as_risk(spark, medium, scored):
     scores = read_scores(spark, str(scored[0])).toPandas()
@@ -64,12 +69,11 @@ def test_curve_ends_fifteen_rounds_after_the_best(spark, medium, scored):
 
 
 @pytest.mark.slow
-def test_holdout_scores_give_the_auc_of_the_best_round(spark, medium, scored):
-    scores = risk.firm_boosting_scores(spark, medium).toPandas()
+def test_holdout_scores_give_the_auc_of_the_best_round(holdout_scores, scored):
     for target, share in tables.HOLDOUT_SHARES.items():
-        of_class = scores[scores.target == target]
+        of_class = holdout_scores[holdout_scores.target == target]
         assert of_class.held_out.sum() == round(share * len(of_class))
-    held = scores[scores.held_out]
+    held = holdout_scores[holdout_scores.held_out]
     assert pairwise_auc(held.prob, held.target) == pytest.approx(scored[1]["best_round"]["auc"])
 
 
@@ -81,6 +85,20 @@ def test_debt_matters_more_than_legal_form(spark, medium):
     assert ranked.rank_no["debt_ratio"] < ranked.rank_no["firm_type"]
 
 
+@pytest.mark.slow
+def test_threshold_report_matches_counting_the_holdout_scores(spark, medium, holdout_scores):
+    held = holdout_scores[holdout_scores.held_out]
+    for pct, caught, false_alarms, *_ in rows(risk.firm_holdout_thresholds(spark, medium)):
+        assert [false_alarms, caught] == list(np.bincount(held.target[held.prob > pct / 100], minlength=2))
+
+
+def test_precision_undoes_the_uneven_holdout(table):
+    scored = table("prob double, target int", [(0.9, 1), (0.6, 1), (0.5, 1), (0.7, 0), (0.1, 0), (None, 1)])
+    report = rows(risk.holdout_thresholds(scored))
+    assert report[50] == pytest.approx((50, 2, 1, 0.4, 2 / 3, 0.5))
+    assert report[100] == (100, 0, 0, None, 0, 0)
+
+
 def test_job_gives_the_same_scores_from_csv_files(spark, odd, tmp_path):
     (tmp_path / "tables").mkdir()
     for feed in (tables.TRAIN, tables.EVAL, tables.REGISTER):

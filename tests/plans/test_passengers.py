@@ -139,5 +139,6 @@ def test_stacking_job_on_odd_tables_writes_and_reports(spark, odd, tmp_path):
     written, shapes = pd.read_csv(file), report["second_level_shapes"]
     assert list(written) == ["PassengerId", "Survived"]
     assert shapes["test"] == {"n_rows": len(written), "n_columns": 1}
-    assert shapes["train"]["n_rows"] + len(written) + report["rejected"]["n_passengers"] == len(read_both(odd))
+    accepted = shapes["train"]["n_rows"] + len(written)
+    assert accepted + report["rejected"]["n_passengers"] == len(read_both(odd))
     assert set(read_frame(tmp_path, "survival_rates").feature) == {"pclass", "sex"}

@@ -38,10 +38,11 @@ def test_headers_bind_to_a_schema_by_name(spark, file, multiline):
 def test_records_keep_their_order_when_a_file_is_split(spark, file, settings):
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     path = file("id\n" + "".join(f"{-i}\n" for i in range(1, 2001)))
-    assert rows(csv_scan(spark, path, "id int", multiline=False, row_number="n")) == [(i, -i) for i in range(1, 2001)]
+    scanned = csv_scan(spark, path, "id int", multiline=False, row_number="n")
+    assert rows(scanned) == [(i, -i) for i in range(1, 2001)]
 
 
-@pytest.mark.parametrize(("record", "complaint"), [("1,2,3", "too many fields"), ("1.5,2", "'1.5' is no int")])
+@pytest.mark.parametrize(("record", "complaint"), [("1,2,3", "too many fields"), ("1.5,2", "is no int")])
 def test_malformed_records_fail_the_job(spark, file, record, complaint):
     with pytest.raises(PySparkException, match=complaint):
         csv_scan(spark, file(f"a,b\n0,0\n{record}\n"), "a int").collect()

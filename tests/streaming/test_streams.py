@@ -54,7 +54,8 @@ def test_views_are_answered_once_across_restarts(spark, tmp_path, deliver):
     deliver(2)
     live.start_recommending(spark, str(tmp_path), output, files_per_batch=1).awaitTermination()
 
-    viewed = actions.views(actions.read_actions(spark, str(tmp_path))).select("action_id", "user_id", "item_id")
+    log = actions.read_actions(spark, str(tmp_path))
+    viewed = actions.views(log).select("action_id", "user_id", "item_id")
     expected = [
         (*view, rank, neighbour, n)
         for view in set(rows(viewed))
@@ -70,7 +71,8 @@ def test_items_beyond_the_broadcast_are_answered_too(spark, table, tmp_path):
     neighbours = table("item bigint, rank_no int, neighbour_id bigint, n_together bigint", links)
     save_table(tmp_path, "events", events)
     stream = read_stream(spark, f"{tmp_path}/events.parquet", "id bigint, item bigint")
-    answered = recommend_events(stream, answer_table(neighbours, events, "item"), "id", "item", max_broadcast=1)
+    answers = answer_table(neighbours, events, "item")
+    answered = recommend_events(stream, answers, "id", "item", max_broadcast=1)
     start_to_folder(answered, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
     expected = events.join(neighbours, "item").select(answered.columns)
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == rows(expected)
@@ -88,6 +90,7 @@ def test_firms_are_scored_once_by_the_stored_model(spark, tmp_path):
     save_table(tmp_path, EVAL.name, listed.where("row_no > 50"), part=1)
     risk.start_firm_scoring(spark, str(tmp_path), output, learner=None).awaitTermination()
 
-    model, entries = TreeEnsemble.load(spark, f"{output}/model"), risk.scoring_register(REGISTER.read(spark, source))
+    model = TreeEnsemble.load(spark, f"{output}/model")
+    entries = risk.scoring_register(REGISTER.read(spark, source))
     at_once = risk.score_firms(model, listed.select("eid").distinct(), entries)
     assert rows(spark.read.parquet(f"{output}/firm_scores")) == rows(at_once)
