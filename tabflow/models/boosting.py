@@ -121,12 +121,11 @@ class GradientBoosting:
         One pass refits all trees of the wave against the others' current values. Each pass makes one
         more tree exact and shrinks the error of the rest factorially, so a few passes are enough.
         """
-        wave = {number: tree._replace(value=np.zeros(len(tree.left))) for number, tree in shapes.items()}
+        wave = {number: tree._replace(value=self._first_guess(tree)) for number, tree in shapes.items()}
         for _ in shapes:
             moved = largest = 0.0
             for number, (residual, curvature) in table.aggregate([wave], partial(self._leaf_sums, bias)):
-                step = residual / np.maximum(curvature + self.l2, 1e-9)
-                value = self.rate * step.clip(-MAX_STEP, MAX_STEP)
+                value = self._newton_step(residual, curvature)
                 moved = max(moved, np.abs(value - wave[number].value).max())
                 largest = max(largest, np.abs(value).max())
                 wave[number] = wave[number]._replace(value=value)
@@ -134,6 +133,15 @@ class GradientBoosting:
                 break
         return list(wave.values())
 
+    def _first_guess(self, shape: Tree) -> np.ndarray:
+        """Leaf values from the sums of the split search, taking rows at their greatest curvature."""
+        residual, mass = shape.value
+        curvature = mass if self.min_child_weight else mass / 4
+        return self._newton_step(residual, curvature) * shape.is_leaf
+
+    def _newton_step(self, residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        return self.rate * (residual / np.maximum(curvature + self.l2, 1e-9)).clip(-MAX_STEP, MAX_STEP)
+
     def _bag(self, block: Block, number: int) -> np.ndarray:
         """How many of the rows that each block row stands for are drawn for a tree."""
         if self.row_share == 1:

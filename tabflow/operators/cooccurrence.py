@@ -17,8 +17,9 @@ from tabflow.functions.names import column
 from tabflow.operators.joins import lookup
 from tabflow.operators.ordering import top_per_group
 from tabflow.operators.tiles import count_cells, group_sizes, shared_groups, strongest_shared_groups
-from tabflow.runtime.storage import materialize
+from tabflow.runtime.storage import materialize, materialize_all
 
+# A narrow group has at most this many rows.
 MAX_NARROW_GROUP = 64
 # Cohorts are compared as matrices once their wide groups hold this many pairs per possible pair.
 CROWDED = 0.05
@@ -48,17 +49,27 @@ def top_neighbours(
     Ties go to the lower neighbour. ``max_narrow`` affects only the cost, never the result.
     """
     key = F.struct(*[part.alias(f"part{i}") for i, part in enumerate(group)])
-    members = df.select(key.alias("group"), column(item).alias("item")).dropna().distinct()
-    members = materialize(lookup(members, group_sizes(members).where(F.col("size") > max_narrow), "group"))
-    support = materialize(members.groupBy("item").agg(F.count("*").alias("support"))) if cosine else None
+    rows = df.select(key.alias("group"), column(item).alias("item")).dropna()
+    wide_groups = materialize(group_sizes(rows).where(F.col("size") > max_narrow))
+    narrow = lookup(rows, wide_groups, "group", "left_anti")
+    narrow = narrow.groupBy("group").agg(F.collect_set("item").alias("items"))
+    # Counts are symmetric, so half of them do. An item paired with itself counts its groups.
+    counts, wide = materialize_all(
+        count_cells(narrow, "items", "items").where("item <= neighbour"),
+        lookup(rows, wide_groups, "group", "left_semi").distinct(),
+    )
+    support = None
+    if cosine:
+        own = counts.where("item = neighbour").select("item", "n").union(wide.select("item", F.lit(1)))
+        support = materialize(own.groupBy("item").agg(F.sum("n").alias("support")))
 
-    narrow = members.where("size IS NULL").groupBy("group").agg(F.collect_list("item").alias("items"))
-    pairs = count_cells(narrow, "items", "items").where("item != neighbour")
-    wide = members.where("size IS NOT NULL").drop("size")
+    half = counts.where("item < neighbour")
+    ranked = _strongest(_both_ways(half), support, k)
     if not wide.isEmpty():
-        pairs = _add_wide_groups(materialize(pairs), wide, support, k)
+        candidates = ranked.select(half.columns).union(_raised_by_wide_groups(half, wide, support, k))
+        ranked = _strongest(candidates.groupBy("item", "neighbour").agg(F.max("n").alias("n")), support, k)
 
-    ranked, scores = _strongest(pairs, support, k), []
+    scores = []
     if cosine:
         ranked = lookup(ranked, support.withColumnRenamed("support", "own"), "item")
         scores = [F.expr("n / sqrt(double(own) * support) AS cosine")]
@@ -85,6 +96,11 @@ def recommend_from_neighbours(
     return top_per_group(scored.where("NOT _seen").drop("_seen"), user, [F.desc("score"), item], k)
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    mirrored = F.struct(F.col("neighbour").alias("item"), F.col("item").alias("neighbour"), "n")
+    return pairs.select(F.inline(F.array(F.struct("item", "neighbour", "n"), mirrored)))
+
+
 def _with_support(df: DataFrame, support: DataFrame | None, of: str) -> DataFrame:
     """Add the number of groups of the item in column ``of``; or 1, if plain counts are ranked."""
     if support is None:
@@ -99,34 +115,34 @@ def _strongest(pairs: DataFrame, support: DataFrame | None, k: int) -> DataFrame
     return top_per_group(supported, "item", [strength.desc(), "neighbour"], k)
 
 
-def _add_wide_groups(narrow: DataFrame, wide: DataFrame, support: DataFrame | None, k: int) -> DataFrame:
-    """Complete the narrow counts, and add the few pairs that wide groups alone can put on top.
+def _raised_by_wide_groups(half: DataFrame, wide: DataFrame, support: DataFrame | None, k: int) -> DataFrame:
+    """Full counts of the pairs with both kinds of group, and the few that wide groups alone put on top.
 
-    A pair left out shares no narrow group, and ``k`` others beat it even without their narrow counts.
+    Any other pair in a wide group is beaten by ``k`` of these, even without their narrow counts.
     """
     # A 128-bit digest identifies an item's set of groups without gathering the set.
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(f"half{half}") for half in (0, 1)]
     cohorts = _with_support(wide.groupBy("item").agg(F.struct(*halves).alias("cohort")), support, "item")
     delegates = materialize(top_per_group(cohorts, "cohort", ["support", "item"], k + 1))
     first = delegates.where("rank_no = 1").selectExpr("cohort", "item AS lead")
-    leads = materialize(lookup(cohorts, first, "cohort").select("item", "lead"))
+    leads, placed = materialize_all(
+        lookup(cohorts, first, "cohort").select("item", "lead"), wide.join(delegates.drop("cohort"), "item")
+    )
 
-    between = lookup(narrow, leads, "item", "inner")
-    between = lookup(between, leads.toDF("neighbour", "other"), "neighbour", "inner")
+    between = lookup(half, leads, "item", "inner")
+    between = materialize(lookup(between, leads.toDF("neighbour", "other"), "neighbour", "inner"))
     wanted = between.select("lead", "other").distinct().toDF("item", "neighbour")
-    overlaps = materialize(_overlaps(wide, delegates, wanted, k + 1))
+    overlaps = materialize(_overlaps(placed, delegates, wanted, k + 1))
 
     completed = between.join(overlaps.toDF("lead", "other", "overlap"), ["lead", "other"])
     offers = _strongest(overlaps, support, k + 1).selectExpr("item AS lead", "struct(neighbour, n) AS offer")
     offers = offers.groupBy("lead").agg(F.collect_list("offer").alias("offers"))
     offered = lookup(leads, offers, "lead").select("item", F.inline("offers")).where("item != neighbour")
-    candidates = narrow.union(completed.selectExpr("item", "neighbour", "n + overlap")).union(offered)
-    return candidates.groupBy("item", "neighbour").agg(F.max("n").alias("n"))
+    return _both_ways(completed.withColumn("n", F.col("n") + F.col("overlap"))).union(offered)
 
 
-def _overlaps(wide: DataFrame, delegates: DataFrame, wanted: DataFrame, limit: int) -> DataFrame:
+def _overlaps(placed: DataFrame, delegates: DataFrame, wanted: DataFrame, limit: int) -> DataFrame:
     """The wide groups that leads share with delegates: at least the wanted pairs and the strongest."""
-    placed = materialize(wide.join(delegates.drop("cohort"), "item"))
     leading = placed.where("rank_no = 1")
     n_pairs = F.expr("double(count_if(rank_no = 1)) * count(*) AS n_pairs")
     occurring = placed.groupBy("group").agg(n_pairs).agg(F.sum("n_pairs")).first()[0]

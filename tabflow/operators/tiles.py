@@ -20,7 +20,7 @@ MATRIX_GROUPS = 1024
 
 
 def group_sizes(members: DataFrame) -> DataFrame:
-    """The ``size`` of each group of a table of distinct ``(group, item)`` rows."""
+    """The number of ``(group, item)`` rows in each group, as its ``size``."""
     return members.groupBy("group").agg(F.count("item").alias("size"))
 
 

@@ -17,6 +17,8 @@ from pathlib import Path
 from pyspark import RDD, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tabflow.runtime.session import run_concurrently
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 _lock = threading.RLock()
@@ -71,6 +73,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent frames side by side."""
+    return run_concurrently(frames[0].sparkSession, materialize, frames)
+
+
 def discard_checkpoint(rdd: RDD) -> None:
     """Remove the files that checkpointing this RDD wrote, once nothing depends on them."""
     if rdd.isCheckpointed():
@@ -97,12 +104,13 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> N
 
     A failed write leaves the earlier output in place. A successful one replaces it, and keeps it as
     the hidden sibling ``_<name>.previous-<id>``: the caller's data is never deleted. A folder that
-    holds anything but an earlier output is refused.
+    is neither empty nor an earlier output is refused.
     """
     folder = folder.rstrip("/")
-    foreign = [name for name in list_folder(spark, folder) if not name.startswith(("part-", "_", "."))]
-    if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an earlier output")
+    if not exists(spark, f"{folder}/_SUCCESS"):
+        for name in list_folder(spark, folder):
+            if not name.startswith(("part-", "_", ".")):
+                raise FileExistsError(f"{folder} holds {name}, which is not part of an earlier output")
 
     system, target = _locate(spark, folder)
     sibling = f"{target.getParent().toString()}/_{target.getName()}"
