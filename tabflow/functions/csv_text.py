@@ -21,7 +21,8 @@ _NUMBER = r"\A *+[+-]?+(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?+[0-9]++))
 
 def split_records(text: Column) -> Column:
     """The records of a CSV text. Blank lines are none, and quoted line breaks don't end one."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    lines = F.array_remove(F.split(text, r"\r?\n"), "")
+    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 0)).otherwise(lines)
 
 
 def split_fields(record: Column) -> Column:
@@ -32,7 +33,7 @@ def split_fields(record: Column) -> Column:
 
 def unless_missing(field: Column) -> Column:
     """The field, or null if it is a missing token."""
-    return F.when(~F.array_contains(F.expr(f"array{MISSING_TOKENS}"), field), field)
+    return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
 def is_number(field: Column) -> Column:

@@ -1,5 +1,6 @@
 """Dictionary lookups and header romanization."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -18,6 +19,7 @@ def romanize(header: Column, readings: Mapping[str, str]) -> Column:
     """Replace each character that has a reading by its syllable, then lower-case."""
     if not readings:
         return F.lower(header)
-    characters = F.regexp_extract_all(header, F.lit("(?s)."), 0)
-    syllables = F.transform(characters, lambda char: F.coalesce(look_up(char, readings), char))
+    dictionary = F.from_json(F.lit(json.dumps(readings)), "map<string, string>")
+    characters = F.split(header, "")
+    syllables = F.transform(characters, lambda char: F.ifnull(F.try_element_at(dictionary, char), char))
     return F.lower(F.array_join(syllables, ""))

@@ -28,6 +28,9 @@ MAX_BINS = 64
 EDGE_SAMPLE_ROWS = 16_384
 # Below this size, a block's histograms would cost more to shuffle than to build.
 BLOCK_ROWS = 131_072
+# A row takes a byte per feature, and these for its label, weight and margin.
+ROW_BYTES = 17
+PARTITION_BYTES = 1 << 30
 # Up to this many combinations of bins, the merged rows are a contingency table.
 MAX_CONTINGENCY_GRID = 1 << 24
 # A pass is shared out so that a task has at least this many cells to visit, if there are idle
@@ -39,6 +42,14 @@ CHECKPOINT_EVERY = 10
 Sums = Iterable[tuple[Hashable, np.ndarray]]
 
 
+class Load(NamedTuple):
+    """The size of a pass: the keys and bytes of its sums, and the cells it visits to get them."""
+
+    n_keys: int
+    n_bytes: int = 0
+    cells: int = 0
+
+
 class Block(NamedTuple):
     """Distinct rows in a fixed order: a features-by-rows matrix of bins, and a value per row."""
 
@@ -65,23 +76,17 @@ class Layout(NamedTuple):
     n_distinct: int
     n_blocks: int
 
-    @property
-    def block_rows(self) -> float:
-        return self.n_distinct / self.n_blocks
-
     @property
     def edges(self) -> list[np.ndarray]:
         return [levels[:-1] / 2 + levels[1:] / 2 for levels in self.levels]
 
     def unbin(self, trees: Iterable[Tree]) -> list[Tree]:
         """The same trees with cuts on feature values instead of on bins."""
-        table = np.full((len(self.levels), 257), np.inf)
+        beyond = max(map(len, self.levels))
+        table = np.full((len(self.levels), beyond + 1), np.inf)
         for row, edges in zip(table, self.edges):
             row[: len(edges)] = edges
-        return [
-            tree._replace(cut=table[tree.feature, np.minimum(tree.cut, 256).astype(int)])
-            for tree in trees
-        ]
+        return [t._replace(cut=table[t.feature, np.minimum(t.cut, beyond).astype(int)]) for t in trees]
 
 
 class BinnedTable:
@@ -100,19 +105,17 @@ class BinnedTable:
         self,
         jobs: Sequence,
         summarize: Callable[[Block, Sequence], Sums],
+        load: Load,
         finish: Callable[[Sums], Iterable] = iter,
-        cells: float = 0,
-        size: float = 0,
     ) -> list:
         """Add up ``summarize(block, jobs)`` by key over all blocks; collect what ``finish`` keeps.
 
         Sums are combined in each task and then shuffled by key, and ``finish`` runs on the
-        reducers. Independent ``jobs`` are shared among several tasks per partition, going by the
-        ``cells`` they visit and the ``size`` in bytes of their sums.
+        reducers. Depending on the ``load``, the ``jobs`` are shared among several tasks per partition.
         """
         partitions = self._partitions
-        for_speed = min(self._cores, cells // TASK_CELLS) // partitions
-        shares = int(min(len(jobs), max(1, for_speed, math.ceil(size / TASK_BYTES))))
+        for_speed = min(self._cores, load.cells // TASK_CELLS) // partitions
+        shares = min(len(jobs), max(1, for_speed, math.ceil(load.n_bytes / TASK_BYTES)))
         if shares not in self._copies:
             self._copies[shares] = self._cached[-1].context.union([self._cached[-1]] * shares)
 
@@ -123,7 +126,7 @@ class BinnedTable:
 
         sums = self._copies[shares].mapPartitionsWithIndex(task)
         if self.layout.n_blocks > 1:
-            sums = sums.reduceByKey(np.add, min(self._cores, partitions * shares))
+            sums = sums.reduceByKey(np.add, min(load.n_keys, partitions * shares))
         result = sums.mapPartitions(finish).collect()
         self._release(keep=1)
         return result
@@ -168,7 +171,9 @@ class BinnedTable:
         spark = train.sparkSession
         shared_folder(spark)
         layout = _describe(train, max_bins)
-        partitions = min(layout.n_blocks, parallelism(spark))
+        # Each partition shuffles its own histograms in every pass, so there are no more than needed.
+        for_size = math.ceil(layout.n_distinct * (len(layout.levels) + ROW_BYTES) / PARTITION_BYTES)
+        partitions = min(layout.n_blocks, max(parallelism(spark), for_size))
         table = cls(_blocks(train, layout, partitions), layout, spark.sparkContext.defaultParallelism)
         try:
             yield table
@@ -183,7 +188,7 @@ class ContingencyTable:
         self.layout = layout
         self._counts = counts
 
-    def aggregate(self, jobs: Sequence, summarize: Callable, finish: Callable = iter, **_) -> list:
+    def aggregate(self, jobs: Sequence, summarize: Callable, load: Load, finish: Callable = iter) -> list:
         return list(finish(summarize(self._counts, jobs)))
 
     def add_trees(self, trees: Sequence[Tree]) -> None:

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.models.binned import MAX_BINS, BinnedTable, Block, ContingencyTable, Layout, Sums, Table
+from tabflow.models.binned import MAX_BINS, BinnedTable, Block, ContingencyTable, Layout, Load, Sums, Table
 from tabflow.models.growth import TARGET_BITS, TreeRules, grow_trees, on_grid
 from tabflow.models.trees import Tree, TreeEnsemble
 from tabflow.operators.metrics import roc_auc
@@ -124,7 +124,8 @@ class GradientBoosting:
         wave = {number: tree._replace(value=self._first_guess(tree)) for number, tree in shapes.items()}
         for _ in shapes:
             moved = largest = 0.0
-            for number, (residual, curvature) in table.aggregate([wave], partial(self._leaf_sums, bias)):
+            sums = table.aggregate([wave], partial(self._leaf_sums, bias), Load(n_keys=len(wave)))
+            for number, (residual, curvature) in sums:
                 value = self._newton_step(residual, curvature)
                 moved = max(moved, np.abs(value - wave[number].value).max())
                 largest = max(largest, np.abs(value).max())

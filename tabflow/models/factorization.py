@@ -90,7 +90,7 @@ def best_unseen(
     spark = users.sparkSession
     ship_package(spark)
     length = F.sqrt(F.aggregate("factors", F.lit(0.0), lambda so_far, x: so_far + x.cast("double") * x))
-    users = materialize(users.withColumn("length", length))
+    users = materialize(users.withColumns({"length": length, "slab": F.lit(0).cast("bigint")}))
     items = with_position(items.withColumn("length", length), [F.desc("length"), "item"])
     items = items.withColumn("slab", F.expr(f"position div {slab_items}"))
     slabs = materialize(
@@ -115,7 +115,7 @@ def best_unseen(
             .applyInArrow(lambda shard, slab: _search_slab(shard, slab, k), schema.toNullable())
         )
 
-    found = materialize(search(users.withColumn("slab", F.lit(0).cast("bigint"))))
+    found = materialize(search(users))
     # One number per slab: half a million of them for the most items that can be factorised.
     longest = np.sort(slabs.where("slab > 0").select("longest").toArrow()["longest"].to_numpy())
     if len(longest):

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tabflow.models.binned import Block, Layout, Sums, Table
+from tabflow.models.binned import Block, Layout, Load, Sums, Table
 from tabflow.models.trees import Tree
 
 TARGET, MASS = range(2)
@@ -81,16 +81,20 @@ def grow_trees(
     trees = dict.fromkeys(numbers, root)
     open_nodes = dict.fromkeys(trees, root.left)
     while open_nodes:
-        requests, cells, size = {}, 0, 0
+        requests, loads = {}, []
         for number, nodes in open_nodes.items():
             tree, histogram = trees[number]._replace(value=None), len(nodes) * widest
             features = _draw_features(rules, widths, number, tree.depth, len(nodes))
-            requests[number] = _Request(number, tree, nodes, features, max(1, _GROUP_CELLS // histogram))
-            cells += _FIXED_CELLS + (len(features) + 2 * tree.depth) * (layout.n_distinct + 3 * histogram)
-            size += len(features) * histogram * 16
-        summarize = partial(_histograms, contributions, widths)
-        search = partial(_search, requests, rules, levels)
-        found = table.aggregate(list(requests.values()), summarize, search, cells=cells, size=size)
+            step = max(1, _GROUP_CELLS // histogram)
+            requests[number] = _Request(number, tree, nodes, features, step)
+            cells = _FIXED_CELLS + (len(features) + 2 * tree.depth) * (layout.n_distinct + 3 * histogram)
+            loads.append(Load(math.ceil(len(features) / step), len(features) * histogram * 16, cells))
+        found = table.aggregate(
+            list(requests.values()),
+            partial(_histograms, contributions, widths),
+            Load(*map(sum, zip(*loads))),
+            partial(_search, requests, rules, levels),
+        )
         for number, splits in _best_per_tree(found):
             trees[number], nodes = _split(trees[number], open_nodes.pop(number), splits, rules)
             if len(nodes):

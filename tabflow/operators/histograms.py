@@ -73,14 +73,14 @@ def subdivide(
         [(i, *span[:3], width) for i, (span, width) in enumerate(zip(ranges, widths))],
         f"span int, of {series_type}, low {number}, high {number}, width {number}",
     )
-    rows = (
+    found = (
         values.join(F.broadcast(bounds), F.expr("series <=> of AND value >= low AND value <= high"))
         .groupBy("span", slot)
         .agg(F.min("value"), F.max("value"), *counts)
-        .collect()
+        .toArrow()
     )
     slices = defaultdict(list)
-    for i, _, low, high, *sums in sorted(rows):
+    for i, _, low, high, *sums in sorted(zip(*(field.to_pylist() for field in found.columns))):
         slices[ranges[i]].append(Slice(ranges[i].series, low, high, tuple(sums)))
     return slices
 

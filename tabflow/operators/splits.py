@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tabflow.functions.evaluation import computed_once
 from tabflow.functions.names import Names, as_list, column
 from tabflow.functions.numeric import band, draw
 from tabflow.operators.ordering import with_position
@@ -74,7 +75,8 @@ def _check_folds(k: int) -> None:
 
 
 def _series(df: DataFrame, series: Column, value: Column) -> DataFrame:
-    return df.select(series.alias("series"), value.alias("value"))
+    # If the optimizer saw a constant series, it would turn the join on it into a nested loop.
+    return df.select(computed_once(series).alias("series"), value.alias("value"))
 
 
 def _fold_ends(n: int, k: int) -> list[int]:

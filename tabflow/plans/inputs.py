@@ -1,9 +1,9 @@
 """The jobs' input tables, from Parquet or from CSV files."""
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabflow.runtime.storage import exists, materialize
 from tabflow.sources.csv import csv_scan
@@ -51,5 +51,7 @@ class Feed:
 def pinyin_readings(spark: SparkSession, folder: str) -> dict[str, str]:
     """The syllable of each Chinese character. With one entry per character, Unicode bounds its size."""
     table = Feed("pinyin_readings", {"hanzi": "string", "syllable": "string"}).read(spark, folder)
-    entries = table.where(F.length("hanzi") == 1).groupBy("hanzi").agg(F.min("syllable"))
-    return dict(entries.collect())
+    entries = table.select("hanzi", "syllable").limit(sys.maxunicode + 1).collect()
+    if len(entries) > sys.maxunicode:
+        raise ValueError("pinyin_readings has more rows than there are characters")
+    return dict(entries)

@@ -5,13 +5,14 @@ A table of deliveries has ``file_id``, ``feed``, ``file_name``, ``encoding`` and
 """
 
 import codecs
+from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tabflow.functions.csv_text import (
     BYTE_ORDER_MARK,
@@ -22,6 +23,7 @@ from tabflow.functions.csv_text import (
     unless_missing,
 )
 from tabflow.functions.evaluation import computed_once
+from tabflow.functions.names import quoted, text_literal
 from tabflow.functions.text import look_up, romanize
 from tabflow.runtime.session import literal_table
 from tabflow.runtime.storage import materialize, ship_package
@@ -118,30 +120,36 @@ def ingest(
     header, a value that does not fit its column, or no id.
     """
     columns = StructType.fromDDL(schema)
-    numbers = range(len(columns))
-    texts, values = ([F.col(f"{kind}{i}") for i in numbers] for kind in ("_text", "_value"))
-    parsed = (
-        _bound_records(files, columns.names, readings or {})
-        .withColumns({f"_text{i}": unless_missing(F.expr(f"get(fields, places[{i}])")) for i in numbers})
-        .withColumns({f"_value{i}": parse_field(texts[i], columns[i].dataType) for i in numbers})
+    records = _bound_records(files, columns.names, readings or {})
+    texts = F.transform("places", lambda place: unless_missing(F.get("fields", place)))
+
+    # Columns of one type are parsed in a loop, so the generated code does not grow with the width.
+    by_type = defaultdict(list)
+    for number, field in enumerate(columns):
+        by_type[field.dataType].append(number)
+    arrays, values = {}, {}
+    for data_type, numbers in by_type.items():
+        array = f"_values{len(arrays)}"
+        arrays[array] = _parse_all(F.col("texts"), numbers, data_type)
+        values |= {number: f"{array}[{i}]" for i, number in enumerate(numbers)}
+
+    faults = {"size(fields) > width": "too many fields"}
+    for i, name in enumerate(columns.names):
+        faults[f"texts[{i}] IS NOT NULL AND {values[i]} IS NULL"] = f"bad value in {name}"
+    faults[f"{values[columns.names.index(id_column)]} IS NULL"] = f"no {id_column}"
+    cases = " ".join(f"WHEN {fault} THEN {text_literal(reason)}" for fault, reason in faults.items())
+    outcomes = (
+        records.withColumn("texts", texts)
+        .withColumns(arrays)
+        .withColumn("reason", computed_once(F.expr(f"coalesce(refusal, CASE {cases} END)")))
     )
-    reason = F.coalesce(
-        "refusal",
-        F.when(F.size("fields") > F.col("width"), "too many fields"),
-        *[
-            F.when(text.isNotNull() & value.isNull(), f"bad value in {name}")
-            for name, text, value in zip(columns.names, texts, values)
-        ],
-        F.when(values[columns.names.index(id_column)].isNull(), f"no {id_column}"),
-    )
-    outcomes = parsed.select(
-        *_FILE,
-        "record_no",
-        *[value.alias(name) for name, value in zip(columns.names, values)],
-        "record",
-        computed_once(reason).alias("reason"),
-    )
-    return Ingested(outcomes.withColumn("record", F.when(F.isnotnull("reason"), F.col("record"))))
+    typed = [f"{values[i]} AS {quoted(name)}" for i, name in enumerate(columns.names)]
+    rejected_text = "if(reason IS NULL, NULL, record) AS record"
+    return Ingested(outcomes.selectExpr(*_FILE, "record_no", *typed, rejected_text, "reason"))
+
+
+def _parse_all(texts: Column, numbers: list[int], data_type: DataType) -> Column:
+    return F.transform(F.lit(numbers), lambda number: parse_field(texts[number], data_type))
 
 
 def _bound_records(files: DataFrame, wanted: list[str], readings: Mapping[str, str]) -> DataFrame:

@@ -70,7 +70,8 @@ def test_preview_is_a_top_k(spark):
     assert "TakeOrderedAndProject" in plan_of(first)
 
 
-def test_positions_run_on_across_ranges(skewed):
+def test_positions_run_on_across_ranges(skewed, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = ordering.with_position(skewed, ["k", F.desc("payload")]).toPandas()
     in_order = numbered.sort_values(["k", "payload"], ascending=[True, False])
     assert list(in_order.position) == list(range(30_000))

@@ -1,5 +1,6 @@
 import pytest
 
+from tabflow.runtime.session import run_concurrently
 from tests.odd_tables import write_odd_tables
 
 
@@ -7,3 +8,14 @@ from tests.odd_tables import write_odd_tables
 def odd(tmp_path_factory) -> str:
     """A folder of tiny, awkward input tables."""
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def run_all(spark):
+    """Run queries side by side, as model fits spend much of their time waiting; give their results."""
+
+    def run(folder: str, *queries) -> dict:
+        results = run_concurrently(spark, lambda query: query(spark, folder).toPandas(), queries)
+        return dict(zip(queries, results))
+
+    return run

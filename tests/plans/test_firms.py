@@ -22,8 +22,14 @@ def scored(spark, medium, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def holdout_scores(spark, medium) -> pd.DataFrame:
-    return risk.firm_boosting_scores(spark, medium).toPandas()
+def diagnostics(run_all, medium) -> dict:
+    queries = [risk.firm_learning_curve, risk.firm_feature_importance, risk.firm_holdout_thresholds]
+    return run_all(medium, risk.firm_boosting_scores, *queries)
+
+
+@pytest.fixture
+def holdout_scores(diagnostics) -> pd.DataFrame:
+    return diagnostics[risk.firm_boosting_scores]
 
 
 @pytest.mark.slow
@@ -56,10 +62,9 @@ def test_job_reports_what_it_read_and_wrote(spark, medium, scored):
 
 
 @pytest.mark.slow
-def test_curve_ends_fifteen_rounds_after_the_best(spark, medium, scored):
-    curve = risk.firm_learning_curve(spark, medium)
-    assert rows(curve) == rows(read_table(spark, str(scored[0]), "learning_curve"))
-    curve = curve.toPandas().sort_values("round_no")
+def test_curve_ends_fifteen_rounds_after_the_best(spark, diagnostics, scored):
+    curve = diagnostics[risk.firm_learning_curve].sort_values("round_no")
+    assert list(curve.itertuples(index=False)) == rows(read_table(spark, str(scored[0]), "learning_curve"))
     best = curve.auc.argmax() + 1
     assert list(curve.round_no) == list(range(1, best + 16))
     assert list(curve.round_no[curve.is_best]) == [best]
@@ -78,17 +83,17 @@ def test_holdout_scores_give_the_auc_of_the_best_round(holdout_scores, scored):
 
 
 @pytest.mark.slow
-def test_debt_matters_more_than_legal_form(spark, medium):
-    ranked = risk.firm_feature_importance(spark, medium).toPandas().set_index("attribute")
+def test_debt_matters_more_than_legal_form(diagnostics):
+    ranked = diagnostics[risk.firm_feature_importance].set_index("attribute")
     assert sorted(ranked.index) == sorted(tables.ATTRIBUTES)
     assert ranked.importance.sum() == pytest.approx(1)
     assert ranked.rank_no["debt_ratio"] < ranked.rank_no["firm_type"]
 
 
 @pytest.mark.slow
-def test_threshold_report_matches_counting_the_holdout_scores(spark, medium, holdout_scores):
+def test_threshold_report_matches_counting_the_holdout_scores(diagnostics, holdout_scores):
     held = holdout_scores[holdout_scores.held_out]
-    for pct, caught, false_alarms, *_ in rows(risk.firm_holdout_thresholds(spark, medium)):
+    for pct, caught, false_alarms, *_ in diagnostics[risk.firm_holdout_thresholds].itertuples(index=False):
         assert [false_alarms, caught] == list(np.bincount(held.target[held.prob > pct / 100], minlength=2))
 
 
