@@ -80,7 +80,10 @@ class GradientBoosting:
     def fit_with_holdout(
         self, train: DataFrame, holdout: DataFrame, patience: int = 15
     ) -> EarlyStopped:
-        """Stop after ``patience`` rounds without a better exact AUC on the holdout."""
+        """Stop after ``patience`` rounds without a better exact AUC on the holdout.
+
+        A holdout without both classes has no AUC, and then no round improves on the first.
+        """
         trees, aucs, best = [], [], 1
         with BinnedTable.of(train, self.max_bins) as table:
             waves = self._waves(table)
@@ -89,7 +92,8 @@ class GradientBoosting:
                 while len(trees) < needed:
                     trees += next(waves)
                 model = _ensemble(table.layout, trees)
-                aucs += [auc for _, auc in sorted(learning_curve(model, holdout, len(aucs)).collect())]
+                measured = dict(learning_curve(model, holdout, skip=len(aucs)).collect())
+                aucs += [measured.get(number + 1) for number in range(len(aucs), len(trees))]
                 best = _best_round(aucs, patience)
         curve = literal_table(train.sparkSession, enumerate(aucs, 1), "round_no int, auc double")
         return EarlyStopped(model.first(best), early_stopping(curve, patience))

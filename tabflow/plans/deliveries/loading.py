@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.operators.ordering import with_position
 from tabflow.operators.unions import union_all
 from tabflow.plans.firms import tables as firms
 from tabflow.plans.inputs import Feed, pinyin_readings
@@ -44,13 +45,17 @@ def ingest_subject(spark: SparkSession, folder: str, subject: str) -> Ingested:
 def run_ingest(spark: SparkSession, folder: str, output: str, subject: str) -> dict:
     """Load a subject's deliveries into one typed table per feed, and quarantine what is rejected.
 
-    Screenings also get one table of both feeds. ``<subject>_quarantine.parquet`` gives the reason for
-    every rejected record and refused file, and the report counts them.
+    The subject's other jobs can take ``output`` as their input. Screenings also get one table of both
+    feeds. ``<subject>_quarantine.parquet`` gives the reason for every rejected record and refused file,
+    and the report counts them.
     """
     ingested = ingest_subject(spark, folder, subject).stored()
     for feed in SUBJECTS[subject]:
         records = ingested.accepted.where(F.col("feed") == feed.name)
-        write_table(records.select(*ORIGIN, *feed.columns), output, feed.name)
+        records = records.select("file_name", *ORIGIN, *feed.columns)
+        if feed.ordered:
+            records = with_position(records, ["file_name", *ORIGIN], "row_no")
+        write_table(records, output, feed.name)
     if subject == "screenings":
         write_table(_under_one_label(ingested.accepted), output, subject)
     write_table(ingested.rejected, output, f"{subject}_quarantine")
@@ -90,9 +95,9 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _origin_first(records: DataFrame) -> DataFrame:
-    return records.select(*ORIGIN, *[name for name in records.columns if name not in ORIGIN])
+    return records.select(*ORIGIN, *records.drop("file_name", *ORIGIN).columns)
 
 
 def _under_one_label(records: DataFrame) -> DataFrame:
     label = F.when(F.col("feed") == screenings.TEST.name, screenings.UNLABELED).otherwise(F.col("label"))
-    return records.withColumn("label", label).drop("feed")
+    return records.withColumn("label", label).drop("feed", "file_name")

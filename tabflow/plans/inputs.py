@@ -32,7 +32,8 @@ class Feed:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """``<name>.parquet`` in the folder or, failing that, the file or folder ``<name>.csv``."""
         if exists(spark, table_path(folder, self.name)):
-            return read_table(spark, folder, self.name)
+            order = ["row_no"] if self.ordered else []
+            return read_table(spark, folder, self.name).select(*order, *self.columns)
         path = f"{folder.rstrip('/')}/{self.name}.csv"
         if not exists(spark, path):
             raise FileNotFoundError(f"{folder} has neither {self.name}.parquet nor {self.name}.csv")
@@ -51,7 +52,7 @@ class Feed:
 def pinyin_readings(spark: SparkSession, folder: str) -> dict[str, str]:
     """The syllable of each Chinese character. With one entry per character, Unicode bounds its size."""
     table = Feed("pinyin_readings", {"hanzi": "string", "syllable": "string"}).read(spark, folder)
-    entries = table.select("hanzi", "syllable").limit(sys.maxunicode + 1).collect()
+    entries = table.limit(sys.maxunicode + 1).collect()
     if len(entries) > sys.maxunicode:
         raise ValueError("pinyin_readings has more rows than there are characters")
     return dict(entries)

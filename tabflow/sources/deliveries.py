@@ -38,7 +38,7 @@ class Ingested(NamedTuple):
 
     @property
     def accepted(self) -> DataFrame:
-        return self.outcomes.where("reason IS NULL").drop("file_name", "record", "reason")
+        return self.outcomes.where("reason IS NULL").drop("record", "reason")
 
     @property
     def rejected(self) -> DataFrame:

@@ -135,8 +135,9 @@ def test_patience_ends_the_curve_before_a_later_record(table):
     assert rows(early_stopping(curve, patience=3))[-1] == (5, 0.9, 0.9, True)
 
 
-def test_a_holdout_of_one_class_stops_at_the_first_round(continuous):
-    stopped = replace(SMALL, rounds=50).fit_with_holdout(continuous.df, continuous.df.where("label = 1"), 2)
+@pytest.mark.parametrize("held", ["label = 1", "false"])
+def test_a_holdout_without_both_classes_stops_at_the_first_round(continuous, held):
+    stopped = replace(SMALL, rounds=50).fit_with_holdout(continuous.df, continuous.df.where(held), 2)
     assert len(stopped.model.trees) == 1
     assert values(stopped.curve, "is_best", "round_no") == [True, False, False]
 

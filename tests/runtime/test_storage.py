@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -7,10 +8,23 @@ from tabflow.runtime.session import run_concurrently
 from tests.support import values
 
 
-def test_scratch_tables_go_to_the_configured_folder(spark):
-    assert storage.scratch_folder(spark, "test").startswith(storage.shared_folder(spark))
-    if configured := spark.conf.get("spark.checkpoint.dir", None):
-        assert storage.shared_folder(spark) == configured.rstrip("/")
+def session_on(master: str, settings: dict[str, str]) -> Mock:
+    session = Mock(conf=settings)
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_scratch_tables_and_checkpoints_go_to_the_configured_folder():
+    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert storage.scratch_folder(session, "test").startswith("hdfs:///shared/")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
+    assert Path(storage.shared_folder(session_on("local[2]", {}))).is_dir()
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(session_on("yarn", {}))
 
 
 def test_a_scope_removes_only_what_was_made_inside_it(spark):

@@ -43,9 +43,10 @@ def _close(got, wanted) -> bool:
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of DuckDB SQL over the folder's tables."""
     with duckdb.connect() as connection:
-        for path in Path(folder).glob("*.parquet"):
+        for path in (path for path in Path(folder).glob("*.parquet") if path.stem in sql):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+            # Loaded rather than viewed: Parquet statistics leave NaN out, and DuckDB trusts them.
+            connection.execute(f"CREATE TABLE {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
