@@ -2,28 +2,21 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.names import column
+from tabflow.models.factor_search import best_unseen
 from tabflow.operators.joins import lookup
-from tabflow.operators.ordering import top_per_group, with_position
-from tabflow.operators.tiles import top_cells
+from tabflow.operators.ordering import with_position
 from tabflow.runtime.session import run_concurrently
-from tabflow.runtime.storage import materialize, ship_package
+from tabflow.runtime.storage import materialize
 
 MAX_IDS = 2**31 - 1
 # User-item pairs per block of the factorisation: enough to be worth a task, few enough to fit one.
 MIN_BLOCK_PAIRS = 40_000
 MAX_BLOCK_PAIRS = 5_000_000
-# One search holds a slab of items and a shard of users, and scores a batch of those users at a time.
-SLAB_ITEMS = 4096
-SHARD_USERS = 100_000
-BATCH_USERS = 256
 
 
 def als_recommend(
@@ -76,71 +69,3 @@ def als_recommend(
         k,
     )
     return best.select("user", "rank_no", "item", "score").toDF(user, "rank_no", item, "score")
-
-
-def best_unseen(
-    users: DataFrame, items: DataFrame, seen: DataFrame, k: int, slab_items: int = SLAB_ITEMS
-) -> DataFrame:
-    """Each user's exact top ``k`` items by dot product of ``factors``, leaving out ``seen`` pairs.
-
-    Users are not matched with the whole catalogue. Items are cut into slabs by descending length,
-    and everyone searches the first. As a dot product is at most the product of the lengths, a user
-    goes on only to slabs that could still beat their k-th score (Teflioudi et al. 2015).
-    """
-    spark = users.sparkSession
-    ship_package(spark)
-    length = F.sqrt(F.aggregate("factors", F.lit(0.0), lambda so_far, x: so_far + x.cast("double") * x))
-    users = materialize(users.withColumns({"length": length, "slab": F.lit(0).cast("bigint")}))
-    items = with_position(items.withColumn("length", length), [F.desc("length"), "item"])
-    items = items.withColumn("slab", F.expr(f"position div {slab_items}"))
-    slabs = materialize(
-        items.groupBy("slab").agg(
-            F.max("length").alias("longest"),
-            F.sort_array(F.collect_list(F.struct("item", "factors"))).alias("items"),
-        )
-    )
-    seen = lookup(seen, items.select("item", "slab"), "item", "inner")
-    seen = materialize(seen.groupBy("user", "slab").agg(F.collect_set("item").alias("seen")))
-    n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(users.count() / SHARD_USERS))
-    schema = seen.select("user", F.col("seen")[0].alias("item"), F.lit(0.0).alias("score")).schema
-
-    def search(requests: DataFrame) -> DataFrame:
-        requests = requests.withColumn("shard", F.pmod(F.xxhash64("user"), F.lit(n_shards)))
-        copies = requests.select("slab", "shard").distinct().toDF("of", "shard_of")
-        copies = copies.join(slabs, F.col("of") == F.col("slab")).select("of", "shard_of", "items")
-        return (
-            requests.join(seen, ["user", "slab"], "left")
-            .groupBy("slab", "shard")
-            .cogroup(copies.groupBy("of", "shard_of"))
-            .applyInArrow(lambda shard, slab: _search_slab(shard, slab, k), schema.toNullable())
-        )
-
-    found = materialize(search(users))
-    # One number per slab: half a million of them for the most items that can be factorised.
-    longest = np.sort(slabs.where("slab > 0").select("longest").toArrow()["longest"].to_numpy())
-    if len(longest):
-
-        @F.arrow_udf("bigint")
-        def slabs_reaching(needed: pa.Array) -> pa.Array:
-            return pa.array(len(longest) - np.searchsorted(longest, needed.to_numpy()))
-
-        to_beat = found.groupBy("user").agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
-        needed = F.coalesce(F.try_divide("kth", "length") * (1 - 1e-9), F.lit(0.0))
-        slab = F.explode(F.sequence(F.lit(0), slabs_reaching(needed))).alias("slab")
-        further = users.join(to_beat, "user", "left").select("user", "factors", slab).where("slab > 0")
-        found = found.union(search(materialize(further)))
-    return top_per_group(found, "user", [F.desc("score"), "item"], k)
-
-
-def _search_slab(shard: pa.Table, slab: pa.Table, k: int) -> pa.Table:
-    ids, factors = slab["items"].combine_chunks().flatten().flatten()
-    item_matrix = factors.flatten().to_numpy().reshape(len(ids), -1).astype(float)
-    found = []
-    for batch in shard.to_batches(BATCH_USERS):
-        scores = batch["factors"].flatten().to_numpy().reshape(len(batch), -1) @ item_matrix.T
-        seen_columns = pc.index_in(batch["seen"].flatten(), ids).to_numpy()
-        scores[pc.list_parent_indices(batch["seen"]).to_numpy(), seen_columns] = -np.inf
-        rows, columns = np.nonzero(top_cells(scores, k) & (scores > -np.inf))
-        best = [batch["user"].take(rows), ids.take(columns), scores[rows, columns]]
-        found.append(pa.table(best, ["user", "item", "score"]))
-    return pa.concat_tables(found)

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from tabflow.models.embeddings import CategoryEmbeddings, sentences, sequence_embeddings
-from tabflow.models.factorization import als_recommend, best_unseen
+from tabflow.models.factor_search import best_unseen
+from tabflow.models.factorization import als_recommend
 from tests.support import assert_same_rows, pairwise_auc, rows, values
 
 
