@@ -22,14 +22,21 @@ def scored(spark, medium, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def diagnostics(run_all, medium) -> dict:
-    queries = [risk.firm_learning_curve, risk.firm_feature_importance, risk.firm_holdout_thresholds]
-    return run_all(medium, risk.firm_boosting_scores, *queries)
+def results(run_all, medium) -> dict:
+    return run_all(
+        medium,
+        risk.firm_risk_scoring,
+        risk.stream_firm_scoring,
+        risk.firm_boosting_scores,
+        risk.firm_learning_curve,
+        risk.firm_feature_importance,
+        risk.firm_holdout_thresholds,
+    )
 
 
 @pytest.fixture
-def holdout_scores(diagnostics) -> pd.DataFrame:
-    return diagnostics[risk.firm_boosting_scores]
+def holdout_scores(results) -> pd.DataFrame:
+    return results[risk.firm_boosting_scores]
 
 
 @pytest.mark.slow
@@ -62,8 +69,14 @@ def test_job_reports_what_it_read_and_wrote(spark, medium, scored):
 
 
 @pytest.mark.slow
-def test_curve_ends_fifteen_rounds_after_the_best(spark, diagnostics, scored):
-    curve = diagnostics[risk.firm_learning_curve].sort_values("round_no")
+@pytest.mark.parametrize("query", [risk.firm_risk_scoring, risk.stream_firm_scoring])
+def test_a_rerun_and_the_stream_give_the_same_scores(spark, results, scored, query):
+    assert sorted(results[query].itertuples(index=False)) == rows(read_scores(spark, str(scored[0])))
+
+
+@pytest.mark.slow
+def test_curve_ends_fifteen_rounds_after_the_best(spark, results, scored):
+    curve = results[risk.firm_learning_curve].sort_values("round_no")
     assert list(curve.itertuples(index=False)) == rows(read_table(spark, str(scored[0]), "learning_curve"))
     best = curve.auc.argmax() + 1
     assert list(curve.round_no) == list(range(1, best + 16))
@@ -83,17 +96,17 @@ def test_holdout_scores_give_the_auc_of_the_best_round(holdout_scores, scored):
 
 
 @pytest.mark.slow
-def test_debt_matters_more_than_legal_form(diagnostics):
-    ranked = diagnostics[risk.firm_feature_importance].set_index("attribute")
+def test_debt_matters_more_than_legal_form(results):
+    ranked = results[risk.firm_feature_importance].set_index("attribute")
     assert sorted(ranked.index) == sorted(tables.ATTRIBUTES)
     assert ranked.importance.sum() == pytest.approx(1)
     assert ranked.rank_no["debt_ratio"] < ranked.rank_no["firm_type"]
 
 
 @pytest.mark.slow
-def test_threshold_report_matches_counting_the_holdout_scores(diagnostics, holdout_scores):
+def test_threshold_report_matches_counting_the_holdout_scores(results, holdout_scores):
     held = holdout_scores[holdout_scores.held_out]
-    for pct, caught, false_alarms, *_ in diagnostics[risk.firm_holdout_thresholds].itertuples(index=False):
+    for pct, caught, false_alarms, *_ in results[risk.firm_holdout_thresholds].itertuples(index=False):
         assert [false_alarms, caught] == list(np.bincount(held.target[held.prob > pct / 100], minlength=2))
 
 

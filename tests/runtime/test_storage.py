@@ -1,3 +1,4 @@
+from contextvars import Context
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -17,7 +18,8 @@ def session_on(master: str, settings: dict[str, str]) -> Mock:
 
 def test_scratch_tables_and_checkpoints_go_to_the_configured_folder():
     session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
-    assert storage.scratch_folder(session, "test").startswith("hdfs:///shared/")
+    outside_any_scope = Context()
+    assert outside_any_scope.run(storage.scratch_folder, session, "test").startswith("hdfs:///shared/")
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
