@@ -91,6 +91,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """The absolute URI of a location, with the scheme under which Spark would open it."""
+    return _locate(spark, location)[1].toUri().toASCIIString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, path = _locate(spark, folder)
