@@ -1,7 +1,9 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,16 +57,32 @@ def broadcast_if_small(stored: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() * row_bytes <= BROADCAST_BYTES else stored
 
 
-def one_row_per_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Of the rows that share an id, keep one with the greatest text. Rows without an id all stay.
+def one_row_per_id(df: DataFrame, id_col: str, greatest: str) -> DataFrame:
+    """Of the rows that share an id, keep the one with the ``greatest`` value. Rows without an id all stay.
 
     Only the ids are shuffled unless some of them repeat.
     """
     key = column(id_col)
-    identified = docs.where(key.isNotNull())
-    if identified.groupBy(key.alias("id")).count().where("count > 1").isEmpty():
-        return docs
-    row = F.struct(*map(column, docs.columns))
-    chosen = F.max_by(row, F.struct(whole_text(text_col), F.to_json(row))).alias("row")
+    identified = df.where(key.isNotNull())
+    if not identified.groupBy(key.alias("id")).count().where("count > 1").count():
+        return df
+    row = F.struct(*map(column, df.columns))
+    chosen = F.max_by(row, F.struct(column(greatest), F.to_json(row))).alias("row")
     merged = identified.groupBy(key.alias("id")).agg(chosen).select("row.*")
-    return merged.union(docs.where(key.isNull()))
+    return merged.union(df.where(key.isNull()))
+
+
+def sum_arrays(parts: DataFrame) -> dict:
+    """Add up the ``values``, doubles in binary form, of each ``key``. Only the sums are collected."""
+
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["values"])
+        yield pa.record_batch({"key": pa.repeat(key[0], 1), "values": [total.tobytes()]})
+
+    sums = parts.groupBy("key").applyInArrow(add, parts.select("key", "values").schema)
+    return {key: np.frombuffer(values) for key, values in sorted(sums.collect())}
+
+
+def unused_name(df: DataFrame) -> str:
+    """A name for a working column that none of the table's own can clash with."""
+    return "_" * (1 + max(map(len, df.columns), default=0))

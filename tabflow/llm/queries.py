@@ -5,13 +5,19 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.llm.decontamination import Decontamination
 from tabflow.llm.frames import whole_text
+from tabflow.llm.jaccard import JaccardJoin
+from tabflow.llm.language import fit_profiles, identify_language
+from tabflow.llm.neighbours import VectorIndex
 from tabflow.llm.packing import cut_pieces, place_pieces
+from tabflow.llm.repeats import RepeatRemoval
 from tabflow.llm.sharding import shard_records
 from tabflow.llm.token_files import read_token_files, write_token_files
 from tabflow.llm.tokens import Encoding
 from tabflow.llm.url_filter import judge_urls, rule_table
 from tabflow.llm.warc import read_warc, write_warc
+from tabflow.runtime.session import spread
 from tabflow.runtime.storage import scratch_folder
 from tabflow.sources.tables import table_path
 
@@ -60,6 +66,38 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, from profiles that never saw the ``held_out`` third."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    profiles = fit_profiles(docs.where(~F.col("held_out")))
+    return identify_language(spread(docs.drop("lang")), profiles).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: whether it is ``contaminated``, by how many items, and the one it covers best."""
+    docs = read(spark, folder, "documents")
+    leaks = Decontamination().find_leaks(docs, read(spark, folder, "benchmark"))
+    worst = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"),
+        F.min_by("item_id", F.struct(-F.col("coverage"), "item_id")).alias("item_id"),
+        F.max("coverage").alias("coverage"),
+    )
+    judged = docs.select("doc_id").join(worst, "doc_id", "left").fillna(0, ["n_items", "coverage"])
+    return judged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_id", "coverage")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products among all other rows, for each row whose id is divisible by 20."""
+    vectors = read(spark, folder, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at a five-word Jaccard similarity of 0.8 or more."""
+    return JaccardJoin().classes(read(spark, folder, "documents"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the rule that decides it, and whether it is allowed."""
     urls = read(spark, folder, "pages").select("page_id", "url")
@@ -74,6 +112,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to 50-byte repeats of earlier documents, and a digest of what it keeps."""
+    marked = RepeatRemoval().mark(read(spark, folder, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("repeats", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+    return marked.select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("repeats").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and describe each document as it is read back from them."""
     dataset = scratch_folder(spark, "tokens")
