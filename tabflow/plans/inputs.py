@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabflow.operators.columns import select_columns
 from tabflow.runtime.storage import exists, materialize
 from tabflow.sources.csv import csv_scan
 from tabflow.sources.tables import read_table, table_path
@@ -29,11 +30,14 @@ class Feed:
     def schema(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """``<name>.parquet`` in the folder or, failing that, the file or folder ``<name>.csv``."""
+    def read(self, spark: SparkSession, folder: str, all_columns: bool = False) -> DataFrame:
+        """``<name>.parquet`` in the folder or, failing that, the file or folder ``<name>.csv``.
+
+        With ``all_columns``, the input's undeclared columns follow the declared ones.
+        """
         if exists(spark, table_path(folder, self.name)):
-            order = ["row_no"] if self.ordered else []
-            return read_table(spark, folder, self.name).select(*order, *self.columns)
+            table, declared = read_table(spark, folder, self.name), [*["row_no"] * self.ordered, *self.columns]
+            return select_columns(table, declared + (table.drop(*declared).columns if all_columns else []))
         path = f"{folder.rstrip('/')}/{self.name}.csv"
         if not exists(spark, path):
             raise FileNotFoundError(f"{folder} has neither {self.name}.parquet nor {self.name}.csv")
@@ -45,6 +49,7 @@ class Feed:
             readings=pinyin_readings(spark, folder) if self.romanized else None,
             multiline=self.multiline,
             row_number="row_no" if self.ordered else None,
+            all_columns=all_columns,
         )
         return materialize(parsed)
 

@@ -1,12 +1,14 @@
 """CSV files with a header, through Spark's own reader and writer.
 
-These are for inputs of any size that share one header and should stop a job if they are malformed.
+These are for inputs of any size that should stop a job if they are malformed.
 For many small files of uneven quality, see :mod:`tabflow.sources.deliveries`.
 """
 
 import codecs
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from tabflow.functions.csv_text import (
     split_fields,
     unless_missing,
 )
-from tabflow.functions.names import Names, column
+from tabflow.functions.names import Names, as_list, column
 from tabflow.operators.columns import nan_to_null, select_columns
 from tabflow.operators.ordering import with_position
 from tabflow.operators.unions import union_all
@@ -33,36 +35,45 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _UNEVEN = "_uneven_record"
+_PLACE = "_place"
+_REPLACEMENT = "\ufffd"
 
 
 def csv_scan(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     schema: str | None = None,
     encoding: str = "utf-8",
     readings: Mapping[str, str] | None = None,
     overrides: Mapping[str, str] | None = None,
     multiline: bool = True,
     row_number: str | None = None,
+    all_columns: bool = False,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with equal headers. Missing tokens become null.
+    """Read CSV files or folders of them, matching columns by name. Missing tokens become null.
 
-    With ``schema``, headers bind to its columns by name, ignoring case, and absent columns are null.
-    Without it, one extra scan finds each column to be bigint, double or string. A record with too
-    many fields, or a value that does not fit its type, fails the job.
+    With ``schema``, headers bind to its columns, ignoring case; absent columns are null, and others are
+    read only with ``all_columns``. One extra scan finds undeclared columns to be bigint, double or string.
+    A record with too many fields, a value that does not fit its type, or bytes that do not decode fail
+    the job. So does the replacement character U+FFFD, as it cannot be told from such bytes.
 
     ``overrides`` renames whole headers; ``readings`` romanizes and lower-cases the others.
     ``row_number`` names a column that counts records from 1 in file order. Turn ``multiline`` off
     if no field holds a line break: Spark can then split a single large file among tasks.
     """
-    fields = _read_fields(spark, path, encoding, multiline, row_number)
-    names = _column_names(fields.columns, readings, overrides or {})
-    return _typed(fields.toDF(*names), schema, keep=names[-1:] if row_number else [])
+    parts = []
+    for files in (group for each in as_list(path) for group in _files_by_header(spark, each)):
+        records = _read_fields(spark, files, encoding, multiline)
+        parts.append(records.toDF(_PLACE, *_column_names(records.columns[1:], readings, overrides or {})))
+    fields = union_all(parts)
+    if row_number:
+        fields = with_position(fields, _PLACE, row_number).withColumn(row_number, column(row_number) + 1)
+    return _typed(fields.drop(_PLACE), schema, all_columns or not schema, keep=[row_number] if row_number else [])
 
 
-def csv_scan_encoded(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Read a CSV file in a legacy encoding such as GBK, with inferred types."""
-    return csv_scan(spark, path, encoding=encoding)
+def csv_scan_encoded(spark: SparkSession, path: str, encoding: str, multiline: bool = False) -> DataFrame:
+    """Read CSV files in a legacy encoding such as GBK, with inferred types. Large files are split."""
+    return csv_scan(spark, path, encoding=encoding, multiline=multiline)
 
 
 def ingest_romanized(
@@ -71,11 +82,10 @@ def ingest_romanized(
     encoding: str,
     readings: Mapping[str, str],
     overrides: Mapping[str, str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Append files with Chinese headers under one ASCII schema, matching columns by name."""
-    files = [_read_fields(spark, path, encoding) for path in paths]
-    named = [df.toDF(*_column_names(df.columns, readings, overrides or {})) for df in files]
-    return _typed(union_all(named), None, keep=[])
+    """Append files with Chinese headers under one ASCII schema. Large files are split."""
+    return csv_scan(spark, paths, None, encoding, readings, overrides, multiline)
 
 
 def csv_sink(df: DataFrame, path: str, cols: Names | None = None, single_file: bool = False) -> None:
@@ -97,27 +107,44 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.options(**_DIALECT, **options).csv(path, schema)
 
 
-def _read_fields(
-    spark: SparkSession, path: str, encoding: str, multiline: bool = True, row_number: str | None = None
-) -> DataFrame:
-    """Every field as text, followed by the record's number if that is asked for."""
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files below a path, grouped by their first line. Only names that Spark has listed are collected."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) <= 1:
+        return [[path]]
+    headers = (
+        lines.where("_metadata.file_block_start = 0 AND value != ''")
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+        .groupBy("file_path")
+        .agg(F.min_by(F.xxhash64("value"), "line").alias("header"))
+    )
+    groups = defaultdict(list)
+    for file, header in sorted(headers.collect()):
+        groups[header].append(re.sub(r"([][{}*?\\])", r"\\\1", unquote(file)))
+    return list(groups.values()) if len(groups) > 1 else [[path]]
+
+
+def _read_fields(spark: SparkSession, files: list[str], encoding: str, multiline: bool) -> DataFrame:
+    """Each record's place in file order, and every field as text, from files with one header."""
     if codecs.lookup(encoding).name not in ("utf-8", "ascii", "iso8859-1"):
         # Spark checks this again whenever the scan runs, so it has to stay set.
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     reader = spark.read.options(**_DIALECT, encoding=encoding, multiLine=multiline, enforceSchema=False)
-    headers = reader.csv(path).columns
+    headers, undecodable = reader.csv(files).columns, f"bytes that are not {encoding} in "
+    if any(_REPLACEMENT in header for header in headers):
+        raise ValueError(undecodable + files[0])
     as_text = StructType([StructField(name, StringType()) for name in [*headers, _UNEVEN]])
-    records = reader.csv(path, as_text, columnNameOfCorruptRecord=_UNEVEN)
+    records = reader.csv(files, as_text, columnNameOfCorruptRecord=_UNEVEN)
 
+    text, file = F.concat_ws(",", *map(column, headers)), F.col("_metadata.file_path")
     too_long = F.size(split_fields(F.col(_UNEVEN))) > len(headers)
-    complaint = F.concat(F.lit("too many fields after: "), F.concat_ws(",", *map(column, headers)))
-    records = records.where(F.when(too_long, F.raise_error(complaint)).otherwise(True))
-    fields = [unless_missing(column(name)).alias(name) for name in headers]
-    if row_number is None:
-        return records.select(*fields)
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    numbered = with_position(records.select(*fields, place.alias("_place")), "_place", row_number)
-    return numbered.drop("_place").withColumn(row_number, column(row_number) + 1)
+    records = records.where(
+        F.when(text.contains(_REPLACEMENT), F.raise_error(F.concat(F.lit(undecodable), file)))
+        .when(too_long, F.raise_error(F.format_string("too many fields in %s after: %s", file, text)))
+        .otherwise(True)
+    )
+    place = F.struct(file, "_metadata.file_block_start", F.monotonically_increasing_id())
+    return records.select(place, *[unless_missing(column(name)).alias(name) for name in headers])
 
 
 def _column_names(
@@ -137,13 +164,13 @@ def _column_names(
     return names
 
 
-def _typed(fields: DataFrame, schema: str | None, keep: list[str]) -> DataFrame:
+def _typed(fields: DataFrame, schema: str | None, all_columns: bool, keep: list[str]) -> DataFrame:
     headers = [name for name in fields.columns if name not in keep]
-    if schema is None:
-        inferred = fields.agg(*[narrowest_type(column(name)) for name in headers]).first()
-        types = dict(zip(headers, map(DataType.fromDDL, inferred)))
-    else:
-        types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
+    undeclared = [name for name in headers if name.lower() not in map(str.lower, types)]
+    if all_columns and undeclared:
+        inferred = fields.agg(*[narrowest_type(column(name)) for name in undeclared]).first()
+        types |= dict(zip(undeclared, map(DataType.fromDDL, inferred)))
     by_name = {name.lower(): column(name) for name in headers}
     absent = F.lit(None).cast("string")
     values = [_checked(by_name.get(name.lower(), absent), name, to) for name, to in types.items()]

@@ -56,6 +56,30 @@ def test_gbk_files_are_appended_under_romanized_names(spark, file):
     assert rows(both) == [(1, 30.0, None), (2, 31.5, "复查")]
 
 
+def test_one_gbk_file_is_split_over_several_tasks(spark, file, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    path = file("年龄,史\n" + "".join(f"{i},复查{i}\n" for i in range(1000)), "gbk")
+    records = ingest_romanized(spark, [path], "gbk", READINGS)
+    assert len(set(rows(records.selectExpr("spark_partition_id()")))) > 4
+    assert rows(records) == [(i, f"复查{i}") for i in range(1000)]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("encoding", ["utf-8", "gbk"])
+def test_bad_bytes_are_refused_with_the_name_of_their_file(spark, file, encoding, multiline):
+    path = file("id,note\n1,fine\n2,x\xff\xfey\n", "latin-1", "broken.csv")
+    with pytest.raises(PySparkException, match=f"not {encoding} in .*broken.csv"):
+        csv_scan(spark, path, "id int", encoding, multiline=multiline).collect()
+
+
+def test_files_that_order_their_columns_differently_are_bound_by_name(spark, file, tmp_path):
+    contents = {"a.csv": "id,x\n1,a\n", "b [1].csv": "X,extra,ID\nb,0.5,2\n", "c.csv": "id,x\n3,c\n", "d.csv": ""}
+    for name, text in contents.items():
+        file(text, name=name)
+    scanned = csv_scan(spark, str(tmp_path), "id int, x string", multiline=False, row_number="n", all_columns=True)
+    assert rows(scanned) == [(1, 1, "a", None), (2, 2, "b", 0.5), (3, 3, "c", None)]
+
+
 def test_headers_that_sound_alike_are_refused(spark, file):
     with pytest.raises(ValueError, match="shi"):
         ingest_romanized(spark, [file("史,时\n1,2\n", "gbk")], "gbk", READINGS)
