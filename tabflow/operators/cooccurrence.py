@@ -145,8 +145,8 @@ def _overlaps(placed: DataFrame, delegates: DataFrame, wanted: DataFrame, limit:
     """The wide groups that leads share with delegates: at least the wanted pairs and the strongest."""
     leading = placed.where("rank_no = 1")
     n_pairs = F.expr("double(count_if(rank_no = 1)) * count(*) AS n_pairs")
-    occurring = placed.groupBy("group").agg(n_pairs).agg(F.sum("n_pairs")).first()[0]
+    occurring, n_groups = placed.groupBy("group").agg(n_pairs).agg(F.sum("n_pairs"), F.count("*")).first()
     possible, n_delegates = delegates.agg(n_pairs, F.count("*")).first()
     if occurring >= CROWDED * possible:
-        return strongest_shared_groups(leading, placed, n_delegates, wanted, limit)
+        return strongest_shared_groups(leading, placed, n_delegates, n_groups, wanted, limit)
     return shared_groups(leading, placed)

@@ -4,6 +4,9 @@ A group's members are cut into strips of a bounded length, and a tile is one str
 Tiles are dealt out over the cluster, so no task ever holds or unfolds a whole large group.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.operators.joins import lookup
+from tabflow.operators.unions import union_all
 from tabflow.runtime.session import parallelism
 from tabflow.runtime.storage import ship_package
 
@@ -49,28 +53,36 @@ def shared_groups(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def strongest_shared_groups(
-    left: DataFrame, right: DataFrame, n_items: int, wanted: DataFrame, limit: int
+    left: DataFrame, right: DataFrame, n_items: int, n_groups: int, wanted: DataFrame, limit: int
 ) -> DataFrame:
     """The part of :func:`shared_groups` that matters, for groups so alike that most pairs occur.
 
     Blocks of the ``n_items`` items are multiplied as 0/1 matrices, hundreds of times faster than pairs
-    can be counted as rows. A block gives only the ``wanted`` pairs and each item's ``limit`` strongest,
-    by ``n ** 2`` over the neighbour's ``support``, a further column of ``right``.
+    can be counted as rows. One product covers a shard of about ``MATRIX_GROUPS`` of the ``n_groups`` groups.
+    The products are then added up, in as many bands of items as there are shards. A band gives only the
+    ``wanted`` pairs and each item's ``limit`` strongest, by ``n ** 2`` over the neighbour's ``support``, a
+    further column of ``right``.
     """
     ship_package(left.sparkSession)
+    n_blocks, n_shards = n_items // MATRIX_SIDE + 1, n_groups // MATRIX_GROUPS + 1
+
+    def dealt(name: str, n_parts: int) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(n_parts))
 
-    def block(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(n_items // MATRIX_SIDE + 1))
+    def strongest(products: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _strongest_of_sum(products, limit)
 
+    band = dealt("item", n_blocks * n_shards).alias("band")
     tiles = _tiles(
-        left.groupBy("group", block("item")).agg(F.collect_list("item")),
-        right.groupBy("group", block("item")).agg(F.collect_list(F.struct("item", "support"))),
-    )
-    asked = wanted.withColumns({"row": block("item"), "column": block("neighbour")})
-    tasks, place = parallelism(left.sparkSession), ["row", "column"]
-    by_place = [side.repartition(tasks, *place).groupBy(*place) for side in (tiles, asked)]
-    schema = wanted.withColumn("n", F.lit(0).cast("bigint")).schema.toNullable()
-    return by_place[0].cogroup(by_place[1]).applyInArrow(lambda a, b: _multiply(a, b, limit), schema)
+        left.groupBy("group", dealt("item", n_blocks)).agg(F.collect_list(F.struct("item", band))),
+        right.groupBy("group", dealt("item", n_blocks)).agg(F.collect_list(F.struct("item", "support"))),
+    ).withColumn("shard", dealt("group", n_shards))
+    tasks, cell = parallelism(left.sparkSession), ["row", "column", "shard"]
+    product = tiles.selectExpr("shard AS band", "column", "items.item AS items", "neighbours", "X'' AS counts")
+    products = tiles.repartition(tasks, *cell).groupBy(*cell).applyInArrow(_multiply, product.schema.toNullable())
+    asked = wanted.select("item", "neighbour", band, dealt("neighbour", n_blocks).alias("column"))
+    bands = union_all([products, asked]).repartition(tasks, "band", "column").groupBy("band", "column")
+    return bands.applyInArrow(strongest, wanted.withColumn("n", F.lit(0).cast("bigint")).schema.toNullable())
 
 
 def top_cells(scores: np.ndarray, k: int) -> np.ndarray:
@@ -89,30 +101,76 @@ def _tiles(left_strips: DataFrame, right_strips: DataFrame) -> DataFrame:
     copies = lookup(rows, facing, "group", "inner").withColumn("column", F.explode("facing"))
     # An explicit task count keeps tiles, which are small until unfolded, from being coalesced.
     spread = copies.drop("facing").repartition(parallelism(rows.sparkSession), "group", "column")
-    return spread.join(columns.hint("merge"), ["group", "column"]).drop("group")
+    return spread.join(columns.hint("merge"), ["group", "column"])
 
 
-def _multiply(tiles: pa.Table, wanted: pa.Table, limit: int) -> pa.Table:
-    if not tiles.num_rows:
-        return wanted.select(["item", "neighbour"])[:0].append_column("n", pa.array([], pa.int64()))
-    items = pc.unique(pc.list_flatten(tiles["items"])).sort()
-    members = pa.Table.from_struct_array(pc.list_flatten(tiles["neighbours"]))
-    neighbours, support = members.group_by(["item", "support"]).aggregate([]).sort_by("item").columns
+def _multiply(tiles: pa.Table) -> pa.Table:
+    """Count the groups of one shard that two blocks' items share: a matrix of ``counts`` per band."""
+    left, right = (tiles[side].combine_chunks() for side in ("items", "neighbours"))
+    items, neighbours = _members([left.flatten()]), _members([right.flatten()])
 
-    def incidence(lists: pa.Array, listed: pa.Array, ids: pa.Array) -> np.ndarray:
-        matrix = np.zeros((len(lists), len(ids)))
-        matrix[pc.list_parent_indices(lists), pc.index_in(listed, ids)] = 1
+    def incidence(lists: pa.Array, members: pa.StructArray) -> np.ndarray:
+        matrix = np.zeros((len(lists), len(members)), np.float32)
+        matrix[pc.list_parent_indices(lists), _places(lists.flatten(), members)] = 1
         return matrix
 
-    shared = np.zeros((len(items), len(neighbours)))
-    for batch in tiles.to_batches(MATRIX_GROUPS):
-        left, right = batch["items"], batch["neighbours"]
-        in_left = incidence(left, left.flatten(), items)
-        shared += in_left.T @ incidence(right, right.flatten().field("item"), neighbours)
-
-    keep = top_cells(shared**2 / support.to_numpy(), limit)
-    places = [pc.index_in(wanted["item"], items), pc.index_in(wanted["neighbour"], neighbours)]
-    keep[tuple(side.to_numpy() for side in pa.table(places, ["row", "column"]).drop_null())] = True
-    rows, columns = np.nonzero(keep & (shared > 0))
-    found = [items.take(rows), neighbours.take(columns), shared[rows, columns].astype(np.int64)]
-    return pa.table(found, ["item", "neighbour", "n"])
+    shared = (incidence(left, items).T @ incidence(right, neighbours)).astype(np.int32)
+    band_of = items.field("band").to_numpy()
+    bands, sizes = np.unique(band_of, return_counts=True)
+    order, ends = np.argsort(band_of), np.cumsum(sizes)
+    every_band = np.zeros(len(bands), int)
+    return pa.table(
+        {
+            "band": bands,
+            "column": tiles["column"].take(every_band),
+            "items": pa.ListArray.from_arrays([0, *ends], items.field("item").take(order)),
+            "neighbours": pa.ListArray.from_arrays([0, len(neighbours)], neighbours).take(every_band),
+            "counts": [counts.tobytes() for counts in np.split(shared[order], ends[:-1])],
+        }
+    )
+
+
+def _strongest_of_sum(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Add up a band's products as they stream in, and keep the pairs that are strongest or asked for."""
+    total, asked = None, []
+    for batch in batches:
+        asked.append(batch.filter(batch["counts"].is_null()).select(["item", "neighbour"]))
+        products = batch.filter(batch["counts"].is_valid())
+        for items, neighbours, counts in zip(*products.select(["items", "neighbours", "counts"]).columns):
+            matrix = np.frombuffer(counts.as_buffer(), np.int32).reshape(len(items), -1).astype(np.int64)
+            product = _Counts(items.values, neighbours.values, matrix)
+            total = total.plus(product) if total else product
+    if total:
+        (items, neighbours, shared), wanted = total, pa.Table.from_batches(asked)
+        keep = top_cells(shared.astype(float) ** 2 / neighbours.field("support").to_numpy(), limit)
+        places = [pc.index_in(wanted["item"], items), pc.index_in(wanted["neighbour"], neighbours.field("item"))]
+        keep[tuple(side.to_numpy() for side in pa.table(places, ["row", "column"]).drop_null())] = True
+        rows, columns = np.nonzero(keep & (shared > 0))
+        found = [items.take(rows), neighbours.field("item").take(columns), shared[rows, columns]]
+        yield pa.record_batch(found, ["item", "neighbour", "n"])
+
+
+class _Counts(NamedTuple):
+    """Shared groups, with a row per item and a column per neighbour. Neighbours ascend."""
+
+    items: pa.Array
+    neighbours: pa.StructArray
+    matrix: np.ndarray
+
+    def plus(self, other: "_Counts") -> "_Counts":
+        items = pa.concat_arrays([self.items, other.items]).unique()
+        neighbours = _members([self.neighbours, other.neighbours])
+        matrix = np.zeros((len(items), len(neighbours)), np.int64)
+        for part in (self, other):
+            matrix[np.ix_(pc.index_in(part.items, items), _places(part.neighbours, neighbours))] += part.matrix
+        return _Counts(items, neighbours, matrix)
+
+
+def _members(parts: list[pa.StructArray]) -> pa.StructArray:
+    """The different structs, by ascending ``item``."""
+    members = pa.Table.from_struct_array(pa.concat_arrays(parts))
+    return members.group_by(members.column_names).aggregate([]).sort_by("item").to_struct_array().combine_chunks()
+
+
+def _places(listed: pa.StructArray, members: pa.StructArray) -> pa.Array:
+    return pc.index_in(listed.field("item"), members.field("item"))

@@ -7,6 +7,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from tabflow.operators import tiles
 from tabflow.operators.cooccurrence import top_neighbours
 from tests.support import assert_same_rows, rows
 
@@ -35,6 +36,7 @@ def test_neighbours_are_exact_however_groups_are_counted(table, monkeypatch, max
     monkeypatch.setattr("tabflow.operators.cooccurrence.CROWDED", crowded)
     monkeypatch.setattr("tabflow.operators.tiles.MATRIX_SIDE", 20)
     monkeypatch.setattr("tabflow.operators.tiles.STRIP_ITEMS", 20)
+    monkeypatch.setattr("tabflow.operators.tiles.MATRIX_GROUPS", 30)
     draw = random.Random(max_narrow)
     groups = [set(draw.sample(range(400), size)) for size in (300, 280, 90, 12)]
     groups += [set(draw.choices(range(330, 430), k=draw.randint(1, 7))) for _ in range(150)]
@@ -44,6 +46,23 @@ def test_neighbours_are_exact_however_groups_are_counted(table, monkeypatch, max
     assert_same_rows(rows(found), brute_force(groups, 4, cosine))
 
 
+def test_thousands_of_wide_groups_are_multiplied_a_shard_at_a_time(table, monkeypatch):
+    multiply, most = tiles._multiply, 1.2 * tiles.MATRIX_GROUPS
+
+    def multiply_if_bounded(shard):
+        if len(shard) > most:
+            raise OverflowError(f"one product covers {len(shard)} groups")
+        return multiply(shard)
+
+    monkeypatch.setattr(tiles, "_multiply", multiply_if_bounded)
+    monkeypatch.setattr("tabflow.operators.cooccurrence.shared_groups", None)
+    draw = random.Random(0)
+    groups = [set(draw.sample(range(300), draw.randint(20, 30))) for _ in range(5000)]
+    df = table("basket int, item int", [(number, item) for number, group in enumerate(groups) for item in group])
+    found = top_neighbours(df, [F.col("basket")], "item", 5, cosine=True, max_narrow=21)
+    assert_same_rows(rows(found), brute_force(groups, 5, cosine=True))
+
+
 def test_a_giant_group_is_never_paired_up(spark):
     # Its ten billion pairs would not finish.
     giant = spark.range(100_000).selectExpr("0 AS basket", "id AS item")
