@@ -1,14 +1,16 @@
 """Real AdaBoost on one-split trees (Friedman, Hastie and Tibshirani 2000)."""
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from tabflow.models.binned import MAX_BINS, BinnedTable, Block, Table
-from tabflow.models.growth import MASS, TARGET, TreeRules, grow_trees, on_grid
+from tabflow.models.binned import Block, Blocks, Classes
+from tabflow.models.bins import FeatureBins
+from tabflow.models.growth import TreeRules, grow_round, on_grid
+from tabflow.models.sequential import SequentialLearner
 from tabflow.models.trees import Tree, TreeEnsemble
 
 # A side's weighted positive share is kept this far from 0 and 1, so that its score is finite.
@@ -16,39 +18,36 @@ SHARE_LIMIT = 1e-6
 
 
 @dataclass(frozen=True)
-class AdaBoost:
+class AdaBoost(SequentialLearner):
     """Each round splits once by weighted Gini impurity; each side scores half its log-odds.
 
-    A row's weight is ``exp(-y * margin)``, so the margins are the only state between rounds.
+    The model's score is the margin: the sum of all rounds' scores, times the rate. A row's weight is
+    ``exp(-y * margin)``, so the margins are the only state between rounds.
     """
 
     rounds: int = 50
     rate: float = 1.0
-    max_bins: int = MAX_BINS
 
-    def fit(self, train: DataFrame) -> TreeEnsemble:
-        """The model's score is the margin: the sum of all rounds' scores, times the rate."""
-        with BinnedTable.of(train, self.max_bins) as table:
-            stumps = table.solve(self._stumps)
-        return TreeEnsemble(table.layout.unbin(stumps), table.layout.feature_names, output="margin")
-
-    def _stumps(self, table: Table) -> list[Tree]:
-        stumps, log_mean_weight = [], 0.0
+    def _rounds(self, blocks: Blocks) -> Iterator[dict[int, Tree]]:
+        log_mean_weight = dict.fromkeys(blocks.classes, 0.0)
         for number in range(self.rounds):
-            weights = partial(_contributions, log_mean_weight)
-            (stump,) = grow_trees(table, [number], TreeRules(max_depth=1), weights)
-            positive, mass = stump.value[TARGET], stump.value[MASS]
-            share = np.clip(positive / mass, SHARE_LIMIT, 1 - SHARE_LIMIT)
-            score = self.rate * np.log(share / (1 - share)) / 2
-            # The next total weight follows from the leaves' sums, which keeps the mean weight at 1.
-            reweighted = positive * np.exp(-score) + (mass - positive) * np.exp(score)
-            log_mean_weight += math.log(reweighted[stump.is_leaf].sum() / table.layout.n_rows)
-            stumps.append(stump._replace(value=score))
-            table.add_trees(stumps[-1:])
-        return stumps
-
-
-def _contributions(log_mean_weight: float, block: Block):
+            stumps = grow_round(blocks, number, TreeRules(max_depth=1), partial(_contributions, log_mean_weight))
+            for fit, stump in stumps.items():
+                positive, mass = stump.value
+                share = np.clip(positive / mass, SHARE_LIMIT, 1 - SHARE_LIMIT)
+                score = self.rate * np.log(share / (1 - share)) / 2
+                # The next total weight follows from the leaves' sums, which keeps the mean weight at 1.
+                reweighted = positive * np.exp(-score) + (mass - positive) * np.exp(score)
+                log_mean_weight[fit] += math.log(reweighted[stump.is_leaf].sum() / blocks.classes[fit].n_rows)
+                stumps[fit] = stump._replace(value=score)
+            blocks.add_trees(stumps)
+            yield stumps
+
+    def _model(self, bins: FeatureBins, classes: Classes, trees: Sequence[Tree]) -> TreeEnsemble:
+        return TreeEnsemble(bins.unbin(trees), bins.names, output="margin")
+
+
+def _contributions(log_mean_weight: dict[int, float], block: Block) -> tuple[np.ndarray, np.ndarray]:
     signed_margin = np.where(block.label == 1, block.margin, -block.margin)
-    mass = on_grid(block.weight * np.exp(-signed_margin - log_mean_weight))
-    return lambda _: (mass * block.label, mass)
+    mass = on_grid(block.weight * np.exp(-signed_margin - log_mean_weight[block.fit]))
+    return mass * block.label, mass

@@ -5,8 +5,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.functions.names import Names, as_list
+from tabflow.functions.names import Names, as_list, column
 from tabflow.operators.joins import lookup
+from tabflow.runtime.session import run_concurrently
 
 
 class Model(Protocol):
@@ -19,6 +20,14 @@ class Learner(Protocol):
         """Learn a fresh model; nothing carries over from earlier calls."""
 
 
+def fit_folds(learner: Learner, train: DataFrame, fold_col: str, k: int) -> list[Model]:
+    """For each fold, a fresh model fitted on the others: by the learner's own shared passes, or side by side."""
+    if hasattr(learner, "fit_folds"):
+        return learner.fit_folds(train, fold_col, k)
+    others = [train.where(column(fold_col) != number) for number in range(k)]
+    return run_concurrently(train.sparkSession, learner.fit, others)
+
+
 def with_score(df: DataFrame, raw: Column, output: str) -> DataFrame:
     """Add ``score`` and ``predicted`` from a model's ``log_odds``, ``probability`` or ``margin``."""
     score = 1 / (1 + F.exp(-raw)) if output == "log_odds" else raw

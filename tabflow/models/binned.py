@@ -1,14 +1,13 @@
-"""Training rows as cached blocks of one-byte bins, and the distributed sums over them.
+"""Training rows as blocks of bins, and the passes that tree learners make over them.
 
-Fitting trees takes hundreds of passes over the same rows. As in MLlib's own trees, the passes run
-on an RDD: its blocks stay cached in the form the tasks use, and no pass has to be planned.
+Spark bins the rows, merges those that become equal and stores the result once, also when a model is
+fitted for each of several folds. As in MLlib's own trees, passes run on a cached RDD, which needs no planning.
 """
 
-import gc
 import math
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -17,259 +16,183 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.functions.names import column
 from tabflow.models.base import row_weight
-from tabflow.models.trees import Tree, map_features
-from tabflow.operators.vectors import feature_names
+from tabflow.models.bins import FeatureBins
+from tabflow.models.trees import Tree
 from tabflow.runtime.session import parallelism
-from tabflow.runtime.storage import discard_checkpoint, shared_folder
+from tabflow.runtime.storage import discard_checkpoint, materialize
 
-MAX_BINS = 64
-# Bin edges are read off about this many rows. All rows are then binned and trained on.
-EDGE_SAMPLE_ROWS = 16_384
-# Below this size, a block's histograms would cost more to shuffle than to build.
-BLOCK_ROWS = 131_072
-# A row takes a byte per feature, and these for its label, weight and margin.
-ROW_BYTES = 17
-PARTITION_BYTES = 1 << 30
-# Up to this many combinations of bins, the merged rows are a contingency table.
-MAX_CONTINGENCY_GRID = 1 << 24
-# A pass is shared out so that a task has at least this many cells to visit, if there are idle
-# cores, and never holds more than this many bytes of sums.
-TASK_CELLS = 8_000_000
-TASK_BYTES = 128 << 20
-CHECKPOINT_EVERY = 10
+BLOCK_ROWS = 32_768
+PARTITION_BLOCKS = 64
+CHECKPOINT_EVERY = 25
 
-Sums = Iterable[tuple[Hashable, np.ndarray]]
 
+@dataclass
+class Block:
+    """Some different rows of one fit, in a fixed order: a features-by-rows matrix, and a value per row.
 
-class Load(NamedTuple):
-    """The size of a pass: the keys and bytes of its sums, and the cells it visits to get them."""
-
-    n_keys: int
-    n_bytes: int = 0
-    cells: int = 0
-
-
-class Block(NamedTuple):
-    """Distinct rows in a fixed order: a features-by-rows matrix of bins, and a value per row."""
+    ``memo`` lets a pass leave work for the next one, which finds it if it runs in the same task.
+    """
 
+    fit: int
     number: int
     bins: np.ndarray
     label: np.ndarray
     weight: np.ndarray
     margin: np.ndarray
+    memo: dict = field(default_factory=dict)
 
-    def boosted(self, trees: Sequence[Tree]) -> "Block":
-        return self._replace(margin=sum((tree.predict(self.bins) for tree in trees), self.margin))
+    def boosted(self, trees: dict[int, Tree]) -> "Block":
+        return replace(self, margin=self.margin + trees[self.fit].predict(self.bins), memo={})
 
 
-class Layout(NamedTuple):
-    """What is known about a binned table without reading it.
+class Classes(NamedTuple):
+    """How many rows a fit learns from, and how many of them are positive."""
 
-    Each bin of a feature stands for one of its ``levels``; bins meet halfway between levels.
-    """
-
-    feature_names: list[str]
-    levels: list[np.ndarray]
     n_rows: int
     n_pos: int
-    n_distinct: int
-    n_blocks: int
 
-    @property
-    def edges(self) -> list[np.ndarray]:
-        return [levels[:-1] / 2 + levels[1:] / 2 for levels in self.levels]
-
-    def unbin(self, trees: Iterable[Tree]) -> list[Tree]:
-        """The same trees with cuts on feature values instead of on bins."""
-        beyond = max(map(len, self.levels))
-        table = np.full((len(self.levels), beyond + 1), np.inf)
-        for row, edges in zip(table, self.edges):
-            row[: len(edges)] = edges
-        return [t._replace(cut=table[t.feature, np.minimum(t.cut, beyond).astype(int)]) for t in trees]
-
-
-class BinnedTable:
-    """Blocks spread over the cluster, each row with the margin of the trees added so far."""
-
-    def __init__(self, blocks: RDD, layout: Layout, cores: int):
-        self.layout = layout
-        self._cores = cores
-        self._partitions = blocks.getNumPartitions()
-        self._cached: list[RDD] = []
-        self._checkpointed: list[RDD] = []
-        self._version = 0
-        self._keep(blocks)
-
-    def aggregate(
-        self,
-        jobs: Sequence,
-        summarize: Callable[[Block, Sequence], Sums],
-        load: Load,
-        finish: Callable[[Sums], Iterable] = iter,
-    ) -> list:
-        """Add up ``summarize(block, jobs)`` by key over all blocks; collect what ``finish`` keeps.
-
-        Sums are combined in each task and then shuffled by key, and ``finish`` runs on the
-        reducers. Depending on the ``load``, the ``jobs`` are shared among several tasks per partition.
-        """
-        partitions = self._partitions
-        for_speed = min(self._cores, load.cells // TASK_CELLS) // partitions
-        shares = min(len(jobs), max(1, for_speed, math.ceil(load.n_bytes / TASK_BYTES)))
-        if shares not in self._copies:
-            self._copies[shares] = self._cached[-1].context.union([self._cached[-1]] * shares)
-
-        def task(index: int, blocks: Iterable[Block]) -> Sums:
-            _spare_modules_from_gc()
-            for block in blocks:
-                yield from summarize(block, jobs[index // partitions :: shares])
-
-        sums = self._copies[shares].mapPartitionsWithIndex(task)
-        if self.layout.n_blocks > 1:
-            sums = sums.reduceByKey(np.add, min(load.n_keys, partitions * shares))
-        result = sums.mapPartitions(finish).collect()
-        self._release(keep=1)
-        return result
-
-    def add_trees(self, trees: Sequence[Tree]) -> None:
-        """Move every row's margin by the trees' values, as part of the next pass."""
-        shared = self._cached[-1].context.broadcast(trees)
-        self._keep(self._cached[-1].map(lambda block: block.boosted(shared.value)))
-
-    def solve(self, fit: Callable):
-        """Return ``fit(table)``, for fits that take thousands of short passes.
-
-        If the features are codes, Spark has already reduced the rows to one bounded table of counts,
-        and the passes iterate on those counts where they lie.
-        """
-        layout = self.layout
-        if layout.n_blocks > 1 or math.prod(map(len, layout.levels)) > MAX_CONTINGENCY_GRID:
-            return fit(self)
-        return self._cached[-1].map(lambda block: fit(ContingencyTable(block, layout))).collect()[0]
-
-    def _keep(self, blocks: RDD) -> None:
-        """Make ``blocks`` the current version. Checkpoints bound what a lost executor has to redo."""
-        blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        if self._version % CHECKPOINT_EVERY == 0:
-            blocks.checkpoint()
-            self._checkpointed.append(blocks)
-        self._version += 1
-        self._cached.append(blocks)
-        self._copies = {1: blocks}
-
-    def _release(self, keep: int) -> None:
-        """Let go of all but the latest ``keep`` cached versions and checkpoints."""
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
-        while len(self._checkpointed) > keep:
-            discard_checkpoint(self._checkpointed.pop(0))
+
+@dataclass(frozen=True)
+class BinnedRows:
+    """A stored table of ``fit``, ``bins``, ``label`` and ``weight``.
+
+    Fit ``i`` learns from all folds but ``i``. Without folds there is only fit 0, which learns from everything.
+    """
+
+    rows: DataFrame
+    bins: FeatureBins
+    classes: dict[int, Classes]
+    n_blocks: int
 
     @classmethod
+    def of(
+        cls, train: DataFrame, max_bins: int, fold_col: str | None = None, k: int = 1, max_rows: int | None = None
+    ) -> "BinnedRows":
+        """Bin a table. If over ``max_rows`` binned vectors differ, draw about that many rows per fit, by hash."""
+        bins = FeatureBins.learn(train, max_bins)
+        fold = column(fold_col) if fold_col else F.lit(-1)
+        rows = materialize(
+            train.select(bins.encode(train), F.col("label").cast("int"), row_weight(train), fold)
+            .toDF("bins", "label", "weight", "fold")
+            .withColumn("fit", F.explode(F.filter(F.lit(list(range(k))), lambda fit: fit != F.col("fold"))))
+            .groupBy("fit", "bins", "label")
+            .agg(F.sum("weight").cast("bigint").alias("weight"))
+        )
+        classes, n_vectors = _describe(rows, k)
+        if max_rows and n_vectors > max_rows:
+            share = max_rows / max(each.n_rows for each in classes.values())
+            lot = F.pmod(F.xxhash64("label", "bins"), F.lit(1 << 53)) / (1 << 53)
+            rows = materialize(rows.withColumn("weight", F.floor(F.col("weight") * share + lot)).where("weight > 0"))
+            classes, n_vectors = _describe(rows, k)
+        return cls(rows, bins, classes, math.ceil(n_vectors / BLOCK_ROWS))
+
     @contextmanager
-    def of(cls, train: DataFrame, max_bins: int = MAX_BINS) -> Iterator["BinnedTable"]:
-        """Bin a training table and hold it in the cache while the context lasts."""
-        spark = train.sparkSession
-        shared_folder(spark)
-        layout = _describe(train, max_bins)
-        # Each partition shuffles its own histograms in every pass, so there are no more than needed.
-        for_size = math.ceil(layout.n_distinct * (len(layout.levels) + ROW_BYTES) / PARTITION_BYTES)
-        partitions = min(layout.n_blocks, max(parallelism(spark), for_size))
-        table = cls(_blocks(train, layout, partitions), layout, spark.sparkContext.defaultParallelism)
+    def distributed(self) -> Iterator["ClusterBlocks"]:
+        """All fits' blocks, cached across the cluster while the context lasts."""
+        n_blocks = self.n_blocks * len(self.classes)
+        partitions = min(n_blocks, max(parallelism(self.rows.sparkSession), n_blocks // PARTITION_BLOCKS))
+        blocks = ClusterBlocks(self._blocks(partitions), self.bins, self.classes)
         try:
-            yield table
+            yield blocks
         finally:
-            table._release(keep=0)
+            blocks.release(keep=0)
+
+    def side_by_side(self, learn: Callable[["TaskBlocks"], dict]) -> dict:
+        """Run each fit's passes inside a task of its own. Only for rows that ``max_rows`` has bounded."""
+        bins, classes = self.bins, self.classes
+
+        def task(fit: int, blocks: Iterable[Block]) -> Iterable:
+            return learn(TaskBlocks(list(blocks), bins, {fit: classes[fit]})).items()
+
+        return self._blocks(len(classes)).mapPartitionsWithIndex(task).collectAsMap()
+
+    def _blocks(self, partitions: int) -> RDD:
+        """A row's block and place depend only on the table's content, so seeded draws repeat on any cluster."""
+        return (
+            self.rows.withColumn("block", F.pmod(F.xxhash64("bins"), F.lit(self.n_blocks)).cast("int"))
+            .withColumn("place", F.col("block") * len(self.classes) + F.col("fit"))
+            .repartitionById(partitions, "place")
+            .groupBy("place", "fit", "block")
+            .applyInArrow(_pack, "fit bigint, block bigint, bins binary, label binary, weight binary")
+            .rdd.map(_unpack)
+        )
+
+
+class TaskBlocks:
+    """The blocks that one task holds."""
+
+    def __init__(self, blocks: list[Block], bins: FeatureBins, classes: dict[int, Classes]):
+        self._blocks, self.bins, self.classes = blocks, bins, classes
 
+    def sum(self, summarize: Callable[[Block], np.ndarray]) -> dict[int, np.ndarray]:
+        return _sum_by_fit((block.fit, summarize(block)) for block in self._blocks)
 
-class ContingencyTable:
-    """Row counts per combination of codes and label, with the passes of a :class:`BinnedTable`."""
+    def add_trees(self, trees: dict[int, Tree]) -> None:
+        self._blocks = [block.boosted(trees) for block in self._blocks]
 
-    def __init__(self, counts: Block, layout: Layout):
-        self.layout = layout
-        self._counts = counts
 
-    def aggregate(self, jobs: Sequence, summarize: Callable, load: Load, finish: Callable = iter) -> list:
-        return list(finish(summarize(self._counts, jobs)))
+class ClusterBlocks:
+    """Blocks spread over the cluster. A checkpoint now and then bounds what a lost executor has to redo."""
 
-    def add_trees(self, trees: Sequence[Tree]) -> None:
-        self._counts = self._counts.boosted(trees)
+    def __init__(self, blocks: RDD, bins: FeatureBins, classes: dict[int, Classes]):
+        self.rdd, self.bins, self.classes = blocks.persist(StorageLevel.MEMORY_AND_DISK), bins, classes
+        self._cached, self._checkpointed, self._n_rounds = [self.rdd], [], 0
+        self._merge_depth = math.ceil(math.log(blocks.getNumPartitions() + 1, 32))
 
+    def sum(self, summarize: Callable[[Block], np.ndarray]) -> dict[int, np.ndarray]:
+        """One pass: per fit, the sum of ``summarize`` over its blocks."""
+        per_task = self.rdd.mapPartitions(lambda blocks: [_sum_by_fit((b.fit, summarize(b)) for b in blocks)])
+        sums = per_task.treeReduce(lambda a, b: _sum_by_fit([*a.items(), *b.items()]), self._merge_depth)
+        self.release(keep=1)
+        return sums
 
-Table = BinnedTable | ContingencyTable
+    def add_trees(self, trees: dict[int, Tree]) -> None:
+        """Move every row's margin by its fit's new tree, as part of the next pass."""
+        self.rdd = self.rdd.map(lambda block: block.boosted(trees)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(self.rdd)
+        self._n_rounds += 1
+        if self._n_rounds % CHECKPOINT_EVERY == 0:
+            self.rdd.checkpoint()
+            self._checkpointed.append(self.rdd)
+
+    def release(self, keep: int) -> None:
+        """Let go of all but the latest ``keep`` cached versions and checkpoints."""
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > keep:
+            discard_checkpoint(self._checkpointed.pop(0))
 
 
-@cache
-def _spare_modules_from_gc() -> None:
-    """Workers collect garbage after every task, and scanning the loaded modules outlasts a short pass."""
-    gc.freeze()
+Blocks = ClusterBlocks | TaskBlocks
 
 
-def _describe(train: DataFrame, max_bins: int) -> Layout:
-    """Count the rows and choose each feature's levels: all its values, or evenly ranked ones."""
-    if not 2 <= max_bins <= 256:
-        raise ValueError("max_bins lies between 2 and 256")
-    weight, fingerprint = row_weight(train), F.xxhash64("features")
-    n_rows, n_pos, n_neg, n_distinct = train.agg(
-        F.sum(weight),
-        *[F.sum(F.when(F.col("label") == label, weight).otherwise(0)) for label in (1, 0)],
-        F.approx_count_distinct(fingerprint),
-    ).first()
-    if not n_rows or n_pos + n_neg != n_rows:
+def _describe(rows: DataFrame, k: int) -> tuple[dict[int, Classes], int]:
+    """Each fit's classes, and the most different vectors that a fit has."""
+    n_pos, n_neg = (F.sum(F.when(F.col("label") == label, F.col("weight")).otherwise(0)) for label in (1, 0))
+    fits = sorted(rows.groupBy("fit").agg(F.sum("weight"), n_pos, n_neg, F.count_distinct("bins")).collect())
+    if len(fits) < k or any(n_pos + n_neg != n_rows for _, n_rows, n_pos, n_neg, _ in fits):
         raise ValueError("a model needs training rows, all labelled 0 or 1")
+    return {fit[0]: Classes(*fit[1:3]) for fit in fits}, max(fit[-1] for fit in fits)
 
-    values, different = F.col("values"), F.array_distinct("values")
-    ranks = F.lit([step / (max_bins - 1) for step in range(max_bins)])
-    evenly_ranked = F.transform(ranks, lambda p: values[(p * (F.size(values) - 1)).cast("int")])
-    levels = F.when(F.size(different) <= max_bins, different).otherwise(evenly_ranked)
-    per_feature = (
-        train.select("features")
-        .where(F.pmod(fingerprint, F.lit(n_distinct)) < EDGE_SAMPLE_ROWS)
-        .distinct()
-        .select(F.posexplode("features").alias("feature", "value"))
-        .groupBy("feature")
-        .agg(F.sort_array(F.collect_list("value")).alias("values"))
-        .select("feature", levels)
-        .collect()
-    )
-    chosen = [np.unique(np.nan_to_num(levels)) for _, levels in sorted(per_feature)]
-    n_blocks = math.ceil(n_distinct / BLOCK_ROWS)
-    return Layout(feature_names(train), chosen, n_rows, n_pos, n_distinct, n_blocks)
-
-
-def _blocks(train: DataFrame, layout: Layout, partitions: int) -> RDD:
-    """Bin the rows, merge those that become equal, and deal them into blocks by their hash.
-
-    Merging first means that no group of copies can swell a block. A row's block and place depend
-    only on the table's content, so seeded draws repeat on any cluster.
-    """
-    edges = layout.edges
-
-    def to_bins(columns: np.ndarray) -> np.ndarray:
-        return np.array(list(map(np.searchsorted, edges, columns)), np.uint8).T
-
-    def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("bins", "ascending"), ("label", "ascending")])
-        bins = np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(len(rows), -1)
-        parts = [bins.T, rows["label"].to_numpy(), rows["weight"].to_numpy()]
-        packed = [[key[0].as_py()], *([part.tobytes()] for part in parts)]
-        return pa.table(packed, ["block", "bins", "label", "weight"])
-
-    def unpack(row) -> Block:
-        bins = np.frombuffer(row.bins, np.uint8).reshape(len(edges), -1)
-        label, weight = np.frombuffer(row.label, np.int8), np.frombuffer(row.weight, np.int64)
-        return Block(row.block, bins, label, weight, np.zeros(len(label)))
-
-    return (
-        train.select(
-            map_features(train, to_bins, "binary").alias("bins"),
-            F.col("label").cast("tinyint"),
-            row_weight(train).cast("bigint").alias("weight"),
-        )
-        .groupBy("bins", "label")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("block", F.pmod(F.xxhash64("bins"), F.lit(layout.n_blocks)).cast("int"))
-        .repartitionById(partitions, "block")
-        .groupBy("block")
-        .applyInArrow(pack, "block bigint, bins binary, label binary, weight binary")
-        .rdd.map(unpack)
-    )
+
+def _sum_by_fit(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    sums = {}
+    for fit, part in parts:
+        sums[fit] = sums[fit] + part if fit in sums else part
+    return sums
+
+
+def _pack(key: tuple, rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([("bins", "ascending"), ("label", "ascending")])
+    bins = np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(len(rows), -1)
+    arrays = {"bins": bins.T, "label": rows["label"].to_numpy().astype(np.int8), "weight": rows["weight"].to_numpy()}
+    packed = {name: [values.tobytes()] for name, values in arrays.items()}
+    return pa.table({"fit": [key[1].as_py()], "block": [key[2].as_py()], **packed})
+
+
+def _unpack(row) -> Block:
+    label, weight = np.frombuffer(row.label, np.int8), np.frombuffer(row.weight, np.int64)
+    bins = np.frombuffer(row.bins, np.uint8).reshape(-1, len(label))
+    return Block(row.fit, row.block, bins, label, weight, np.zeros(len(label)))

@@ -1,33 +1,29 @@
 """Gradient-boosted trees under logistic loss (Friedman 2001, 2002; Chen and Guestrin 2016).
 
-MLlib's booster has no leaf limit, no second-order steps and no stopping on AUC, and scans the table
-once per level of every tree. Here a small learning rate buys fewer scans: as the residuals barely
-move from one tree to the next, a *wave* of trees picks its splits together, from the residuals at
-the start of the wave. Leaf values are then fitted to the residuals of all earlier trees, as usual.
+MLlib's booster has no leaf limit, no second-order steps and no stopping on AUC. Here every round splits
+on the residuals that all earlier rounds leave, best gain first, and every leaf takes a Newton step.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.models.binned import MAX_BINS, BinnedTable, Block, ContingencyTable, Layout, Load, Sums, Table
-from tabflow.models.growth import TARGET_BITS, TreeRules, grow_trees, on_grid
+from tabflow.models.binned import BinnedRows, Block, Blocks, Classes
+from tabflow.models.bins import FeatureBins
+from tabflow.models.growth import MASS, TARGET, TreeRules, grow_round, on_grid, shrink
+from tabflow.models.sequential import SequentialLearner
 from tabflow.models.trees import Tree, TreeEnsemble
 from tabflow.operators.metrics import roc_auc
 from tabflow.runtime.session import literal_table
+from tabflow.runtime.storage import materialize
 
-# By default the learning rates of one wave add up to at most this share of a full step.
-WAVE_STEP = 0.5
-MAX_WAVE_TREES = 64
-# Leaf values count as settled when a pass moves none by more than this share of the largest.
-SETTLED = 0.05
 # A Newton step on the log-odds overshoots wildly where the model is already almost certain.
 MAX_STEP = 10.0
 
@@ -40,13 +36,13 @@ class EarlyStopped(NamedTuple):
 
 
 @dataclass(frozen=True)
-class GradientBoosting:
+class GradientBoosting(SequentialLearner):
     """Boosted trees, stochastic if ``row_share`` or ``feature_share`` is below 1.
 
     Rows are redrawn every ``redraw_every`` rounds and features for every tree. Splits fit the
     residuals by least squares and leave at least ``min_leaf_rows`` rows a side. If ``min_child_weight``
     is set, they are second-order instead and leave that much summed curvature a side.
-    ``trees_per_wave=1`` gives textbook boosting.
+    ``positive_weight`` multiplies the loss of positive rows; ``l1`` and ``l2`` penalise leaf values.
     """
 
     rounds: int = 100
@@ -56,12 +52,12 @@ class GradientBoosting:
     min_leaf_rows: int = 20
     min_child_weight: float | None = None
     min_gain: float = 0.0
+    positive_weight: float = 1.0
+    l1: float = 0.0
     l2: float = 0.0
     row_share: float = 1.0
     redraw_every: int = 1
     feature_share: float = 1.0
-    trees_per_wave: int | None = None
-    max_bins: int = MAX_BINS
     seed: int = 0
 
     def __post_init__(self):
@@ -71,81 +67,77 @@ class GradientBoosting:
             raise ValueError("set max_leaves or max_depth, or the trees would grow with the table")
         if not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1):
             raise ValueError("row_share and feature_share lie above 0 and up to 1")
+        if self.positive_weight <= 0 or min(self.l1, self.l2, self.min_gain) < 0:
+            raise ValueError("positive_weight is positive; penalties and min_gain are not negative")
 
-    def fit(self, train: DataFrame) -> TreeEnsemble:
-        with BinnedTable.of(train, self.max_bins) as table:
-            trees = table.solve(lambda rows: list(chain.from_iterable(self._waves(rows))))
-        return _ensemble(table.layout, trees)
-
-    def fit_with_holdout(
-        self, train: DataFrame, holdout: DataFrame, patience: int = 15
-    ) -> EarlyStopped:
+    def fit_with_holdout(self, train: DataFrame, holdout: DataFrame, patience: int = 15) -> EarlyStopped:
         """Stop after ``patience`` rounds without a better exact AUC on the holdout.
 
-        A holdout without both classes has no AUC, and then no round improves on the first.
+        The holdout's margins are carried forward, so each tree meets it once. A holdout without both
+        classes has no AUC, and then no round improves on the first. The passes are always distributed.
         """
+        binned = BinnedRows.of(train, self.max_bins, max_rows=self.max_fit_rows)
+        model = self._model(binned.bins, binned.classes[0], [])
+        holdout = holdout.select("features", "label", F.array(F.lit(model.bias)).alias("margins"))
         trees, aucs, best = [], [], 1
-        with BinnedTable.of(train, self.max_bins) as table:
-            waves = self._waves(table)
+        with binned.distributed() as blocks:
+            rounds = (grown[0] for grown in self._rounds(blocks))
             # The holdout is only scored once enough trees exist for patience to have run out.
-            while len(aucs) < (needed := min(best + patience, self.rounds)):
-                while len(trees) < needed:
-                    trees += next(waves)
-                model = _ensemble(table.layout, trees)
-                measured = dict(learning_curve(model, holdout, skip=len(aucs)).collect())
-                aucs += [measured.get(number + 1) for number in range(len(aucs), len(trees))]
+            while new := binned.bins.unbin(islice(rounds, best + patience - len(trees))):
+                margins = replace(model, trees=new).staged_margins(holdout, F.element_at("margins", -1))
+                holdout = materialize(holdout.withColumn("margins", margins))
+                measured = dict(_auc_by_round(holdout).collect())
+                trees += new
+                aucs += [measured.get(number + 1) for number in range(len(new))]
                 best = _best_round(aucs, patience)
         curve = literal_table(train.sparkSession, enumerate(aucs, 1), "round_no int, auc double")
-        return EarlyStopped(model.first(best), early_stopping(curve, patience))
+        return EarlyStopped(replace(model, trees=trees[:best]), early_stopping(curve, patience))
 
-    def _waves(self, table: Table) -> Iterator[list[Tree]]:
+    def _rounds(self, blocks: Blocks) -> Iterator[dict[int, Tree]]:
         rules = TreeRules(
             max_depth=self.max_depth,
             max_leaves=self.max_leaves,
             min_leaf_mass=self.min_child_weight or self.min_leaf_rows,
             min_gain=self.min_gain,
+            l1=self.l1,
             l2=self.l2,
-            features_per_tree=max(1, round(self.feature_share * len(table.layout.levels))),
+            features_per_tree=max(1, round(self.feature_share * len(blocks.bins.names))),
             seed=self.seed,
         )
-        # Passes over a table of counts cost next to nothing, so there is no call for waves.
-        fitting = 1 if isinstance(table, ContingencyTable) else int(WAVE_STEP / self.rate)
-        width = self.trees_per_wave or min(max(fitting, 1), MAX_WAVE_TREES)
-        bias = _prior_log_odds(table.layout)
-        for first in range(0, self.rounds, width):
-            numbers = range(first, min(first + width, self.rounds))
-            shapes = grow_trees(table, numbers, rules, partial(self._contributions, bias))
-            trees = self._fit_leaves(table, dict(zip(numbers, shapes)), bias)
-            table.add_trees(trees)
+        biases = {fit: self._prior_log_odds(classes) for fit, classes in blocks.classes.items()}
+        for number in range(self.rounds):
+            shapes = grow_round(blocks, number, rules, partial(self._contributions, biases, number))
+            if self.min_child_weight:
+                curvatures = {fit: shape.value[MASS] for fit, shape in shapes.items()}
+            else:
+                curvatures = blocks.sum(partial(self._leaf_curvatures, biases, number, shapes))
+            trees = {fit: self._newton_step(shape, curvatures[fit]) for fit, shape in shapes.items()}
+            blocks.add_trees(trees)
             yield trees
 
-    def _fit_leaves(self, table: Table, shapes: dict[int, Tree], bias: float) -> list[Tree]:
-        """Give each leaf a Newton step on the residuals that all earlier trees leave.
+    def _model(self, bins: FeatureBins, classes: Classes, trees: Sequence[Tree]) -> TreeEnsemble:
+        return TreeEnsemble(bins.unbin(trees), bins.names, self._prior_log_odds(classes))
 
-        One pass refits all trees of the wave against the others' current values. Each pass makes one
-        more tree exact and shrinks the error of the rest factorially, so a few passes are enough.
-        """
-        wave = {number: tree._replace(value=self._first_guess(tree)) for number, tree in shapes.items()}
-        for _ in shapes:
-            moved = largest = 0.0
-            sums = table.aggregate([wave], partial(self._leaf_sums, bias), Load(n_keys=len(wave)))
-            for number, (residual, curvature) in sums:
-                value = self._newton_step(residual, curvature)
-                moved = max(moved, np.abs(value - wave[number].value).max())
-                largest = max(largest, np.abs(value).max())
-                wave[number] = wave[number]._replace(value=value)
-            if moved <= SETTLED * largest:
-                break
-        return list(wave.values())
-
-    def _first_guess(self, shape: Tree) -> np.ndarray:
-        """Leaf values from the sums of the split search, taking rows at their greatest curvature."""
-        residual, mass = shape.value
-        curvature = mass if self.min_child_weight else mass / 4
-        return self._newton_step(residual, curvature) * shape.is_leaf
-
-    def _newton_step(self, residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        return self.rate * (residual / np.maximum(curvature + self.l2, 1e-9)).clip(-MAX_STEP, MAX_STEP)
+    def _prior_log_odds(self, classes: Classes) -> float:
+        return math.log(self.positive_weight * max(classes.n_pos, 0.5) / max(classes.n_rows - classes.n_pos, 0.5))
+
+    def _newton_step(self, shape: Tree, curvature: np.ndarray) -> Tree:
+        step = shrink(shape.value[TARGET], self.l1) / np.maximum(curvature + self.l2, 1e-9)
+        return shape._replace(value=self.rate * step.clip(-MAX_STEP, MAX_STEP) * shape.is_leaf)
+
+    def _contributions(self, biases: dict[int, float], number: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        drawn, (residual, curvature) = self._bag(block, number), self._derivatives(biases, block)
+        return drawn * residual, drawn * curvature if self.min_child_weight else drawn
+
+    def _leaf_curvatures(self, biases: dict[int, float], number: int, shapes: dict, block: Block) -> np.ndarray:
+        shape, curvature = shapes[block.fit], self._bag(block, number) * self._derivatives(biases, block)[1]
+        return np.bincount(shape.route(block.bins), curvature, len(shape.left))
+
+    def _derivatives(self, biases: dict[int, float], block: Block) -> np.ndarray:
+        """Each row's residual and curvature."""
+        prob = 0.5 + 0.5 * np.tanh((biases[block.fit] + block.margin) / 2)
+        weight = 1 + (self.positive_weight - 1.0) * block.label
+        return on_grid(weight * np.array([block.label - prob, prob * (1 - prob)]))
 
     def _bag(self, block: Block, number: int) -> np.ndarray:
         """How many of the rows that each block row stands for are drawn for a tree."""
@@ -157,30 +149,15 @@ class GradientBoosting:
         drawn[merged] = generator.binomial(block.weight[merged], self.row_share)
         return drawn
 
-    def _contributions(self, bias: float, block: Block) -> Callable:
-        residual, curvature = _derivatives(block.label, bias + block.margin)
-        residual = on_grid(residual, TARGET_BITS)
-
-        def for_tree(number: int) -> tuple[np.ndarray, np.ndarray]:
-            drawn = self._bag(block, number)
-            return drawn * residual, drawn * curvature if self.min_child_weight else drawn
 
-        return for_tree
+def learning_curve(model: TreeEnsemble, holdout: DataFrame) -> DataFrame:
+    """The exact holdout AUC after each boosting round."""
+    return _auc_by_round(holdout.withColumn("margins", model.staged_margins(holdout, F.lit(model.bias))))
 
-    def _leaf_sums(self, bias: float, block: Block, waves: Sequence[dict[int, Tree]]) -> Sums:
-        margin = bias + block.margin
-        for number, tree in waves[0].items():
-            leaf = tree.route(block.bins)
-            terms = _derivatives(block.label, margin) * self._bag(block, number)
-            yield number, np.array([np.bincount(leaf, term, len(tree.left)) for term in terms])
-            margin += tree.value[leaf]
 
-
-def learning_curve(model: TreeEnsemble, holdout: DataFrame, skip: int = 0) -> DataFrame:
-    """The exact holdout AUC after each boosting round but the first ``skip``."""
-    stages = F.posexplode(model.staged_margins(holdout, skip)).alias("stage", "margin")
-    areas = roc_auc(holdout.select("label", stages), "margin", "label", by="stage")
-    return areas.select((F.col("stage") + skip + 1).alias("round_no"), "auc")
+def _auc_by_round(scored: DataFrame) -> DataFrame:
+    stages = scored.select("label", F.posexplode("margins").alias("stage", "margin"))
+    return roc_auc(stages, "margin", "label", by="stage").select((F.col("stage") + 1).alias("round_no"), "auc")
 
 
 def early_stopping(curve: DataFrame, patience: int = 15) -> DataFrame:
@@ -213,17 +190,3 @@ def _best_round(aucs: Sequence[float | None], patience: int) -> int:
         if round_no - best <= patience and auc is not None and auc > aucs[best - 1]:
             best = round_no
     return best
-
-
-def _derivatives(label: np.ndarray, margin: np.ndarray) -> np.ndarray:
-    """Each row's residual and curvature under logistic loss."""
-    prob = 0.5 + 0.5 * np.tanh(margin / 2)
-    return on_grid(np.array([label - prob, prob * (1 - prob)]))
-
-
-def _prior_log_odds(layout: Layout) -> float:
-    return math.log(max(layout.n_pos, 0.5) / max(layout.n_rows - layout.n_pos, 0.5))
-
-
-def _ensemble(layout: Layout, trees: Sequence[Tree]) -> TreeEnsemble:
-    return TreeEnsemble(layout.unbin(trees), layout.feature_names, _prior_log_odds(layout))

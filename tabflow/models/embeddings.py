@@ -1,6 +1,5 @@
 """Dense vectors for categorical values, learned from sequences or from a label."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -13,15 +12,9 @@ from tabflow.functions.missing import present
 from tabflow.functions.names import Names, as_list, column
 from tabflow.functions.text import look_up
 from tabflow.operators.ordering import with_position
-from tabflow.runtime.session import parallelism
 from tabflow.runtime.storage import materialize
 
 SENTENCE_TOKENS = 1000
-# Word2Vec averages one model per partition, so each should see this many tokens; and a small
-# corpus is read several times, until about MIN_TOKEN_VISITS tokens have been seen.
-PARTITION_TOKENS = 30_000
-MIN_TOKEN_VISITS = 300_000
-MAX_EPOCHS = 10
 MAX_NETWORK_INPUTS = 4096
 
 
@@ -52,19 +45,21 @@ def sequence_embeddings(
     width: int = 16,
     context: int = 5,
     min_count: int = 5,
+    epochs: int = 8,
+    partitions: int = 4,
     seed: int = 0,
 ) -> DataFrame:
     """Skip-gram vectors (Mikolov et al. 2013): ``token``, its count ``n`` and its ``embedding``.
 
-    Tokens that occur fewer than ``min_count`` times get no vector.
+    Tokens that occur fewer than ``min_count`` times get no vector. The sequences are read ``epochs``
+    times by ``partitions`` tasks, whose vectors are averaged after each reading. Both shape the result,
+    so neither follows the size of the table or of the cluster; raise ``partitions`` for a large log.
     """
     df = df.dropna(subset=token)
     counts = materialize(df.groupBy(token).agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
-    n_tokens = counts.agg(F.sum("n")).first()[0]
-    if not n_tokens:
+    if counts.isEmpty():
         return counts.withColumn("embedding", F.array_repeat(F.lit(0.0), width))
 
-    partitions = max(1, min(parallelism(df.sparkSession), n_tokens // PARTITION_TOKENS))
     shuffled = F.xxhash64(F.lit(seed), entity, "part")
     corpus = sentences(df, entity, token, order_by, context)
     model = Word2Vec(
@@ -74,7 +69,7 @@ def sequence_embeddings(
         minCount=min_count,
         maxSentenceLength=SENTENCE_TOKENS + context,
         numPartitions=partitions,
-        maxIter=min(MAX_EPOCHS, math.ceil(MIN_TOKEN_VISITS / n_tokens)),
+        maxIter=epochs,
         seed=seed,
     ).fit(corpus.repartition(partitions, shuffled).sortWithinPartitions(shuffled))
     learned = counts.join(model.getVectors(), column(token).cast("string") == F.col("word"))

@@ -1,15 +1,25 @@
-"""Averaged trees. All trees of a forest grow together, so it costs one pass per level."""
+"""Averaged trees. All trees of all folds grow together, so a forest costs one distributed pass per level.
+
+In a pass, each task counts some blocks for a share of the trees. The histograms are shuffled by tree,
+and the reducers choose the splits.
+"""
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tabflow.models.binned import MAX_BINS, BinnedTable, Block
-from tabflow.models.growth import MASS, TARGET, TreeRules, grow_trees
-from tabflow.models.trees import TreeEnsemble
+from tabflow.models.binned import BinnedRows, Block, ClusterBlocks
+from tabflow.models.bins import MAX_BINS, FeatureBins
+from tabflow.models.growth import MASS, TARGET, Growth, Tally, TreeRules
+from tabflow.models.trees import Tree, TreeEnsemble
+
+# The trees that still grow, by fit and number.
+_Growths = dict[tuple[int, int], Growth]
 
 
 @dataclass(frozen=True)
@@ -28,29 +38,44 @@ class _Forest:
 
     def fit(self, train: DataFrame) -> TreeEnsemble:
         """The model's score is the mean over trees of the positive share in the row's leaf."""
-        with BinnedTable.of(train, self.max_bins) as table:
-            layout, numbers = table.layout, range(self.n_trees)
-            rules = TreeRules(
-                max_depth=self.max_depth,
-                min_leaf_mass=self.min_leaf_rows,
-                features_per_node=self.features_per_node or math.isqrt(len(layout.levels)),
-                random_cuts=self.random_cuts,
-                seed=self.seed,
-            )
-            trees = table.solve(lambda rows: grow_trees(rows, numbers, rules, self._contributions))
-        # On a handful of rows a bootstrap sample can be empty.
-        trees = [tree for tree in trees if tree.value[MASS, 0] > 0]
-        votes = [t._replace(value=t.value[TARGET] / t.value[MASS] / len(trees)) for t in trees]
-        return TreeEnsemble(layout.unbin(votes), layout.feature_names, output="probability")
-
-    def _contributions(self, block: Block):
-        def for_tree(number: int) -> tuple[np.ndarray, np.ndarray]:
-            drawn = block.weight
-            if self.bootstrap:
-                drawn = np.random.default_rng([self.seed, 0, number, block.number]).poisson(drawn)
-            return drawn * block.label, drawn
-
-        return for_tree
+        return self.fit_folds(train, None, 1)[0]
+
+    def fit_folds(self, train: DataFrame, fold_col: str | None, k: int) -> list[TreeEnsemble]:
+        """For each fold, a forest fitted on the others. The fits share their bins and their passes."""
+        binned = BinnedRows.of(train, self.max_bins, fold_col, k)
+        rules = TreeRules(
+            max_depth=self.max_depth,
+            min_leaf_mass=self.min_leaf_rows,
+            features_per_node=self.features_per_node or math.isqrt(len(binned.bins.names)),
+            random_cuts=self.random_cuts,
+            seed=self.seed,
+        )
+        numbers = range(self.n_trees)
+        growths = {(fit, n): Growth(n, binned.bins, rules) for fit, n in product(range(k), numbers)}
+        with binned.distributed() as blocks:
+            while growing := {key: growth for key, growth in growths.items() if growth.request}:
+                growths |= self._next_level(blocks, growing)
+        return [_average(binned.bins, [growths[fit, n].result() for n in numbers]) for fit in range(k)]
+
+    def _next_level(self, blocks: ClusterBlocks, growing: _Growths) -> _Growths:
+        context, bins, partitions = blocks.rdd.context, blocks.bins, blocks.rdd.getNumPartitions()
+        shares = min(self.n_trees, math.ceil(context.defaultParallelism / partitions))
+
+        def count(index: int, held: Iterable[Block]) -> Iterator:
+            for block, number in ((b, n) for b in held for n in range(index // partitions, self.n_trees, shares)):
+                if request := requests.get((block.fit, number)):
+                    drawn = self._drawn(block, number)
+                    yield (block.fit, number), Tally(block, drawn * block.label, drawn).histograms(request)
+
+        requests = {key: growth.request for key, growth in growing.items()}
+        counted = context.union([blocks.rdd] * shares).mapPartitionsWithIndex(count)
+        summed = counted.reduceByKey(np.add, min(len(growing), context.defaultParallelism))
+        return summed.map(lambda pair: (pair[0], growing[pair[0]].advance(bins, pair[1]))).collectAsMap()
+
+    def _drawn(self, block: Block, number: int) -> np.ndarray:
+        if not self.bootstrap:
+            return block.weight
+        return np.random.default_rng([self.seed, 0, number, block.number]).poisson(block.weight)
 
 
 class RandomForest(_Forest):
@@ -65,3 +90,10 @@ class ExtraTrees(_Forest):
 
     bootstrap = False
     random_cuts = True
+
+
+def _average(bins: FeatureBins, trees: list[Tree]) -> TreeEnsemble:
+    # On a handful of rows a bootstrap sample can be empty.
+    trees = [tree for tree in trees if tree.value[MASS, 0] > 0]
+    votes = [tree._replace(value=tree.value[TARGET] / tree.value[MASS] / len(trees)) for tree in trees]
+    return TreeEnsemble(bins.unbin(votes), bins.names, output="probability")

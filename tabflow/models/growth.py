@@ -1,47 +1,37 @@
-"""Grow many trees together, one level per pass over the table.
+"""Grow a tree from histograms, one level per pass over the rows.
 
-In a pass, every task sums its rows into histograms by tree, node, feature and bin. The histograms
-are shuffled by tree and group of features, the reducers search them, and only each node's best
-split is collected.
+A :class:`Growth` asks for the histograms of some nodes, blocks count them, and their sum lets it advance.
 
 Forests, AdaBoost and gradient boosting differ only in what a row contributes: a *target* and a
 *mass*. A split is worth the rise in ``target ** 2 / mass`` summed over nodes. With labels as targets
 that is the fall in Gini impurity, and with residuals the fall in squared error.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import heapq
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from tabflow.models.binned import Block, Layout, Load, Sums, Table
+from tabflow.models.binned import Block, Blocks
+from tabflow.models.bins import FeatureBins
 from tabflow.models.trees import Tree
 
 TARGET, MASS = range(2)
-# The columns of a table of splits: then come the target and mass of the left and the right child.
-_GAIN, _FEATURE, _CUT, _CHILDREN = range(4)
-# Features are handled in groups of about this many cells, which fit the processor's cache.
-_GROUP_CELLS = 32_768
-# What a tree costs in a pass before any row is counted, as a number of cells.
-_FIXED_CELLS = 200_000
-# Targets of whole masses are multiples of 2 ** -TARGET_BITS, and no larger than their mass.
-TARGET_BITS = 16
-
-# Given a block, a function from a tree's number to the target and the mass of each row.
-Contributions = Callable[[Block], Callable[[int], tuple[np.ndarray, np.ndarray]]]
+# Counting and searching take about this many cells at a time, which fit the processor's cache.
+_STEP_CELLS = 32_768
 
 
 @dataclass(frozen=True)
 class TreeRules:
-    """How far a tree may grow, and which splits it may consider."""
+    """How far a tree may grow, and which splits it may consider. Random cuts need ``features_per_node``."""
 
     max_depth: int | None = None
     max_leaves: int | None = None
     min_leaf_mass: float = 1e-9
     min_gain: float = 0.0
+    l1: float = 0.0
     l2: float = 0.0
     features_per_tree: int | None = None
     features_per_node: int | None = None
@@ -49,205 +39,193 @@ class TreeRules:
     seed: int = 0
 
 
-class _Request(NamedTuple):
-    """A tree's open nodes and the features they may test, in groups of ``step``.
+class Request(NamedTuple):
+    """The nodes of a tree to be counted.
 
-    ``features`` has a row per feature, and either a column per node or one that all nodes share.
+    ``features`` has a row per feature, and either a column per node or one that all nodes share. In a
+    histogram, the bins of the i-th feature take the cells from ``starts[i]`` on.
     """
 
-    number: int
     tree: Tree
     nodes: np.ndarray
     features: np.ndarray
-    step: int
+    starts: np.ndarray
 
 
-def on_grid(values: np.ndarray, bits: int = 24) -> np.ndarray:
-    """Round to multiples of ``2 ** -bits``. Their sums are exact, whichever task adds them first."""
-    return np.rint(values * 2.0**bits) * 2.0**-bits
+class Tally:
+    """One block's contributions to one tree. Its rows move down the tree as that grows."""
 
+    def __init__(self, block: Block, target: np.ndarray, mass: np.ndarray):
+        self._bins, self._terms, self._counts = block.bins, np.array([target, mass], float), mass > 0
+        self._node, self._depth = np.zeros(len(mass), np.intp), 0
 
-def grow_trees(
-    table: Table, numbers: Iterable[int], rules: TreeRules, contributions: Contributions
-) -> list[Tree]:
-    """Grow one tree per number. A tree's ``value`` holds its nodes' targets and masses, as two rows.
-
-    When a level has more splits than ``max_leaves`` allows, those with the highest gain are made.
-    """
-    layout = table.layout
-    widths = np.array([len(levels) for levels in layout.levels])
-    widest, levels = int(widths.max()), _cut_levels(layout) if rules.random_cuts else None
-    root = Tree(np.zeros(1, int), np.full(1, np.inf), np.zeros(1, int), None, 0)
-    trees = dict.fromkeys(numbers, root)
-    open_nodes = dict.fromkeys(trees, root.left)
-    while open_nodes:
-        requests, loads = {}, []
-        for number, nodes in open_nodes.items():
-            tree, histogram = trees[number]._replace(value=None), len(nodes) * widest
-            features = _draw_features(rules, widths, number, tree.depth, len(nodes))
-            step = max(1, _GROUP_CELLS // histogram)
-            requests[number] = _Request(number, tree, nodes, features, step)
-            cells = _FIXED_CELLS + (len(features) + 2 * tree.depth) * (layout.n_distinct + 3 * histogram)
-            loads.append(Load(math.ceil(len(features) / step), len(features) * histogram * 16, cells))
-        found = table.aggregate(
-            list(requests.values()),
-            partial(_histograms, contributions, widths),
-            Load(*map(sum, zip(*loads))),
-            partial(_search, requests, rules, levels),
-        )
-        for number, splits in _best_per_tree(found):
-            trees[number], nodes = _split(trees[number], open_nodes.pop(number), splits, rules)
-            if len(nodes):
-                open_nodes[number] = nodes
-    return list(trees.values())
-
-
-def _draw_features(rules: TreeRules, widths: np.ndarray, number: int, depth: int, n_nodes: int) -> np.ndarray:
-    if rules.features_per_node:
-        lots = np.random.default_rng([rules.seed, 1, number, depth]).random((len(widths), n_nodes))
-        return lots.argsort(axis=0)[: rules.features_per_node]
-    # Features of similar width go together, so that narrow ones get narrow histograms.
-    features = widths.argsort(kind="stable")
-    if rules.features_per_tree and rules.features_per_tree < len(widths):
-        lots = np.random.default_rng([rules.seed, 2, number]).permutation(len(widths))
-        features = features[lots < rules.features_per_tree]
-    return features[:, None]
-
-
-def _cut_levels(layout: Layout) -> np.ndarray:
-    """The value of every bin of every feature."""
-    width = max(map(len, layout.levels))
-    return np.array([np.pad(row, (0, width - len(row)), "edge") for row in layout.levels])
-
-
-def _histograms(
-    contributions: Contributions, widths: np.ndarray, block: Block, requests: Sequence[_Request]
-) -> Sums:
-    """One block's sums per tree and group of features: by term, feature and node, up to each bin."""
-    for_tree = contributions(block)
-    for number, tree, nodes, features, step in requests:
+    def histograms(self, request: Request) -> np.ndarray:
+        """The sums by term, node and cell."""
+        tree, nodes, features, starts = request
+        self._node, self._depth = tree.descend(self._bins, self._node, tree.depth - self._depth), tree.depth
         slot_of = np.full(len(tree.left), -1)
         slot_of[nodes] = np.arange(len(nodes))
-        slots = slot_of.take(tree.route(block.bins))
-        target, mass = (term * (slots >= 0) for term in for_tree(number))
-        # Rows without mass add nothing. Leaving them out pays only when they are the majority.
-        rows = np.flatnonzero(mass)
-        if features.shape[1] > 1:
-            bins = block.bins[features[:, slots[rows]], rows]
-        elif 2 * len(rows) < len(mass):
-            bins = block.bins[features[:, 0]].take(rows, axis=1, mode="clip")
-        else:
-            bins, rows = block.bins[features[:, 0]], slice(None)
-        add_up = _adder(target[rows], mass[rows], np.maximum(slots[rows], 0), len(nodes))
+        slots = slot_of.take(self._node)
+        rows = np.flatnonzero((slots >= 0) & self._counts)
+        slots, step = slots[rows], min(len(features), 1 + _STEP_CELLS // (len(rows) + 16 * len(nodes)))
+        terms, sums = np.tile(self._terms.take(rows, axis=1), step), np.empty((2, len(nodes), starts[-1]))
         for first in range(0, len(features), step):
-            group = slice(first, first + step)
-            yield (number, first), add_up(bins[group], widths[features[group]].max())
-
+            some, edges = features[first : first + step], starts[first : first + step + 1]
+            bins = self._bins[some[:, slots], rows] if some.shape[1] > 1 else self._bins[some[:, 0]].take(rows, 1)
+            width = edges[-1] - edges[0]
+            cells = (edges[:-1, None] + (slots * width - edges[0]) + bins).ravel()
+            for term, total in zip(terms, sums):
+                counted = np.bincount(cells, term[: len(cells)], len(nodes) * width)
+                total[:, edges[0] : edges[-1]] = counted.reshape(len(nodes), width)
+        return sums
 
-def _adder(target: np.ndarray, mass: np.ndarray, slots: np.ndarray, n_nodes: int) -> Callable:
-    """A function from some features' bins to the running sums of both terms over those bins."""
 
-    def running(term: np.ndarray, bins: np.ndarray, width: int) -> np.ndarray:
-        starts = slots * width
-        sums = [np.bincount(starts + feature, term, n_nodes * width) for feature in bins]
-        return np.array(sums, float).reshape(-1, n_nodes, width).cumsum(axis=-1)
+class Growth:
+    """A tree while it grows. Its ``value`` holds the nodes' targets and masses, as two rows.
 
-    # Counting is most of the cost of a fit. Where one double holds both sums exactly, the mass in
-    # its high bits and the target in its low ones, it is done once instead of twice.
-    bits = math.frexp(mass.sum())[1]
-    if mass.dtype.kind != "i" or 2 * bits + 1 + TARGET_BITS > 53:
-        return lambda bins, width: np.array([running(term, bins, width) for term in (target, mass)])
-    spacing = 2.0 ** (bits + 1)
-    both = mass * spacing + target
-
-    def unpacked(bins: np.ndarray, width: int) -> np.ndarray:
-        sums = running(both, bins, width)
-        masses = np.rint(sums / spacing)
-        return np.array([sums - masses * spacing, masses])
-
-    return unpacked
+    With ``max_leaves``, the result is the tree that always splitting the leaf of highest gain gives. To need
+    only one pass per level, every split that may belong to that tree is made, and the surplus undone.
+    """
 
+    def __init__(self, number: int, bins: FeatureBins, rules: TreeRules):
+        self._number, self._rules = number, rules
+        self._tree = Tree(np.zeros(1, int), np.full(1, np.inf), np.zeros(1, int), np.zeros((2, 1)), 0)
+        self._gains, self._parent_sums = np.full(1, -np.inf), None
+        self.request: Request | None = self._draw_request(bins, np.zeros(1, int))
+
+    def advance(self, bins: FeatureBins, counted: np.ndarray) -> "Growth":
+        """Split the nodes of the last request, given their histograms, and make the next request, if any."""
+        request, rules, tree = self.request, self._rules, self._tree
+        # Each feature's cells add up to the node's total, so taking that off restarts the running sum.
+        counted[:, :, request.starts[1:-1]] -= counted[:, :, : request.starts[1]].sum(axis=2, keepdims=True)
+        sides, nodes = [np.cumsum(counted, axis=2, out=counted)], request.nodes
+        if self._parent_sums is not None:
+            sides.append(np.subtract(self._parent_sums, counted, out=self._parent_sums))
+            nodes = np.concatenate([nodes, (nodes - 1 ^ 1) + 1])
+        allowed = self._random_cuts(bins, counted[MASS]) if rules.random_cuts else None
+        gain, cell, left, total = map(np.hstack, zip(*(_best_cuts(side, allowed, rules) for side in sides)))
+        tree.value[:, nodes], self._gains[nodes] = total, gain
+
+        splits = self._deserving()[nodes]
+        self.request = self._parent_sums = None
+        if not splits.any():
+            return self
+        place = request.starts.searchsorted(cell[splits], "right") - 1
+        feature = request.features[place, np.flatnonzero(splits) % request.features.shape[1]]
+        sums = np.stack([left, total - left], axis=2)[:, splits]
+        children = self._split(nodes[splits], feature, cell[splits] - request.starts[place], sums)
+        is_open = (sums[MASS] >= 2 * rules.min_leaf_mass) & (self._tree.depth != rules.max_depth)
+        if is_open.any() and rules.features_per_node:
+            self.request = self._draw_request(bins, children[is_open])
+        elif is_open.any():
+            # Only the smaller child is counted. Its sibling is what remains of the parent.
+            splits[splits] = pairs = is_open.any(axis=1)
+            self._parent_sums = np.hstack([s[:, kept] for s, kept in zip(sides, splits.reshape(len(sides), -1))])
+            smaller = children[pairs, 0] + sums[MASS, pairs].argmin(axis=1)
+            self.request = request._replace(tree=self._tree, nodes=smaller)
+        return self
+
+    def result(self) -> Tree:
+        tree, inner = self._tree, self._deserving()
+        if 2 * inner.sum() + 1 == len(inner):
+            return tree
+        kept, level, depth = np.zeros(len(inner), bool), np.zeros(1, int), -1
+        while len(level):
+            kept[level], depth = True, depth + 1
+            level = (tree.left[level[inner[level]], None] + [0, 1]).ravel()
+        left = (np.cumsum(kept) - 1)[np.where(inner, tree.left, np.arange(len(inner)))]
+        cut = np.where(inner, tree.cut, np.inf)
+        return Tree((tree.feature * inner)[kept], cut[kept], left[kept], tree.value[:, kept], depth)
+
+    def _deserving(self) -> np.ndarray:
+        """The nodes that best-first growth would split, by the gains known so far."""
+        useful, budget = self._gains > self._rules.min_gain, self._rules.max_leaves
+        if budget is None or useful.sum() < budget:
+            return useful
+        losses, lefts, chosen = (-self._gains).tolist(), self._tree.left.tolist(), np.zeros_like(useful)
+        leaves = [(losses[0], 0)]
+        for _ in range(budget - 1):
+            node = heapq.heappop(leaves)[1]
+            chosen[node], left = True, lefts[node]
+            if left != node:
+                heapq.heappush(leaves, (losses[left], left))
+                heapq.heappush(leaves, (losses[left + 1], left + 1))
+        return chosen
+
+    def _split(self, parents: np.ndarray, feature: np.ndarray, cut: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Add a level to the tree, and return the two children of each parent."""
+        old = self._tree
+        children = np.arange(len(old.left), len(old.left) + 2 * len(parents))
+        added = np.zeros_like(children), np.full(len(children), np.inf), children, sums.reshape(2, -1)
+        self._tree = tree = Tree(*(np.concatenate(pair, axis=-1) for pair in zip(old, added)), old.depth + 1)
+        tree.feature[parents], tree.cut[parents], tree.left[parents] = feature, cut, children[::2]
+        self._gains = np.concatenate([self._gains, -added[1]])
+        return children.reshape(-1, 2)
+
+    def _draw_request(self, bins: FeatureBins, nodes: np.ndarray) -> Request:
+        rules, widths = self._rules, np.array([len(lows) for lows in bins.lows])
+        lots = self._generator(1).random((len(widths), len(nodes)))
+        features = np.sort(lots.argsort(axis=0)[: rules.features_per_node or rules.features_per_tree], axis=0)
+        widths = np.full(len(features), widths.max()) if rules.features_per_node else widths[features[:, 0]]
+        return Request(self._tree, nodes, features, np.append(0, np.cumsum(widths)))
+
+    def _random_cuts(self, bins: FeatureBins, running_mass: np.ndarray) -> np.ndarray:
+        """Mark one cell per node and feature: that of a uniform draw from the node's range of values."""
+        features = self.request.features.T
+        mass = running_mass.reshape(*features.shape, -1)
+        cells = np.arange(mass.shape[-1])
+        values = np.array([lows.take(cells, mode="clip") for lows in bins.lows])[features]
+        low = np.where(mass > 0, values, values[..., -1:]).min(axis=-1)
+        high = np.where(mass == mass[..., -1:], values, np.inf).min(axis=-1)
+        lots = self._generator(2).random(features.shape)
+        cut = low * (1 - lots) + high * lots
+        return (cells == (values <= cut[..., None]).sum(-1, keepdims=True) - 1).reshape(running_mass.shape)
+
+    def _generator(self, purpose: int) -> np.random.Generator:
+        return np.random.default_rng([self._rules.seed, purpose, self._number, self._tree.depth])
+
+
+def grow_round(blocks: Blocks, number: int, rules: TreeRules, contributions: Callable) -> dict[int, Tree]:
+    """Grow one tree per fit, in shared passes. ``contributions`` gives a block's targets and masses."""
+    growths = {fit: Growth(number, blocks.bins, rules) for fit in blocks.classes}
+
+    def count(block: Block) -> np.ndarray | int:
+        if block.fit not in requests:
+            return 0
+        if number not in block.memo:
+            block.memo[number] = Tally(block, *contributions(block))
+        return block.memo[number].histograms(requests[block.fit])
+
+    while requests := {fit: growth.request for fit, growth in growths.items() if growth.request}:
+        counted = blocks.sum(count)
+        for fit in requests:
+            growths[fit].advance(blocks.bins, counted[fit])
+    return {fit: growth.result() for fit, growth in growths.items()}
 
-def _search(
-    requests: dict[int, _Request], rules: TreeRules, levels: np.ndarray | None, histograms: Sums
-) -> Iterator[tuple[int, np.ndarray]]:
-    """The best split of each node among the complete histograms that one reducer holds."""
 
-    def splits() -> Iterator[tuple[int, np.ndarray]]:
-        for (number, first), left in histograms:
-            _, tree, nodes, features, step = requests[number]
-            group, allowed = slice(first, first + step), True
-            if rules.random_cuts:
-                generator = np.random.default_rng([rules.seed, 3, number, tree.depth])
-                lots = generator.random((len(features), len(nodes)))
-                allowed = _random_cut(left[MASS], levels[features[group]], lots[group])
-            yield number, _best_splits(left, features[group], allowed, rules)
+def on_grid(values: np.ndarray, bits: int = 24) -> np.ndarray:
+    """Round to multiples of ``2 ** -bits``. Their sums are exact, whichever task adds them first."""
+    return np.rint(values * 2.0**bits) * 2.0**-bits
 
-    return _best_per_tree(splits())
 
+def shrink(target: np.ndarray, l1: float) -> np.ndarray:
+    """Move sums towards zero by the L1 penalty."""
+    return target - target.clip(-l1, l1) if l1 else target
 
-def _random_cut(mass: np.ndarray, levels: np.ndarray, lots: np.ndarray) -> np.ndarray:
-    """Mark one bin per feature and node: that of a uniform draw from the node's range of values."""
-    levels = levels[..., : mass.shape[-1]]
-    low = np.where(mass > 0, levels, levels[..., -1:]).min(axis=-1)
-    high = np.where(mass == mass[..., -1:], levels, np.inf).min(axis=-1)
-    cut = low * (1 - lots) + high * lots
-    return np.arange(levels.shape[-1]) == (levels <= cut[..., None]).sum(-1, keepdims=True) - 1
 
+def _best_cuts(running: np.ndarray, allowed: np.ndarray | None, rules: TreeRules) -> tuple[np.ndarray, ...]:
+    """Per node: the highest gain, the first cell that has it, the sums up to that cell, and the node's sums."""
 
-def _best_splits(
-    left: np.ndarray, features: np.ndarray, allowed: np.ndarray | bool, rules: TreeRules
-) -> np.ndarray:
     def worth(sums: np.ndarray) -> np.ndarray:
-        return sums[TARGET] ** 2 / (sums[MASS] + max(rules.l2, 1e-100))
-
-    right = left[..., -1:] - left
-    allowed = allowed & (np.minimum(left[MASS], right[MASS]) >= rules.min_leaf_mass)
-    after = np.where(allowed, worth(left) + worth(right), -np.inf)
-    nodes, per_feature = np.arange(after.shape[1]), after.max(axis=-1)
-    best = per_feature.max(axis=0)
-    winners = np.where(per_feature == best, features, np.inf)
-    row = winners.argmin(axis=0)
-    cut = after[row, nodes].argmax(axis=-1)
+        return shrink(sums[TARGET], rules.l1) ** 2 / (sums[MASS] + max(rules.l2, 1e-100))
+
+    _, n_nodes, n_cells = running.shape
+    best, cell, step = np.empty(n_nodes), np.empty(n_nodes, int), 1 + _STEP_CELLS // (2 * n_cells)
+    for some in (slice(first, first + step) for first in range(0, n_nodes, step)):
+        left, right = running[:, some], running[:, some, -1:] - running[:, some]
+        feasible = np.minimum(left[MASS], right[MASS]) >= rules.min_leaf_mass
+        after = (worth(left) + worth(right)) * (feasible if allowed is None else feasible & allowed[some])
+        best[some], cell[some] = after.max(axis=1), after.argmax(axis=1)
     # The slack keeps rounding errors from passing for a gain in a pure node.
-    gain = best - worth(left[:, 0, :, -1]) * (1 + 1e-12)
-    return np.array([gain, winners[row, nodes], cut, *left[:, row, nodes, cut], *right[:, row, nodes, cut]]).T
-
-
-def _best_per_tree(found: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
-    """Keep each node's highest gain. Ties go to the lower feature, whatever the order of arrival."""
-    best: dict[int, np.ndarray] = {}
-    for number, new in found:
-        old = best.setdefault(number, new)
-        if old is not new:
-            wins_tie = (new[:, _GAIN] == old[:, _GAIN]) & (new[:, _FEATURE] < old[:, _FEATURE])
-            best[number] = np.where(((new[:, _GAIN] > old[:, _GAIN]) | wins_tie)[:, None], new, old)
-    return iter(best.items())
-
-
-def _split(tree: Tree, nodes: np.ndarray, splits: np.ndarray, rules: TreeRules) -> tuple[Tree, np.ndarray]:
-    """The tree one level deeper, and those of its new leaves that may split again."""
-    size = len(tree.left)
-    sums = tree.value if tree.depth else splits[0, _CHILDREN:].reshape(2, 2).sum(axis=0)[:, None]
-    room = rules.max_leaves - (size + 1) // 2 if rules.max_leaves else None
-    chosen = (-splits[:, _GAIN]).argsort(kind="stable")[:room]
-    chosen = chosen[splits[chosen, _GAIN] > rules.min_gain]
-    if not len(chosen):
-        return tree._replace(value=sums), chosen
-
-    parents, splits = nodes[chosen], splits[chosen]
-    children = np.arange(size, size + 2 * len(parents))
-    child_sums = splits[:, _CHILDREN:].reshape(-1, 2).T
-    grown = Tree(
-        np.concatenate([tree.feature, np.zeros(len(children), int)]),
-        np.concatenate([tree.cut, np.full(len(children), np.inf)]),
-        np.concatenate([tree.left, children]),
-        np.concatenate([sums, child_sums], axis=1),
-        tree.depth + 1,
-    )
-    grown.feature[parents] = splits[:, _FEATURE]
-    grown.cut[parents] = splits[:, _CUT]
-    grown.left[parents] = children[::2]
-    if grown.depth == rules.max_depth or len(parents) == room:
-        return grown, children[:0]
-    return grown, children[child_sums[MASS] >= 2 * rules.min_leaf_mass]
+    gain = best - worth(running[:, :, -1]) * (1 + 1e-12)
+    return gain, cell, running[:, np.arange(n_nodes), cell], running[:, :, -1]

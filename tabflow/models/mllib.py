@@ -47,11 +47,14 @@ class Logistic:
     """MLlib's logistic regression, with weights rounded to six significant digits.
 
     The last digits depend on the order in which tasks finish. Without them, reruns score alike.
+    With no row to learn from, the model gives every row a probability of 0.5.
     """
 
     ridge: float = 1e-3
 
     def fit(self, train: DataFrame) -> LinearModel:
+        if train.isEmpty():
+            return LinearModel(feature_names(train), [0.0] * len(feature_names(train)), 0.0, "log_odds")
         fitted = MLlibLearner(LogisticRegression(regParam=self.ridge)).fit(train).fitted
         *weights, intercept = (float(f"{w:.6g}") for w in [*fitted.coefficients.toArray(), fitted.intercept])
         return LinearModel(feature_names(train), weights, intercept, "log_odds")

@@ -1,23 +1,89 @@
 """Stacked generalisation (Wolpert 1992).
 
-Training and test rows come in one table. Training rows have a label and a fold from 0 to ``k - 1``;
+Training and test rows may come in one table. Training rows have a label and a fold from 0 to ``k - 1``;
 on test rows the fold is null.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.names import column
-from tabflow.models.base import Learner, Model, tally, transform_distinct
+from tabflow.models.base import Learner, Model, fit_folds, tally, transform_distinct
 from tabflow.operators.joins import attach_columns
 from tabflow.operators.unions import union_all
 from tabflow.operators.vectors import assemble_features
 from tabflow.runtime.session import run_concurrently
 from tabflow.runtime.storage import materialize
 
+_SECOND_LEVEL = "second_level"
+
+
+@dataclass(frozen=True)
+class FoldModels:
+    """For each learner, the model that did not see each fold."""
+
+    models: Mapping[str, Sequence[Model]]
+
+    @classmethod
+    def fit(cls, learners: Mapping[str, Learner], rows: DataFrame, fold_col: str = "fold", k: int = 5) -> "FoldModels":
+        tallied = materialize(tally(rows.where(column(fold_col).isNotNull()), fold_col))
+        fitted = run_concurrently(
+            rows.sparkSession, lambda learner: fit_folds(learner, tallied, fold_col, k), learners.values()
+        )
+        return cls(dict(zip(learners, fitted)))
+
+    def transform(self, rows: DataFrame, fold_col: str = "fold", use: str = "predicted") -> DataFrame:
+        """Add one column per learner.
+
+        A training row gets the hard label from the model that did not see its fold; a test row gets the
+        mean over all folds' models. With ``use="score"``, scores take the place of hard labels.
+        """
+        fold = column(fold_col)
+        different = materialize(rows.select("features", fold).distinct())
+
+        def votes(number: int, models: Sequence[Model]) -> DataFrame:
+            cases = different.where((fold == number) | fold.isNull())
+            for name, model in zip(self.models, models):
+                cases = model.transform(cases).withColumnRenamed(use, name).drop("score", "predicted")
+            return cases
+
+        per_fold = [votes(*numbered) for numbered in enumerate(zip(*self.models.values()))]
+        means = [F.avg(column(name)).alias(name) for name in self.models]
+        per_case = union_all(per_fold).groupBy("features", fold).agg(*means)
+        return attach_columns([rows, materialize(per_case)], ["features", fold_col])
+
+
+@dataclass(frozen=True)
+class Stack:
+    """Both levels of a fitted stack, which can score rows that come later."""
+
+    first_level: FoldModels
+    second_level: Model
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add each learner's mean vote, and the second level's ``score`` and ``predicted``."""
+        unseen = df.withColumn("_fold", F.lit(None).cast("int"))
+        return self.decide(self.first_level.transform(unseen, "_fold").drop("_fold"))
+
+    def decide(self, voted: DataFrame) -> DataFrame:
+        """Score rows that already have the first level's columns."""
+        return transform_distinct(self.second_level, assemble_features(voted, self.first_level.models))
+
+    def by_name(self) -> dict[str, Model]:
+        """All models, ready to be stored."""
+        folds = self.first_level.models.items()
+        named = {f"{name}/{fold}": model for name, models in folds for fold, model in enumerate(models)}
+        return named | {_SECOND_LEVEL: self.second_level}
+
+    @classmethod
+    def from_names(cls, models: Mapping[str, Model]) -> "Stack":
+        names = models[_SECOND_LEVEL].feature_names
+        folds = range((len(models) - 1) // len(names))
+        return cls(FoldModels({name: [models[f"{name}/{n}"] for n in folds] for name in names}), models[_SECOND_LEVEL])
+
 
 def stack_features(
     learners: Mapping[str, Learner],
@@ -26,31 +92,8 @@ def stack_features(
     k: int = 5,
     use: str = "predicted",
 ) -> DataFrame:
-    """Add one out-of-fold column per learner.
-
-    A training row gets the hard label from the model that did not see its fold; a test row gets the
-    mean over all ``k`` models. With ``use="score"``, scores take the place of hard labels.
-    """
-    fold = column(fold_col)
-    tallied = materialize(tally(rows, fold_col))
-
-    def fit(job: tuple[str, int]) -> Model:
-        name, number = job
-        return learners[name].fit(tallied.where(fold != number))
-
-    jobs = list(product(learners, range(k)))
-    models = dict(zip(jobs, run_concurrently(rows.sparkSession, fit, jobs)))
-
-    def votes(number: int) -> DataFrame:
-        cases = tallied.where((fold == number) | fold.isNull()).select("features", fold).distinct()
-        for name in learners:
-            scored = models[name, number].transform(cases)
-            cases = scored.withColumnRenamed(use, name).drop("score", "predicted")
-        return cases
-
-    means = [F.avg(column(name)).alias(name) for name in learners]
-    per_case = union_all(map(votes, range(k))).groupBy("features", fold).agg(*means)
-    return attach_columns([rows, materialize(per_case)], ["features", fold_col])
+    """Add one out-of-fold column per learner; see :meth:`FoldModels.transform`."""
+    return FoldModels.fit(learners, rows, fold_col, k).transform(rows, fold_col, use)
 
 
 def out_of_fold(
@@ -60,10 +103,14 @@ def out_of_fold(
     return stack_features({out: learner}, rows, fold_col, k)
 
 
+def fit_second_level(learner: Learner, stacked: DataFrame, names: Sequence[str], fold_col: str = "fold") -> Model:
+    """Fit a learner on the training rows' out-of-fold columns alone."""
+    return learner.fit(materialize(tally(assemble_features(stacked.where(column(fold_col).isNotNull()), names))))
+
+
 def stack_predict(
     learner: Learner, stacked: DataFrame, names: Sequence[str], fold_col: str = "fold"
 ) -> DataFrame:
     """Fit a second-level learner on the out-of-fold columns alone, and score the test rows."""
-    second_level, fold = assemble_features(stacked, names), column(fold_col)
-    model = learner.fit(materialize(tally(second_level.where(fold.isNotNull()))))
-    return transform_distinct(model, second_level.where(fold.isNull()))
+    test = assemble_features(stacked.where(column(fold_col).isNull()), names)
+    return transform_distinct(fit_second_level(learner, stacked, names, fold_col), test)

@@ -1,6 +1,6 @@
-"""Fitted trees: scoring, leaf numbers, split counts and storage."""
+"""Fitted trees: scoring, leaf numbers and split counts."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 from tabflow.models.base import with_score
 from tabflow.operators.vectors import feature_names, require_features
 from tabflow.runtime.session import literal_table
-from tabflow.runtime.storage import publish, ship_package
-
-_STORED_SCHEMA = (
-    "trees array<struct<feature array<bigint>, cut array<double>, left array<bigint>, "
-    "value array<double>, depth int>>, feature_names array<string>, bias double, output string"
-)
+from tabflow.runtime.storage import ship_package
 
 
 class Tree(NamedTuple):
@@ -39,10 +34,13 @@ class Tree(NamedTuple):
 
     def route(self, columns: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches, given a features-by-rows matrix."""
+        return self.descend(columns, np.zeros(columns.shape[1], np.intp), self.depth)
+
+    def descend(self, columns: np.ndarray, node: np.ndarray, levels: int) -> np.ndarray:
+        """Where each row is after going down some ``levels`` from its ``node``."""
         rows = np.arange(columns.shape[1])
         cells, starts = columns.ravel(), self.feature * len(rows)
-        node = np.zeros(len(rows), np.intp)
-        for _ in range(self.depth):
+        for _ in range(levels):
             # All indexes are in range, and wrapping is quicker than checking them.
             tested = cells.take(starts.take(node, mode="wrap") + rows, mode="wrap")
             node = self.left.take(node, mode="wrap") + (tested > self.cut.take(node, mode="wrap"))
@@ -76,18 +74,13 @@ class TreeEnsemble:
         """A boosted model as it was after its first ``n_trees`` trees."""
         return replace(self, trees=self.trees[:n_trees])
 
-    def staged_margins(self, df: DataFrame, skip: int = 0) -> Column:
-        """The running sum after each tree but the first ``skip``, as an array."""
+    def staged_margins(self, df: DataFrame, start: Column) -> Column:
+        """The running sum after each tree, beginning at ``start``, as an array."""
 
-        def running(columns: np.ndarray) -> np.ndarray:
-            margin, stages = np.full(columns.shape[1], self.bias), []
-            for number, tree in enumerate(self.trees):
-                margin = margin + tree.predict(columns)
-                if number >= skip:
-                    stages.append(margin)
-            return np.stack(stages, axis=1)
+        def running(columns: np.ndarray, margin: np.ndarray) -> np.ndarray:
+            return np.column_stack([margin, *(tree.predict(columns) for tree in self.trees)]).cumsum(axis=1)[:, 1:]
 
-        return self._evaluate(df, running, "array<double>")
+        return self._evaluate(df, running, "array<double>", start)
 
     @property
     def n_leaves(self) -> int:
@@ -115,25 +108,13 @@ class TreeEnsemble:
         schema = "feature string, n_splits bigint, importance double, rank_no int"
         return literal_table(spark, rows, schema)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as one row of Parquet."""
-        trees = [tree._asdict() for tree in self.trees]
-        row = (trees, list(self.feature_names), self.bias, self.output)
-        publish(spark, folder, literal_table(spark, [row], _STORED_SCHEMA).write.parquet)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TreeEnsemble":
-        stored, names, bias, output = spark.read.schema(_STORED_SCHEMA).parquet(folder).first()
-        trees = [Tree(*map(np.array, arrays), depth) for *arrays, depth in stored]
-        return cls(trees, names, bias, output)
-
-    def _evaluate(self, df: DataFrame, compute: Callable, result_type: str) -> Column:
+    def _evaluate(self, df: DataFrame, compute: Callable, result_type: str, *more: Column) -> Column:
         require_features(df, self.feature_names)
-        return map_features(df, compute, result_type)
+        return map_features(df, compute, result_type, *more)
 
 
-def map_features(df: DataFrame, compute: Callable, result_type: str) -> Column:
-    """A column computed batch by batch from the features-by-rows matrix.
+def map_features(df: DataFrame, compute: Callable, result_type: str, *more: Column) -> Column:
+    """A column computed batch by batch from the features-by-rows matrix and ``more`` columns of numbers.
 
     ``compute`` returns one number per row, or one row of numbers per row for an array or bytes.
     """
@@ -141,21 +122,18 @@ def map_features(df: DataFrame, compute: Callable, result_type: str) -> Column:
     width = len(feature_names(df))
 
     @F.arrow_udf(result_type)
-    def batches(vectors: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in vectors:
-            matrix = batch.flatten().to_numpy().reshape(len(batch), width)
-            result = compute(np.ascontiguousarray(matrix.T))
-            if result.ndim == 1:
-                yield pa.array(result)
-                continue
-            starts = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
-            if result_type == "binary":
-                buffers = [None, pa.py_buffer(starts), pa.py_buffer(result.ravel())]
-                yield pa.Array.from_buffers(pa.binary(), len(result), buffers)
-            else:
-                yield pa.ListArray.from_arrays(starts, result.ravel())
-
-    return batches("features")
+    def evaluate(vectors: pa.Array, *numbers: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), width)
+        result = compute(np.ascontiguousarray(matrix.T), *(column.to_numpy() for column in numbers))
+        if result.ndim == 1:
+            return pa.array(result)
+        starts = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
+        if result_type == "binary":
+            buffers = [None, pa.py_buffer(starts), pa.py_buffer(result.ravel())]
+            return pa.Array.from_buffers(pa.binary(), len(result), buffers)
+        return pa.ListArray.from_arrays(starts, result.ravel())
+
+    return evaluate("features", *more)
 
 
 def score_probability(model: TreeEnsemble, df: DataFrame, n_trees: int | None = None) -> DataFrame:

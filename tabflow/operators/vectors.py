@@ -4,15 +4,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tabflow.functions.evaluation import computed_once
 from tabflow.functions.missing import present_sql
 from tabflow.functions.names import Names, column, require_columns, text_literal
 from tabflow.functions.polynomial import list_terms, term_values
 
+ALL_NUMERIC = "all"
 _NAMES_KEY = "feature_names"
 
 
+def choose_features(df: DataFrame, wanted: Names = ALL_NUMERIC) -> list[str]:
+    """The ``wanted`` columns, which must be numeric; or, for ``"all"``, every numeric column."""
+    numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    chosen = numeric if wanted == ALL_NUMERIC else require_columns(df, wanted)
+    if not chosen or not set(chosen) <= set(numeric):
+        raise ValueError(f"features are one or more of the numeric columns: {', '.join(numeric)}")
+    return chosen
+
+
 def assemble_features(
     df: DataFrame, cols: Names, label: str | None = None, out: str = "features"
 ) -> DataFrame:

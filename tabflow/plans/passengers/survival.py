@@ -28,12 +28,17 @@ from tabflow.sources.csv import csv_sink, read_export
 from tabflow.sources.tables import write_table
 
 FOLDS = 5
+# The boosters, whose thousands of rounds are strictly sequential, are fitted on at most this many
+# different vectors. Tallies stay far below it: some thousands for the codes, and 32 for the five votes.
+MAX_TALLY_ROWS = 100_000
 
 BASE_LEARNERS = {
     "extra_trees": ExtraTrees(n_trees=575, max_depth=5, min_leaf_rows=3),
     "random_forest": RandomForest(n_trees=575, max_depth=5, min_leaf_rows=2),
-    "adaboost": AdaBoost(rounds=575, rate=0.95),
-    "gradient_boosting": GradientBoosting(rounds=575, rate=0.1, max_depth=5, min_leaf_rows=3),
+    "adaboost": AdaBoost(rounds=575, rate=0.95, max_fit_rows=MAX_TALLY_ROWS),
+    "gradient_boosting": GradientBoosting(
+        rounds=575, rate=0.1, max_depth=5, min_leaf_rows=3, max_fit_rows=MAX_TALLY_ROWS
+    ),
     "linear_svm": LinearSVM(c=0.025),
 }
 
@@ -47,6 +52,7 @@ SECOND_LEVEL = GradientBoosting(
     l2=1,
     row_share=0.8,
     feature_share=0.8,
+    max_fit_rows=MAX_TALLY_ROWS,
 )
 
 

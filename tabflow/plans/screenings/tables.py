@@ -29,7 +29,11 @@ KEY = ["source_set", "record_id"]
 UNLABELED = -1
 
 
+def read_records(spark: SparkSession, folder: str, all_columns: bool = False) -> DataFrame:
+    """Both tables in one. With ``all_columns``, the training table's undeclared columns are read too."""
+    return union_unlabeled(TRAIN.read(spark, folder, all_columns), TEST.read(spark, folder), "label", UNLABELED)
+
+
 def screening_union_unlabeled(spark: SparkSession, folder: str) -> DataFrame:
     """Training and test records in one table, the test records under the label -1."""
-    both = union_unlabeled(TRAIN.read(spark, folder), TEST.read(spark, folder), "label", UNLABELED)
-    return both.select(*KEY, *MEASURES, "label")
+    return read_records(spark, folder).select(*KEY, *MEASURES, "label")

@@ -58,8 +58,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        system, path = _locate(spark, own_folder)
-        system.delete(path, True)
+        discard_own_folder(spark, own_folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -81,8 +80,13 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 def discard_checkpoint(rdd: RDD) -> None:
     """Remove the files that checkpointing this RDD wrote, once nothing depends on them."""
     if rdd.isCheckpointed():
-        system, path = _locate(rdd.context, rdd.getCheckpointFile())
-        system.delete(path, True)
+        discard_own_folder(rdd.context, rdd.getCheckpointFile())
+
+
+def discard_own_folder(spark: SparkSession | SparkContext, folder: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    system, path = _locate(spark, folder)
+    system.delete(path, True)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -108,8 +112,9 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> N
     """Make ``folder`` hold exactly what ``write`` puts into the path it is given.
 
     A failed write leaves the earlier output in place. A successful one replaces it, and keeps it as
-    the hidden sibling ``_<name>.previous-<id>``: the caller's data is never deleted. A folder that
-    is neither empty nor an earlier output is refused.
+    the hidden sibling ``_<name>.previous-<id>``: the caller's data is never deleted. That takes two
+    renames, between which the folder is absent. A folder that is neither empty nor an earlier output
+    is refused.
     """
     folder = folder.rstrip("/")
     if not exists(spark, f"{folder}/_SUCCESS"):

@@ -2,29 +2,31 @@
 
 A basket's rows may come in any batches and however late, so no basket is ever closed. Its contents
 are kept in a Parquet ledger rather than in stream state, where a large basket would have to fit
-one key. A batch touches only the pairs that its new items form.
+one key. A batch looks up only its own baskets, and only the pairs that its new items form.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabflow.operators.joins import lookup
 from tabflow.operators.tiles import shared_groups
 from tabflow.runtime.storage import materialize, scratch_scope
-from tabflow.sources.batch_log import BatchLog, UpsertTable
+from tabflow.sources.batch_log import N_BUCKETS, BatchLog, UpsertTable
 from tabflow.streaming.files import start
 
+# Baskets that arrive together have nearby ids, so this many consecutive ids share a bucket.
+BASKET_RUN = 1024
+
 
 class CopurchaseCounts:
     """The ledger, the pair table and the stream's checkpoint, all below one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = N_BUCKETS):
         self._spark = spark
         self._checkpoint = f"{folder}/checkpoint"
-        self._ledger = BatchLog(spark, f"{folder}/baskets", "group bigint, item bigint")
-        schema = "item_a bigint, item_b bigint, n_baskets bigint"
-        self._pairs = UpsertTable(spark, f"{folder}/pairs", schema, ["item_a", "item_b"])
+        baskets, pairs = "group bigint, item bigint", "item_a bigint, item_b bigint, n_baskets bigint"
+        self._ledger = BatchLog(spark, f"{folder}/baskets", baskets, ["group"], n_buckets, BASKET_RUN)
+        self._pairs = UpsertTable(spark, f"{folder}/pairs", pairs, ["item_a", "item_b"], n_buckets)
 
     def start(self, purchases: DataFrame, basket: str, item: str, every: str | None = None) -> StreamingQuery:
         rows = purchases.select(basket, item).dropna().toDF("group", "item")
@@ -43,17 +45,13 @@ class CopurchaseCounts:
 
     def _changed_counts(self, rows: DataFrame, batch_id: int) -> DataFrame:
         arrived = materialize(rows.distinct())
-        touched = arrived.select("group").distinct()
-        earlier = self._ledger.read(last=batch_id - 1).drop("batch")
-        known = materialize(lookup(earlier, touched, "group", "left_semi"))
-        self._ledger.append(arrived.join(known, ["group", "item"], "left_anti"), batch_id)
-        new = self._ledger.read(batch_id, batch_id).drop("batch")
+        known = materialize(self._ledger.read(arrived, before=batch_id))
+        new = materialize(arrived.join(known, ["group", "item"], "left_anti"))
+        self._ledger.append(new, batch_id)
 
         # Two new items find each other twice, a new and a known one only once.
         gained = shared_groups(new, new).where("item < neighbour").union(shared_groups(new, known))
-        increments = gained.groupBy(
-            F.least("item", "neighbour").alias("item_a"),
-            F.greatest("item", "neighbour").alias("item_b"),
-        ).agg(F.sum("n").alias("n"))
-        totals = increments.join(self._pairs.read(batch_id - 1), ["item_a", "item_b"], "left")
+        pair = F.least("item", "neighbour").alias("item_a"), F.greatest("item", "neighbour").alias("item_b")
+        increments = materialize(gained.groupBy(*pair).agg(F.sum("n").alias("n")))
+        totals = increments.join(self._pairs.read(increments), ["item_a", "item_b"], "left")
         return totals.selectExpr("item_a", "item_b", "n + coalesce(n_baskets, 0) AS n_baskets")

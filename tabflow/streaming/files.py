@@ -1,13 +1,13 @@
 """Streams from and to folders of Parquet files."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tabflow.runtime.storage import ship_package
+from tabflow.runtime.storage import exists, materialize, publish, scratch_scope, ship_package
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,6 +61,29 @@ def start_to_folder(
     return start(stream.sparkSession, writer, checkpoint, every)
 
 
+def start_batches_to_folder(
+    stream: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    folder: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Write ``transform`` of each batch to ``<folder>/batch=<id>``. A replayed batch writes nothing.
+
+    Unlike a stream's own plan, ``transform`` can look at the batch before it decides what else to read.
+    """
+    spark = stream.sparkSession
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            # A replayed batch is read as well, since that is what updates the stream's state.
+            arrived, target = materialize(rows), f"{folder}/batch={batch_id}"
+            if not exists(spark, target):
+                publish(spark, target, transform(arrived).write.parquet)
+
+    return start(spark, stream.writeStream.foreachBatch(write), checkpoint, every)
+
+
 def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = pa.Table.from_batches([batch])

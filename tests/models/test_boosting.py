@@ -6,6 +6,7 @@ import pytest
 from tabflow.models import binned
 from tabflow.models.base import tally
 from tabflow.models.boosting import GradientBoosting, early_stopping, learning_curve
+from tabflow.models.store import load_model, save_model
 from tabflow.models.trees import TreeEnsemble, score_probability
 from tabflow.operators.vectors import assemble_features
 from tests.support import pairwise_auc, rows, values
@@ -18,20 +19,26 @@ def same_trees(first: TreeEnsemble, second: TreeEnsemble) -> bool:
     return all(np.array_equal(a, b) for one, other in pairs for a, b in zip(one, other))
 
 
-def leaves_by_search(x, target, mass, members, depth, min_mass, l2=0.0, min_gain=0.0) -> list[np.ndarray]:
-    """The leaves of one tree, grown by trying every threshold of every feature."""
+def leaves_by_search(x, target, mass, learner) -> list[np.ndarray]:
+    """The leaves of one tree, grown by trying every threshold of every feature in every leaf."""
+    cuts = [column <= value for column in x.T for value in np.unique(column)]
 
     def worth(side):
-        return target[side].sum() ** 2 / (mass[side].sum() + l2)
+        return max(abs(target[side].sum()) - learner.l1, 0) ** 2 / (mass[side].sum() + learner.l2)
 
-    cuts = [column <= value for column in x.T for value in np.unique(column)] if depth else []
-    sides = [(members & cut, members & ~cut) for cut in cuts]
-    sides = [pair for pair in sides if min(mass[side].sum() for side in pair) >= min_mass]
-    best = max(sides, key=lambda pair: sum(map(worth, pair)), default=None)
-    if best is None or sum(map(worth, best)) - worth(members) <= min_gain:
-        return [members]
-    deeper = (depth - 1, min_mass, l2, min_gain)
-    return [leaf for side in best for leaf in leaves_by_search(x, target, mass, side, *deeper)]
+    def leaf(members, depth):
+        sides = [(members & cut, members & ~cut) for cut in cuts if depth != learner.max_depth]
+        least = learner.min_child_weight or learner.min_leaf_rows
+        sides = [pair for pair in sides if min(mass[side].sum() for side in pair) >= least]
+        best = max(sides, key=lambda pair: sum(map(worth, pair)), default=())
+        return {"gain": sum(map(worth, best)) - worth(members), "rows": members, "sides": best, "depth": depth}
+
+    leaves = [leaf(mass > 0, 0)]
+    while len(leaves) != learner.max_leaves and leaves[-1]["gain"] > learner.min_gain:
+        parent = leaves.pop()
+        leaves += [leaf(side, parent["depth"] + 1) for side in parent["sides"]]
+        leaves.sort(key=lambda each: each["gain"])
+    return [each["rows"] for each in leaves]
 
 
 @pytest.fixture(scope="module")
@@ -42,48 +49,65 @@ def model(continuous):
 @pytest.mark.parametrize(
     "learner",
     [
-        GradientBoosting(rounds=8, rate=0.3, max_depth=3, min_leaf_rows=15),
+        GradientBoosting(rounds=8, rate=0.01, max_leaves=9),
+        GradientBoosting(rounds=8, rate=0.08, max_leaves=5),
+        GradientBoosting(rounds=8, rate=0.1, max_depth=3),
         GradientBoosting(rounds=8, rate=0.5, max_depth=3, min_child_weight=2, l2=1, min_gain=1),
+        GradientBoosting(rounds=8, rate=0.3, max_leaves=7, positive_weight=3, l1=2),
+        GradientBoosting(rounds=120, rate=0.01, max_leaves=12, max_fit_rows=100),
     ],
-    ids=["least squares", "second order"],
+    ids=["rate 0.01", "rate 0.08", "rate 0.1", "second order", "weighted and penalised", "bounded"],
 )
-def test_boosting_matches_an_exhaustive_search(coded, learner):
-    margin = np.full(len(coded.y), np.log(coded.y.mean() / (1 - coded.y.mean())))
+def test_boosting_over_several_blocks_matches_an_exhaustive_search(coded, learner, monkeypatch):
+    monkeypatch.setattr(binned, "BLOCK_ROWS", 30)
+    weight = np.where(coded.y == 1, learner.positive_weight, 1.0)
+    margin = np.full(len(coded.y), np.log(weight[coded.y == 1].sum() / weight[coded.y == 0].sum()))
     for _ in range(learner.rounds):
         prob = 1 / (1 + np.exp(-margin))
-        residual, curvature = coded.y - prob, prob * (1 - prob)
+        residual, curvature = weight * (coded.y - prob), weight * prob * (1 - prob)
         mass = curvature if learner.min_child_weight else np.ones(len(prob))
-        limits = (learner.min_child_weight or learner.min_leaf_rows, learner.l2, learner.min_gain)
-        for leaf in leaves_by_search(coded.x, residual, mass, mass > 0, learner.max_depth, *limits):
-            margin[leaf] += learner.rate * residual[leaf].sum() / (curvature[leaf].sum() + learner.l2)
+        for leaf in leaves_by_search(coded.x, residual, mass, learner):
+            pull = np.sign(residual[leaf].sum()) * max(abs(residual[leaf].sum()) - learner.l1, 0)
+            margin[leaf] += learner.rate * pull / (curvature[leaf].sum() + learner.l2)
     assert coded.scores(learner.fit(coded.df)) == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-5)
 
 
 def test_many_blocks_give_the_same_model_as_one(continuous, model, monkeypatch):
     monkeypatch.setattr(binned, "BLOCK_ROWS", 140)
-    monkeypatch.setattr(binned, "TASK_BYTES", 30_000)
     assert same_trees(SMALL.fit(continuous.df), model)
 
 
-def test_counts_give_the_same_model_as_distributed_rows(coded, monkeypatch):
-    learner = replace(SMALL, rounds=3, trees_per_wave=1)
-    from_counts = learner.fit(tally(coded.df))
+def test_within_the_bound_on_rows_the_model_is_the_distributed_one(coded, monkeypatch):
     monkeypatch.setattr(binned, "BLOCK_ROWS", 30)
     monkeypatch.setattr(binned, "CHECKPOINT_EVERY", 1)
-    assert same_trees(learner.fit(coded.df), from_counts)
+    learner = replace(SMALL, rounds=3, row_share=0.8, feature_share=0.7)
+    assert same_trees(replace(learner, max_fit_rows=72).fit(tally(coded.df)), learner.fit(coded.df))
+
+
+def test_beyond_the_bound_about_that_many_rows_are_drawn(continuous):
+    drawn = binned.BinnedRows.of(continuous.df, 255, max_rows=300)
+    assert drawn.classes[0].n_rows == pytest.approx(300, abs=50)
+    assert drawn.classes[0].n_pos / drawn.classes[0].n_rows == pytest.approx(continuous.y.mean(), abs=0.1)
+
+
+@pytest.mark.parametrize("max_fit_rows", [None, 100])
+def test_folds_that_share_passes_get_the_models_of_separate_fits(coded, max_fit_rows):
+    learner = replace(SMALL, rounds=2, row_share=0.8, max_fit_rows=max_fit_rows)
+    for fold, shared in enumerate(learner.fit_folds(coded.df, "fold", 3)):
+        assert same_trees(shared, learner.fit(coded.df.where(f"fold != {fold}")))
 
 
 def test_losing_the_cache_between_passes_changes_nothing(spark, continuous, monkeypatch):
-    learner = replace(SMALL, rounds=5, max_leaves=2, row_share=0.8, trees_per_wave=1)
-    expected, add_trees = learner.fit(continuous.df), binned.BinnedTable.add_trees
+    learner = replace(SMALL, rounds=5, max_leaves=2, row_share=0.8)
+    expected, add_trees = learner.fit(continuous.df), binned.ClusterBlocks.add_trees
 
-    def add_trees_after_a_loss(table, trees):
+    def add_trees_after_a_loss(blocks, trees):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        add_trees(table, trees)
+        add_trees(blocks, trees)
 
     monkeypatch.setattr(binned, "CHECKPOINT_EVERY", 2)
-    monkeypatch.setattr(binned.BinnedTable, "add_trees", add_trees_after_a_loss)
+    monkeypatch.setattr(binned.ClusterBlocks, "add_trees", add_trees_after_a_loss)
     assert same_trees(learner.fit(continuous.df), expected)
 
 
@@ -101,13 +125,7 @@ def test_sampling_depends_on_the_seed_and_not_on_storage(continuous):
     assert all(len(set(tree.feature[~tree.is_leaf])) <= 3 for tree in first.trees)
 
 
-def test_waves_come_close_to_one_tree_at_a_time(coded):
-    learner = GradientBoosting(rounds=200, rate=0.01, max_leaves=8, row_share=0.8)
-    single, waves = (coded.scores(replace(learner, trees_per_wave=n).fit(coded.df)) for n in (1, 50))
-    assert np.abs(single - waves).mean() < 0.01
-
-
-def test_leaves_of_a_wave_fit_what_earlier_trees_leave(continuous, model):
+def test_leaves_fit_what_earlier_trees_leave(continuous, model):
     columns, margin = np.ascontiguousarray(continuous.x.T), np.full(len(continuous.y), model.bias)
     for tree in model.trees:
         prob, reached = 1 / (1 + np.exp(-margin)), tree.route(columns)
@@ -116,18 +134,30 @@ def test_leaves_of_a_wave_fit_what_earlier_trees_leave(continuous, model):
             inside = reached == leaf
             step = (continuous.y - prob)[inside].sum() / (prob * (1 - prob))[inside].sum()
             assert inside.sum() >= SMALL.min_leaf_rows
-            assert tree.value[leaf] == pytest.approx(SMALL.rate * step, abs=0.002)
+            assert tree.value[leaf] == pytest.approx(SMALL.rate * step, abs=1e-6)
         margin += tree.value[reached]
 
 
 def test_curve_gives_the_auc_of_each_prefix(continuous, model):
-    curve = dict(rows(learning_curve(model, continuous.df, skip=1)))
-    assert list(curve) == [2, 3, 4, 5, 6]
+    curve = dict(rows(learning_curve(model, continuous.df)))
+    assert list(curve) == [1, 2, 3, 4, 5, 6]
     for n_trees in (2, 6):
         probs = values(score_probability(model, continuous.df, n_trees), "prob", "id")
         assert curve[n_trees] == pytest.approx(pairwise_auc(probs, continuous.y))
 
 
+def test_early_stopping_shows_each_tree_to_the_holdout_once(continuous, monkeypatch):
+    learner, shown, staged = GradientBoosting(rounds=30, rate=0.5, max_leaves=3), [], TreeEnsemble.staged_margins
+    train, holdout = continuous.df.where("fold > 0"), continuous.df.where("fold = 0")
+    with monkeypatch.context() as patch:
+        patch.setattr(TreeEnsemble, "staged_margins", lambda m, *rest: shown.append(len(m.trees)) or staged(m, *rest))
+        aucs = values(learner.fit_with_holdout(train, holdout, patience=3).curve, "auc", "round_no")
+    assert len(shown) > 1
+    assert sum(shown) == len(aucs)
+    whole = replace(learner, rounds=len(aucs), max_fit_rows=1500).fit(train)
+    assert aucs == values(learning_curve(whole, holdout), "auc", "round_no")
+
+
 def test_patience_ends_the_curve_before_a_later_record(table):
     curve = table("round_no int, auc double", list(enumerate([0.6, 0.7, 0.7, 0.65, 0.9], 1)))
     expected = [(1, 0.6, 0.6, False), (2, 0.7, 0.7, True), (3, 0.7, 0.7, False), (4, 0.65, 0.7, False)]
@@ -143,8 +173,8 @@ def test_a_holdout_without_both_classes_stops_at_the_first_round(continuous, hel
 
 
 def test_a_stored_model_scores_alike(spark, continuous, model, tmp_path):
-    model.save(spark, f"{tmp_path}/model")
-    loaded = TreeEnsemble.load(spark, f"{tmp_path}/model")
+    save_model(spark, f"{tmp_path}/model", model)
+    loaded = load_model(spark, f"{tmp_path}/model")
     assert list(continuous.scores(loaded)) == list(continuous.scores(model))
 
 

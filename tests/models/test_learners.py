@@ -64,6 +64,14 @@ def test_extra_trees_do_not_depend_on_the_blocks(coded, monkeypatch):
     assert list(coded.scores(learner.fit(coded.df))) == list(expected)
 
 
+def test_forests_of_all_folds_grow_in_one_pass_per_level(coded, monkeypatch):
+    learner, passes, next_level = RandomForest(n_trees=12, max_depth=3), [], RandomForest._next_level
+    expected = coded.scores(learner.fit(coded.df.where("fold != 1")))
+    monkeypatch.setattr(RandomForest, "_next_level", lambda *given: passes.append(len(given[2])) or next_level(*given))
+    assert list(coded.scores(learner.fit_folds(coded.df, "fold", 3)[1])) == list(expected)
+    assert (len(passes), passes[0]) == (3, 36)
+
+
 def test_forest_trees_see_different_bootstrap_samples(coded):
     model = RandomForest(n_trees=200, max_depth=1).fit(coded.df)
     shares = np.array([tree.value[0] * 200 for tree in model.trees])
@@ -89,7 +97,7 @@ def test_adaboost_matches_explicit_reweighting(coded):
 
 def test_adaboost_stays_finite_on_separable_rows(sample):
     separable = sample(np.arange(8)[:, None], np.arange(8) > 3)
-    margins = separable.scores(AdaBoost(rounds=575).fit(separable.df))
+    margins = separable.scores(AdaBoost(rounds=575, max_fit_rows=8).fit(separable.df))
     assert np.isfinite(margins).all()
     assert list(margins > 0) == list(separable.y)
 

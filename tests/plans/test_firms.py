@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabflow.models.trees import TreeEnsemble
+from tabflow.models.store import load_model
 from tabflow.plans.firms import baseline, profile, risk, tables
 from tabflow.plans.firms.submission import read_scores
 from tabflow.sources.tables import read_table
@@ -83,7 +83,7 @@ def test_curve_ends_fifteen_rounds_after_the_best(spark, results, scored):
     assert list(curve.round_no[curve.is_best]) == [best]
     assert list(curve.best_auc) == list(curve.auc.cummax())
     assert 0.65 < curve.auc.max() < 0.92
-    assert len(TreeEnsemble.load(spark, f"{scored[0]}/model").trees) == best
+    assert len(load_model(spark, f"{scored[0]}/model").trees) == best
 
 
 @pytest.mark.slow
@@ -132,6 +132,19 @@ def test_job_gives_the_same_scores_from_csv_files(spark, odd, tmp_path):
     assert len(results[0]) == read_frame(odd, "firm_eval").eid.nunique()
 
 
+def test_job_takes_all_numeric_columns_or_a_list(spark, odd, tmp_path):
+    more = {"firm_train": {"size": 1.5, "audit": 1}, "firm_eval": {"size": 2.5}, "firm_base": {"staff": 3, "city": "x"}}
+    for name, columns in more.items():
+        read_frame(odd, name).assign(**columns).to_parquet(tmp_path / f"{name}.parquet")
+    one_round = replace(QUICK, rounds=1)
+    report = risk.run_risk_scoring(spark, str(tmp_path), f"{tmp_path}/a", learner=one_round, features="all")
+    assert (report["features"], report["left_out"]) == ([*tables.ATTRIBUTES, "staff", "size"], ["audit", "city"])
+    risk.run_risk_scoring(spark, str(tmp_path), f"{tmp_path}/b", learner=one_round, features=["staff", "capital"])
+    assert load_model(spark, f"{tmp_path}/b/model").feature_names == ["staff", "capital"]
+    with pytest.raises(ValueError, match="numeric"):
+        risk.run_risk_scoring(spark, str(tmp_path), f"{tmp_path}/c", features=["city"])
+
+
 def test_baseline_writes_one_file_on_request(spark, odd, tmp_path):
     report = baseline.run_baseline(spark, odd, str(tmp_path), single_file=True)
     (file,) = tmp_path.glob("scores/*.csv")

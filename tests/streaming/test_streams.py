@@ -4,7 +4,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tabflow.models.trees import TreeEnsemble
+from tabflow.models.store import load_model
 from tabflow.plans import expected_sql
 from tabflow.plans.firms import risk
 from tabflow.plans.firms.tables import EVAL, REGISTER, TRAIN
@@ -90,7 +90,7 @@ def test_firms_are_scored_once_by_the_stored_model(spark, tmp_path):
     save_table(tmp_path, EVAL.name, listed.where("row_no > 50"), part=1)
     risk.start_firm_scoring(spark, str(tmp_path), output, learner=None).awaitTermination()
 
-    model = TreeEnsemble.load(spark, f"{output}/model")
+    model = load_model(spark, f"{output}/model")
     entries = risk.scoring_register(REGISTER.read(spark, source))
     at_once = risk.score_firms(model, listed.select("eid").distinct(), entries)
-    assert rows(spark.read.parquet(f"{output}/firm_scores")) == rows(at_once)
+    assert rows(spark.read.parquet(f"{output}/firm_scores").drop("batch")) == rows(at_once)
