@@ -8,15 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tabflow.operators.vectors import ALL_NUMERIC
 from tabflow.plans import find_query
 from tabflow.plans.deliveries.loading import SUBJECTS, run_ingest
 from tabflow.plans.firms.baseline import run_baseline
 from tabflow.plans.firms.risk import run_risk_scoring, start_firm_scoring
+from tabflow.plans.general.training import run_training
 from tabflow.plans.passengers.features import run_features
+from tabflow.plans.passengers.stored import run_stack_scoring, run_stack_training
 from tabflow.plans.passengers.survival import run_stacking
 from tabflow.plans.passengers.tables import run_export
 from tabflow.plans.screenings.validation import run_validation
+from tabflow.plans.shop.churn import run_churn_scoring
 from tabflow.plans.shop.live import start_copurchase_counting, start_recommending
+from tabflow.plans.shop.prospects import run_targeting
 from tabflow.runtime.session import build_session
 from tabflow.runtime.storage import scratch_scope
 from tabflow.sources.tables import table_path, write_table
@@ -29,14 +34,23 @@ def run_query(spark: SparkSession, folder: str, output: str, query: str) -> dict
     return {"table": table_path(output, name)}
 
 
+def _feature_list(text: str) -> str | list[str]:
+    return text if text == ALL_NUMERIC else text.split(",")
+
+
 JOBS = {
     "ingest": run_ingest,
     "firm-risk": run_risk_scoring,
     "firm-baseline": run_baseline,
     "passenger-features": run_features,
     "passenger-survival": run_stacking,
+    "passenger-train": run_stack_training,
+    "passenger-score": run_stack_scoring,
     "passenger-export": run_export,
     "screening-cv": run_validation,
+    "train": run_training,
+    "prospects": run_targeting,
+    "churn": run_churn_scoring,
     "stream-firms": start_firm_scoring,
     "stream-recommend": start_recommending,
     "stream-copurchases": start_copurchase_counting,
@@ -47,6 +61,14 @@ JOBS = {
 OPTIONS = {
     "subject": {"required": True, "choices": list(SUBJECTS), "help": "whose files to load"},
     "query": {"required": True, "metavar": "SUBJECT.NAME", "help": "the query to run"},
+    "table": {"required": True, "help": "the labelled table in the input folder"},
+    "key": {"required": True, "help": "the column that identifies a row"},
+    "label": {"required": True, "help": "the column of 0 and 1 to predict"},
+    "unlabelled": {"metavar": "TABLE", "help": "also score this table of the input folder"},
+    "features": {"type": _feature_list, "metavar": "A,B|all", "help": "the numeric columns to learn from"},
+    "positive_weight": {"type": float, "default": 1.0, "help": "how much more a positive row counts"},
+    "l1": {"type": float, "default": 0.0, "help": "the L1 penalty on leaf values"},
+    "stack": {"required": True, "metavar": "FOLDER", "help": "the output folder of passenger-train"},
     "single_file": {"action": "store_true", "help": "deliver one CSV file instead of several"},
     "strict": {"action": "store_true", "help": "stop at the first value without a code"},
     "polynomial": {"action": "store_true", "help": "expand the features to degree two"},

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.names import Names, as_list
+from tabflow.operators.joins import lookup
 from tabflow.runtime.session import literal_table
 from tabflow.runtime.storage import materialize
 
@@ -54,5 +55,13 @@ def with_position(df: DataFrame, order_by: Order, out: str = "position") -> Data
     return shifted.drop("_range", "_shift")
 
 
+def with_group_position(df: DataFrame, by: Names, order_by: Order, out: str = "position") -> DataFrame:
+    """Number each group's rows from 0, and add its ``group_size``. A large group spans many tasks."""
+    keys = as_list(by)
+    numbered = with_position(df, [*keys, *_terms(order_by)], out)
+    groups = numbered.groupBy(*keys).agg(F.min(out).alias("_first"), F.count("*").alias("group_size"))
+    return lookup(numbered, groups, keys).withColumn(out, F.col(out) - F.col("_first")).drop("_first")
+
+
 def _terms(order_by: Order) -> list[str | Column]:
     return [order_by] if isinstance(order_by, (str, Column)) else list(order_by)

@@ -1,11 +1,15 @@
 """The shop's action log. Rows with the same ``action_id`` are redelivered copies."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.operators.profile import count_distinct_keys
 from tabflow.sources.tables import read_table, table_path
 from tabflow.streaming.files import read_stream
 
+WEEK = timedelta(days=7)
 TABLE = "shop_actions"
 SCHEMA = (
     "action_id bigint, user_id bigint, item_id bigint, category int, kind string, "
@@ -31,6 +35,16 @@ def views(actions: DataFrame) -> DataFrame:
     return identified(actions).where("kind = 'view'")
 
 
+def interactions(actions: DataFrame) -> DataFrame:
+    """The views, carts and buys of a known user on a known item."""
+    return identified(actions).where("kind IN ('view', 'cart', 'buy')")
+
+
+def last_day(actions: DataFrame) -> date:
+    """The latest date of any action; for an empty log, which has nothing to date, the start of 1970."""
+    return actions.agg(F.max(F.to_date("acted_at"))).first()[0] or date(1970, 1, 1)
+
+
 def purchases(actions: DataFrame) -> DataFrame:
     """The buys of a known item in a known basket. Guests' baskets count too."""
     return actions.where("kind = 'buy' AND order_id IS NOT NULL AND item_id IS NOT NULL")

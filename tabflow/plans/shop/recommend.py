@@ -1,14 +1,35 @@
 """Batch recommendations from the action log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.models import factorization
 from tabflow.operators import cooccurrence
-from tabflow.plans.shop.actions import identified, purchases, read_actions, views
+from tabflow.operators.popularity import most_popular_unseen
+from tabflow.plans.shop.actions import interactions, purchases, read_actions, views
 
 TOP = 10
 
 
+def by_also_viewed(actions: DataFrame) -> DataFrame:
+    """Per user, ten unseen items from the neighbours of everything they viewed."""
+    neighbours = cooccurrence.also_viewed(views(actions), "user_id", "item_id", "acted_at", TOP)
+    return cooccurrence.recommend_from_neighbours(views(actions), neighbours, "user_id", "item_id", TOP)
+
+
+def by_factorisation(actions: DataFrame) -> DataFrame:
+    """Per user, ten new items by factorising how often users view, cart and buy items."""
+    once = interactions(actions).select("action_id", "user_id", "item_id").distinct()
+    return factorization.als_recommend(once, "user_id", "item_id", TOP, factors=10)
+
+
+def by_best_sellers(actions: DataFrame) -> DataFrame:
+    """Per user, the ten most bought items that they have not met."""
+    actions = interactions(actions)
+    sales = actions.where("kind = 'buy'").groupBy("item_id").agg(F.count_distinct("action_id").alias("score"))
+    return most_popular_unseen(actions, sales, "user_id", "item_id", TOP)
+
+
 def also_viewed(spark: SparkSession, folder: str, k: int = TOP) -> DataFrame:
     """Per item, the ten items most often viewed by the same user on the same day."""
     viewed = views(read_actions(spark, folder))
@@ -22,12 +43,9 @@ def also_bought(spark: SparkSession, folder: str) -> DataFrame:
 
 def also_viewed_for_users(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, ten unseen items from the neighbours of everything they viewed."""
-    viewed, neighbours = views(read_actions(spark, folder)), also_viewed(spark, folder)
-    return cooccurrence.recommend_from_neighbours(viewed, neighbours, "user_id", "item_id", TOP)
+    return by_also_viewed(read_actions(spark, folder))
 
 
 def als_recommend(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, ten new items by factorising how often users view, cart and buy items."""
-    actions = identified(read_actions(spark, folder)).where("kind IN ('view', 'cart', 'buy')")
-    once = actions.select("action_id", "user_id", "item_id").distinct()
-    return factorization.als_recommend(once, "user_id", "item_id", TOP, factors=10)
+    return by_factorisation(read_actions(spark, folder))

@@ -1,26 +1,21 @@
 """Rank what each user viewed lately by how likely they are to buy it."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.numeric import draw
-from tabflow.models.linear import LinearModel
 from tabflow.models.mllib import Logistic
 from tabflow.models.ranking import rerank
 from tabflow.operators.cleaning import fill_constant
 from tabflow.operators.target_encoding import target_encode
 from tabflow.operators.vectors import assemble_features
-from tabflow.plans.shop.actions import identified, read_actions
+from tabflow.plans.shop.actions import WEEK, identified, last_day, read_actions
 from tabflow.plans.shop.recommend import TOP
 from tabflow.runtime.storage import materialize
 
-RECENT_DAYS = 7
 FOLDS = 5
 PAIR = ["user_id", "item_id"]
 FEATURES = ["n_views", "user_id_rate", "item_id_rate"]
-NO_OPINION = LinearModel(FEATURES, [0.0] * len(FEATURES), 0.0, "log_odds")
 
 
 def viewed_pairs(actions: DataFrame) -> DataFrame:
@@ -29,9 +24,8 @@ def viewed_pairs(actions: DataFrame) -> DataFrame:
     ``label`` says whether an earlier pair was bought in that earlier period. Recent buys are never
     read, so they remain a fair test of the ranking.
     """
-    actions, day = identified(actions), F.to_date("acted_at")
-    last_day = actions.agg(F.max(day)).first()[0]
-    recent = day > F.lit(last_day - timedelta(RECENT_DAYS)) if last_day else F.lit(True)
+    actions = identified(actions)
+    recent = F.to_date("acted_at") > F.lit(last_day(actions) - WEEK)
     viewed, bought = F.col("kind") == "view", (F.col("kind") == "buy") & ~recent
     return (
         actions.where(viewed | bought)
@@ -61,8 +55,7 @@ def rank_recent_views(actions: DataFrame, k: int = TOP) -> DataFrame:
     """
     rows = with_pair_features(materialize(viewed_pairs(actions)))
     rows = materialize(rows.select("recent", *PAIR, "features", "label"))
-    history = rows.where("NOT recent")
-    model = NO_OPINION if history.isEmpty() else Logistic().fit(history)
+    model = Logistic().fit(rows.where("NOT recent"))
     return rerank(model, rows.where("recent"), "user_id", "item_id", k)
 
 

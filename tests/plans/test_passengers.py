@@ -5,11 +5,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabflow.plans.passengers import features, survival, tables
+from tabflow.plans.deliveries.loading import ingest_passenger_csv
+from tabflow.plans.passengers import features, stored, survival, tables
 from tabflow.plans.passengers.tables import KEY
 from tests.support import pairwise_auc, read_frame, rows
 
 TITLES = {"Mr": 1, "Miss": 2, "Mlle": 2, "Ms": 2, "Mrs": 3, "Mme": 3, "Master": 4}
+TITLES |= dict.fromkeys("Lady Countess Capt Col Don Dr Major Rev Sir Jonkheer Dona".split(), 5)
 
 
 def read_both(folder: str) -> pd.DataFrame:
@@ -59,7 +61,7 @@ def test_feature_table_matches_a_row_by_row_version(spark, request, source):
             "SCQ".index(p.embarked),
             p.sibsp + p.parch + 1,
             int(p.sibsp + p.parch == 0),
-            5 if title in features.RARE_TITLES else TITLES.get(title, 0),
+            TITLES.get(title, 0),
         )
 
     accepted = raw[raw.sex.isin(["female", "male"]) & raw.embarked.isin(list("SCQ"))]
@@ -142,3 +144,35 @@ def test_stacking_job_on_odd_tables_writes_and_reports(spark, odd, tmp_path):
     accepted = shapes["train"]["n_rows"] + len(written)
     assert accepted + report["rejected"]["n_passengers"] == len(read_both(odd))
     assert set(read_frame(tmp_path, "survival_rates").feature) == {"pclass", "sex"}
+
+
+@pytest.mark.slow
+def test_stored_stack_scores_every_usable_delivered_record(spark, medium):
+    records = ingest_passenger_csv(spark, medium).toPandas().query("feed == 'passenger_test'")
+    records = records.dropna(subset=["pclass", "name", "sibsp", "parch"]).fillna({"embarked": "S"})
+    records = records[records.sex.isin(["female", "male"]) & records.embarked.isin(list("SCQ"))]
+    votes = stored.passenger_stored_stack_scoring(spark, medium).toPandas()
+    scored = votes.merge(records.drop(columns="survived"), validate="1:1")
+    assert len(scored) == len(votes) == len(records)
+    assert set(scored[list(survival.BASE_LEARNERS)].stack()) <= {0, 0.2, 0.4, 0.6, 0.8, 1}
+    assert scored.query("pclass == 1 and sex == 'female'").survived.mean() > 0.85
+    assert scored.query("pclass == 3 and sex == 'male'").survived.mean() < 0.25
+
+
+def test_a_stored_stack_predicts_like_a_fresh_one_without_the_training_table(spark, small, tmp_path):
+    learners = {"forest": replace(survival.BASE_LEARNERS["random_forest"], n_trees=5)}
+    learners["svm"] = survival.BASE_LEARNERS["linear_svm"]
+    second_level = replace(survival.SECOND_LEVEL, rounds=5)
+    survival.run_stacking(spark, small, f"{tmp_path}/fresh", True, learners, second_level)
+    assert stored.run_stack_training(spark, small, f"{tmp_path}/stack", learners, second_level)["n_models"] == 11
+
+    test = read_frame(small, "passenger_test").replace({"embarked": {"": "?"}, "sex": {"": "?"}})
+    (tmp_path / "new").mkdir()
+    test.to_csv(tmp_path / "new/passenger_test_1.csv", index=False)
+    # These records are made up to be unusable.
+    (tmp_path / "new/passenger_test_2.csv").write_text("PassengerId,Sex\n-1,male\nnone,male\n")
+    report = stored.run_stack_scoring(spark.newSession(), f"{tmp_path}/new", f"{tmp_path}/out", f"{tmp_path}/stack")
+    fresh, later = (pd.concat(map(pd.read_csv, tmp_path.glob(f"{name}/predictions/*.csv"))) for name in ("fresh", "out"))
+    assert sorted(later.itertuples(index=False)) == sorted(fresh.itertuples(index=False))
+    assert report["unscored"].items() >= {"no pclass": 1, "bad value in passengerid": 1}.items()
+    assert report["n_scored"] + len(read_frame(tmp_path / "out", "unscored")) == len(test) + 2

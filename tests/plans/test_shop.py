@@ -2,7 +2,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabflow.plans.shop import recommend, rerank
+from tabflow.plans.shop import churn, evaluation, prospects, recommend, rerank
 from tabflow.plans.shop.actions import read_actions
 from tests.support import pairwise_auc, rows
 
@@ -59,3 +59,86 @@ def test_reranking_ignores_recent_buys_and_redeliveries(spark, small):
     kind = F.when(recent & (F.col("kind") == "buy"), "cart").otherwise(F.col("kind"))
     altered = actions.withColumn("kind", kind)
     assert rows(rerank.viewed_pairs(altered.union(altered))) == rows(rerank.viewed_pairs(actions))
+
+
+def user_actions(folder: str) -> pd.DataFrame:
+    actions = pd.read_parquet(f"{folder}/shop_actions.parquet", dtype_backend="numpy_nullable")
+    actions = actions.drop_duplicates("action_id").dropna(subset="user_id").astype({"user_id": int})
+    day = actions.acted_at.dt.normalize()
+    return actions.assign(days_ago=(day.max() - day).dt.days)
+
+
+@pytest.mark.parametrize("source", ["medium", "odd"])
+def test_hit_rates_match_counting_by_hand(spark, request, source):
+    folder = request.getfixturevalue(source)
+    actions = known_actions(folder).query("kind in ('view', 'cart', 'buy')")
+    history = actions.query("not recent")
+    seen = history.groupby("user_id").item_id.agg(set).to_dict()
+    new = {(user, item) for user, item in pairs(actions) - pairs(history) if user in seen}
+    sales = history.query("kind == 'buy'").item_id.value_counts()
+    chart = sorted(sales.index, key=lambda item: (-sales[item], item))
+    hits = sum(item in [other for other in chart if other not in seen[user]][:10] for user, item in new)
+
+    (rates,) = evaluation.recommendation_hit_rate(spark, folder).collect()
+    assert (rates.n_users, rates.n_pairs) == (len(dict(new)), len(new))
+    assert (rates.best_sellers_hits, rates.best_sellers_rate) == (hits, hits / len(new))
+    if source == "medium":
+        assert 0.1 < rates.als_rate < 0.3
+        assert rates.also_viewed_rate == rates.also_viewed_hits / len(new) > 0.1
+
+
+@pytest.mark.parametrize("source", ["medium", "odd"])
+def test_audiences_are_the_best_tenth_of_each_category(spark, request, source):
+    folder = request.getfixturevalue(source)
+    actions = user_actions(folder)
+    history, buys = actions.query("days_ago >= 7"), actions.dropna(subset="category").query("kind == 'buy'")
+    before, during = (set(zip(b.category, b.user_id)) for b in (buys.query("days_ago >= 7"), buys.query("days_ago < 7")))
+    everyone = {(c, user) for c in set(history.category.dropna()) for user in set(history.user_id)} - before
+
+    listed = prospects.category_prospect_targeting(spark, folder).toPandas()
+    assert set(listed.category) == {category for category, _ in everyone}
+    for category, audience in listed.sort_values(["score", "user_id"], ascending=[False, True]).groupby("category"):
+        (n_prospects,) = set(audience.n_prospects)
+        assert n_prospects == sum(other == category for other, _ in everyone)
+        assert list(audience.rank_no) == list(range(1, (n_prospects + 9) // 10 + 1))
+    chosen = list(zip(listed.category, listed.user_id))
+    assert set(chosen) <= everyone
+    assert list(listed.converted) == [int(pair in during) for pair in chosen]
+    if source == "medium":
+        assert listed.converted.mean() >= 2 * len(everyone & during) / len(everyone)
+
+
+@pytest.mark.parametrize("source", ["medium", "odd"])
+def test_churn_snapshots_and_backtest(spark, request, source):
+    folder = request.getfixturevalue(source)
+    actions, scores = user_actions(folder), churn.shopper_churn_scoring(spark, folder).toPandas()
+    (_, backtest), (_, forecast) = scores.set_index("user_id").sort_index().groupby("as_of")
+    for days_ago, snapshot in ((7, backtest), (0, forecast)):
+        expected = actions[actions.days_ago >= days_ago].groupby("user_id").days_ago.agg(["size", "nunique", "min"])
+        assert list(snapshot.index) == list(expected.index)
+        assert (snapshot[["n_actions", "n_active_days", "days_idle"]].values == expected.values - [0, 0, days_ago]).all()
+    assert list(backtest.churned == 0) == list(backtest.index.isin(actions.query("days_ago < 7").user_id))
+    assert forecast.churned.isna().all()
+    assert scores.prob.between(0, 1).all()
+    if source == "medium":
+        assert 0.54 < pairwise_auc(backtest.prob, backtest.churned) < 0.75
+        assert backtest.prob.mean() == pytest.approx(backtest.churned.mean(), abs=0.1)
+
+
+def test_the_last_week_and_redeliveries_move_no_backtest_score(spark, small):
+    actions = read_actions(spark, small)
+    last_week = F.to_date("acted_at") >= F.lit(user_actions(small).query("days_ago == 6").acted_at.min().date())
+    thinned = actions.where(~last_week | (F.col("user_id") % 2 == 0))
+
+    def scores(log):
+        backtest = churn.churn_scores(log).where("churned IS NOT NULL").drop("churned")
+        return rows(backtest), rows(prospects.audiences(log).drop("converted"))
+
+    assert scores(thinned.union(thinned)) == scores(actions)
+
+
+def test_churn_job_writes_one_line_per_user(spark, odd, tmp_path):
+    report = churn.run_churn_scoring(spark, odd, str(tmp_path), single_file=True)
+    (file,) = tmp_path.glob("forecast/*.csv")
+    assert sorted(pd.read_csv(file).user_id) == sorted(set(user_actions(odd).user_id))
+    assert set(report["backtest"]) == {"n_users", "churned_share", "auc"}
