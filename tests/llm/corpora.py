@@ -1,7 +1,11 @@
 """Small corpora for the tests. All text is made up from random syllables."""
 
+import os
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiouäé"]
 
 
@@ -30,3 +34,12 @@ class Writer:
         for place in self.random.sample(range(len(words)), n_edits):
             words[place] = self.random.choice(self._words)
         return " ".join(words)
+
+
+def load_tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def id_bytes(tokenizer: Tokenizer, text: str | None, *end_id: int) -> bytes:
+    """The ids of a whole text, straight from the tokenizer."""
+    return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, *end_id], "<u4").tobytes()
