@@ -90,7 +90,7 @@ class Growth:
     def __init__(self, number: int, bins: FeatureBins, rules: TreeRules):
         self._number, self._rules = number, rules
         self._tree = Tree(np.zeros(1, int), np.full(1, np.inf), np.zeros(1, int), np.zeros((2, 1)), 0)
-        self._gains, self._parent_sums = np.full(1, -np.inf), None
+        self._gains, self._parent_sums = np.full(1, -np.inf), []
         self.request: Request | None = self._draw_request(bins, np.zeros(1, int))
 
     def advance(self, bins: FeatureBins, counted: np.ndarray) -> "Growth":
@@ -99,15 +99,17 @@ class Growth:
         # Each feature's cells add up to the node's total, so taking that off restarts the running sum.
         counted[:, :, request.starts[1:-1]] -= counted[:, :, : request.starts[1]].sum(axis=2, keepdims=True)
         sides, nodes = [np.cumsum(counted, axis=2, out=counted)], request.nodes
-        if self._parent_sums is not None:
-            sides.append(np.subtract(self._parent_sums, counted, out=self._parent_sums))
-            nodes = np.concatenate([nodes, (nodes - 1 ^ 1) + 1])
+        if self._parent_sums:
+            sides.append(np.empty_like(counted))
+            for pair, parent in enumerate(self._parent_sums):
+                np.subtract(parent, counted[:, pair], out=sides[1][:, pair])
+            nodes = np.concatenate([nodes, np.where(nodes % 2, nodes + 1, nodes - 1)])
         allowed = self._random_cuts(bins, counted[MASS]) if rules.random_cuts else None
         gain, cell, left, total = map(np.hstack, zip(*(_best_cuts(side, allowed, rules) for side in sides)))
         tree.value[:, nodes], self._gains[nodes] = total, gain
 
         splits = self._deserving()[nodes]
-        self.request = self._parent_sums = None
+        self.request, self._parent_sums = None, []
         if not splits.any():
             return self
         place = request.starts.searchsorted(cell[splits], "right") - 1
@@ -119,8 +121,9 @@ class Growth:
             self.request = self._draw_request(bins, children[is_open])
         elif is_open.any():
             # Only the smaller child is counted. Its sibling is what remains of the parent.
-            splits[splits] = pairs = is_open.any(axis=1)
-            self._parent_sums = np.hstack([s[:, kept] for s, kept in zip(sides, splits.reshape(len(sides), -1))])
+            pairs = is_open.any(axis=1)
+            parents = zip(*np.divmod(np.flatnonzero(splits)[pairs], len(request.nodes)))
+            self._parent_sums = [sides[side][:, slot] for side, slot in parents]
             smaller = children[pairs, 0] + sums[MASS, pairs].argmin(axis=1)
             self.request = request._replace(tree=self._tree, nodes=smaller)
         return self
@@ -217,14 +220,19 @@ def _best_cuts(running: np.ndarray, allowed: np.ndarray | None, rules: TreeRules
     """Per node: the highest gain, the first cell that has it, the sums up to that cell, and the node's sums."""
 
     def worth(sums: np.ndarray) -> np.ndarray:
-        return shrink(sums[TARGET], rules.l1) ** 2 / (sums[MASS] + max(rules.l2, 1e-100))
+        squares = np.square(shrink(sums[TARGET], rules.l1))
+        squares /= sums[MASS] + max(rules.l2, 1e-100)
+        return squares
 
     _, n_nodes, n_cells = running.shape
-    best, cell, step = np.empty(n_nodes), np.empty(n_nodes, int), 1 + _STEP_CELLS // (2 * n_cells)
-    for some in (slice(first, first + step) for first in range(0, n_nodes, step)):
+    best, cell, step = np.zeros(n_nodes), np.zeros(n_nodes, int), 1 + _STEP_CELLS // (2 * n_cells)
+    large_enough = np.flatnonzero(running[MASS, :, -1] >= 2 * rules.min_leaf_mass)
+    for some in (slice(first, first + step) for first in set(large_enough // step * step)):
         left, right = running[:, some], running[:, some, -1:] - running[:, some]
-        feasible = np.minimum(left[MASS], right[MASS]) >= rules.min_leaf_mass
-        after = (worth(left) + worth(right)) * (feasible if allowed is None else feasible & allowed[some])
+        feasible = (left[MASS] >= rules.min_leaf_mass) & (right[MASS] >= rules.min_leaf_mass)
+        after = worth(left)
+        after += worth(right)
+        after *= feasible if allowed is None else feasible & allowed[some]
         best[some], cell[some] = after.max(axis=1), after.argmax(axis=1)
     # The slack keeps rounding errors from passing for a gain in a pure node.
     gain = best - worth(running[:, :, -1]) * (1 + 1e-12)

@@ -79,7 +79,12 @@ def audiences(actions: DataFrame) -> DataFrame:
     scored = Logistic().fit(prospects(activity, weeks_ago=1)).transform(prospects(activity, weeks_ago=0))
     ranked = with_group_position(scored.drop("features"), "category", [F.desc("score"), "user_id"])
     return ranked.where("10 * position < group_size").selectExpr(
-        "category", "int(position + 1) AS rank_no", "user_id", "score", "label AS converted", "group_size AS n_prospects"
+        "category",
+        "int(position + 1) AS rank_no",
+        "user_id",
+        "score",
+        "label AS converted",
+        "group_size AS n_prospects",
     )
 
 

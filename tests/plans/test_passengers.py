@@ -172,7 +172,7 @@ def test_a_stored_stack_predicts_like_a_fresh_one_without_the_training_table(spa
     # These records are made up to be unusable.
     (tmp_path / "new/passenger_test_2.csv").write_text("PassengerId,Sex\n-1,male\nnone,male\n")
     report = stored.run_stack_scoring(spark.newSession(), f"{tmp_path}/new", f"{tmp_path}/out", f"{tmp_path}/stack")
-    fresh, later = (pd.concat(map(pd.read_csv, tmp_path.glob(f"{name}/predictions/*.csv"))) for name in ("fresh", "out"))
+    fresh, later = (pd.concat(map(pd.read_csv, tmp_path.glob(f"{run}/predictions/*.csv"))) for run in ("fresh", "out"))
     assert sorted(later.itertuples(index=False)) == sorted(fresh.itertuples(index=False))
     assert report["unscored"].items() >= {"no pclass": 1, "bad value in passengerid": 1}.items()
     assert report["n_scored"] + len(read_frame(tmp_path / "out", "unscored")) == len(test) + 2

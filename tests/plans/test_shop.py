@@ -92,7 +92,7 @@ def test_audiences_are_the_best_tenth_of_each_category(spark, request, source):
     folder = request.getfixturevalue(source)
     actions = user_actions(folder)
     history, buys = actions.query("days_ago >= 7"), actions.dropna(subset="category").query("kind == 'buy'")
-    before, during = (set(zip(b.category, b.user_id)) for b in (buys.query("days_ago >= 7"), buys.query("days_ago < 7")))
+    before, during = (set(zip(b.category, b.user_id)) for b in map(buys.query, ["days_ago >= 7", "days_ago < 7"]))
     everyone = {(c, user) for c in set(history.category.dropna()) for user in set(history.user_id)} - before
 
     listed = prospects.category_prospect_targeting(spark, folder).toPandas()
@@ -116,7 +116,8 @@ def test_churn_snapshots_and_backtest(spark, request, source):
     for days_ago, snapshot in ((7, backtest), (0, forecast)):
         expected = actions[actions.days_ago >= days_ago].groupby("user_id").days_ago.agg(["size", "nunique", "min"])
         assert list(snapshot.index) == list(expected.index)
-        assert (snapshot[["n_actions", "n_active_days", "days_idle"]].values == expected.values - [0, 0, days_ago]).all()
+        counts = snapshot[["n_actions", "n_active_days", "days_idle"]]
+        assert (counts.values == expected.values - [0, 0, days_ago]).all()
     assert list(backtest.churned == 0) == list(backtest.index.isin(actions.query("days_ago < 7").user_id))
     assert forecast.churned.isna().all()
     assert scores.prob.between(0, 1).all()
