@@ -8,7 +8,8 @@
 4. A task verifies all pairs of a tile on their full n-gram sets, by one matrix product.
 
 Candidate pairs never become rows and no bucket is capped. A large group of near copies is spread over
-many tiles; counting its links exactly still takes work quadratic in its different texts.
+many tiles. Counting or listing its links takes work quadratic in its different texts. Deduplication needs
+only to know what is connected, so it first links such a group by a ring of tiles and skips the rest of them.
 """
 
 import math
@@ -29,11 +30,16 @@ from tabflow.llm.components import connected_components, local_roots
 from tabflow.llm.frames import broadcast_if_small, id_and_text, one_row_per_id, store, store_result, unused_name
 from tabflow.llm.words import all_but_space, word_hashes
 from tabflow.operators.joins import lookup
+from tabflow.operators.unions import union_all
 from tabflow.runtime.session import spread
 from tabflow.runtime.storage import ship_package
 
+_SKETCHES = "doc_id bigint, digest binary, n_ngrams bigint, bands array<bigint>"
+_COUNTS = "node bigint, root bigint, n_links bigint"
 # The shared n-grams of a tile are multiplied this many at a time.
 _COLUMNS = 4096
+# From this many blocks on, a ring of tiles is much cheaper than all of a group's tiles.
+_CROWD_BLOCKS = 8
 
 
 class Banding(NamedTuple):
@@ -94,51 +100,54 @@ class JaccardJoin:
     def pairs(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> SimilarPairs:
         """Every link between representatives, and the representative of every document."""
         texts = one_row_per_id(id_and_text(docs, id_col, text_col), "doc_id", "text")
-        members, pairs = self._verified(texts, _as_pairs, "left_id bigint, right_id bigint, jaccard double")
-        return SimilarPairs(pairs, members.drop("copies"))
+        members = self._members(texts)
+        visits = _all_tiles(*self._candidates(members))
+        pairs = self._verify(texts, visits, _as_pairs, "left_id bigint, right_id bigint, jaccard double")
+        return SimilarPairs(pairs, members.select("doc_id", "representative"))
 
     def keep_one_per_class(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """The document with the smallest id of each class, and the rows without an id; all columns stay."""
         docs, dropped_id = one_row_per_id(docs, id_col, text_col), unused_name(docs)
-
-        def later_members() -> DataFrame:
-            classes = self._classes(id_and_text(docs, id_col, text_col))
-            return classes.where("doc_id != class_id").select(F.col("doc_id").alias(dropped_id))
-
-        dropped = broadcast_if_small(store_result(docs.sparkSession, later_members), row_bytes=32)
+        later = store_result(docs.sparkSession, partial(self._later_members, id_and_text(docs, id_col, text_col)))
+        dropped = broadcast_if_small(later.toDF(dropped_id), row_bytes=32)
         return docs.join(dropped, column(id_col) == F.col(dropped_id), "left_anti")
 
     def _classes(self, texts: DataFrame) -> DataFrame:
-        members, linked = self._verified(texts, _as_counts, "node bigint, root bigint, n_links bigint")
-        roots = connected_components(linked.where("node != root").select("node", "root"))
-        links = linked.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node", "left")
+        members = self._members(texts)
+        linked = self._verify(texts, _all_tiles(*self._candidates(members)), _as_counts, _COUNTS)
+        links = linked.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(_roots(linked), "node", "left")
         return lookup(members, links.withColumnRenamed("node", "representative"), "representative").select(
             "doc_id",
             F.coalesce("root", "representative").alias("class_id"),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
 
-    def _verified(self, texts: DataFrame, report: Callable, schema: str) -> tuple[DataFrame, DataFrame]:
-        """The documents' representatives, and what ``report`` makes of the links in each tile."""
+    def _later_members(self, texts: DataFrame) -> DataFrame:
+        """The ids that are not the smallest of their class."""
+        members, linked = self._members(texts), []
+        entries, homes = self._candidates(members)
+        crowds = homes.where(F.col("n_blocks") >= _CROWD_BLOCKS)
+        if crowds.count():
+            linked.append(store(_roots(self._verify(texts, _ring_tiles(crowds), _as_counts, _COUNTS))))
+            cores = linked[0].groupBy("root").count().where(F.col("count") >= self.block_docs)
+            core_of = lookup(linked[0], cores, "root", "left_semi").withColumnRenamed("node", "doc_id")
+            moved = F.struct(F.coalesce("root", "home.id").alias("id"), F.isnotnull("root").alias("is_connected"))
+            homes = self._in_blocks(homes.join(core_of, "doc_id", "left").withColumn("home", moved))
+        linked.append(self._verify(texts, _all_tiles(entries, homes), _as_counts, _COUNTS))
+        copies = members.where("doc_id != representative").select("doc_id")
+        return copies.union(_roots(union_all(linked)).select("node"))
+
+    def _members(self, texts: DataFrame) -> DataFrame:
+        """Each document's ``bands`` and ``n_ngrams``, its ``representative`` and the number of ``copies``."""
         ship_package(texts.sparkSession)
-        texts = texts.where(F.col("doc_id").isNotNull())
         sketch = partial(self._sketch, Banding.for_recall(self.threshold, self.recall, self.max_hashes))
-        sketches = store(
-            spread(texts).mapInArrow(sketch, "doc_id bigint, digest binary, n_ngrams bigint, bands array<bigint>")
-        )
+        sketches = store(spread(texts.where(F.col("doc_id").isNotNull())).mapInArrow(sketch, _SKETCHES))
         copies = sketches.groupBy("digest").agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
-        members = store(lookup(sketches, copies, "digest").drop("digest"))
-        visits = store(self._tiles(members.where("doc_id = representative")))
-
-        def verify(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("doc_id")
-            return report(tile, *self._links(tile))
-
-        tiles = texts.join(broadcast_if_small(visits, row_bytes=64), "doc_id").groupBy("low_block", "high_block")
-        return members.select("doc_id", "representative", "copies"), store(tiles.applyInArrow(verify, schema))
+        return store(lookup(sketches, copies, "digest").drop("digest"))
 
-    def _tiles(self, representatives: DataFrame) -> DataFrame:
-        """A row for each candidate document in each tile that needs it."""
+    def _candidates(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The representatives' entries in shared buckets, and the home of each that has one."""
+        representatives = members.where("doc_id = representative")
         entries = representatives.select("doc_id", F.explode("bands").alias("bucket"))
         shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("home"), F.count("*").alias("size"))
         entries = store(lookup(entries, shared.where("size > 1").drop("size"), "bucket", "inner"))
@@ -147,28 +156,26 @@ class JaccardJoin:
         least_home = F.min("home").alias("home")
         homes, entries = entries.groupBy("doc_id").agg(least_home), entries.drop("home")
         bucket_homes = entries.join(homes, "doc_id").groupBy("bucket").agg(least_home)
-        homes = lookup(entries, bucket_homes, "bucket").groupBy("doc_id").agg(least_home)
-        homes = homes.join(representatives.select("doc_id", "copies", "n_ngrams"), "doc_id")
+        home = F.struct(F.min("home").alias("id"), F.lit(False).alias("is_connected"))
+        homes = lookup(entries, bucket_homes, "bucket").groupBy("doc_id").agg(home.alias("home"))
+        return entries, self._in_blocks(homes.join(representatives, "doc_id"))
+
+    def _in_blocks(self, homes: DataFrame) -> DataFrame:
+        """Deal each home's documents into ``n_blocks`` blocks, numbered by ``part``."""
+        homes = homes.select("doc_id", "copies", "n_ngrams", "home")
         needed = F.greatest(F.count("*") / self.block_docs, F.sum("n_ngrams") / self.block_ngrams)
-        homes = store(lookup(homes, homes.groupBy("home").agg(F.ceil(needed).alias("n_blocks")), "home"))
-
-        housed = entries.join(homes, "doc_id")
-        hosts = housed.select("bucket", F.col("home").alias("host"), F.col("n_blocks").alias("host_blocks"))
-        block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("block")
-        other_block = F.xxhash64("host", "part")
-        return (
-            lookup(housed, hosts.distinct(), "bucket")
-            .select("doc_id", "copies", block, "host", "host_blocks")
-            .distinct()
-            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("host_blocks") - 1)))
-            .select(
-                "doc_id",
-                "copies",
-                "block",
-                F.least("block", other_block).alias("low_block"),
-                F.greatest("block", other_block).alias("high_block"),
-            )
-        )
+        sized = lookup(homes, homes.groupBy("home").agg(F.ceil(needed).alias("n_blocks")), "home")
+        return store(sized.withColumn("part", F.pmod(F.xxhash64("doc_id"), "n_blocks")))
+
+    def _verify(self, texts: DataFrame, visits: DataFrame, report: Callable, schema: str) -> DataFrame:
+        """Bring the texts to their tiles, and store what ``report`` makes of the links in each."""
+
+        def verify(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("doc_id")
+            return report(tile, *self._links(tile))
+
+        tiles = texts.join(broadcast_if_small(store(visits), row_bytes=64), "doc_id")
+        return store(tiles.groupBy("low_block", "high_block").applyInArrow(verify, schema))
 
     def _ngram_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted, different n-gram hashes of each text."""
@@ -213,6 +220,31 @@ class JaccardJoin:
         return left[once], right[once], similarity[in_low, in_high][once]
 
 
+def _all_tiles(entries: DataFrame, homes: DataFrame) -> DataFrame:
+    """Let each document meet every block of every home that it shares a bucket with, unless already connected."""
+    housed = entries.join(homes, "doc_id")
+    hosts = housed.select("bucket", F.col("home").alias("host"), F.col("n_blocks").alias("host_blocks")).distinct()
+    met = lookup(housed, hosts, "bucket").where("home != host OR NOT home.is_connected").drop("bucket").distinct()
+    return _visits(met.withColumn("host_part", F.explode(F.expr("sequence(0L, host_blocks - 1)"))))
+
+
+def _ring_tiles(homes: DataFrame) -> DataFrame:
+    """Let each document meet its own block and the two beside it."""
+    beside = F.array(*[F.pmod(F.col("part") + step, "n_blocks") for step in (-1, 0, 1)])
+    return _visits(homes.withColumns({"host": F.col("home"), "host_part": F.explode(beside)}))
+
+
+def _visits(meetings: DataFrame) -> DataFrame:
+    """A row for each document in each tile that needs it."""
+    own, other = F.xxhash64("home", "part"), F.xxhash64("host", "host_part")
+    tile = F.least(own, other).alias("low_block"), F.greatest(own, other).alias("high_block")
+    return meetings.select("doc_id", "copies", own.alias("block"), *tile)
+
+
+def _roots(linked: DataFrame) -> DataFrame:
+    return connected_components(linked.where("node != root").select("node", "root"))
+
+
 def _intersection_sizes(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """How many values the sets numbered in ``rows`` share with those in ``columns``, themselves apart."""
     values = np.concatenate(sets)

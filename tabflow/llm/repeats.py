@@ -11,7 +11,7 @@ the corpus is split in a way that brings equal windows together:
    statistics. Matches of ``min_bytes`` or more chain equal windows, and all but the earliest
    document's are marked.
 4. An anchor that very many documents have is spread over several buckets. The windows that were the
-   earliest in their own bucket then meet in a second round of indexes, split by the whole window.
+   earliest in their own bucket then meet in a second pass of indexes, split by the whole window.
 """
 
 import math
@@ -141,10 +141,10 @@ class RepeatRemoval:
         originals = texts.join(broadcast_if_small(copies.select("doc_id"), row_bytes=32), "doc_id", "left_anti")
 
         anchors = store(self._shared_anchors(originals, total_bytes))
-        first_round = self._index_round(*self._fragments_by_anchor(texts, anchors))
-        unsettled = first_round.where(F.col("fragment").isNotNull()).withColumn("is_spread", F.lit(False))
-        second_round = self._index_round(unsettled.withColumn("key", F.xxhash64("fragment")), unsettled.count())
-        found = first_round.union(second_round).where(F.col("fragment").isNull())
+        first_pass = self._index_pass(*self._fragments_by_anchor(texts, anchors))
+        unsettled = first_pass.where(F.col("fragment").isNotNull()).withColumn("is_spread", F.lit(False))
+        second_pass = self._index_pass(unsettled.withColumn("key", F.xxhash64("fragment")), unsettled.count())
+        found = first_pass.union(second_pass).where(F.col("fragment").isNull())
         found = found.select("doc_id", F.explode(F.col("starts").cast("array<bigint>")).alias("start"), "length")
         return found.selectExpr("doc_id", "shiftleft(start, 32) + start + length AS mark").union(copies)
 
@@ -163,7 +163,7 @@ class RepeatRemoval:
         wanted = shared.groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
         fragments = texts.join(wanted, "doc_id").mapInArrow(self._cut_fragments, _FRAGMENTS)
 
-        # With at most √n shares, neither round sees much more than √n of an anchor's n documents together.
+        # With at most √n shares, neither pass sees much more than √n of an anchor's n documents together.
         n_shares = F.ceil(F.least(F.sum("n_docs") / self._hot_docs, F.sqrt(F.sum("n_docs"))))
         hot = anchors.where(F.col("doc_id").isNull()).groupBy(F.col("anchors")[0].alias("anchor"))
         hot = broadcast_if_small(store(hot.agg(n_shares.alias("n_shares"))), row_bytes=32)
@@ -175,7 +175,7 @@ class RepeatRemoval:
         )
         return keyed, shared.agg(F.sum(F.size("anchors"))).first()[0] or 0
 
-    def _index_round(self, fragments: DataFrame, n_fragments: int) -> DataFrame:
+    def _index_pass(self, fragments: DataFrame, n_fragments: int) -> DataFrame:
         n_buckets = max(parallelism(fragments.sparkSession), math.ceil(n_fragments / self.bucket_fragments))
         bucket = F.pmod("key", F.lit(n_buckets)).alias("bucket")
         buckets = fragments.select(bucket, "doc_id", "fragment", "starts", "is_spread").groupBy("bucket")
@@ -266,7 +266,7 @@ class RepeatRemoval:
             )
 
     def _mark_bucket(self, bucket: pa.Table) -> pa.Table:
-        """The repeated stretches of a bucket's fragments, and single windows that need a second round."""
+        """The repeated stretches of a bucket's fragments, and single windows that need a second pass."""
         fragments = bucket["fragment"].combine_chunks().dictionary_encode()
         entry, doc_ids = fragments.indices.to_numpy(), bucket["doc_id"].to_numpy()
         index = RunLengthIndex(fragments.dictionary)

@@ -82,6 +82,22 @@ def test_keep_one_per_class_with_odd_rows_and_clashing_columns(table):
     assert rows(kept) == [docs[2], docs[2], docs[5], docs[1], docs[4]]
 
 
+def test_deduplication_links_a_crowd_of_near_copies_without_all_its_tiles(table, corpus, monkeypatch):
+    writer, n_visits, verify = Writer(13), [], JaccardJoin._verify
+
+    def counted(join, texts, visits, *rest):
+        n_visits.append(visits.where("doc_id BETWEEN 0 AND 399").count())
+        return verify(join, texts, visits, *rest)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counted)
+    base = writer.text(120)
+    docs = corpus + [(n, writer.edited(base, 1)) for n in range(400)]
+    kept = JaccardJoin(block_docs=8).keep_one_per_class(table(SCHEMA, docs))
+    assert {row.doc_id for row in kept.collect()} == {class_id for _, class_id, _ in all_classes(docs)}
+    # All tiles of its 50 blocks would take 50 visits a document.
+    assert sum(n_visits) < 5 * 400
+
+
 def test_empty_table(table):
     assert JaccardJoin().classes(table(SCHEMA, [])).count() == 0
 

@@ -51,7 +51,8 @@ def test_patterns_beat_first_fit_on_its_worst_case(scale):
 
 
 def test_a_hot_length_is_placed_alike_however_the_table_is_stored(spark):
-    pieces = spark.range(9000).selectExpr("id AS doc_id", "0 AS start", "if(id % 3 = 0, 700, 1 + id * id % 1500) AS length")
+    length = "if(id % 3 = 0, 700, 1 + id * id % 1500) AS length"
+    pieces = spark.range(9000).selectExpr("id AS doc_id", "0 AS start", length)
     placed = place_pieces(pieces)
     layout = placed.toPandas()
     check_layout(layout, 2048)
@@ -64,7 +65,8 @@ def test_sequences_hold_every_id_of_odd_documents(spark, table):
     writer, tokenizer = Writer(11), load_tokenizer("word_bpe_49k.json")
     docs = [(None, "no id"), (1, None), (2, ""), (3, "a " * 63), (4, "a " * 64), (5, writer.text(20_000))]
     docs += [(6, "twice"), (6, "twice"), *((n, writer.text(n)) for n in range(7, 40))]
-    placed = pack_documents(table(SCHEMA, docs).selectExpr("*", "1 AS ids"), queries.packing_encoding(spark), capacity=64)
+    clashing = table(SCHEMA, docs).selectExpr("*", "1 AS ids")
+    placed = pack_documents(clashing, queries.packing_encoding(spark), capacity=64)
     check_layout(placed.toPandas(), 64)
     sequences = {row.sequence_id: row for row in build_sequences(placed, pad_id=9, capacity=64).collect()}
     assert all(row.ids[4 * row.n_tokens :] == b"\x09\0\0\0" * (64 - row.n_tokens) for row in sequences.values())

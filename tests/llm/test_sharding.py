@@ -52,7 +52,8 @@ def test_query_balances_bytes_without_python(spark, medium):
     sharded, docs = queries.document_shards(spark, medium), read_frame(medium, "documents")
     found = sharded.toPandas().merge(docs, validate="1:1")
     assert len(found) == len(docs)
-    assert list(zip(found["size"], found.text_crc32)) == [(len(t) + 1, zlib.crc32(t)) for t in map(str.encode, found.text)]
+    expected = [(len(text) + 1, zlib.crc32(text)) for text in map(str.encode, found.text)]
+    assert list(zip(found["size"], found.text_crc32)) == expected
     assert list(found.groupby("shard")["size"].sum()) == pytest.approx([found["size"].sum() / 16] * 16, rel=0.01)
     assert all(sorted(shard.slot) == list(range(len(shard))) for _, shard in found.groupby("shard"))
     assert not any(node in plan_of(sharded) for node in ("Python", "Arrow", "ExistingRDD"))

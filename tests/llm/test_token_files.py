@@ -38,13 +38,15 @@ def test_outliers_become_exceptions_instead_of_widening_the_block():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name):
     generator, tokenizer = random.Random(0), load_tokenizer(name)
-    pieces = [*"  \n\n\t\r\x0b\x1c\0..,,'!1Σİé\u0301\x85\xa0\u2003\u2028\u3000\u1680日😀", "s", "The", "'ll", "<|endoftext|>"]
+    pieces = [*"  \n\n\t\r\x0b\x1c\0..,,'!1Σİé\u0301\x85\xa0\u2003\u2028\u3000\u1680日😀"]
+    pieces += ["s", "The", "'ll", "<|endoftext|>"]
     encoder = WordEncoder(tokenizer, max_bytes=20_000)
     assert encoder.cuts_words
     for _ in range(6):
         texts = ["".join(generator.choices(pieces, k=generator.randint(0, 30))) for _ in range(700)]
         ids, offsets = encoder.encode(pa.array(texts))
-        assert [part.tobytes() for part in np.split(ids, offsets[1:-1])] == [id_bytes(tokenizer, text) for text in texts]
+        expected = [id_bytes(tokenizer, text) for text in texts]
+        assert [part.tobytes() for part in np.split(ids, offsets[1:-1])] == expected
 
 
 def test_a_tokenizer_that_reads_across_cuts_gets_whole_texts():
@@ -61,7 +63,8 @@ def test_files_hold_odd_documents_in_id_order_and_can_be_read_anywhere(spark, ta
     docs = [(None, "no id"), (-5, None), (0, ""), (1, long), (2, "twice"), (2, "twice")]
     docs += [(2**40 + n, writer.text(n)) for n in range(100)]
     shuffled = table(SCHEMA, writer.random.sample(docs, len(docs))).selectExpr("*", "1 AS file", "2 AS start")
-    manifest = write_token_files(shuffled, str(tmp_path), Encoding.from_file(spark, "byte_bpe_50k.json", 7), file_bytes=1)
+    encoding = Encoding.from_file(spark, "byte_bpe_50k.json", end_id=7)
+    manifest = write_token_files(shuffled, str(tmp_path), encoding, file_bytes=1)
     assert manifest.where("file LIKE '%-00001-%'").count()
 
     ids = [id_bytes(tokenizer, text, 7) for _, text in docs]

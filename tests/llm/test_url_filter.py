@@ -9,6 +9,7 @@ from tabflow.llm.url_filter import judge_urls, rule_table
 from tests.support import ordered, plan_of, rows, run_sql, save_table
 
 RULES = "verdict string, host string, path string"
+LONG_HOST, LONG_PATH = "a." * 50_000 + "org", "/fr/" + "b/" * 50_000
 ODD_URLS = {
     None: ("", "", None, "allow"),
     "example.net/en/": ("", "", None, "allow"),
@@ -21,7 +22,7 @@ ODD_URLS = {
     "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
     "http://example.com/de": ("example.com", "/de", None, "allow"),
     "http://a.org?to=http://a.net/": ("a.org", "", None, "allow"),
-    "http://" + "a." * 50_000 + "org/fr/" + "b/" * 50_000: ("a." * 50_000 + "org", "/fr/" + "b/" * 50_000, "org/fr/", "allow"),
+    f"http://{LONG_HOST}{LONG_PATH}": (LONG_HOST, LONG_PATH, "org/fr/", "allow"),
 }
 
 
@@ -38,8 +39,8 @@ def test_equals_trying_every_rule(table, settings, prefix_bytes, broadcast_bytes
     places = [place(4) for _ in range(400)] + [place(4)] * 200
     expected = []
     for host, path in places:
-        fitting = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
-        *_, verdict, rule = max(fitting, default=("block", None))
+        fitting = [(v, h, p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        *_, verdict, rule = max(((len(h + p), len(h), v, h + p) for v, h, p in fitting), default=("block", None))
         expected.append((f"x://{host}{path}", host, path, rule, verdict))
     urls = table("url string", [row[0] for row in expected])
     judged = judge_urls(urls, table(RULES, rules), "url", "block", prefix_bytes, broadcast_bytes)
@@ -64,6 +65,7 @@ def test_query_and_its_sql_on_odd_urls(spark, table, tmp_path):
 
 
 def test_query_matches_its_sql_without_python(spark, medium):
-    judged, (columns, expected) = queries.url_verdicts(spark, medium), run_sql(medium, queries.expected_sql("url_verdicts"))
+    judged = queries.url_verdicts(spark, medium)
+    columns, expected = run_sql(medium, queries.expected_sql("url_verdicts"))
     assert (judged.columns, rows(judged)) == (columns, ordered(expected))
     assert not any(node in plan_of(judged) for node in ("Python", "Arrow", "ExistingRDD", "NestedLoop"))

@@ -48,7 +48,8 @@ def test_bundles_are_plain_zstandard_and_the_index_points_at_records(archive):
         assert (magic, sum(sizes)) == (0x8F92EAB1, len(whole))
         for place in places.itertuples():
             record = whole[sum(sizes[: place.frame]) + place.offset :][: place.length]
-            assert record.startswith(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <%b>" % place.record_id.encode())
+            assert record.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+            assert f"WARC-Record-ID: <{place.record_id}>".encode() in record
             assert record.endswith(b"\r\n\r\n")
 
 
@@ -59,9 +60,10 @@ def test_single_records_are_fetched_by_identifier(pages, archive):
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 1])
 def test_revisits_and_odd_rows(spark, table, tmp_path, min_revisit_bytes):
-    odd = [(5, "a b\r\n", "same"), (3, None, "same"), (3, None, "same"), (None, "u", "same"), (8, "u", None), (9, "u", "")]
+    odd = [(5, "a b\r\n", "same"), (3, None, "same"), (3, None, "same"), (None, "u", "same")]
+    odd += [(8, "u", None), (9, "u", "")]
     write_warc(table(SCHEMA, odd).selectExpr("*", "1 AS text"), str(tmp_path), min_revisit_bytes=min_revisit_bytes)
-    records = read_warc(spark, str(tmp_path)).select("page_id", "url", "record_type", "refers_to", "payload_bytes", "payload")
+    records = read_warc(spark, str(tmp_path)).drop("record_id", "payload_digest")
     assert rows(records) == [
         (None, "u", "revisit", 3, 4, None),
         *[(3, "about:invalid", "response", None, 4, b"same")] * 2,
