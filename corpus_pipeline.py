@@ -2,8 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All but
 the last return the columns of ``documents``. ``sf_dir`` is the folder of the input tables.
+
+As a script: ``corpus_pipeline.py INPUT OUTPUT`` writes ``OUTPUT/sequences.parquet``.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +16,12 @@ from tabflow.llm.decontamination import Decontamination
 from tabflow.llm.frames import store_result
 from tabflow.llm.jaccard import JaccardJoin
 from tabflow.llm.language import fit_profiles, keep_known_languages
-from tabflow.llm.packing import pack_documents
+from tabflow.llm.packing import build_sequences, pack_documents
 from tabflow.llm.queries import packing_encoding, read
 from tabflow.llm.repeats import RepeatRemoval
-from tabflow.runtime.session import spread
+from tabflow.runtime.session import build_session, spread
+from tabflow.runtime.storage import scratch_scope
+from tabflow.sources.tables import write_table
 
 
 def reject_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("input", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder to write to")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills up a sequence")
+    parser.add_argument("--master", help="a Spark master URL; not needed under spark-submit")
+    arguments = parser.parse_args(argv)
+    spark = build_session(arguments.master)
+    with scratch_scope(spark):
+        write_table(build_sequences(run(spark, arguments.input), arguments.pad_id), arguments.output, "sequences")
+
+
+if __name__ == "__main__":
+    main()
