@@ -1,9 +1,11 @@
+from itertools import pairwise
+
 import pytest
 
 import corpus_pipeline
 from tabflow.llm.frames import store
 from tests.llm.corpora import Writer, id_bytes, load_tokenizer
-from tests.support import rows, save_table
+from tests.support import read_frame, rows, save_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 BENCHMARK = "item_id bigint, text string"
@@ -42,12 +44,14 @@ def test_each_stage_removes_only_its_own_cases(spark, planted):
     assert rows(docs.select("doc_id", "text", "n_chars")) == [(n, text, len(text)) for n, text in survivors.items()]
 
 
-def test_the_whole_run_packs_what_survives(spark, planted):
+def test_the_whole_run_packs_what_survives(spark, planted, tmp_path):
     folder, survivors = planted
-    pieces = corpus_pipeline.run(spark, folder).toPandas().sort_values("start")
-    tokenizer = load_tokenizer("word_bpe_49k.json")
-    expected = {doc_id: id_bytes(tokenizer, text, 1) for doc_id, text in survivors.items()}
-    assert pieces.groupby("doc_id").ids.agg(b"".join).to_dict() == expected
+    corpus_pipeline.main([folder, str(tmp_path)])
+    packed, tokenizer = {}, load_tokenizer("word_bpe_49k.json")
+    for sequence in read_frame(tmp_path, "sequences").itertuples():
+        for doc_id, (start, end) in zip(sequence.doc_ids, pairwise([*sequence.offsets, sequence.n_tokens])):
+            packed[doc_id] = sequence.ids[4 * start : 4 * end]
+    assert packed == {doc_id: id_bytes(tokenizer, text, 1) for doc_id, text in survivors.items()}
 
 
 def test_empty_documents(spark, table, tmp_path):
