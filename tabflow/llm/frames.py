@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.names import column
+from tabflow.runtime.session import parallelism
 from tabflow.runtime.storage import scratch_folder, scratch_scope
 
 BROADCAST_BYTES = 16 << 20
+_TEAM_TASKS = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -73,13 +75,20 @@ def one_row_per_id(df: DataFrame, id_col: str, greatest: str) -> DataFrame:
 
 
 def sum_arrays(parts: DataFrame) -> dict:
-    """Add up the ``values``, doubles in binary form, of each ``key``. Only the sums are collected."""
+    """Add up the ``values``, doubles in binary form, of each ``key``. Only the sums are collected.
+
+    On a large cluster, teams of tasks first add up their own parts.
+    """
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["values"])
         yield pa.record_batch({"key": pa.repeat(key[0], 1), "values": [total.tobytes()]})
 
-    sums = parts.groupBy("key").applyInArrow(add, parts.select("key", "values").schema)
+    schema, n_teams = parts.select("key", "values").schema, parallelism(parts.sparkSession) // _TEAM_TASKS
+    if n_teams > 1:
+        teams = parts.withColumn("team", F.spark_partition_id() % n_teams).groupBy("key", "team")
+        parts = teams.applyInArrow(add, schema)
+    sums = parts.groupBy("key").applyInArrow(add, schema)
     return {key: np.frombuffer(values) for key, values in sorted(sums.collect())}
 
 
