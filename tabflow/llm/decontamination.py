@@ -92,7 +92,7 @@ class Decontamination:
     space of ``rank`` dimensions. A larger benchmark takes more panels, at two scans of the corpus each.
     """
 
-    min_cosine: float = 0.25
+    min_cosine: float = 0.15
     min_coverage: float = 0.6
     answered_coverage: float = 0.4
     verbatim_words: int = 13
@@ -163,7 +163,7 @@ class Decontamination:
         passages, answers = (Passages(table[name].combine_chunks()) for name in ("text", "answer"))
         # The corpus as a whole weighs as much as the panel.
         corpus_weight = len(passages.row) / max(weights.n_passages, 1)
-        terms = np.union1d(passages.blocks, [0])
+        terms = passages.telling_terms(weights.idf)
         space = LatentSpace.fit(corpus, weights, items, terms, corpus_weight, self.rank, self.seed)
         # Truncation shortens a passage. Dividing by what is left keeps its cosine with itself at 1.
         points = space.embed(passages)

@@ -20,6 +20,8 @@ STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
 # Words are hashed to this many terms, which bounds every table of weights. Term 0 is padding.
 N_TERMS = 1 << 19
+# A term tells a passage apart if its IDF is at least this share of the highest in the passage.
+TELLING_SHARE = 0.35
 # Sums are shuffled in this many shares, and rows are gathered in steps that fit the processor's cache.
 _SHARES, _STEP = 64, 256
 
@@ -51,6 +53,14 @@ class Passages:
         is_repeat[:, 0] = False
         return terms, is_repeat
 
+    def telling_terms(self, idf: np.ndarray) -> np.ndarray:
+        """Term 0, and the terms that are not far more common than the rarest one of some passage with them.
+
+        The others make up most words of a corpus, but next to nothing of these passages' TF-IDF vectors.
+        """
+        terms = self.sorted_terms()[0]
+        return np.union1d(terms[idf[terms] >= TELLING_SHARE * idf[terms].max(axis=1, keepdims=True)], [0])
+
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The length of each passage's TF-IDF vector."""
         terms, is_repeat = self.sorted_terms()
@@ -125,7 +135,11 @@ class LatentSpace:
 
     def embed(self, passages: Passages) -> np.ndarray:
         """The coordinates of each passage's unit TF-IDF vector."""
-        return self._sums(passages) / passages.norms(self.idf)[:, None]
+        sums = self._block_sums(passages)[2]
+        sums[:-1] += sums[1:]
+        points = sums.take(passages.first_block, axis=0)
+        points *= 1 / passages.norms(self.idf)[:, None]
+        return points
 
     def gram_product(self, texts: DataFrame) -> np.ndarray:
         """``AᵀA`` times the basis, where ``A`` has the unit TF-IDF vectors of all passages of ``texts``."""
@@ -138,22 +152,25 @@ class LatentSpace:
         product = np.zeros(self.basis.shape)
         for batch in text_slices(batches, 1 << 20):
             passages = Passages(batch["text"])
-            scaled = self._sums(passages) / passages.norms(self.idf)[:, None] ** 2
-            # What each block hands to every term in it. The last row stays zero, for padding.
-            by_block = np.zeros((len(passages.blocks) + 1, scaled.shape[1]), np.float32)
-            by_block[passages.first_block] = scaled
-            by_block[passages.first_block + 1] += scaled
-
-            columns = self._column_of.take(passages.blocks).ravel()
-            known = np.flatnonzero(columns)
-            entries = np.sort(columns[known] << 32 | known // STRIDE)
-            heads, counts = runs(changes(entries >> 32))
-            product[entries[heads] >> 32] += _sum_groups(by_block, entries & 0xFFFFFFFF, counts)
+            scales = np.zeros((len(passages.blocks), 1), np.float32)
+            scales[passages.first_block, 0] = passages.norms(self.idf) ** -2
+            # From blocks to the passages that start at them, and back to what each block hands its terms.
+            block, columns, shares = self._block_sums(passages)
+            shares[:-1] += shares[1:]
+            shares *= scales
+            shares[1:] = shares[1:] + shares[:-1]
+
+            by_term = np.sort(columns.astype(np.int64) << 32 | block) & 0xFFFFFFFF
+            product += _sum_groups(shares, by_term, np.bincount(columns, minlength=len(self.terms)))
         return product
 
-    def _sums(self, passages: Passages) -> np.ndarray:
-        by_block = _sum_rows(self._weighted_basis, self._column_of.take(passages.blocks))
-        return (by_block[:-1] + by_block[1:]).take(passages.first_block, axis=0)
+    def _block_sums(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The block and the row of the basis of each word that the space knows, and each block's coordinates."""
+        columns = self._column_of.take(passages.blocks).ravel()
+        known = np.flatnonzero(columns > 0)
+        block, columns = known // STRIDE, columns[known]
+        counts = np.bincount(block, minlength=len(passages.blocks))
+        return block, columns, _sum_groups(self._weighted_basis, columns, counts)
 
     @cached_property
     def _weighted_basis(self) -> np.ndarray:
@@ -162,7 +179,7 @@ class LatentSpace:
     @cached_property
     def _column_of(self) -> np.ndarray:
         """Each term's row of the basis. Terms outside the space share the weightless one of padding."""
-        columns = np.zeros(N_TERMS, np.int64)
+        columns = np.zeros(N_TERMS, np.min_scalar_type(len(self.terms)))
         columns[self.terms] = np.arange(len(self.terms))
         return columns
 
@@ -171,26 +188,15 @@ def terms_of(words: np.ndarray) -> np.ndarray:
     return np.maximum(words.astype(np.int32) & (N_TERMS - 1), 1)
 
 
-def _sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """For each row of ``picks``, the sum of the table's rows that it names."""
-    sums = np.zeros((len(picks), table.shape[1]), table.dtype)
-    for first in range(0, len(picks), _STEP):
-        total = sums[first : first + _STEP]
-        for pick in picks[first : first + _STEP].T:
-            total += table.take(pick, axis=0)
-    return sums
-
-
-def _sum_groups(table: np.ndarray, picks: np.ndarray, counts: np.ndarray, fan_in: int = 8) -> np.ndarray:
-    """Like :func:`_sum_rows` for consecutive groups of any size. The table's last row is zero."""
-    n_rows = -(-counts // fan_in)
-    padded = np.full((n_rows.sum() + 1, fan_in), len(table) - 1)
-    starts = offsets_of(n_rows)[:-1]
-    padded.ravel()[ranges(starts * fan_in, counts)] = picks
-    partial = _sum_rows(table, padded)
-    sums, large = partial[starts], n_rows > 1
-    if large.any():
-        sums[large] = _sum_groups(partial, ranges(starts[large], n_rows[large]), n_rows[large], fan_in)
+def _sum_groups(table: np.ndarray, picks: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A sparse product: for each consecutive group of ``picks``, the sum of the table's rows that it names."""
+    sums, offsets = np.empty((len(counts), table.shape[1]), table.dtype), offsets_of(counts)
+    largest_first = np.argsort(-counts)
+    for groups in np.split(largest_first, range(_STEP, len(counts), _STEP)):
+        total, starts = np.zeros((len(groups), table.shape[1]), table.dtype), offsets[groups]
+        for nth, n_larger in enumerate(len(groups) - np.cumsum(np.bincount(counts[groups]))[:-1]):
+            total[:n_larger] += table.take(picks[starts[:n_larger] + nth], axis=0)
+        sums[groups] = total
     return sums
 
 
