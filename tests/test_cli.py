@@ -6,7 +6,12 @@ import pytest
 from tabflow import cli
 from tests.support import read_frame
 
-REQUIRED = {"ingest": ["--subject", "firms"], "table": ["--query", "shop.also_viewed"]}
+REQUIRED = {
+    "ingest": ["--subject", "firms"],
+    "passenger-score": ["--stack", "stack"],
+    "train": ["--table", "ad_taps", "--key", "tap_id", "--label", "attributed", "--features", "app,os"],
+    "table": ["--query", "shop.also_viewed"],
+}
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
