@@ -1,81 +1,19 @@
-"""Dense vectors for categorical values, learned from sequences or from a label."""
+"""Dense vectors for categorical values, learned from a label."""
 
 from dataclasses import dataclass
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import CountVectorizerModel, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.missing import present
 from tabflow.functions.names import Names, as_list, column
 from tabflow.functions.text import look_up
-from tabflow.operators.ordering import with_position
-from tabflow.runtime.storage import materialize
 
-SENTENCE_TOKENS = 1000
 MAX_NETWORK_INPUTS = 4096
 
 
-def sentences(
-    df: DataFrame, entity: str, token: str, order_by: Names, context: int, length: int = SENTENCE_TOKENS
-) -> DataFrame:
-    """Each entity's ``tokens`` in order, cut into numbered parts of a bounded length.
-
-    The last ``context`` tokens before a cut also start the next part, so no token loses a neighbour.
-    """
-    order = [entity, *as_list(order_by)]
-    numbered = with_position(df.select(*order, column(token).cast("string").alias("_token")), order)
-    parts = F.expr(f"sequence(position div {length}, (position + {context}) div {length})")
-    return (
-        numbered.select(entity, "position", "_token", F.explode(parts).alias("part"))
-        .groupBy(entity, "part")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "_token"))).alias("run"))
-        .where(F.element_at("run", -1)["position"] >= F.col("part") * length)
-        .select(entity, "part", F.col("run._token").alias("tokens"))
-    )
-
-
-def sequence_embeddings(
-    df: DataFrame,
-    entity: str,
-    token: str,
-    order_by: Names,
-    width: int = 16,
-    context: int = 5,
-    min_count: int = 5,
-    epochs: int = 8,
-    partitions: int = 4,
-    seed: int = 0,
-) -> DataFrame:
-    """Skip-gram vectors (Mikolov et al. 2013): ``token``, its count ``n`` and its ``embedding``.
-
-    Tokens that occur fewer than ``min_count`` times get no vector. The sequences are read ``epochs``
-    times by ``partitions`` tasks, whose vectors are averaged after each reading. Both shape the result,
-    so neither follows the size of the table or of the cluster; raise ``partitions`` for a large log.
-    """
-    df = df.dropna(subset=token)
-    counts = materialize(df.groupBy(token).agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
-    if counts.isEmpty():
-        return counts.withColumn("embedding", F.array_repeat(F.lit(0.0), width))
-
-    shuffled = F.xxhash64(F.lit(seed), entity, "part")
-    corpus = sentences(df, entity, token, order_by, context)
-    model = Word2Vec(
-        inputCol="tokens",
-        vectorSize=width,
-        windowSize=context,
-        minCount=min_count,
-        maxSentenceLength=SENTENCE_TOKENS + context,
-        numPartitions=partitions,
-        maxIter=epochs,
-        seed=seed,
-    ).fit(corpus.repartition(partitions, shuffled).sortWithinPartitions(shuffled))
-    learned = counts.join(model.getVectors(), column(token).cast("string") == F.col("word"))
-    return learned.select(token, "n", vector_to_array("vector").alias("embedding"))
-
-
 @dataclass(frozen=True)
 class CategoryEmbeddings:
     """A vector per value of some columns with few values; missing is a value too.

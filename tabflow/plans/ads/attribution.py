@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.numeric import draw
 from tabflow.models.boosting import GradientBoosting
-from tabflow.models.embeddings import sequence_embeddings
+from tabflow.models.skip_gram import sequence_embeddings
 from tabflow.models.trees import score_probability
 from tabflow.operators.cleaning import fill_constant
 from tabflow.operators.joins import lookup

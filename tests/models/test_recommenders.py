@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
 
-from tabflow.models.embeddings import CategoryEmbeddings, sentences, sequence_embeddings
+from tabflow.models.embeddings import CategoryEmbeddings
 from tabflow.models.factor_search import best_unseen
 from tabflow.models.factorization import als_recommend
+from tabflow.models.skip_gram import context_pairs, sequence_embeddings
 from tests.support import assert_same_rows, pairwise_auc, rows, values
 
 
@@ -36,10 +37,19 @@ def test_no_actions_give_no_recommendations(table):
 def test_long_sequences_are_cut_without_losing_a_neighbour(table):
     taps = [("long", step, step) for step in range(95)] + [("short", 0, 100), ("short", 1, 101)]
     log = table("ip string, at int, app int", taps[::-1])
-    parts = values(sentences(log, "ip", "app", "at", context=3, length=20), "tokens")
-    assert max(map(len, parts)) == 23
-    nearby = {(int(a), int(b)) for part in parts for gap in (1, 2, 3) for a, b in zip(part, part[gap:])}
-    assert nearby == {(a, a + gap) for gap in (1, 2, 3) for a in range(95 - gap)} | {(100, 101)}
+    nearby = [*((a, a + gap) for gap in (1, 2, 3) for a in range(95 - gap)), (100, 101)]
+    expected = [(*pair, 1) for a, b in nearby for pair in ((a, b), (b, a))]
+    assert rows(context_pairs(log, "ip", "app", "at", context=3, part_tokens=20)) == sorted(expected)
+
+
+def test_tokens_of_one_theme_get_near_vectors_under_any_partitioning(table, settings):
+    apps = np.random.default_rng(0).integers(0, 5, 600) + np.arange(600) // 30 % 2 * 5
+    log = table("ip int, at int, app int", [(at // 30, at, int(app)) for at, app in enumerate(apps)])
+    first = values(sequence_embeddings(log, "ip", "app", "at", epochs=8), "embedding", "app")
+    settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
+    assert values(sequence_embeddings(log, "ip", "app", "at", epochs=8), "embedding", "app") == first
+    similarity = np.corrcoef(first)
+    assert min(similarity[:5, :5].min(), similarity[5:, 5:].min()) > similarity[:5, 5:].max()
 
 
 def test_rare_tokens_get_no_vector(table):
