@@ -22,7 +22,7 @@ from tabflow.models.sequential import SequentialLearner
 from tabflow.models.trees import Tree, TreeEnsemble
 from tabflow.operators.metrics import roc_auc
 from tabflow.runtime.session import literal_table
-from tabflow.runtime.storage import materialize
+from tabflow.runtime.storage import discard_own_folder, materialize, scratch_folder
 
 # A Newton step on the log-odds overshoots wildly where the model is already almost certain.
 MAX_STEP = 10.0
@@ -79,18 +79,21 @@ class GradientBoosting(SequentialLearner):
         binned = BinnedRows.of(train, self.max_bins, max_rows=self.max_fit_rows)
         model = self._model(binned.bins, binned.classes[0], [])
         holdout = holdout.select("features", "label", F.array(F.lit(model.bias)).alias("margins"))
-        trees, aucs, best = [], [], 1
+        spark, trees, aucs, best, stored = train.sparkSession, [], [], 1, []
         with binned.distributed() as blocks:
             rounds = (grown[0] for grown in self._rounds(blocks))
             # The holdout is only scored once enough trees exist for patience to have run out.
             while new := binned.bins.unbin(islice(rounds, best + patience - len(trees))):
                 margins = replace(model, trees=new).staged_margins(holdout, F.element_at("margins", -1))
-                holdout = materialize(holdout.withColumn("margins", margins))
+                stored.append(scratch_folder(spark, "holdout"))
+                holdout = materialize(holdout.withColumn("margins", margins), stored[-1])
+                if len(stored) > 1:
+                    discard_own_folder(spark, stored.pop(0))
                 measured = dict(_auc_by_round(holdout).collect())
                 trees += new
                 aucs += [measured.get(number + 1) for number in range(len(new))]
                 best = _best_round(aucs, patience)
-        curve = literal_table(train.sparkSession, enumerate(aucs, 1), "round_no int, auc double")
+        curve = literal_table(spark, enumerate(aucs, 1), "round_no int, auc double")
         return EarlyStopped(replace(model, trees=trees[:best]), early_stopping(curve, patience))
 
     def _rounds(self, blocks: Blocks) -> Iterator[dict[int, Tree]]:

@@ -61,13 +61,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         discard_own_folder(spark, own_folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a shared Parquet table and read it back.
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a new Parquet table, by default in the shared folder, and read it back.
 
     Like a checkpoint this cuts the lineage and survives lost executors. It also leaves the
     optimizer a true size, and lets later scans prune columns.
     """
-    path = scratch_folder(df.sparkSession, "table")
+    path = path or scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
