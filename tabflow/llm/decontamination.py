@@ -20,10 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabflow.functions.names import column
 from tabflow.llm.arrays import Batches, text_slices
-from tabflow.llm.frames import broadcast_if_small, id_and_text, store, unused_name, whole_text
+from tabflow.llm.frames import broadcast_if_small, id_and_text, prepare_executors, store, unused_name, whole_text
 from tabflow.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, TermWeights, terms_of
 from tabflow.runtime.session import spread
-from tabflow.runtime.storage import ship_package
 
 _LEAKS = pa.schema(
     {
@@ -114,7 +113,7 @@ class Decontamination:
         Returns ``doc_id``, ``text_hash``, ``item_id``, and for the best place in the document ``coverage``,
         ``is_verbatim``, ``has_answer`` and ``cosine``.
         """
-        ship_package(docs.sparkSession)
+        prepare_executors(docs.sparkSession)
         corpus = spread(id_and_text(docs, id_col, text_col))
         answer = whole_text(answer_col) if answer_col else F.lit("")
         items = benchmark.select(

@@ -9,13 +9,25 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.names import column
 from tabflow.runtime.session import parallelism
-from tabflow.runtime.storage import scratch_folder, scratch_scope
+from tabflow.runtime.storage import scratch_folder, scratch_scope, ship_package
 
 BROADCAST_BYTES = 16 << 20
 _TEAM_TASKS = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def prepare_executors(spark: SparkSession) -> None:
+    """Send this package to the executors, and have them pass texts to Python in small batches.
+
+    Spark's default of 64 MB is held several times over by every task and worker. The smaller size has to
+    stay set, as results are computed later; a size that the session has chosen is left alone.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def whole_text(name: str) -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))

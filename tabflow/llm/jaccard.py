@@ -27,12 +27,19 @@ from pyspark.sql import functions as F
 from tabflow.functions.names import column
 from tabflow.llm.arrays import Batches, changes, list_array, mix, offsets_of, owners_of, text_slices
 from tabflow.llm.components import connected_components, local_roots
-from tabflow.llm.frames import broadcast_if_small, id_and_text, one_row_per_id, store, store_result, unused_name
+from tabflow.llm.frames import (
+    broadcast_if_small,
+    id_and_text,
+    one_row_per_id,
+    prepare_executors,
+    store,
+    store_result,
+    unused_name,
+)
 from tabflow.llm.words import all_but_space, word_hashes
 from tabflow.operators.joins import lookup
 from tabflow.operators.unions import union_all
 from tabflow.runtime.session import spread
-from tabflow.runtime.storage import ship_package
 
 _SKETCHES = "doc_id bigint, digest binary, n_ngrams bigint, bands array<bigint>"
 _COUNTS = "node bigint, root bigint, n_links bigint"
@@ -139,7 +146,7 @@ class JaccardJoin:
 
     def _members(self, texts: DataFrame) -> DataFrame:
         """Each document's ``bands`` and ``n_ngrams``, its ``representative`` and the number of ``copies``."""
-        ship_package(texts.sparkSession)
+        prepare_executors(texts.sparkSession)
         sketch = partial(self._sketch, Banding.for_recall(self.threshold, self.recall, self.max_hashes))
         sketches = store(spread(texts.where(F.col("doc_id").isNotNull())).mapInArrow(sketch, _SKETCHES))
         copies = sketches.groupBy("digest").agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))

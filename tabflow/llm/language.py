@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.names import column
 from tabflow.llm.arrays import Batches, factorize, mix, owners_of, text_ranges
-from tabflow.llm.frames import sum_arrays, unused_name, whole_text
+from tabflow.llm.frames import prepare_executors, sum_arrays, unused_name, whole_text
 from tabflow.llm.words import fold, letters
 from tabflow.runtime.session import spread
-from tabflow.runtime.storage import ship_package
 
 UNDETERMINED = "und"
 # This bounds the prototypes, which are collected and broadcast.
@@ -63,7 +62,7 @@ def fit_profiles(
     """
     if dimensions <= 0 or dimensions % 64:
         raise ValueError("dimensions is a positive multiple of 64")
-    ship_package(labelled.sparkSession)
+    prepare_executors(labelled.sparkSession)
     rows = labelled.select(column(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text"))
     rows = rows.where(F.col("lang").isNotNull())
     if rows.select("lang").distinct().count() > MAX_LANGUAGES:
@@ -130,7 +129,7 @@ def bundle(trigrams: np.ndarray, weights: np.ndarray, dimensions: int, seed: int
 
 
 def _classifier(docs: DataFrame, profiles: LanguageProfiles):
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     @F.arrow_udf("struct<lang string, score double>")

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.names import column
 from tabflow.llm.arrays import binary_array, changes, owners_of, ranges, runs
-from tabflow.llm.frames import one_row_per_id, store
+from tabflow.llm.frames import one_row_per_id, prepare_executors, store
 from tabflow.llm.hamming import MultiIndex, binary_codes, learn_rotation
-from tabflow.runtime.storage import ship_package
 
 # A task looks at so many pairs of a query and a row at once, and scores them in steps that fit the cache.
 _PAIRS, _SCORED_VALUES = 1 << 20, 1 << 16
@@ -86,7 +85,7 @@ class VectorIndex:
         """
         if bits <= 0 or bits % 64:
             raise ValueError("bits is a positive multiple of 64")
-        ship_package(df.sparkSession)
+        prepare_executors(df.sparkSession)
         rows = _usable(df, id_col, vector_col)
         n_rows, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
         sample = rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(fit_rows).toArrow()

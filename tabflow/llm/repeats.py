@@ -45,6 +45,7 @@ from tabflow.llm.frames import (
     broadcast_if_small,
     id_and_text,
     one_row_per_id,
+    prepare_executors,
     store,
     store_result,
     unused_name,
@@ -53,10 +54,9 @@ from tabflow.llm.frames import (
 from tabflow.llm.run_index import RunLengthIndex
 from tabflow.operators.joins import lookup
 from tabflow.runtime.session import parallelism, spread
-from tabflow.runtime.storage import ship_package
 
 # A task sends the anchors of this much text at a time, and compares those of this much text at a time.
-_CHUNK_BYTES, _PART_BYTES = 4 << 20, 16 << 20
+_CHUNK_BYTES, _PART_BYTES = 5 << 20, 16 << 20
 # An anchor that more documents of one chunk have is counted there, before the shuffle.
 _CROWD = 8
 _FRAGMENTS = "anchor int, doc_id bigint, fragment binary, starts array<int>"
@@ -114,7 +114,7 @@ class RepeatRemoval:
 
     def _with_cuts(self, docs: DataFrame, id_col: str, text_col: str, whole_characters: bool) -> tuple[DataFrame, str]:
         """The documents with one more column, of their repeats and kept bytes, and that column's name."""
-        ship_package(docs.sparkSession)
+        prepare_executors(docs.sparkSession)
         docs, name = one_row_per_id(docs, id_col, text_col), unused_name(docs)
         marks = store_result(docs.sparkSession, partial(self._marks, id_and_text(docs, id_col, text_col)))
         marks = marks.groupBy(F.col("doc_id").alias(f"{name}id")).agg(F.collect_list("mark").alias(name))

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import Batches, binary_array, offsets_of, weighted_ranges
 from tabflow.llm.files import NewFile, open_file
-from tabflow.llm.frames import id_and_text, store
+from tabflow.llm.frames import id_and_text, prepare_executors, store
 from tabflow.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from tabflow.llm.tokens import ID_TYPE, Encoded, Encoding
 from tabflow.runtime.session import parallelism
-from tabflow.runtime.storage import qualified_uri, scratch_scope, ship_package
+from tabflow.runtime.storage import qualified_uri, scratch_scope
 
 MAGIC = b"PFORIDS1"
 _TRAILER = struct.Struct("<QQ8s")
@@ -86,7 +86,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of a dataset: ``doc_id``, its ``start`` in the stream, ``n_tokens`` and ``ids``."""
-    ship_package(spark)
+    prepare_executors(spark)
     tokens_uri = qualified_uri(spark, f"{folder}/tokens")
 
     def read(batches: Batches) -> Batches:
@@ -109,7 +109,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """The stream from ``start`` up to ``stop`` as rows of ``start`` and ``ids``; other blocks stay unread."""
-    ship_package(spark)
+    prepare_executors(spark)
     tokens_uri = qualified_uri(spark, f"{folder}/tokens")
 
     def read(batches: Batches) -> Batches:

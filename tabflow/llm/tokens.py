@@ -21,12 +21,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tabflow.llm.arrays import Batches, binary_array, flat_bytes, list_array, text_ranges, text_slices
-from tabflow.runtime.storage import ship_package
+from tabflow.llm.frames import prepare_executors
 
 ID_TYPE = np.dtype("<u4")
 # A worker remembers words and their ids up to this size, at about 40 bytes a word.
 MAX_WORD_BYTES = 64 << 20
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 5 << 20
 # The last byte but one of every white space character outside ASCII, in UTF-8.
 _INSIDE_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 # A text with every kind of cut. A tokenizer that reads it differently in pieces gets whole texts.
@@ -50,7 +50,7 @@ class Encoding(NamedTuple):
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, end_id: int) -> "Encoding":
         """Load a tokenizer file. A relative path starts from the folder named by ``TOKENIZER_DIR``."""
-        ship_package(spark)
+        prepare_executors(spark)
         definition = Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
         return cls(spark.sparkContext.broadcast(definition), end_id)
 

@@ -26,10 +26,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tabflow.functions.names import column
 from tabflow.llm.arrays import Batches, text_slices
 from tabflow.llm.files import NewFile, open_file
-from tabflow.llm.frames import broadcast_if_small, store, whole_text
+from tabflow.llm.frames import broadcast_if_small, prepare_executors, store, whole_text
 from tabflow.llm.seekable import FrameReader, FrameWriter
 from tabflow.runtime.session import parallelism
-from tabflow.runtime.storage import qualified_uri, scratch_scope, ship_package
+from tabflow.runtime.storage import qualified_uri, scratch_scope
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:invalid"
@@ -89,7 +89,7 @@ def write_warc(
     ``frame_bytes`` stays whole. An empty table gives an archive without bundles. Other columns are ignored.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_executors(spark)
     rows = pages.select(
         column(id_col).cast("bigint").alias("page_id"),
         whole_text(url_col).alias("url"),
@@ -129,7 +129,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``record_id``, ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest``,
     ``payload_bytes`` and ``payload``. A revisit has the digest and size of the payload it omits.
     """
-    ship_package(spark)
+    prepare_executors(spark)
     bundles = read_index(spark, folder).select("bundle").distinct().repartition(parallelism(spark))
     scan = partial(_scan_bundles, qualified_uri(spark, f"{folder}/bundles"))
     return bundles.mapInArrow(scan, from_arrow_schema(_RECORDS))
@@ -138,7 +138,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_records(wanted: DataFrame, folder: str, by: str = "record_id") -> DataFrame:
     """The records whose ``record_id`` or ``page_id`` is in ``wanted``, reading only their frames."""
     spark = wanted.sparkSession
-    ship_package(spark)
+    prepare_executors(spark)
     places = read_index(spark, folder).join(wanted.select(by), by, "left_semi")
     by_frame = places.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame")
     fetch = partial(_fetch_places, qualified_uri(spark, f"{folder}/bundles"))
