@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.names import column
 from tabflow.runtime.session import parallelism
-from tabflow.runtime.storage import scratch_folder, scratch_scope, ship_package
+from tabflow.runtime.storage import materialize, scratch_folder, scratch_scope, ship_package
 
 BROADCAST_BYTES = 16 << 20
 _TEAM_TASKS = 64
@@ -49,14 +49,12 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     The table survives lost executors, so the shuffle files that led to it are released at once.
     """
     spark = df.sparkSession
-    path = path or scratch_folder(spark, "table")
     before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        return materialize(df, path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

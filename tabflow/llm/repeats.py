@@ -312,7 +312,9 @@ def _window_anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return binary_array(data[ranges(starts, lengths)], offsets_of(lengths))
+    longest = lengths.max(initial=1)
+    from_each_start = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, longest)), longest)[starts]
+    return binary_array(from_each_start[np.arange(longest) < lengths[:, None]], offsets_of(lengths))
 
 
 def _chain_heads(matched: np.ndarray, sources: np.ndarray) -> np.ndarray:
