@@ -7,9 +7,10 @@
    a bucket form a *tile*, as does a block with itself, so every candidate pair lies in exactly one tile.
 4. A task verifies all pairs of a tile on their full n-gram sets, by one matrix product.
 
-Candidate pairs never become rows and no bucket is capped. A large group of near copies is spread over
-many tiles. Counting or listing its links takes work quadratic in its different texts. Deduplication needs
-only to know what is connected, so it first links such a group by a ring of tiles and skips the rest of them.
+Candidate pairs never become rows and no bucket is capped. A *crowd*, a large group of near copies, has
+quadratically many tiles, and two exact shortcuts skip most of them. Deduplication needs only to know what
+is connected, so it first links a crowd by a ring of tiles. Counting first finds the members that are so
+close to the crowd's centre that they must all be linked. The other members still meet all their candidates.
 """
 
 import math
@@ -20,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +49,8 @@ _COUNTS = "node bigint, root bigint, n_links bigint"
 _COLUMNS = 4096
 # From this many blocks on, a ring of tiles is much cheaper than all of a group's tiles.
 _CROWD_BLOCKS = 8
+# The centre of a crowd has the n-grams that most of so many members have. Any centre gives the same links.
+_PANEL_DOCS = 7
 
 
 class Banding(NamedTuple):
@@ -121,7 +125,12 @@ class JaccardJoin:
 
     def _classes(self, texts: DataFrame) -> DataFrame:
         members = self._members(texts)
-        linked = self._verify(texts, _all_tiles(*self._candidates(members)), _as_counts, _COUNTS)
+        entries, homes = self._candidates(members)
+        crowds, cliques = homes.where(F.col("n_blocks") >= _CROWD_BLOCKS), []
+        if crowds.count():
+            cliques.append(self._cliques(texts, crowds))
+            homes = self._set_apart(homes, cliques[0])
+        linked = union_all([*cliques, self._verify(texts, _all_tiles(entries, homes), _as_counts, _COUNTS)])
         links = linked.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(_roots(linked), "node", "left")
         return lookup(members, links.withColumnRenamed("node", "representative"), "representative").select(
             "doc_id",
@@ -137,13 +146,29 @@ class JaccardJoin:
         if crowds.count():
             linked.append(store(_roots(self._verify(texts, _ring_tiles(crowds), _as_counts, _COUNTS))))
             cores = linked[0].groupBy("root").count().where(F.col("count") >= self.block_docs)
-            core_of = lookup(linked[0], cores, "root", "left_semi").withColumnRenamed("node", "doc_id")
-            moved = F.struct(F.coalesce("root", "home.id").alias("id"), F.isnotnull("root").alias("is_connected"))
-            homes = self._in_blocks(homes.join(core_of, "doc_id", "left").withColumn("home", moved))
+            homes = self._set_apart(homes, lookup(linked[0], cores, "root", "left_semi"))
         linked.append(self._verify(texts, _all_tiles(entries, homes), _as_counts, _COUNTS))
         copies = members.where("doc_id != representative").select("doc_id")
         return copies.union(_roots(union_all(linked)).select("node"))
 
+    def _cliques(self, texts: DataFrame, crowds: DataFrame) -> DataFrame:
+        """The members near each crowd's centre, with the smallest id and the number of links among them.
+
+        Jaccard distance obeys the triangle inequality, so documents within half the allowed distance of
+        one set of n-grams are all linked to each other.
+        """
+        blocks = texts.join(broadcast_if_small(store(_with_panel(crowds)), row_bytes=64), "doc_id").groupBy("block")
+        central = store(blocks.applyInArrow(lambda block: self._near_centre(block), "doc_id bigint"))
+        central = crowds.join(central, "doc_id")
+        cliques = central.groupBy("home").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("size"))
+        return store(lookup(central, cliques, "home").selectExpr("doc_id AS node", "root", "size - copies AS n_links"))
+
+    def _set_apart(self, homes: DataFrame, settled: DataFrame) -> DataFrame:
+        """Give the ``node`` ids of each ``root`` a home of their own, whose blocks need not meet each other."""
+        moved = F.struct(F.coalesce("root", "home.id").alias("id"), F.isnotnull("root").alias("is_connected"))
+        housed = homes.join(settled.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        return self._in_blocks(housed.withColumn("home", moved))
+
     def _members(self, texts: DataFrame) -> DataFrame:
         """Each document's ``bands`` and ``n_ngrams``, its ``representative`` and the number of ``copies``."""
         prepare_executors(texts.sparkSession)
@@ -198,6 +223,9 @@ class JaccardJoin:
         ordered = (np.sort(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
         return [ngrams[changes(ngrams)] for ngrams in ordered]
 
+    def _sets_of(self, docs: pa.Table) -> list[np.ndarray]:
+        return [ngrams for batch in text_slices(docs.to_batches()) for ngrams in self._ngram_sets(batch["text"])]
+
     def _sketch(self, banding: Banding, batches: Batches) -> Batches:
         multipliers = np.random.default_rng(self.seed).integers(1 << 64, size=banding, dtype=np.uint64) | 1
         for batch in text_slices(batches):
@@ -216,7 +244,7 @@ class JaccardJoin:
 
     def _links(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows of each similar pair with one document in either block, and the pair's similarity."""
-        sets = [ngrams for batch in text_slices(tile.to_batches()) for ngrams in self._ngram_sets(batch["text"])]
+        sets = self._sets_of(tile)
         sizes, block = np.array([len(ngrams) for ngrams in sets]), tile["block"].to_numpy()
         low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low_block", "high_block"))
         common = _intersection_sizes(sets, low, high)
@@ -226,6 +254,15 @@ class JaccardJoin:
         once = (left < right) | (block[left] != block[right])
         return left[once], right[once], similarity[in_low, in_high][once]
 
+    def _near_centre(self, block: pa.Table) -> pa.Table:
+        """The ids of a block's members that are within half the allowed distance of its panel's centre."""
+        panel, members = block.filter(pc.field("on_panel")), block.filter(~pc.field("on_panel"))
+        ngrams, votes = np.unique(np.concatenate([np.empty(0, np.uint64), *self._sets_of(panel)]), return_counts=True)
+        centre, sets = ngrams[2 * votes > len(panel)], self._sets_of(members)
+        common = np.array([len(np.intersect1d(each, centre, assume_unique=True)) for each in sets])
+        similarity = common / (np.array([len(each) for each in sets]) + len(centre) - common)
+        return members.select(["doc_id"]).filter(similarity > (1 + self.threshold) / 2)
+
 
 def _all_tiles(entries: DataFrame, homes: DataFrame) -> DataFrame:
     """Let each document meet every block of every home that it shares a bucket with, unless already connected."""
@@ -241,6 +278,16 @@ def _ring_tiles(homes: DataFrame) -> DataFrame:
     return _visits(homes.withColumns({"host": F.col("home"), "host_part": F.explode(beside)}))
 
 
+def _with_panel(crowds: DataFrame) -> DataFrame:
+    """Each document in its own block, and the same few members of a crowd in all of its blocks."""
+    first_blocks = crowds.where(F.col("part") < _PANEL_DOCS).groupBy("home", "n_blocks", "part")
+    panel = first_blocks.agg(F.min("doc_id").alias("doc_id"))
+    panel = panel.withColumn("part", F.explode(F.expr("sequence(0L, n_blocks - 1)")))
+    block = F.xxhash64("home", "part").alias("block")
+    members = crowds.select("doc_id", block, F.lit(False).alias("on_panel"))
+    return members.union(panel.select("doc_id", block, F.lit(True)))
+
+
 def _visits(meetings: DataFrame) -> DataFrame:
     """A row for each document in each tile that needs it."""
     own, other = F.xxhash64("home", "part"), F.xxhash64("host", "host_part")

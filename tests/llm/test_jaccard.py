@@ -82,14 +82,21 @@ def test_keep_one_per_class_with_odd_rows_and_clashing_columns(table):
     assert rows(kept) == [docs[2], docs[2], docs[5], docs[1], docs[4]]
 
 
-def test_deduplication_links_a_crowd_of_near_copies_without_all_its_tiles(table, corpus, monkeypatch):
-    writer, n_visits, verify = Writer(13), [], JaccardJoin._verify
+@pytest.fixture
+def n_visits(monkeypatch):
+    """Per verifying pass, how often the documents 0 to 399 were sent to a tile."""
+    counts, verify = [], JaccardJoin._verify
 
     def counted(join, texts, visits, *rest):
-        n_visits.append(visits.where("doc_id BETWEEN 0 AND 399").count())
+        counts.append(visits.where("doc_id BETWEEN 0 AND 399").count())
         return verify(join, texts, visits, *rest)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counted)
+    return counts
+
+
+def test_deduplication_links_a_crowd_of_near_copies_without_all_its_tiles(table, corpus, n_visits):
+    writer = Writer(13)
     base = writer.text(120)
     docs = corpus + [(n, writer.edited(base, 1)) for n in range(400)]
     kept = JaccardJoin(block_docs=8).keep_one_per_class(table(SCHEMA, docs))
@@ -98,6 +105,17 @@ def test_deduplication_links_a_crowd_of_near_copies_without_all_its_tiles(table,
     assert sum(n_visits) < 5 * 400
 
 
+def test_links_in_a_tight_crowd_are_counted_without_its_tiles(table, n_visits):
+    writer = Writer(14)
+    base = writer.text(150)
+    tight = [writer.edited(base, 1) for _ in range(400)]
+    # Each of these is linked to only some of the crowd, or to none of it.
+    fringe = [writer.edited(base, n_edits) for n_edits in (3, 3, 3, 4, 4, 6)]
+    docs = list(enumerate([*tight, *tight[:30], *fringe, fringe[0]]))
+    assert rows(JaccardJoin(block_docs=8).classes(table(SCHEMA, docs))) == all_classes(docs)
+    assert sum(n_visits) < 3 * 400
+
+
 def test_empty_table(table):
     assert JaccardJoin().classes(table(SCHEMA, [])).count() == 0
 
