@@ -5,6 +5,8 @@ use each pattern so that all pieces fit into the fewest sequences. Its size depe
 of different sizes, never on the number of pieces.
 """
 
+from collections import Counter
+
 import numpy as np
 
 # Column generation ends when the program is provably this close to its optimum, or within half a sequence.
@@ -13,9 +15,44 @@ GAP = 1e-4
 MAX_ROUNDS = 50
 # The patterns of this many rounds stay on offer to the simplex method.
 _POOL_ROUNDS = 4
+# Awkward sizes are cut at most this often. Ending there leaves some padding, too.
+_CUT_ROUNDS = 12
 _EPSILON = 1e-7
 
 
+def planning_sizes(capacity: int, length_bits: int) -> np.ndarray:
+    """Each length from 0 to ``capacity``, rounded up to ``length_bits`` significant bits."""
+    steps = np.array([1 << max((length - 1).bit_length() - length_bits, 0) for length in range(capacity + 1)])
+    return np.minimum(-(-np.arange(capacity + 1) // steps) * steps, capacity)
+
+
+def plan_cuts(histogram: dict[int, int], size_of: np.ndarray, max_padding: float) -> dict[int, list[int]]:
+    """The parts to cut each length into, so that patterns leave about ``max_padding`` of the room empty at most.
+
+    Whole pieces can fit badly: sequences of 2,048 take only one piece of 1,100 each. The program's duals
+    tell which sizes cost more room than they fill. The worst of them are shortened until one more fits a
+    sequence, and what is cut off fills gaps. ``size_of`` comes from :func:`planning_sizes`.
+    """
+    capacity, parts = len(size_of) - 1, {length: [length] for length in histogram}
+
+    def shortened(part: int) -> list[int]:
+        room = capacity // (capacity // size_of[part] + 1)
+        head = int(size_of[size_of <= room].max())
+        return [head, part - head]
+
+    for _ in range(_CUT_ROUNDS if histogram else 0):
+        demand = Counter()
+        for length, count in histogram.items():
+            for part in parts[length]:
+                demand[size_of[part]] += count
+        awkward = _awkward_sizes(*np.transpose(sorted(demand.items())), capacity, max_padding)
+        if not awkward:
+            break
+        for length, old in parts.items():
+            parts[length] = [new for part in old for new in (shortened(part) if size_of[part] in awkward else [part])]
+    return parts
+
+
 def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """Patterns and how often to use each, which together hold exactly ``demand`` pieces of each size.
 
@@ -85,6 +122,21 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return patterns
 
 
+def _awkward_sizes(sizes: np.ndarray, demand: np.ndarray, capacity: int, max_padding: float) -> set[int]:
+    """The fewest sizes that cause half of the padding; none if it is small, or less than one sequence."""
+    filled = sizes @ demand / capacity
+    allowed = max(filled / (1 - max_padding), filled + 1)
+    if np.linalg.solve(_starting_basis(sizes, demand.astype(float), capacity).T, demand).sum() <= allowed:
+        return set()
+    patterns, amounts = solve_relaxation(sizes, demand, capacity)
+    if amounts.sum() <= allowed:
+        return set()
+    prices = np.linalg.solve(patterns, np.ones(len(sizes)))
+    excess = (demand * (prices * capacity - sizes)).clip(min=0)
+    worst = np.argsort(-excess, kind="stable")
+    return set(sizes[worst[: 1 + np.searchsorted(excess[worst].cumsum(), excess.sum() / 2)]].tolist()) - {1}
+
+
 def _starting_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
     """Greedy patterns, each used fractionally until it exhausts a size, which makes them independent."""
     left, basis = demand.copy(), []

@@ -1,13 +1,15 @@
 """Documents packed into fixed-length training sequences with little padding and few cuts.
 
-A document is cut only where it overflows a sequence. Spark reduces the pieces to a histogram of
-lengths, a cutting-stock program turns the histogram into patterns, and each piece finds its seat in
-a pattern from its rank among the pieces of its length.
+A document is cut where it overflows a sequence. Spark reduces the pieces to a histogram of lengths,
+a cutting-stock program turns the histogram into patterns, and each piece finds its seat in a pattern
+from its rank among the pieces of its length. Pieces are cut further only if even the best patterns
+would leave much padding, as when a third of the corpus has one awkward length.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import Batches, binary_array, owners_of, ranges
-from tabflow.llm.cutting_stock import plan_patterns
-from tabflow.llm.frames import id_and_text, store
+from tabflow.llm.cutting_stock import plan_cuts, plan_patterns, planning_sizes
+from tabflow.llm.frames import id_and_text, integers, store
 from tabflow.llm.tokens import ID_TYPE, Encoding
 from tabflow.runtime.session import literal_table, spread
 
 CAPACITY = 2048
+LENGTH_BITS = 7
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SEATS = "size bigint, first_rank bigint, end_rank bigint, per_sequence bigint, first_sequence bigint"
 
@@ -31,9 +34,27 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     capacity: int = CAPACITY,
+    max_padding: float = 0.01,
+    content: Column | str = "ids",
 ) -> DataFrame:
-    """Tokenize, cut and place: :func:`place_pieces` of :func:`cut_pieces`."""
-    return place_pieces(cut_pieces(docs, encoding, id_col, text_col, capacity), capacity)
+    """Tokenize, cut and place, with the columns and rules of :func:`cut_pieces` and :func:`place_pieces`.
+
+    Lengths that would leave more than ``max_padding`` of the sequences empty are cut into several pieces.
+    ``content`` is what a piece keeps of its ``ids``; a checksum in their place spares shuffling them.
+    """
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding is at least 0 and below 1")
+    size_of = planning_sizes(capacity, LENGTH_BITS)
+    stored = store(cut_pieces(docs, encoding, id_col, text_col, capacity).select("*", _row_number()))
+    parts = plan_cuts(dict(stored.groupBy("length").count().collect()), size_of, max_padding)
+    cuts = [(length, end - part, part) for length, some in parts.items() for part, end in zip(some, accumulate(some))]
+    cuts = literal_table(docs.sparkSession, cuts, "length bigint, skipped bigint, part bigint")
+    ids = F.substring("ids", F.col("skipped") * ID_TYPE.itemsize + 1, F.col("part") * ID_TYPE.itemsize)
+    pieces = stored.join(F.broadcast(cuts), "length").withColumns(
+        {"row": F.struct("row", "skipped"), "start": F.expr("start + skipped"), "length": F.col("part"), "ids": ids}
+    )
+    piece = F.struct("doc_id", "start", "length", content, "doc_tokens").alias("piece")
+    return _seated(pieces.select(piece, "row"), size_of)
 
 
 def cut_pieces(
@@ -62,7 +83,7 @@ def cut_pieces(
     return spread(id_and_text(docs, id_col, text_col)).mapInArrow(cut, _PIECES)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, length_bits: int = 7) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, length_bits: int = LENGTH_BITS) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     For planning, lengths are rounded up to ``length_bits`` significant bits. That bounds the program,
@@ -70,23 +91,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, length_bits: int =
     are ranked by a hash of ``doc_id`` and ``start``, so the result does not depend on partitioning.
     All columns are kept, and those named like the added ones replaced. No pieces give no rows.
     """
-    spark = pieces.sparkSession
-    piece = F.struct("*").alias("piece")
-    stored = store(pieces.drop("sequence_id", "offset").select(piece, F.monotonically_increasing_id().alias("row")))
-    lengths = stored.select("row", "piece.doc_id", "piece.start", "piece.length")
-    lengths = lengths.withColumn("size", _planning_size(F.col("length"), capacity, length_bits))
-    histogram = dict(sorted(lengths.groupBy("size").count().collect()))
-
-    seats = literal_table(spark, _seats(histogram, capacity), _SEATS)
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "row")
-    places = (
-        _ranked_within_size(lengths, histogram)
-        .join(F.broadcast(seats), "size")
-        .where("rank >= first_rank AND rank < end_rank")
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
-        .select("row", "sequence_id", (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"))
-    )
-    return stored.join(places, "row").select("piece.*", "sequence_id", "offset")
+    stored = store(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), _row_number()))
+    return _seated(stored, planning_sizes(capacity, length_bits))
 
 
 def build_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -107,11 +113,29 @@ def build_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) ->
     )
 
 
-def _planning_size(length: Column, capacity: int, length_bits: int) -> Column:
-    step = F.pow(2, F.greatest(F.length(F.bin(length - 1)) - length_bits, F.lit(0)))
-    rounded = F.least((F.ceil(length / step) * step).cast("bigint"), F.lit(capacity))
+def _row_number() -> Column:
+    """Tells equal pieces apart. It is stable only once it has been stored."""
+    return F.monotonically_increasing_id().alias("row")
+
+
+def _seated(pieces: DataFrame, size_of: np.ndarray) -> DataFrame:
+    """The fields of each ``piece`` with its place. Planning reads only their ids, lengths and ``row``."""
+    capacity, length = len(size_of) - 1, F.col("length")
     misfit = F.raise_error(F.lit(f"the length of a piece lies between 1 and {capacity}"))
-    return F.when(length.between(1, capacity), rounded).otherwise(misfit)
+    size = F.when(length.between(1, capacity), integers(size_of, "bigint")[length]).otherwise(misfit)
+    lengths = pieces.select("row", "piece.doc_id", "piece.start", "piece.length").withColumn("size", size)
+    histogram = dict(sorted(lengths.groupBy("size").count().collect()))
+
+    seats = literal_table(pieces.sparkSession, _seats(histogram, capacity), _SEATS)
+    in_sequence = Window.partitionBy("sequence_id").orderBy(length.desc(), "doc_id", "start", "row")
+    places = (
+        _ranked_within_size(lengths, histogram)
+        .join(F.broadcast(seats), "size")
+        .where("rank >= first_rank AND rank < end_rank")
+        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
+        .select("row", "sequence_id", (F.sum(length).over(in_sequence) - length).alias("offset"))
+    )
+    return pieces.join(places, "row").select("piece.*", "sequence_id", "offset")
 
 
 def _ranked_within_size(lengths: DataFrame, histogram: dict[int, int]) -> DataFrame:

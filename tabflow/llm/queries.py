@@ -10,7 +10,7 @@ from tabflow.llm.frames import whole_text
 from tabflow.llm.jaccard import JaccardJoin
 from tabflow.llm.language import fit_profiles, identify_language
 from tabflow.llm.neighbours import VectorIndex
-from tabflow.llm.packing import cut_pieces, place_pieces
+from tabflow.llm.packing import pack_documents
 from tabflow.llm.repeats import RepeatRemoval
 from tabflow.llm.sharding import shard_records
 from tabflow.llm.token_files import read_token_files, write_token_files
@@ -62,8 +62,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = cut_pieces(read(spark, folder, "documents"), packing_encoding(spark))
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_documents(read(spark, folder, "documents"), packing_encoding(spark), content=checksum)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tabflow.llm import queries
-from tabflow.llm.cutting_stock import best_patterns, plan_patterns, solve_relaxation
+from tabflow.llm.cutting_stock import best_patterns, plan_cuts, plan_patterns, planning_sizes, solve_relaxation
 from tabflow.llm.packing import build_sequences, pack_documents, place_pieces
 from tests.llm.corpora import Writer, id_bytes, load_tokenizer
 from tests.support import read_frame, rows
@@ -61,6 +61,34 @@ def test_a_hot_length_is_placed_alike_however_the_table_is_stored(spark):
     assert layout.sequence_id.nunique() < 1.01 * fewest_possible
 
 
+@pytest.mark.parametrize("lengths", [[130], [420], [700], [1025], [1100], [1900], [690, 1400], range(1030, 1500, 7)])
+def test_awkward_lengths_are_cut_until_little_padding_is_left(lengths):
+    size_of = planning_sizes(2048, 7)
+    parts = plan_cuts(dict.fromkeys(lengths, 10**6), size_of, max_padding=0.01)
+    assert all(sum(some) == length and min(some) > 0 for length, some in parts.items())
+    sizes, counts = np.unique(size_of[np.concatenate(list(parts.values()))], return_counts=True)
+    n_sequences = sum(times for _, times in plan_patterns(sizes, counts * 10**6, 2048))
+    assert sum(lengths) * 10**6 > 0.975 * 2048 * n_sequences
+
+
+def test_lengths_that_fit_together_stay_whole():
+    histogram = {1100: 500, 940: 500, 2048: 70, 3: 1}
+    assert plan_cuts(histogram, planning_sizes(2048, 7), 0.01) == {length: [length] for length in histogram}
+
+
+def test_copies_of_an_awkward_length_leave_little_padding_and_lose_no_id(spark, table):
+    writer, tokenizer = Writer(15, ["a", "the", "of", "in", "on"]), load_tokenizer("word_bpe_49k.json")
+    docs = list(enumerate([*[writer.text(1099)] * 300, *(writer.text(n % 90) for n in range(600))]))
+    placed = pack_documents(table(SCHEMA, docs), queries.packing_encoding(spark)).toPandas().sort_values("start")
+    check_layout(placed, 2048)
+    # Left whole, the copies would take 300 sequences and fill them to 58%.
+    assert placed.length.sum() > 0.975 * 2048 * placed.sequence_id.nunique()
+    assert (placed.start == placed.groupby("doc_id").length.cumsum() - placed.length).all()
+    assert (placed.ids.map(len) == 4 * placed.length).all()
+    rebuilt = {doc_id: b"".join(pieces.ids) for doc_id, pieces in placed.groupby("doc_id")}
+    assert rebuilt == {doc_id: id_bytes(tokenizer, text, 1) for doc_id, text in docs}
+
+
 def test_sequences_hold_every_id_of_odd_documents(spark, table):
     writer, tokenizer = Writer(11), load_tokenizer("word_bpe_49k.json")
     docs = [(None, "no id"), (1, None), (2, ""), (3, "a " * 63), (4, "a " * 64), (5, writer.text(20_000))]
