@@ -85,9 +85,8 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     # Slightly uneven demands keep the simplex method from cycling among degenerate bases.
     perturbed = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes))
     basis = _starting_basis(sizes, perturbed, capacity)
-    lower_bound, columns = perturbed @ sizes / capacity, basis
+    lower_bound, columns, inverse = perturbed @ sizes / capacity, basis, _inverse(basis)
     for _ in range(MAX_ROUNDS):
-        inverse = np.linalg.inv(basis.T)
         amounts, prices = (inverse @ perturbed).clip(min=0), inverse.sum(axis=0)
         priced = best_patterns(sizes, prices, capacity)
         lower_bound = max(lower_bound, amounts.sum() / (priced @ prices).max())
@@ -95,7 +94,8 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
             break
         columns = np.concatenate([priced, columns])[: _POOL_ROUNDS * len(sizes)]
         _enter_columns(columns, basis, inverse, amounts)
-    return basis.astype(np.int64), np.linalg.solve(basis.T, demand).clip(min=0)
+        inverse = _inverse(basis, inverse)
+    return basis.astype(np.int64), (inverse @ demand).clip(min=0)
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -126,12 +126,12 @@ def _awkward_sizes(sizes: np.ndarray, demand: np.ndarray, capacity: int, max_pad
     """The fewest sizes that cause half of the padding; none if it is small, or less than one sequence."""
     filled = sizes @ demand / capacity
     allowed = max(filled / (1 - max_padding), filled + 1)
-    if np.linalg.solve(_starting_basis(sizes, demand.astype(float), capacity).T, demand).sum() <= allowed:
+    if (_inverse(_starting_basis(sizes, demand.astype(float), capacity)) @ demand).sum() <= allowed:
         return set()
     patterns, amounts = solve_relaxation(sizes, demand, capacity)
     if amounts.sum() <= allowed:
         return set()
-    prices = np.linalg.solve(patterns, np.ones(len(sizes)))
+    prices = _inverse(patterns).sum(axis=0)
     excess = (demand * (prices * capacity - sizes)).clip(min=0)
     worst = np.argsort(-excess, kind="stable")
     return set(sizes[worst[: 1 + np.searchsorted(excess[worst].cumsum(), excess.sum() / 2)]].tolist()) - {1}
@@ -150,6 +150,15 @@ def _starting_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.
     return np.array(basis, float)
 
 
+def _inverse(basis: np.ndarray, rough: np.ndarray | None = None) -> np.ndarray:
+    """The inverse of the matrix whose columns are the patterns: a Newton step from a ``rough`` one.
+
+    LU factorisation is avoided. OpenBLAS 0.3.30 can deadlock in it after a fork, and starting Spark forks.
+    """
+    rough = np.linalg.pinv(basis.T) if rough is None else rough
+    return rough + rough @ (np.eye(len(basis)) - basis.T @ rough)
+
+
 def _enter_columns(columns: np.ndarray, basis: np.ndarray, inverse: np.ndarray, amounts: np.ndarray) -> None:
     """Pivot in place while one of the columns has a negative reduced cost."""
     for _ in range(len(columns)):

@@ -1,5 +1,8 @@
+import subprocess
+import sys
 import zlib
 from itertools import combinations, product
+from textwrap import dedent
 
 import numpy as np
 import pytest
@@ -50,6 +53,19 @@ def test_patterns_beat_first_fit_on_its_worst_case(scale):
     assert sum(times for _, times in plan) <= 9 * scale + 1
 
 
+def test_planning_ends_in_a_process_that_has_forked(request):
+    script = """
+        import os
+        import numpy as np
+        from tabflow.llm.cutting_stock import plan_patterns
+
+        for n_sizes in (107, 220):
+            os.wait() if os.fork() else os._exit(0)
+            plan_patterns(np.arange(n_sizes) + 1, np.full(n_sizes, 50), 256)
+    """
+    subprocess.run([sys.executable, "-c", dedent(script)], cwd=request.config.rootpath, check=True, timeout=60)
+
+
 def test_a_hot_length_is_placed_alike_however_the_table_is_stored(spark):
     length = "if(id % 3 = 0, 700, 1 + id * id % 1500) AS length"
     pieces = spark.range(9000).selectExpr("id AS doc_id", "0 AS start", length)
