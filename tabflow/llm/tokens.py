@@ -31,6 +31,9 @@ _CHUNK_BYTES = 5 << 20
 _INSIDE_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 # A text with every kind of cut. A tokenizer that reads it differently in pieces gets whole texts.
 _PROBE = "The U.S. isn't far,  e.g. 1,024 km.\n\nSay:\tof the café   «Ünï» (x).\r\n it's a.b, c... end. \n"
+# Words that begin with white space and end without it can be joined by this mark, with a safe cut on either side.
+_MARK = " ~"
+_JOINABLE = r"^[ \n][^~]*[\pL\pN\pP]$"
 
 
 class Encoded(NamedTuple):
@@ -72,8 +75,9 @@ class WordEncoder:
         self._tokenizer, self._max_bytes = tokenizer, max_bytes
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
         self.cuts_words = True
-        whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        self._mark_ids, whole = self._tokenize([_MARK, _PROBE])
         self.cuts_words = self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        self._words, self._ids = self._words[:0], self._ids[:0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets of the texts among them."""
@@ -95,17 +99,33 @@ class WordEncoder:
         place = np.full(len(words), -1)
         place[asked_as[remembered]] = remembered
         unknown = np.flatnonzero(place < 0)
+        new = words.take(unknown).cast(pa.string())
+        joinable = np.array(pc.match_substring_regex(new, _JOINABLE)) & self.cuts_words & (len(self._mark_ids) == 1)
+        new_ids = [
+            tokenize(some[rows].to_numpy(zero_copy_only=False).tolist())
+            for tokenize, some in ((self._together, new.filter(joinable)), (self._one_by_one, new.filter(~joinable)))
+            for rows in text_ranges(some, max_rows=512)
+        ]
+        unknown = np.append(unknown[joinable], unknown[~joinable])
         place[unknown] = len(self._words) + np.arange(len(unknown))
-        new = words.take(unknown)
-        new_ids = [self._tokenize(new[rows]) for rows in text_ranges(new, max_rows=256)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
+        self._words = pa.concat_arrays([self._words, words.take(unknown)])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(place)
 
-    def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        texts = words.cast(pa.string()).to_pylist()
-        ids = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _together(self, words: list[str]) -> pa.ListArray:
+        """Encode words as one text, as a text costs the tokenizer about as much as a word does."""
+        ids = np.array(self._tokenize([_MARK.join([*words, ""])])[0], ID_TYPE)
+        is_mark = ids == self._mark_ids[0]
+        lengths = np.diff(np.flatnonzero(is_mark), prepend=-1) - 1
+        return list_array(ids[~is_mark], lengths) if len(lengths) == len(words) else self._one_by_one(words)
+
+    def _one_by_one(self, words: list[str]) -> pa.ListArray:
+        ids = self._tokenize(words)
         return list_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), int))
 
+    def _tokenize(self, texts: list[str]) -> list[list[int]]:
+        return [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
@@ -120,6 +140,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     earlier, before, after = data[:-2], data[1:-1], data[2:]
     after_space = (before <= ord(" ")) | ((before >= 0x80) & np.isin(earlier, _INSIDE_WIDE_SPACE, kind="sort"))
     after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    # The characters from À to ÿ are letters, except for × and ÷.
+    after_letter |= (earlier == 0xC3) & ((before | 0x20) != 0xB7)
     is_cut[2:-1] = ((after == ord(" ")) | (after == ord("\n"))) & ~after_space
     is_cut[2:-1] |= ((after == ord(".")) | (after == ord(","))) & after_letter
     return is_cut
