@@ -8,7 +8,7 @@ whole item and, if the benchmark has answers, by whether the answer stands nearb
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from typing import NamedTuple
 
@@ -35,8 +35,8 @@ _LEAKS = pa.schema(
         "cosine": pa.float64(),
     }
 )
-# Cosines are computed for this many corpus passages at a time.
-_STEP = 1024
+# Cosines are computed for this many benchmark passages at a time.
+_PROBES = 512
 
 
 @dataclass(frozen=True)
@@ -66,13 +66,12 @@ class BenchmarkItem:
 
 
 class _Panel(NamedTuple):
-    """Some items, and per passage of theirs its item, its start there and its scaled coordinates."""
+    """Some items, and per passage of theirs its item, its start there and a direction among the ``probes``."""
 
     items: list[BenchmarkItem]
-    space: LatentSpace
     row: np.ndarray
     start: np.ndarray
-    probes: np.ndarray
+    probes: list[LatentSpace]
 
 
 @dataclass(frozen=True)
@@ -166,12 +165,14 @@ class Decontamination:
         space = LatentSpace.fit(corpus, weights, items, terms, corpus_weight, self.rank, self.seed)
         # Truncation shortens a passage. Dividing by what is left keeps its cosine with itself at 1.
         points = space.embed(passages)
-        probes = points / (points**2).sum(axis=1, keepdims=True).clip(min=1e-12)
+        points /= (points**2).sum(axis=1, keepdims=True).clip(min=1e-12)
+        # With these directions as the basis, a corpus passage's coordinates are its cosines.
+        directions = np.split((space.basis @ points.T).astype(np.float32), range(_PROBES, len(points), _PROBES), 1)
         parsed = []
         for row, item_id in enumerate(table["item_id"].to_pylist()):
             words, answer = passages.words_of(row), tuple(answers.words_of(row).tolist())
             parsed.append(BenchmarkItem(item_id, words.tolist(), weights.idf[terms_of(words)].astype(float), answer))
-        return _Panel(parsed, space, passages.row, passages.start, probes.T.copy())
+        return _Panel(parsed, passages.row, passages.start, [replace(space, basis=some) for some in directions])
 
     def _leaks(self, panel: _Panel, batch: pa.RecordBatch) -> Iterator[dict]:
         passages, best = Passages(batch["text"]), {}
@@ -185,12 +186,12 @@ class Decontamination:
 
     def _candidates(self, panel: _Panel, passages: Passages) -> dict[tuple[int, int, int], float]:
         """The best cosine for each text, item, and word of the text at which the item would start."""
-        points, found = panel.space.embed(passages), {}
-        for first in range(0, len(points), _STEP):
-            cosines = points[first : first + _STEP] @ panel.probes
+        found = {}
+        for number, probes in enumerate(panel.probes):
+            cosines = probes.embed(passages)
             hits = np.flatnonzero(cosines >= self.min_cosine)
             passage, probe = np.divmod(hits, cosines.shape[1])
-            passage += first
+            probe += number * _PROBES
             keys = passages.row[passage], panel.row[probe], passages.start[passage] - panel.start[probe]
             for key, cosine in zip(zip(*(part.tolist() for part in keys)), cosines.ravel()[hits].tolist()):
                 found[key] = max(cosine, found.get(key, 0.0))

@@ -98,7 +98,7 @@ class TermWeights:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Orthonormal directions, one per column of ``basis``, over the sorted ``terms``. The first term is 0."""
+    """Directions, one per column of ``basis``, over the sorted ``terms``. The first term is 0."""
 
     idf: np.ndarray
     terms: np.ndarray

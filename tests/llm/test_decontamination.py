@@ -50,8 +50,8 @@ def test_common_subsequence_equals_dynamic_programming(seed):
     assert matched.tolist() == np.diff(best[:, -1]).tolist()
 
 
-@pytest.mark.parametrize("panel_passages", [1024, 70])
-def test_planted_leaks_are_found_and_clean_documents_left(table, panel_passages):
+@pytest.mark.parametrize(("panel_passages", "n_unleaked"), [(1024, 0), (1024, 250), (70, 0)])
+def test_planted_leaks_are_found_and_clean_documents_left(table, panel_passages, n_unleaked):
     writer = Writer(6)
     items = [(n, writer.text(writer.random.randint(15, 60)), f"answer{n} is right") for n in range(60)]
     items[3:6] = [(n, writer.text(60), f"answer{n} is right") for n in range(3, 6)]
@@ -70,6 +70,7 @@ def test_planted_leaks_are_found_and_clean_documents_left(table, panel_passages)
     texts = [f"{writer.text(n * 7)} {part} {writer.text(40)}" for n, part in enumerate([*planted.values(), *innocent])]
     texts += [f"{writer.text(70_000)} {items[8][1]}", *(writer.text(200) for _ in range(200))]
     hot = [(1000 + n, f"{writer.text(n)} {items[9][1]}") for n in range(100)]
+    items += [(-1 - n, writer.text(60), None) for n in range(n_unleaked)]
     search = Decontamination(panel_passages=panel_passages)
     leaks = search.find_leaks(table(DOCS, [*enumerate(texts), *hot]), table(ITEMS, items), answer_col="answer")
     found = {(leak.doc_id, leak.item_id): leak for leak in leaks.collect()}
