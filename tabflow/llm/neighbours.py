@@ -4,11 +4,16 @@ Rows are dealt into shards by the hash of their id, so copies of one vector spre
 takes one shard and one block of queries. It retrieves every code within a growing Hamming radius,
 scores those rows on their original vectors, and stops once a better row is unlikely to lie further out.
 No bucket and no list of candidates is ever cut short.
+
+Shards are searched in waves of growing size. The last of a query's best rows so far is its *bar* in the
+next wave. A higher bar narrows the radius, and only rows that beat it leave a task, so a wave returns
+about as many rows per query whether it has seven shards or thousands.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -18,20 +23,27 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.names import column
 from tabflow.llm.arrays import binary_array, changes, owners_of, ranges, runs
-from tabflow.llm.frames import one_row_per_id, prepare_executors, store
+from tabflow.llm.frames import one_row_per_id, prepare_executors, store, store_result
 from tabflow.llm.hamming import MultiIndex, binary_codes, learn_rotation
+from tabflow.runtime.session import literal_table
 
 # A task looks at so many pairs of a query and a row at once, and scores them in steps that fit the cache.
 _PAIRS, _SCORED_VALUES = 1 << 20, 1 << 16
+# Each wave multiplies the number of searched shards by this.
+_WAVE_GROWTH = 8
+_NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 
 class _Ranking:
-    """The best ``k`` rows of a shard so far, for each of some queries. Rows are in order of id."""
+    """For some queries, the best ``k`` rows of a shard so far that beat their bars. Rows are in order of id."""
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
-        self.query_ids, self.queries, self.ids, self.vectors, self.k = query_ids, queries, ids, vectors, k
-        self.scores = np.full((len(queries), k), -np.inf)
-        self._rows = np.full((len(queries), k), -1)
+    def __init__(self, block: pa.RecordBatch | pa.Table, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self.query_ids, self.queries = block["vec_id"].to_numpy(), _matrix(block["vector"], vectors.shape[1])
+        self.bars = block["bar"].fill_null(-np.inf).to_numpy()
+        self._bar_ids = block["bar_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+        self.ids, self.vectors, self.k = ids, vectors, k
+        self.scores = np.full((len(block), k), -np.inf)
+        self._rows = np.full((len(block), k), -1)
 
     def offer(self, query: np.ndarray, row: np.ndarray) -> None:
         score, step = np.empty(len(row)), max(1, _SCORED_VALUES // self.vectors.shape[1])
@@ -39,6 +51,7 @@ class _Ranking:
             # Unlike a matrix product, this gives equal vectors exactly equal scores.
             score[some] = (self.queries.take(query[some], 0) * self.vectors.take(row[some], 0)).sum(axis=1)
         good = (score >= self.scores[query, -1]) & (self.ids[row] != self.query_ids[query])
+        good &= np.where(score == self.bars[query], self.ids[row] <= self._bar_ids[query], score > self.bars[query])
         offered = query[good], row[good], score[good]
         query, row, score = map(np.concatenate, zip(self._held(), offered))
         order = np.lexsort((row, -score, query))
@@ -126,14 +139,16 @@ class VectorIndex:
                 reach = np.linalg.norm(ranking.queries, axis=1) * longest
                 for query, row in index.probe(binary_codes(ranking.queries, rotation), radius):
                     ranking.offer(query, row)
-                    full = np.isfinite(ranking.scores[:, -1])
-                    cosine = np.nan_to_num(ranking.scores[full, share - 1] / reach[full], nan=-1).clip(-1, 1)
+                    full = np.isfinite(np.maximum(ranking.bars, ranking.scores[:, -1]))
+                    to_beat = np.maximum(ranking.bars, ranking.scores[:, share - 1])
+                    cosine = np.nan_to_num(to_beat[full] / reach[full], nan=-1).clip(-1, 1)
                     needed = np.ceil(_binomial_quantile(index.bits, np.arccos(cosine) / np.pi, deviations) - 0.5)
                     radius[full] = np.minimum(radius[full], needed)
 
             return fill
 
-        return self._nearest(_usable(queries, id_col, vector_col), k, searcher)
+        queries = _usable(queries, id_col, vector_col)
+        return store_result(queries.sparkSession, partial(self._nearest, queries, k, searcher))
 
     def search_exactly(
         self, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding"
@@ -145,31 +160,44 @@ class VectorIndex:
             good_enough = np.sort(products, axis=1)[:, -(k + 1) :][:, :1]
             ranking.offer(*np.nonzero(products >= good_enough - 1e-9 * np.abs(good_enough)))
 
-        return self._nearest(_usable(queries, id_col, vector_col), k, lambda shard, vectors: fill)
+        queries = _usable(queries, id_col, vector_col)
+        return store_result(queries.sparkSession, partial(self._nearest, queries, k, lambda shard, vectors: fill))
 
     def _nearest(self, queries: DataFrame, k: int, searcher: Callable) -> DataFrame:
-        """Let every block of queries meet every shard, and merge the shards' rankings."""
-        width, n_blocks = len(self.rotation), max(1, math.ceil(queries.count() / self.shard_rows))
+        """Search wave after wave, and merge what each finds into the best rows so far."""
+        queries, best = store(queries), literal_table(queries.sparkSession, [], _NEIGHBOURS)
+        n_blocks = max(1, math.ceil(queries.count() / self.shard_rows))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        for wave in _waves(self.n_shards):
+            best = store(best) if wave.start else best
+            bars = best.where(F.col("rank") == k).select("query_id", "score", "vec_id").toDF("vec_id", "bar", "bar_id")
+            found = self._search_wave(queries.join(bars, "vec_id", "left"), n_blocks, wave, k, searcher)
+            ranked = found.union(best.drop("rank")).select("query_id", rank.alias("rank"), "vec_id", "score")
+            best = ranked.where(F.col("rank") <= k)
+        return best
+
+    def _search_wave(self, queries: DataFrame, n_blocks: int, wave: range, k: int, searcher: Callable) -> DataFrame:
+        """Let every block of queries meet every shard of a wave."""
+        width = len(self.rotation)
 
         def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
             shard = shard.sort_by("vec_id")
             ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"], width)
-            results = [_Ranking(ids[:0], vectors[:0], ids, vectors, k).result()]
+            results = [_Ranking(block[:0], ids, vectors, k).result()]
             if len(shard):
                 fill = searcher(shard, vectors)
                 for some in block.combine_chunks().to_batches(max(1, _PAIRS // len(shard))):
-                    ranking = _Ranking(some["vec_id"].to_numpy(), _matrix(some["vector"], width), ids, vectors, k)
+                    ranking = _Ranking(some, ids, vectors, k)
                     fill(ranking)
                     results.append(ranking.result())
             return pa.concat_tables(results)
 
-        shards = self.rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        blocks = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1))))
+        shards = self.rows.where(F.col("shard").between(wave[0], wave[-1]))
+        shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        blocks = queries.withColumn("shard", F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1]))))
         blocks = blocks.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(n_blocks)))
         cells = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-        found = cells.applyInArrow(meet, "query_id bigint, vec_id bigint, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return cells.applyInArrow(meet, "query_id bigint, vec_id bigint, score double")
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -178,6 +206,13 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
 
+def _waves(n_shards: int) -> Iterator[range]:
+    wave = range(1)
+    while wave:
+        yield wave
+        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, n_shards))
+
+
 def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = df.select(
         column(id_col).cast("bigint").alias("vec_id"), column(vector_col).cast("array<double>").alias("vector")
