@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tabflow.functions.names import column
 from tabflow.llm.arrays import Batches, text_slices
 from tabflow.llm.frames import broadcast_if_small, id_and_text, prepare_executors, store, unused_name, whole_text
-from tabflow.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, TermWeights, terms_of
+from tabflow.llm.latent import PASSAGE_WORDS, STRIDE, Focus, LatentSpace, Passages, TermWeights, fit_spaces, terms_of
 from tabflow.runtime.session import spread
 
 _LEAKS = pa.schema(
@@ -73,6 +73,19 @@ class _Panel(NamedTuple):
     start: np.ndarray
     probes: list[LatentSpace]
 
+    @classmethod
+    def of(cls, items: pa.Table, passages: Passages, space: LatentSpace) -> "_Panel":
+        # Truncation shortens a passage. Dividing by what is left keeps its cosine with itself at 1.
+        points = space.embed(passages)
+        points /= (points**2).sum(axis=1, keepdims=True).clip(min=1e-12)
+        # With these directions as the basis, a corpus passage's coordinates are its cosines.
+        directions = np.split((space.basis @ points.T).astype(np.float32), range(_PROBES, len(points), _PROBES), 1)
+        answers, parsed = Passages(items["answer"].combine_chunks()), []
+        for row, item_id in enumerate(items["item_id"].to_pylist()):
+            words, answer = passages.words_of(row), tuple(answers.words_of(row).tolist())
+            parsed.append(BenchmarkItem(item_id, words.tolist(), space.idf[terms_of(words)].astype(float), answer))
+        return cls(parsed, passages.row, passages.start, [replace(space, basis=some) for some in directions])
+
 
 @dataclass(frozen=True)
 class Decontamination:
@@ -87,7 +100,8 @@ class Decontamination:
     by its own text, whatever its id. An empty corpus or benchmark gives no leaks.
 
     The benchmark is collected and broadcast in panels of about ``panel_passages`` passages, each with a
-    space of ``rank`` dimensions. A larger benchmark takes more panels, at two scans of the corpus each.
+    space of ``rank`` dimensions. Panels share two scans of the corpus as long as their spaces have at most
+    ``scan_terms`` terms together. That bounds the broadcast, at 4 kB a term by default, and never changes the result.
     """
 
     min_cosine: float = 0.15
@@ -97,6 +111,7 @@ class Decontamination:
     min_words: int = 5
     rank: int = 256
     panel_passages: int = 1024
+    scan_terms: int = 1 << 15
     seed: int = 0
 
     def find_leaks(
@@ -125,9 +140,8 @@ class Decontamination:
             return docs.sparkSession.createDataFrame(_LEAKS.empty_table())
 
         weights = TermWeights.fit(corpus.select("text").union(items.select("text")))
-        n_panels = math.ceil(n_passages / self.panel_passages)
-        panels = (items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_panels)) == n) for n in range(n_panels))
-        return reduce(DataFrame.union, [self._search(corpus, panel, weights) for panel in panels if panel.count()])
+        scans = self._scans(items, math.ceil(n_passages / self.panel_passages), weights)
+        return reduce(DataFrame.union, [self._search(corpus, tables, foci, weights) for tables, foci in scans])
 
     def drop_leaks(
         self,
@@ -145,55 +159,62 @@ class Decontamination:
         same_text = F.xxhash64(whole_text(text_col)) == F.col(name).text_hash
         return docs.join(broadcast_if_small(leaking, row_bytes=64), same_id & same_text, "left_anti")
 
-    def _search(self, corpus: DataFrame, items: DataFrame, weights: TermWeights) -> DataFrame:
-        shared = corpus.sparkSession.sparkContext.broadcast(self._fit_panel(corpus, items, weights))
+    def _scans(
+        self, items: DataFrame, n_panels: int, weights: TermWeights
+    ) -> Iterator[tuple[list[pa.Table], list[Focus]]]:
+        """Collect the items panel by panel, and hand out as many panels at a time as can share a scan."""
+        tables, foci = [], []
+        for number in range(n_panels):
+            table = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_panels)) == number).toArrow()
+            if not len(table):
+                continue
+            table = table.sort_by([("item_id", "ascending"), ("text", "ascending")])
+            passages = Passages(table["text"].combine_chunks())
+            # The corpus as a whole weighs as much as the panel.
+            focus = Focus(passages, passages.telling_terms(weights.idf), len(passages.row) / max(weights.n_passages, 1))
+            if foci and sum(len(each.terms) for each in [*foci, focus]) > self.scan_terms:
+                yield tables, foci
+                tables, foci = [], []
+            tables.append(table)
+            foci.append(focus)
+        yield tables, foci
+
+    def _search(self, corpus: DataFrame, tables: list[pa.Table], foci: list[Focus], weights: TermWeights) -> DataFrame:
+        spaces = fit_spaces(corpus, weights, foci, self.rank, self.seed)
+        panels = [_Panel.of(items, focus.passages, space) for items, focus, space in zip(tables, foci, spaces)]
+        shared = corpus.sparkSession.sparkContext.broadcast((panels, weights.idf))
 
         def search(batches: Batches) -> Batches:
             for batch in text_slices(batches):
-                yield pa.RecordBatch.from_pylist(list(self._leaks(shared.value, batch)), _LEAKS)
+                yield pa.RecordBatch.from_pylist(list(self._leaks(*shared.value, batch)), _LEAKS)
 
         leaks = store(corpus.withColumn("text_hash", F.xxhash64("text")).mapInArrow(search, from_arrow_schema(_LEAKS)))
         shared.unpersist()
         return leaks
 
-    def _fit_panel(self, corpus: DataFrame, items: DataFrame, weights: TermWeights) -> _Panel:
-        table = items.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
-        passages, answers = (Passages(table[name].combine_chunks()) for name in ("text", "answer"))
-        # The corpus as a whole weighs as much as the panel.
-        corpus_weight = len(passages.row) / max(weights.n_passages, 1)
-        terms = passages.telling_terms(weights.idf)
-        space = LatentSpace.fit(corpus, weights, items, terms, corpus_weight, self.rank, self.seed)
-        # Truncation shortens a passage. Dividing by what is left keeps its cosine with itself at 1.
-        points = space.embed(passages)
-        points /= (points**2).sum(axis=1, keepdims=True).clip(min=1e-12)
-        # With these directions as the basis, a corpus passage's coordinates are its cosines.
-        directions = np.split((space.basis @ points.T).astype(np.float32), range(_PROBES, len(points), _PROBES), 1)
-        parsed = []
-        for row, item_id in enumerate(table["item_id"].to_pylist()):
-            words, answer = passages.words_of(row), tuple(answers.words_of(row).tolist())
-            parsed.append(BenchmarkItem(item_id, words.tolist(), weights.idf[terms_of(words)].astype(float), answer))
-        return _Panel(parsed, passages.row, passages.start, [replace(space, basis=some) for some in directions])
-
-    def _leaks(self, panel: _Panel, batch: pa.RecordBatch) -> Iterator[dict]:
-        passages, best = Passages(batch["text"]), {}
-        for (row, number, start), cosine in self._candidates(panel, passages).items():
-            evidence = self._check(panel.items[number], passages.words_of(row), start)
-            if evidence:
-                best[row, number] = max(best.get((row, number), ()), (*evidence, round(min(cosine, 1.0), 4)))
-        for (row, number), evidence in best.items():
-            ids = batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py(), panel.items[number].item_id
-            yield dict(zip(_LEAKS.names, (*ids, *evidence)))
-
-    def _candidates(self, panel: _Panel, passages: Passages) -> dict[tuple[int, int, int], float]:
+    def _leaks(self, panels: list[_Panel], idf: np.ndarray, batch: pa.RecordBatch) -> Iterator[dict]:
+        passages = Passages(batch["text"])
+        norms = passages.norms(idf)
+        for panel in panels:
+            best = {}
+            for (row, number, start), cosine in self._candidates(panel, passages, norms).items():
+                evidence = self._check(panel.items[number], passages.words_of(row), start)
+                if evidence:
+                    best[row, number] = max(best.get((row, number), ()), (*evidence, round(min(cosine, 1.0), 4)))
+            for (row, number), evidence in best.items():
+                ids = batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py(), panel.items[number].item_id
+                yield dict(zip(_LEAKS.names, (*ids, *evidence)))
+
+    def _candidates(self, panel: _Panel, passages: Passages, norms: np.ndarray) -> dict[tuple[int, int, int], float]:
         """The best cosine for each text, item, and word of the text at which the item would start."""
         found = {}
         for number, probes in enumerate(panel.probes):
-            cosines = probes.embed(passages)
-            hits = np.flatnonzero(cosines >= self.min_cosine)
-            passage, probe = np.divmod(hits, cosines.shape[1])
-            probe += number * _PROBES
+            products = probes.project(passages)
+            hits = np.flatnonzero(products >= self.min_cosine * norms[:, None])
+            passage, probe = np.divmod(hits, products.shape[1])
+            cosines, probe = products.ravel()[hits] / norms[passage], probe + number * _PROBES
             keys = passages.row[passage], panel.row[probe], passages.start[passage] - panel.start[probe]
-            for key, cosine in zip(zip(*(part.tolist() for part in keys)), cosines.ravel()[hits].tolist()):
+            for key, cosine in zip(zip(*(part.tolist() for part in keys)), cosines.tolist()):
                 found[key] = max(cosine, found.get(key, 0.0))
         return found
 

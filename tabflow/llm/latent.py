@@ -5,8 +5,10 @@ each pass lets every task multiply its own passages into ``AᵀA Q``, and Spark
 (Halko, Martinsson and Tropp 2011).
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -104,64 +106,29 @@ class LatentSpace:
     terms: np.ndarray
     basis: np.ndarray
 
-    @classmethod
-    def fit(
-        cls,
-        corpus: DataFrame,
-        weights: TermWeights,
-        focus: DataFrame,
-        terms: np.ndarray,
-        corpus_weight: float,
-        rank: int,
-        seed: int = 0,
-        oversampling: int = 16,
-    ) -> "LatentSpace":
-        """The leading right singular vectors of all passages of ``focus`` and ``corpus``, over ``terms``.
-
-        Each corpus passage counts ``corpus_weight`` times, so that a huge corpus does not crowd out the
-        texts that are searched for. Two power iterations over ``focus`` alone bring the random start
-        close, and one over everything gives the Nyström form of the decomposition.
-        """
-        width = min(rank + oversampling, len(terms))
-        product = np.random.default_rng(seed).normal(size=(len(terms), width))
-        for _ in range(3):
-            sketch = cls(weights.idf, terms, np.linalg.qr(product).Q)
-            product = sketch.gram_product(focus)
-        product += corpus_weight * sketch.gram_product(corpus)
-        values, vectors = np.linalg.eigh(sketch.basis.T @ product)
-        real = values > 1e-6 * values.max()
-        directions = np.linalg.svd(product @ (vectors[:, real] / np.sqrt(values[real])), full_matrices=False).U
-        return cls(weights.idf, terms, directions[:, :rank])
-
     def embed(self, passages: Passages) -> np.ndarray:
         """The coordinates of each passage's unit TF-IDF vector."""
+        return self.project(passages) / passages.norms(self.idf)[:, None]
+
+    def project(self, passages: Passages) -> np.ndarray:
+        """The coordinates of each passage's TF-IDF vector, at its own length."""
         sums = self._block_sums(passages)[2]
         sums[:-1] += sums[1:]
-        points = sums.take(passages.first_block, axis=0)
-        points *= 1 / passages.norms(self.idf)[:, None]
-        return points
-
-    def gram_product(self, texts: DataFrame) -> np.ndarray:
-        """``AᵀA`` times the basis, where ``A`` has the unit TF-IDF vectors of all passages of ``texts``."""
-        shared = texts.sparkSession.sparkContext.broadcast(self)
-        product = _sum_over_tasks(texts, lambda batches: shared.value._gram_part(batches), self.basis.size)
-        shared.unpersist()
-        return product.reshape(self.basis.shape) * self.idf[self.terms, None]
-
-    def _gram_part(self, batches: Batches) -> np.ndarray:
-        product = np.zeros(self.basis.shape)
-        for batch in text_slices(batches, 1 << 20):
-            passages = Passages(batch["text"])
-            scales = np.zeros((len(passages.blocks), 1), np.float32)
-            scales[passages.first_block, 0] = passages.norms(self.idf) ** -2
-            # From blocks to the passages that start at them, and back to what each block hands its terms.
-            block, columns, shares = self._block_sums(passages)
-            shares[:-1] += shares[1:]
-            shares *= scales
-            shares[1:] = shares[1:] + shares[:-1]
-
-            by_term = np.sort(columns.astype(np.int64) << 32 | block) & 0xFFFFFFFF
-            product += _sum_groups(shares, by_term, np.bincount(columns, minlength=len(self.terms)))
+        return sums.take(passages.first_block, axis=0)
+
+    def gram_product(self, passages: Passages, norms: np.ndarray) -> np.ndarray:
+        """``AᵀA`` times the basis, where ``A`` has the passages' TF-IDF vectors, divided by their ``norms``."""
+        scales = np.zeros((len(passages.blocks), 1), np.float32)
+        scales[passages.first_block, 0] = norms**-2
+        # From blocks to the passages that start at them, and back to what each block hands its terms.
+        block, columns, shares = self._block_sums(passages)
+        shares[:-1] += shares[1:]
+        shares *= scales
+        shares[1:] = shares[1:] + shares[:-1]
+
+        by_term = np.sort(columns.astype(np.int64) << 32 | block) & 0xFFFFFFFF
+        product = _sum_groups(shares, by_term, np.bincount(columns, minlength=len(self.terms)))
+        product *= self.idf[self.terms, None]
         return product
 
     def _block_sums(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -184,10 +151,71 @@ class LatentSpace:
         return columns
 
 
+class Focus(NamedTuple):
+    """A few passages that a space is built around, its terms, and how many times a corpus passage counts in it.
+
+    A low weight keeps a huge corpus from crowding out the passages that are searched for.
+    """
+
+    passages: Passages
+    terms: np.ndarray
+    corpus_weight: float
+
+
+def fit_spaces(
+    corpus: DataFrame, weights: TermWeights, foci: Sequence[Focus], rank: int, seed: int = 0, oversampling: int = 16
+) -> list[LatentSpace]:
+    """For each focus, the leading right singular vectors of its passages and all those of the corpus.
+
+    Two power iterations over a focus alone bring the random start close. One over everything, in a scan
+    that all spaces share, gives the Nyström form of the decomposition.
+    """
+    sketches, own_products = zip(*(_sketch(focus, weights.idf, rank + oversampling, seed) for focus in foci))
+    return [
+        _decompose(sketch, own + focus.corpus_weight * product, rank)
+        for focus, sketch, own, product in zip(foci, sketches, own_products, gram_products(sketches, corpus))
+    ]
+
+
+def gram_products(spaces: Sequence[LatentSpace], texts: DataFrame) -> list[np.ndarray]:
+    """The Gram product of each space, over all passages of ``texts``, in one scan. The spaces have one IDF."""
+    shared = texts.sparkSession.sparkContext.broadcast(spaces)
+    edges = offsets_of([space.basis.size for space in spaces])
+
+    def multiply(batches: Batches) -> np.ndarray:
+        total = np.zeros(edges[-1])
+        for batch in text_slices(batches, 1 << 20):
+            passages = Passages(batch["text"])
+            norms = passages.norms(shared.value[0].idf)
+            for space, part in zip(shared.value, np.split(total, edges[1:-1])):
+                part += space.gram_product(passages, norms).ravel()
+        return total
+
+    products = np.split(_sum_over_tasks(texts, multiply, edges[-1]), edges[1:-1])
+    shared.unpersist()
+    return [product.reshape(space.basis.shape) for space, product in zip(spaces, products)]
+
+
 def terms_of(words: np.ndarray) -> np.ndarray:
     return np.maximum(words.astype(np.int32) & (N_TERMS - 1), 1)
 
 
+def _sketch(focus: Focus, idf: np.ndarray, width: int, seed: int) -> tuple[LatentSpace, np.ndarray]:
+    """Orthonormal directions near the leading ones of a focus, and their Gram product over its passages."""
+    product = np.random.default_rng(seed).normal(size=(len(focus.terms), min(width, len(focus.terms))))
+    for _ in range(3):
+        sketch = LatentSpace(idf, focus.terms, np.linalg.qr(product).Q)
+        product = sketch.gram_product(focus.passages, focus.passages.norms(idf)).astype(float)
+    return sketch, product
+
+
+def _decompose(sketch: LatentSpace, product: np.ndarray, rank: int) -> LatentSpace:
+    values, vectors = np.linalg.eigh(sketch.basis.T @ product)
+    real = values > 1e-6 * values.max()
+    directions = np.linalg.svd(product @ (vectors[:, real] / np.sqrt(values[real])), full_matrices=False).U
+    return replace(sketch, basis=directions[:, :rank])
+
+
 def _sum_groups(table: np.ndarray, picks: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A sparse product: for each consecutive group of ``picks``, the sum of the table's rows that it names."""
     sums, offsets = np.empty((len(counts), table.shape[1]), table.dtype), offsets_of(counts)

@@ -2,9 +2,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabflow.llm import queries
+from tabflow.llm import latent, queries
 from tabflow.llm.decontamination import BenchmarkItem, Decontamination
-from tabflow.llm.latent import LatentSpace, Passages, TermWeights, terms_of
+from tabflow.llm.latent import Focus, Passages, TermWeights, fit_spaces, gram_products, terms_of
 from tests.llm.corpora import Writer
 from tests.support import read_frame, rows
 
@@ -33,8 +33,8 @@ def test_weights_and_space_match_a_dense_svd(table):
 
     matrix = counts * weights.idf[terms]
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    space = LatentSpace.fit(corpus, weights, corpus, terms, corpus_weight=1.0, rank=5)
-    assert np.allclose(space.gram_product(corpus), matrix.T @ matrix @ space.basis, atol=1e-4)
+    [space] = fit_spaces(corpus, weights, [Focus(Passages(pa.array(texts)), terms, corpus_weight=1.0)], rank=5)
+    assert np.allclose(gram_products([space], corpus)[0], matrix.T @ matrix @ space.basis, atol=1e-4)
     assert np.allclose(space.embed(Passages(pa.array(texts))), matrix @ space.basis, atol=1e-5)
     assert np.allclose(np.linalg.norm(matrix @ space.basis, axis=0), np.linalg.svd(matrix).S[:5], rtol=1e-3)
 
@@ -80,6 +80,23 @@ def test_planted_leaks_are_found_and_clean_documents_left(table, panel_passages,
     assert [found[n, n].has_answer for n in planted] == [False, False, False, False, True]
 
 
+def test_panels_share_scans_without_changing_the_result(table, monkeypatch):
+    writer, spaces_per_scan = Writer(9), []
+    items = [(n, writer.text(30), None) for n in range(45)]
+    docs = table(DOCS, [(n, f"{writer.text(n)} {writer.edited(text, 3)} {writer.text(50)}") for n, text, _ in items])
+
+    def counted(spaces, texts):
+        spaces_per_scan.append(len(spaces))
+        return gram_products(spaces, texts)
+
+    monkeypatch.setattr(latent, "gram_products", counted)
+    together = rows(Decontamination(panel_passages=15).find_leaks(docs, table(ITEMS, items)))
+    apart = rows(Decontamination(panel_passages=15, scan_terms=1).find_leaks(docs, table(ITEMS, items)))
+    assert spaces_per_scan == [3, 1, 1, 1]
+    assert together == apart
+    assert [(leak[0], leak[2]) for leak in together] == [(n, n) for n in range(45)]
+
+
 def test_odd_rows_are_judged_by_their_own_text(table):
     item = Writer(7).text(30)
     items = table(ITEMS, [(None, item, None), (None, item, None), (2, None, None), (3, "too short", None)])
