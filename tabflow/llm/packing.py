@@ -6,7 +6,6 @@ from its rank among the pieces of its length. Pieces are cut further only if eve
 would leave much padding, as when a third of the corpus has one awkward length.
 """
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from tabflow.llm.arrays import Batches, binary_array, owners_of, ranges
 from tabflow.llm.cutting_stock import plan_cuts, plan_patterns, planning_sizes
 from tabflow.llm.frames import id_and_text, integers, store
+from tabflow.llm.ranks import rank_in_groups
 from tabflow.llm.tokens import ID_TYPE, Encoding
 from tabflow.runtime.session import literal_table, spread
 
@@ -128,8 +128,9 @@ def _seated(pieces: DataFrame, size_of: np.ndarray) -> DataFrame:
 
     seats = literal_table(pieces.sparkSession, _seats(histogram, capacity), _SEATS)
     in_sequence = Window.partitionBy("sequence_id").orderBy(length.desc(), "doc_id", "start", "row")
+    scatter, order = F.xxhash64("doc_id", "start"), ["doc_id", "start", "length", "row"]
     places = (
-        _ranked_within_size(lengths, histogram)
+        rank_in_groups(lengths, "size", histogram, scatter, order, "rank")
         .join(F.broadcast(seats), "size")
         .where("rank >= first_rank AND rank < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
@@ -138,21 +139,6 @@ def _seated(pieces: DataFrame, size_of: np.ndarray) -> DataFrame:
     return pieces.join(places, "row").select("piece.*", "sequence_id", "offset")
 
 
-def _ranked_within_size(lengths: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """Add ``rank``, from 0 within each size.
-
-    The n pieces of a size are dealt into √n lots, so neither window sees more than about √n rows of it.
-    """
-    n_lots = [(size, math.isqrt(count)) for size, count in histogram.items()]
-    n_lots = literal_table(lengths.sparkSession, n_lots, "size bigint, n_lots bigint")
-    dealt = lengths.join(F.broadcast(n_lots), "size")
-    dealt = dealt.withColumn("lot", F.pmod(F.xxhash64("doc_id", "start"), "n_lots"))
-    up_to_lot = F.sum("count").over(Window.partitionBy("size").orderBy("lot"))
-    lots = dealt.groupBy("size", "lot").count().withColumn("before", up_to_lot - F.col("count"))
-    in_lot = F.row_number().over(Window.partitionBy("size", "lot").orderBy("doc_id", "start", "length", "row"))
-    return dealt.join(lots, ["size", "lot"]).select(*lengths.columns, (F.col("before") + in_lot - 1).alias("rank"))
-
-
 def _seats(histogram: dict[int, int], capacity: int) -> Iterator[tuple[int, int, int, int, int]]:
     """For each size in each pattern, the ranks that it takes and the sequences that they fill."""
     if not histogram:

@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.names import Names, as_list, column
-from tabflow.llm.frames import integers
+from tabflow.llm.frames import integers, unused_name
+from tabflow.llm.ranks import rank_in_groups
 from tabflow.runtime.storage import exists, list_folder
 
 N_SLOTS = 4096
@@ -74,9 +75,9 @@ def shard_records(
     if that changed it. The first version fixes the number of slots.
 
     Every row is kept. A null key hashes like any other and a null size counts as 0. Rows with equal
-    keys share a slot and take neighbouring positions, so the key should identify a record; hot sources
-    and copies then spread evenly. An empty table still gets a map. Input columns with the names of the
-    added ones are replaced.
+    keys share a slot, so shards come out even only if the key identifies a record. A slot takes consecutive
+    positions, which many tasks hand out: only rows that agree in key and size have to meet in one.
+    An empty table still gets a map. Input columns with the names of the added ones are replaced.
     """
     spark, keys = df.sparkSession, [column(name) for name in as_list(key)]
     latest = SlotMap.load(spark, map_folder)
@@ -92,14 +93,16 @@ def shard_records(
     for shard, n_rows in zip(shard_of, loads.n_rows):
         first_position.append(filled[shard])
         filled[shard] += n_rows
-    rank_in_slot = F.row_number().over(Window.partitionBy(slot).orderBy(*keys)) - 1
-    return df.withColumns(
+    in_slot, scatter, rank = (unused_name(df) + name for name in ("slot", "scatter", "rank"))
+    hashed = df.withColumns({in_slot: slot, scatter: F.xxhash64(*keys, F.coalesce(size, F.lit(0)))})
+    ranked = rank_in_groups(hashed, in_slot, dict(enumerate(loads.n_rows)), F.col(scatter), [*keys, scatter], rank)
+    return ranked.withColumns(
         {
-            "virtual_slot": slot,
-            "shard": integers(shard_of)[slot],
-            "position": integers(first_position, "bigint")[slot] + rank_in_slot,
+            "virtual_slot": F.col(in_slot),
+            "shard": integers(shard_of)[F.col(in_slot)],
+            "position": integers(first_position, "bigint")[F.col(in_slot)] + F.col(rank),
         }
-    )
+    ).drop(in_slot, scatter, rank)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

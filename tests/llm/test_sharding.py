@@ -43,6 +43,16 @@ def test_null_and_repeated_rows_with_clashing_columns(table, tmp_path):
     assert all(sorted(shard.position) == list(range(len(shard))) for _, shard in sharded.groupby("shard"))
 
 
+def test_a_hot_key_is_numbered_by_many_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = spark.range(9000).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id AS size")
+    sharded = shard_records(records, "key", F.col("size"), str(tmp_path), 2, n_slots=16)
+    found = sharded.withColumn("task", F.spark_partition_id()).toPandas()
+    assert all(sorted(shard.position) == list(range(len(shard))) for _, shard in found.groupby("shard"))
+    assert all(np.ptp(slot.position) == len(slot) - 1 for _, slot in found.groupby("virtual_slot"))
+    assert found[found.key.isna()].task.value_counts().max() < 1000
+
+
 def test_an_empty_table_gets_an_even_map(spark, tmp_path):
     assert shard_records(spark.range(0), "id", F.lit(1), str(tmp_path), 8).count() == 0
     assert list(np.bincount(SlotMap.load(spark, str(tmp_path)).shard_of)) == [512] * 8
