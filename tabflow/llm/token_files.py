@@ -9,6 +9,7 @@ place in the stream and is committed last. A file holds whole documents, all lit
 4. the numbers of blocks and of documents, and the magic bytes.
 """
 
+import math
 import struct
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -44,11 +45,12 @@ def write_token_files(
     *,
     percentile: float = 0.9,
     file_bytes: int = 256 << 20,
+    task_docs: int = 1 << 17,
 ) -> DataFrame:
     """Encode whole texts and write their ids in ascending id order as a new dataset; return its manifest.
 
-    Each block is packed at the width that holds ``percentile`` of its values. A task starts another
-    file once one has reached ``file_bytes``.
+    Each block is packed at the width that holds ``percentile`` of its values. A task takes at most about
+    ``task_docs`` documents, however large the table, and starts another file once one has reached ``file_bytes``.
 
     A null or empty text is just the end id. Rows without an id come first. Rows that share an id are
     all written, in the order of their texts' hashes. An empty table gives a dataset without files.
@@ -68,7 +70,8 @@ def write_token_files(
             yield pa.record_batch(entry, ["file", "n_tokens", "n_docs", "n_bytes"])
 
     order = ["doc_id", F.xxhash64("text")]
-    ordered = id_and_text(docs, id_col, text_col).repartitionByRange(parallelism(spark), *order)
+    n_tasks = max(parallelism(spark), math.ceil(docs.count() / task_docs))
+    ordered = id_and_text(docs, id_col, text_col).repartitionByRange(n_tasks, *order)
     files = ordered.sortWithinPartitions(*order).mapInArrow(
         write, "file string, n_tokens bigint, n_docs bigint, n_bytes bigint"
     )

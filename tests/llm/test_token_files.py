@@ -76,6 +76,13 @@ def test_files_hold_odd_documents_in_id_order_and_can_be_read_anywhere(spark, ta
     assert b"".join(part for _, part in stretch) == b"".join(ids)[4 * first : 4 * last]
 
 
+def test_a_larger_table_is_written_by_more_tasks(spark, tmp_path):
+    docs = spark.range(1200).selectExpr("id AS doc_id", "'word' AS text")
+    write_token_files(docs, str(tmp_path), Encoding.from_file(spark, "byte_bpe_50k.json", 2), task_docs=50)
+    assert len(list(tmp_path.glob("tokens/*.pfor"))) >= 24
+    assert rows(read_token_files(spark, str(tmp_path)).select("doc_id", "start")) == [(n, 2 * n) for n in range(1200)]
+
+
 def test_empty_table(spark, table, tmp_path):
     write_token_files(table(SCHEMA, []), str(tmp_path), Encoding.from_file(spark, "byte_bpe_50k.json", 2))
     assert read_token_files(spark, str(tmp_path)).count() == 0
