@@ -2,6 +2,9 @@
 
 Every passage of the corpus is compared with every passage of the benchmark by cosine in a latent
 semantic space (see :mod:`tabflow.llm.latent`), which ignores word order and tolerates changed words.
+A short quote can drown in the passages around it, so exact runs of words are looked up as well (see
+:mod:`tabflow.llm.quotes`).
+
 Each candidate is then checked on the words themselves: by the longest common subsequence with the
 whole item and, if the benchmark has answers, by whether the answer stands nearby.
 """
@@ -22,6 +25,7 @@ from tabflow.functions.names import column
 from tabflow.llm.arrays import Batches, text_slices
 from tabflow.llm.frames import broadcast_if_small, id_and_text, prepare_executors, store, unused_name, whole_text
 from tabflow.llm.latent import PASSAGE_WORDS, STRIDE, Focus, LatentSpace, Passages, TermWeights, fit_spaces, terms_of
+from tabflow.llm.quotes import QuoteIndex, index_quotes
 from tabflow.runtime.session import spread
 
 _LEAKS = pa.schema(
@@ -66,15 +70,15 @@ class BenchmarkItem:
 
 
 class _Panel(NamedTuple):
-    """Some items, and per passage of theirs its item, its start there and a direction among the ``probes``."""
+    """Some items, their passages with a direction each among the ``probes``, and their runs of words."""
 
     items: list[BenchmarkItem]
-    row: np.ndarray
-    start: np.ndarray
+    passages: Passages
     probes: list[LatentSpace]
+    quotes: list[QuoteIndex]
 
     @classmethod
-    def of(cls, items: pa.Table, passages: Passages, space: LatentSpace) -> "_Panel":
+    def of(cls, items: pa.Table, passages: Passages, space: LatentSpace, verbatim_words: int) -> "_Panel":
         # Truncation shortens a passage. Dividing by what is left keeps its cosine with itself at 1.
         points = space.embed(passages)
         points /= (points**2).sum(axis=1, keepdims=True).clip(min=1e-12)
@@ -84,12 +88,22 @@ class _Panel(NamedTuple):
         for row, item_id in enumerate(items["item_id"].to_pylist()):
             words, answer = passages.words_of(row), tuple(answers.words_of(row).tolist())
             parsed.append(BenchmarkItem(item_id, words.tolist(), space.idf[terms_of(words)].astype(float), answer))
-        return cls(parsed, passages.row, passages.start, [replace(space, basis=some) for some in directions])
+        quotes = list(index_quotes(passages.words, passages.bounds, verbatim_words))
+        return cls(parsed, passages, [replace(space, basis=some) for some in directions], quotes)
+
+    def quoted_in(self, texts: Passages) -> np.ndarray:
+        """A column per quoted run: the text's passage, the item's passage, and where the item would start."""
+        found = [np.empty((3, 0), np.int64)]
+        for index in self.quotes:
+            in_text, in_item = index.find(texts.words, texts.bounds)
+            found.append(np.stack([texts.at(*in_text), self.passages.at(*in_item), in_text.start - in_item.start]))
+        return np.hstack(found)
 
 
 @dataclass(frozen=True)
 class Decontamination:
-    """A candidate, with a latent cosine of ``min_cosine`` or more, is a leak if the text around it
+    """A place is a candidate if it has a latent cosine of ``min_cosine`` or more with an item or, whatever its
+    cosine, repeats ``verbatim_words`` words of the item or all of a shorter one. It is a leak if the text around it
 
     - has ``min_coverage`` of the item in order, both by words and by their IDF; or
     - has ``answered_coverage`` of it and also the item's answer; or
@@ -181,7 +195,10 @@ class Decontamination:
 
     def _search(self, corpus: DataFrame, tables: list[pa.Table], foci: list[Focus], weights: TermWeights) -> DataFrame:
         spaces = fit_spaces(corpus, weights, foci, self.rank, self.seed)
-        panels = [_Panel.of(items, focus.passages, space) for items, focus, space in zip(tables, foci, spaces)]
+        panels = [
+            _Panel.of(items, focus.passages, space, self.verbatim_words)
+            for items, focus, space in zip(tables, foci, spaces)
+        ]
         shared = corpus.sparkSession.sparkContext.broadcast((panels, weights.idf))
 
         def search(batches: Batches) -> Batches:
@@ -207,13 +224,16 @@ class Decontamination:
 
     def _candidates(self, panel: _Panel, passages: Passages, norms: np.ndarray) -> dict[tuple[int, int, int], float]:
         """The best cosine for each text, item, and word of the text at which the item would start."""
-        found = {}
+        found, quoted = {}, panel.quoted_in(passages)
         for number, probes in enumerate(panel.probes):
             products = probes.project(passages)
             hits = np.flatnonzero(products >= self.min_cosine * norms[:, None])
             passage, probe = np.divmod(hits, products.shape[1])
-            cosines, probe = products.ravel()[hits] / norms[passage], probe + number * _PROBES
-            keys = passages.row[passage], panel.row[probe], passages.start[passage] - panel.start[probe]
+            probe += number * _PROBES
+            similar = np.stack([passage, probe, passages.start[passage] - panel.passages.start[probe]])
+            passage, probe, start = np.hstack([similar, quoted[:, quoted[1] // _PROBES == number]])
+            cosines = products[passage, probe % _PROBES] / norms[passage]
+            keys = passages.row[passage], panel.passages.row[probe], start
             for key, cosine in zip(zip(*(part.tolist() for part in keys)), cosines.tolist()):
                 found[key] = max(cosine, found.get(key, 0.0))
         return found

@@ -47,6 +47,10 @@ class Passages:
     def words_of(self, row: int) -> np.ndarray:
         return self.words[self.bounds[row] : self.bounds[row + 1]]
 
+    def at(self, row: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The last passage to hold the word at each ``start`` of each text."""
+        return np.minimum(np.searchsorted(self.row, row) + start // STRIDE, np.searchsorted(self.row, row, "right") - 1)
+
     def sorted_terms(self) -> tuple[np.ndarray, np.ndarray]:
         """Each passage's terms in ascending order, and which of them repeat the one before."""
         terms = np.hstack([self.blocks[self.first_block], self.blocks[self.first_block + 1]])

@@ -5,7 +5,7 @@ import pytest
 from tabflow.llm import latent, queries
 from tabflow.llm.decontamination import BenchmarkItem, Decontamination
 from tabflow.llm.latent import Focus, Passages, TermWeights, fit_spaces, gram_products, terms_of
-from tests.llm.corpora import Writer
+from tests.llm.corpora import Writer, vocabulary
 from tests.support import read_frame, rows
 
 DOCS = "doc_id bigint, text string"
@@ -80,6 +80,22 @@ def test_planted_leaks_are_found_and_clean_documents_left(table, panel_passages,
     assert [found[n, n].has_answer for n in planted] == [False, False, False, False, True]
 
 
+@pytest.mark.parametrize("search", [Decontamination(), Decontamination(min_cosine=9.0)], ids=["default", "no_cosine"])
+def test_quotes_are_found_at_every_offset(table, search):
+    writer, common = Writer(10), Writer(11, vocabulary()[:40])
+    words = [f"rare{n}" for n in range(20)] + common.words(20) + [f"rare{n}" for n in range(20, 40)]
+    items = {0: " ".join(words)} | {n: common.text(n) for n in range(5, 14)}
+    quotes = [(0, " ".join(words[n : n + 13])) for n in range(len(words) - 12)] + list(items.items())[1:]
+    planted = [(n, f"{writer.text(at)} {quote} {writer.text(at % 3 * 20)}") for n, quote in quotes for at in range(33)]
+    # Neither twelve words nor a run that goes on in the next document is a quote.
+    texts = [text for _, text in planted] + [" ".join(words[:12]), " ".join(words[12:24])]
+    items |= {-1 - n: writer.text(80) for n in range(150)}
+    leaks = search.find_leaks(table(DOCS, enumerate(texts)), table(ITEMS, [(*item, None) for item in items.items()]))
+    found = set(rows(leaks.select("doc_id", "item_id")))
+    assert [doc_id for doc_id, (n, _) in enumerate(planted) if (doc_id, n) not in found] == []
+    assert max(found)[0] < len(planted)
+
+
 def test_panels_share_scans_without_changing_the_result(table, monkeypatch):
     writer, spaces_per_scan = Writer(9), []
     items = [(n, writer.text(30), None) for n in range(45)]
