@@ -1,8 +1,8 @@
 """A latent semantic space of TF-IDF passages, from a distributed randomised SVD.
 
-A passage is 32 words, and one starts every 16 words. The passage-by-term matrix ``A`` is never stored:
-each pass lets every task multiply its own passages into ``AᵀA Q``, and Spark adds up the products
-(Halko, Martinsson and Tropp 2011).
+A passage is 32 words, and one starts every 16 words. A term counts once in a passage, so that a repeated
+word cannot drown out the rest. The passage-by-term matrix ``A`` is never stored: each pass lets every task
+multiply its own passages into ``AᵀA Q``, and Spark adds up the products (Halko, Martinsson and Tropp 2011).
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabflow.llm.arrays import Batches, binary_array, changes, offsets_of, owners_of, ranges, runs, text_slices
+from tabflow.llm.arrays import Batches, binary_array, changes, offsets_of, owners_of, ranges, text_slices
 from tabflow.llm.frames import sum_arrays
 from tabflow.llm.words import letters_and_digits, word_hashes
 
@@ -51,29 +51,29 @@ class Passages:
         """The last passage to hold the word at each ``start`` of each text."""
         return np.minimum(np.searchsorted(self.row, row) + start // STRIDE, np.searchsorted(self.row, row, "right") - 1)
 
-    def sorted_terms(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each passage's terms in ascending order, and which of them repeat the one before."""
+    @cached_property
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        """The passage and the term of each different pair of them, in order and without padding."""
         terms = np.hstack([self.blocks[self.first_block], self.blocks[self.first_block + 1]])
         terms.sort(axis=1)
-        is_repeat = ~changes(terms.ravel()).reshape(terms.shape)
-        is_repeat[:, 0] = False
-        return terms, is_repeat
+        is_new = changes(terms.ravel())
+        is_new[::PASSAGE_WORDS] = terms[:, 0] > 0
+        places = np.flatnonzero(is_new)
+        return places // PASSAGE_WORDS, terms.take(places)
 
     def telling_terms(self, idf: np.ndarray) -> np.ndarray:
         """Term 0, and the terms that are not far more common than the rarest one of some passage with them.
 
         The others make up most words of a corpus, but next to nothing of these passages' TF-IDF vectors.
         """
-        terms = self.sorted_terms()[0]
-        return np.union1d(terms[idf[terms] >= TELLING_SHARE * idf[terms].max(axis=1, keepdims=True)], [0])
+        (passage, terms), highest = self.entries, np.zeros(len(self.row), idf.dtype)
+        np.maximum.at(highest, passage, idf[terms])
+        return np.union1d(terms[idf[terms] >= TELLING_SHARE * highest[passage]], [0])
 
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The length of each passage's TF-IDF vector."""
-        terms, is_repeat = self.sorted_terms()
-        squares, repeats = idf.take(terms) ** 2, np.flatnonzero(is_repeat)
-        # The k-th occurrence of a term raises its squared count by 2k - 1.
-        squares.ravel()[repeats] *= 3 + 2 * ranges(0, runs(changes(repeats - np.arange(len(repeats))))[1])
-        return np.sqrt(squares.sum(axis=1))
+        passage, terms = self.entries
+        return np.sqrt(np.bincount(passage, idf.take(terms) ** 2, len(self.row))).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -90,9 +90,9 @@ class TermWeights:
         def count(batches: Batches) -> np.ndarray:
             counts, n_passages = np.zeros(N_TERMS), 0
             for batch in text_slices(batches):
-                terms, is_repeat = Passages(batch["text"]).sorted_terms()
-                np.add.at(counts, terms[~is_repeat], 1.0)
-                n_passages += len(terms)
+                passages = Passages(batch["text"])
+                np.add.at(counts, passages.entries[1], 1.0)
+                n_passages += len(passages.row)
             counts[0] = n_passages
             return counts
 
@@ -116,32 +116,27 @@ class LatentSpace:
 
     def project(self, passages: Passages) -> np.ndarray:
         """The coordinates of each passage's TF-IDF vector, at its own length."""
-        sums = self._block_sums(passages)[2]
-        sums[:-1] += sums[1:]
-        return sums.take(passages.first_block, axis=0)
+        return self._coordinates(*self._known_entries(passages), len(passages.row))
 
     def gram_product(self, passages: Passages, norms: np.ndarray) -> np.ndarray:
         """``AᵀA`` times the basis, where ``A`` has the passages' TF-IDF vectors, divided by their ``norms``."""
-        scales = np.zeros((len(passages.blocks), 1), np.float32)
-        scales[passages.first_block, 0] = norms**-2
-        # From blocks to the passages that start at them, and back to what each block hands its terms.
-        block, columns, shares = self._block_sums(passages)
-        shares[:-1] += shares[1:]
-        shares *= scales
-        shares[1:] = shares[1:] + shares[:-1]
-
-        by_term = np.sort(columns.astype(np.int64) << 32 | block) & 0xFFFFFFFF
+        passage, columns = self._known_entries(passages)
+        shares = self._coordinates(passage, columns, len(norms))
+        shares *= norms[:, None] ** -2
+        by_term = np.sort(columns.astype(np.int64) << 32 | passage) & 0xFFFFFFFF
         product = _sum_groups(shares, by_term, np.bincount(columns, minlength=len(self.terms)))
         product *= self.idf[self.terms, None]
         return product
 
-    def _block_sums(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The block and the row of the basis of each word that the space knows, and each block's coordinates."""
-        columns = self._column_of.take(passages.blocks).ravel()
+    def _known_entries(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """The passage and the row of the basis of each entry whose term the space knows."""
+        passage, terms = passages.entries
+        columns = self._column_of.take(terms)
         known = np.flatnonzero(columns > 0)
-        block, columns = known // STRIDE, columns[known]
-        counts = np.bincount(block, minlength=len(passages.blocks))
-        return block, columns, _sum_groups(self._weighted_basis, columns, counts)
+        return passage[known], columns[known]
+
+    def _coordinates(self, passage: np.ndarray, columns: np.ndarray, n_passages: int) -> np.ndarray:
+        return _sum_groups(self._weighted_basis, columns, np.bincount(passage, minlength=n_passages))
 
     @cached_property
     def _weighted_basis(self) -> np.ndarray:

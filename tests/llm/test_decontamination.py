@@ -13,12 +13,12 @@ ITEMS = "item_id bigint, text string, answer string"
 
 
 def term_counts(texts, terms):
-    """The passage-by-term matrix, one passage at a time."""
+    """The passage-by-term matrix, one passage at a time. A term counts once in a passage."""
     counts = []
     for text in texts:
         words = terms_of(Passages(pa.array([text])).words)
         for start in range(0, max(len(words) - 16, min(len(words), 1)), 16):
-            counts.append((words[start : start + 32, None] == terms).sum(axis=0))
+            counts.append((words[start : start + 32, None] == terms).any(axis=0))
     return np.array(counts, float)
 
 
@@ -96,6 +96,19 @@ def test_quotes_are_found_at_every_offset(table, search):
     assert max(found)[0] < len(planted)
 
 
+@pytest.mark.parametrize("is_reworded", [False, True])
+def test_a_widely_leaked_item_is_found_beside_repeated_words(table, is_reworded):
+    writer, rare = Writer(13), vocabulary()[1000:]
+    item = writer.words(15)
+    leak = [*item[:7], "changed", *item[8:]] if is_reworded else item
+    texts = [[rare[n]] * 100 if n % 10 == 0 else writer.words(100) for n in range(900)]
+    for n in range(0, 900, 3):
+        texts[n][n % 97 : n % 97] = leak
+    items = [(0, " ".join(item), None), *((n, writer.text(40), None) for n in range(1, 40))]
+    leaks = Decontamination().find_leaks(table(DOCS, enumerate(map(" ".join, texts))), table(ITEMS, items))
+    assert rows(leaks.select("doc_id", "item_id")) == [(n, 0) for n in range(0, 900, 3)]
+
+
 def test_panels_share_scans_without_changing_the_result(table, monkeypatch):
     writer, spaces_per_scan = Writer(9), []
     items = [(n, writer.text(30), None) for n in range(45)]
