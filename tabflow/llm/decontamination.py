@@ -185,7 +185,7 @@ class Decontamination:
             table = table.sort_by([("item_id", "ascending"), ("text", "ascending")])
             passages = Passages(table["text"].combine_chunks())
             # The corpus as a whole weighs as much as the panel.
-            focus = Focus(passages, passages.telling_terms(weights.idf), len(passages.row) / max(weights.n_passages, 1))
+            focus = Focus(passages, passages.vocabulary(), len(passages.row) / max(weights.n_passages, 1))
             if foci and sum(len(each.terms) for each in [*foci, focus]) > self.scan_terms:
                 yield tables, foci
                 tables, foci = [], []

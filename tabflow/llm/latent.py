@@ -22,8 +22,8 @@ STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
 # Words are hashed to this many terms, which bounds every table of weights. Term 0 is padding.
 N_TERMS = 1 << 19
-# A term tells a passage apart if its IDF is at least this share of the highest in the passage.
-TELLING_SHARE = 0.35
+# This many of a space's most common terms are multiplied as a dense matrix, which is faster for them.
+_DENSE_TERMS = 96
 # Sums are shuffled in this many shares, and rows are gathered in steps that fit the processor's cache.
 _SHARES, _STEP = 64, 256
 
@@ -61,14 +61,9 @@ class Passages:
         places = np.flatnonzero(is_new)
         return places // PASSAGE_WORDS, terms.take(places)
 
-    def telling_terms(self, idf: np.ndarray) -> np.ndarray:
-        """Term 0, and the terms that are not far more common than the rarest one of some passage with them.
-
-        The others make up most words of a corpus, but next to nothing of these passages' TF-IDF vectors.
-        """
-        (passage, terms), highest = self.entries, np.zeros(len(self.row), idf.dtype)
-        np.maximum.at(highest, passage, idf[terms])
-        return np.union1d(terms[idf[terms] >= TELLING_SHARE * highest[passage]], [0])
+    def vocabulary(self) -> np.ndarray:
+        """Term 0 and every term of the passages, in ascending order."""
+        return np.union1d(self.blocks, [0])
 
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The length of each passage's TF-IDF vector."""
@@ -116,27 +111,45 @@ class LatentSpace:
 
     def project(self, passages: Passages) -> np.ndarray:
         """The coordinates of each passage's TF-IDF vector, at its own length."""
-        return self._coordinates(*self._known_entries(passages), len(passages.row))
+        return self._coordinates(*self._matrix(passages))
 
     def gram_product(self, passages: Passages, norms: np.ndarray) -> np.ndarray:
         """``AᵀA`` times the basis, where ``A`` has the passages' TF-IDF vectors, divided by their ``norms``."""
-        passage, columns = self._known_entries(passages)
-        shares = self._coordinates(passage, columns, len(norms))
+        dense, passage, columns = self._matrix(passages)
+        shares = self._coordinates(dense, passage, columns)
         shares *= norms[:, None] ** -2
         by_term = np.sort(columns.astype(np.int64) << 32 | passage) & 0xFFFFFFFF
         product = _sum_groups(shares, by_term, np.bincount(columns, minlength=len(self.terms)))
+        product[self._common] = dense.T @ shares
         product *= self.idf[self.terms, None]
         return product
 
-    def _known_entries(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and the row of the basis of each entry whose term the space knows."""
+    def _matrix(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which common terms each passage has, and the passage and the row of the basis of each other known term."""
         passage, terms = passages.entries
         columns = self._column_of.take(terms)
-        known = np.flatnonzero(columns > 0)
-        return passage[known], columns[known]
+        slots, n_common = self._slot_of.take(columns), len(self._common)
+        dense = np.zeros((len(passages.row), n_common + 1), np.float32)
+        dense.ravel()[passage * (n_common + 1) + slots] = 1
+        others = np.flatnonzero((columns > 0) & (slots == n_common))
+        return dense[:, :-1], passage[others], columns[others]
+
+    def _coordinates(self, dense: np.ndarray, passage: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        sums = _sum_groups(self._weighted_basis, columns, np.bincount(passage, minlength=len(dense)))
+        sums += dense @ self._weighted_basis[self._common]
+        return sums
 
-    def _coordinates(self, passage: np.ndarray, columns: np.ndarray, n_passages: int) -> np.ndarray:
-        return _sum_groups(self._weighted_basis, columns, np.bincount(passage, minlength=n_passages))
+    @cached_property
+    def _common(self) -> np.ndarray:
+        """The rows of the basis of the most common terms."""
+        return 1 + np.argsort(self.idf[self.terms[1:]], kind="stable")[:_DENSE_TERMS]
+
+    @cached_property
+    def _slot_of(self) -> np.ndarray:
+        """Each row's place among the common ones. The others share the place after the last."""
+        slots = np.full(len(self.terms), len(self._common), np.min_scalar_type(len(self._common)))
+        slots[self._common] = np.arange(len(self._common))
+        return slots
 
     @cached_property
     def _weighted_basis(self) -> np.ndarray:

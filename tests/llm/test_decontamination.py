@@ -4,7 +4,7 @@ import pytest
 
 from tabflow.llm import latent, queries
 from tabflow.llm.decontamination import BenchmarkItem, Decontamination
-from tabflow.llm.latent import Focus, Passages, TermWeights, fit_spaces, gram_products, terms_of
+from tabflow.llm.latent import Focus, LatentSpace, Passages, TermWeights, fit_spaces, gram_products, terms_of
 from tests.llm.corpora import Writer, vocabulary
 from tests.support import read_frame, rows
 
@@ -39,6 +39,32 @@ def test_weights_and_space_match_a_dense_svd(table):
     assert np.allclose(np.linalg.norm(matrix @ space.basis, axis=0), np.linalg.svd(matrix).S[:5], rtol=1e-3)
 
 
+def test_products_over_common_and_rare_terms_match_dense_ones():
+    texts = [Writer(14).text(2000), "", "word word word"]
+    passages, generator = Passages(pa.array(texts)), np.random.default_rng(0)
+    terms, idf = np.union1d(passages.blocks, [0]), generator.uniform(1, 9, latent.N_TERMS).astype(np.float32)
+    idf[0] = 0
+    space, matrix = LatentSpace(idf, terms, generator.normal(size=(len(terms), 4))), term_counts(texts, terms)
+    matrix *= idf[terms]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert np.allclose(space.embed(passages), matrix @ space.basis, atol=1e-5)
+    assert np.allclose(space.gram_product(passages, passages.norms(idf)), matrix.T @ matrix @ space.basis, atol=1e-4)
+
+
+def test_the_space_has_the_common_words_of_the_benchmark_too(table, monkeypatch):
+    writer, vocabularies = Writer(15), []
+    item = f"{writer.text(30)} unheard"
+
+    def recorded(spaces, texts):
+        vocabularies.extend(set(space.terms.tolist()) for space in spaces)
+        return gram_products(spaces, texts)
+
+    monkeypatch.setattr(latent, "gram_products", recorded)
+    docs = table(DOCS, [(n, writer.text(200)) for n in range(50)])
+    assert Decontamination().find_leaks(docs, table(ITEMS, [(1, item, None)])).count() == 0
+    assert vocabularies == [{0, *terms_of(Passages(pa.array([item])).words).tolist()}]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_common_subsequence_equals_dynamic_programming(seed):
     words, region = np.random.default_rng(seed).integers(9, size=(2, 70)).tolist()
