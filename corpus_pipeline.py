@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabflow.llm.decontamination import Decontamination
 from tabflow.llm.frames import store_result
 from tabflow.llm.jaccard import JaccardJoin
-from tabflow.llm.language import fit_profiles, keep_known_languages
+from tabflow.llm.language import calibrate, fit_profiles, keep_known_languages
 from tabflow.llm.packing import build_sequences, pack_documents
 from tabflow.llm.queries import packing_encoding, read
 from tabflow.llm.repeats import RepeatRemoval
@@ -26,7 +26,7 @@ from tabflow.sources.tables import write_table
 
 def reject_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and texts unlike every language that the documents are labelled with."""
-    return keep_known_languages(spread(docs), fit_profiles(docs))
+    return keep_known_languages(spread(docs), calibrate(fit_profiles(docs), docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ Letter vectors come from a hash, so any script works and the model is just one v
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +29,24 @@ MAX_LANGUAGES = 4096
 _LETTER_BITS = 21
 # Texts are profiled this many at a time, and trigram vectors are built this many at a time.
 _TEXTS, _TRIGRAMS = 128, 256
+# A text's size is the bit length of its number of different trigrams, so repeating a word does not raise it.
+_SIZES = 64
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """One prototype of unit length per language, in alphabetical order."""
+    """One prototype of unit length per language, in alphabetical order.
+
+    Calibrated profiles have ``floors``: the least score that fits a text, by language and size of text.
+    """
 
     languages: list[str]
     prototypes: np.ndarray
     seed: int
+    floors: np.ndarray | None = None
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
-        """Inside a task: the nearest language of each text, and its cosine."""
+        """Inside a task: the nearest language of each text, its cosine, the text's size and its floor."""
         trigrams, lengths = _trigrams(texts)
         different, which = factorize(trigrams)
         counts = np.bincount(which * len(texts) + owners_of(lengths), minlength=len(different) * len(texts))
@@ -48,8 +54,13 @@ class LanguageProfiles:
         profiles = _unit(bundle(different, weights, self.prototypes.shape[1], self.seed))
         # The last candidate is "undetermined". It loses to every language unless the text has no letter.
         cosines = np.column_stack([profiles @ self.prototypes.T, np.where(lengths > 0, -np.inf, 1e-300)])
-        names = pa.array([*self.languages, UNDETERMINED]).take(cosines.argmax(axis=1))
-        return pa.StructArray.from_arrays([names, cosines.max(axis=1).clip(0, 1).round(12)], ["lang", "score"])
+        nearest, scores = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1).round(12)
+        names, sizes = pa.array([*self.languages, UNDETERMINED]), np.frexp(np.count_nonzero(weights, axis=0))[1]
+        floors, known = np.zeros(len(texts)), nearest < len(self.languages)
+        if self.floors is not None:
+            floors[known] = self.floors[nearest[known], sizes[known]]
+        found = [names.take(nearest), scores, sizes, floors]
+        return pa.StructArray.from_arrays(found, ["lang", "score", "size", "floor"])
 
 
 def fit_profiles(
@@ -80,6 +91,34 @@ def fit_profiles(
     return LanguageProfiles(list(bundles), _unit(np.reshape(list(bundles.values()), (-1, dimensions))), seed)
 
 
+def calibrate(
+    profiles: LanguageProfiles,
+    labelled: DataFrame,
+    text_col: str = "text",
+    lang_col: str = "lang",
+    share: float = 1 / 3,
+) -> LanguageProfiles:
+    """The profiles with floors that rise with the size of a text, as the score of random letters does.
+
+    A quarter of the ``labelled`` texts is scored by profiles of the others. A floor is ``share`` of the median
+    score of those that get their own label, less three times the noise of the vectors. No floor is below
+    that of a smaller size, which also covers sizes without a text. A language without held-out texts has none.
+    """
+    dimensions = profiles.prototypes.shape[1]
+    rows = labelled.select(column(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text"))
+    held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    classify = _classifier(rows, fit_profiles(rows.where(~held_out), dimensions=dimensions, seed=profiles.seed))
+    scored = spread(rows.where(held_out & F.col("lang").isNotNull())).select("lang", classify("text").alias("found"))
+    # Rounding bounds the values that the median has to count.
+    medians = scored.where("lang = found.lang").groupBy("lang", "found.size").agg(F.median(F.round("found.score", 3)))
+    floors = np.zeros((len(profiles.languages), _SIZES))
+    row_of = {lang: row for row, lang in enumerate(profiles.languages)}
+    for lang, size, median in medians.collect():
+        if lang in row_of:
+            floors[row_of[lang], size] = share * median - 3 / dimensions**0.5
+    return replace(profiles, floors=np.maximum.accumulate(floors, axis=1))
+
+
 def identify_language(docs: DataFrame, profiles: LanguageProfiles, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, the nearest language to the whole text, and ``score``, its cosine or at least 0.
 
@@ -97,13 +136,15 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows, unchanged, whose text has a letter and scores at least ``min_score`` for some language.
 
-    Unrelated texts score about ``1 / sqrt(dimensions)``. Profiles that know no language can refute
-    none, so they reject only the texts without letters.
+    Texts in another script score about ``1 / sqrt(dimensions)``. Long gibberish in a known script scores more,
+    so a text must also reach its floor if the profiles have been through :func:`calibrate`. Profiles that know
+    no language can refute none, so they reject only the texts without letters.
     """
     if not profiles.languages:
         return docs.where(whole_text(text_col).rlike(r"\p{L}"))
     found = unused_name(docs)
-    accepted = (F.col(found).lang != UNDETERMINED) & (F.col(found).score >= min_score)
+    needed = F.greatest(F.lit(min_score), F.col(found).floor)
+    accepted = (F.col(found).lang != UNDETERMINED) & (F.col(found).score >= needed)
     return docs.withColumn(found, _classifier(docs, profiles)(whole_text(text_col))).where(accepted).drop(found)
 
 
@@ -132,7 +173,7 @@ def _classifier(docs: DataFrame, profiles: LanguageProfiles):
     prepare_executors(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
-    @F.arrow_udf("struct<lang string, score double>")
+    @F.arrow_udf("struct<lang string, score double, size int, floor double>")
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.concat_arrays([shared.value.classify(texts[r]) for r in text_ranges(texts, max_rows=_TEXTS)])

@@ -1,4 +1,6 @@
+import random
 from itertools import pairwise
+from string import ascii_lowercase
 
 import pytest
 
@@ -44,6 +46,24 @@ def test_each_stage_removes_only_its_own_cases(spark, planted):
     assert rows(docs.select("doc_id", "text", "n_chars")) == [(n, text, len(text)) for n, text in survivors.items()]
 
 
+def test_latin_gibberish_goes_and_short_clean_documents_stay(spark, table, medium):
+    given, draws = spark.read.parquet(f"{medium}/documents.parquet"), random.Random(0)
+    longest = given.orderBy(given.n_chars.desc(), "doc_id").first()
+    words = longest.text.split()
+
+    def gibberish(n_words):
+        # Random letters, made up for the test.
+        return " ".join("".join(draws.choices(ascii_lowercase, k=draws.randint(2, 9))) for _ in range(n_words))
+
+    clean = [*(" ".join(words[:n]) for n in (3, 5, 10, 30)), " ".join(words[:3] * 500)]
+    texts = clean + [gibberish(n) for n in (30, 100, 300, 2000) * 5]
+    added = [(-1 - n, text, longest.lang if n % 7 == 0 else None, None, None) for n, text in enumerate(texts)]
+    kept = corpus_pipeline.reject_unknown_languages(spark, given.unionByName(table(DOCUMENTS, added)), medium)
+    ids = [row.doc_id for row in kept.select("doc_id").collect()]
+    assert sorted(-1 - n for n in ids if n < 0) == list(range(len(clean)))
+    assert len(ids) == given.count() + len(clean)
+
+
 def test_the_whole_run_packs_what_survives(spark, planted, tmp_path):
     folder, survivors = planted
     corpus_pipeline.main([folder, str(tmp_path)])
