@@ -26,6 +26,8 @@ from tabflow.runtime.storage import discard_checkpoint, materialize
 BLOCK_ROWS = 32_768
 PARTITION_BLOCKS = 64
 CHECKPOINT_EVERY = 25
+# Larger summaries are added up on the executors, as one from each task would be too much to collect.
+LARGE_SUMMARY_BYTES = 4 << 20
 
 
 @dataclass
@@ -59,12 +61,13 @@ class BinnedRows:
     """A stored table of ``fit``, ``bins``, ``label`` and ``weight``.
 
     Fit ``i`` learns from all folds but ``i``. Without folds there is only fit 0, which learns from everything.
+    ``n_vectors`` is the most different vectors that a fit has.
     """
 
     rows: DataFrame
     bins: FeatureBins
     classes: dict[int, Classes]
-    n_blocks: int
+    n_vectors: int
 
     @classmethod
     def of(
@@ -86,21 +89,25 @@ class BinnedRows:
             lot = F.pmod(F.xxhash64("label", "bins"), F.lit(1 << 53)) / (1 << 53)
             rows = materialize(rows.withColumn("weight", F.floor(F.col("weight") * share + lot)).where("weight > 0"))
             classes, n_vectors = _describe(rows, k)
-        return cls(rows, bins, classes, math.ceil(n_vectors / BLOCK_ROWS))
+        return cls(rows, bins, classes, n_vectors)
+
+    @property
+    def n_blocks(self) -> int:
+        return math.ceil(self.n_vectors / BLOCK_ROWS)
 
     @contextmanager
     def distributed(self) -> Iterator["ClusterBlocks"]:
         """All fits' blocks, cached across the cluster while the context lasts."""
         n_blocks = self.n_blocks * len(self.classes)
         partitions = min(n_blocks, max(parallelism(self.rows.sparkSession), n_blocks // PARTITION_BLOCKS))
-        blocks = ClusterBlocks(self._blocks(partitions), self.bins, self.classes)
+        blocks = ClusterBlocks(self._blocks(partitions), self.bins, self.classes, self.n_blocks)
         try:
             yield blocks
         finally:
             blocks.release(keep=0)
 
     def side_by_side(self, learn: Callable[["TaskBlocks"], dict]) -> dict:
-        """Run each fit's passes inside a task of its own. Only for rows that ``max_rows`` has bounded."""
+        """Run each fit's passes inside a task of its own. Only for tiny tallies."""
         bins, classes = self.bins, self.classes
 
         def task(fit: int, blocks: Iterable[Block]) -> Iterable:
@@ -126,7 +133,7 @@ class TaskBlocks:
     def __init__(self, blocks: list[Block], bins: FeatureBins, classes: dict[int, Classes]):
         self._blocks, self.bins, self.classes = blocks, bins, classes
 
-    def sum(self, summarize: Callable[[Block], np.ndarray]) -> dict[int, np.ndarray]:
+    def sum(self, summarize: Callable[[Block], np.ndarray], n_bytes: int = 0) -> dict[int, np.ndarray]:
         return _sum_by_fit((block.fit, summarize(block)) for block in self._blocks)
 
     def add_trees(self, trees: dict[int, Tree]) -> None:
@@ -136,15 +143,19 @@ class TaskBlocks:
 class ClusterBlocks:
     """Blocks spread over the cluster. A checkpoint now and then bounds what a lost executor has to redo."""
 
-    def __init__(self, blocks: RDD, bins: FeatureBins, classes: dict[int, Classes]):
+    def __init__(self, blocks: RDD, bins: FeatureBins, classes: dict[int, Classes], blocks_per_fit: int):
         self.rdd, self.bins, self.classes = blocks.persist(StorageLevel.MEMORY_AND_DISK), bins, classes
         self._cached, self._checkpointed, self._n_rounds = [self.rdd], [], 0
+        self._blocks_per_fit = blocks_per_fit
         self._merge_depth = math.ceil(math.log(blocks.getNumPartitions() + 1, 32))
 
-    def sum(self, summarize: Callable[[Block], np.ndarray]) -> dict[int, np.ndarray]:
-        """One pass: per fit, the sum of ``summarize`` over its blocks."""
+    def sum(self, summarize: Callable[[Block], np.ndarray], n_bytes: int = 0) -> dict[int, np.ndarray]:
+        """One pass: per fit, the sum of ``summarize`` over its blocks. A summary takes about ``n_bytes``."""
         per_task = self.rdd.mapPartitions(lambda blocks: [_sum_by_fit((b.fit, summarize(b)) for b in blocks)])
-        sums = per_task.treeReduce(lambda a, b: _sum_by_fit([*a.items(), *b.items()]), self._merge_depth)
+        if n_bytes > LARGE_SUMMARY_BYTES and self._blocks_per_fit > 1:
+            sums = per_task.flatMap(dict.items).reduceByKey(np.add, len(self.classes)).collectAsMap()
+        else:
+            sums = per_task.treeReduce(lambda a, b: _sum_by_fit([*a.items(), *b.items()]), self._merge_depth)
         self.release(keep=1)
         return sums
 

@@ -200,7 +200,8 @@ def grow_round(blocks: Blocks, number: int, rules: TreeRules, contributions: Cal
         return block.memo[number].histograms(requests[block.fit])
 
     while requests := {fit: growth.request for fit, growth in growths.items() if growth.request}:
-        counted = blocks.sum(count)
+        n_cells = max(len(request.nodes) * request.starts[-1] for request in requests.values())
+        counted = blocks.sum(count, n_bytes=16 * n_cells)
         for fit in requests:
             growths[fit].advance(blocks.bins, counted[fit])
     return {fit: growth.result() for fit, growth in growths.items()}

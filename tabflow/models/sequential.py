@@ -15,14 +15,17 @@ from tabflow.models.trees import Tree, TreeEnsemble
 class SequentialLearner(ABC):
     """By default every row is trained on, and each level of each tree is one distributed pass.
 
-    Thousands of passes over little data mostly wait for the scheduler. ``max_fit_rows`` trades rows for
-    that time: if more binned vectors than that differ, a random sample of about that many rows is trained
-    on, and each fit makes its passes inside one task. The bins still come from all rows, and within the
-    bound the model is the very same.
+    ``max_fit_rows`` bounds only the rows: if more binned vectors than that differ, a random sample of about
+    that many rows is trained on. The bins still come from all rows.
+
+    Thousands of passes over a tally of a few dozen counts only wait for the scheduler. A learner meant for
+    one can set ``max_task_vectors``: fits with at most that many different vectors then make their passes
+    inside a task each. The model is the very same.
     """
 
     max_bins: int = MAX_BINS
     max_fit_rows: int | None = None
+    max_task_vectors: int = 0
 
     def fit(self, train: DataFrame) -> TreeEnsemble:
         return self.fit_folds(train, None, 1)[0]
@@ -30,7 +33,7 @@ class SequentialLearner(ABC):
     def fit_folds(self, train: DataFrame, fold_col: str | None, k: int) -> list[TreeEnsemble]:
         """For each fold, a model fitted on the others. The fits share their bins and their passes."""
         binned = BinnedRows.of(train, self.max_bins, fold_col, k, self.max_fit_rows)
-        if self.max_fit_rows:
+        if binned.n_vectors <= self.max_task_vectors:
             trees = binned.side_by_side(self._all_rounds)
         else:
             with binned.distributed() as blocks:

@@ -53,6 +53,7 @@ SECOND_LEVEL = GradientBoosting(
     row_share=0.8,
     feature_share=0.8,
     max_fit_rows=MAX_TALLY_ROWS,
+    max_task_vectors=2 ** len(BASE_LEARNERS),
 )
 
 

@@ -84,6 +84,31 @@ def test_within_the_bound_on_rows_the_model_is_the_distributed_one(coded, monkey
     assert same_trees(replace(learner, max_fit_rows=72).fit(tally(coded.df)), learner.fit(coded.df))
 
 
+@pytest.mark.parametrize(
+    ("bounds", "in_one_task"),
+    [({"max_fit_rows": 100}, False), ({"max_task_vectors": 71}, False), ({"max_task_vectors": 72}, True)],
+)
+def test_only_a_declared_tiny_tally_is_fitted_in_one_task(coded, monkeypatch, bounds, in_one_task):
+    learner, calls = replace(SMALL, rounds=2, max_leaves=3, row_share=0.8), []
+    expected, side_by_side = learner.fit_folds(coded.df, "fold", 3), binned.BinnedRows.side_by_side
+
+    def recorded(*arguments):
+        calls.append(arguments)
+        return side_by_side(*arguments)
+
+    monkeypatch.setattr(binned.BinnedRows, "side_by_side", recorded)
+    assert all(map(same_trees, replace(learner, **bounds).fit_folds(coded.df, "fold", 3), expected))
+    assert bool(calls) == in_one_task
+
+
+def test_histograms_added_up_on_the_executors_give_the_same_models(coded, monkeypatch):
+    monkeypatch.setattr(binned, "BLOCK_ROWS", 30)
+    learner = replace(SMALL, rounds=2, max_leaves=3)
+    expected = learner.fit_folds(coded.df, "fold", 3)
+    monkeypatch.setattr(binned, "LARGE_SUMMARY_BYTES", 0)
+    assert all(map(same_trees, learner.fit_folds(coded.df, "fold", 3), expected))
+
+
 def test_beyond_the_bound_about_that_many_rows_are_drawn(continuous):
     drawn = binned.BinnedRows.of(continuous.df, 255, max_rows=300)
     assert drawn.classes[0].n_rows == pytest.approx(300, abs=50)
