@@ -9,7 +9,8 @@ import numpy as np
 
 from tabflow.models.binned import Block, Blocks, Classes
 from tabflow.models.bins import FeatureBins
-from tabflow.models.growth import TreeRules, grow_round, on_grid
+from tabflow.models.branches import grow_round
+from tabflow.models.growth import TreeRules, on_grid
 from tabflow.models.sequential import SequentialLearner
 from tabflow.models.trees import Tree, TreeEnsemble
 

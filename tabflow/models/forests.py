@@ -51,7 +51,7 @@ class _Forest:
             seed=self.seed,
         )
         numbers = range(self.n_trees)
-        growths = {(fit, n): Growth(n, binned.bins, rules) for fit, n in product(range(k), numbers)}
+        growths = {(fit, n): Growth(n, binned.bins.widths, rules) for fit, n in product(range(k), numbers)}
         with binned.distributed() as blocks:
             while growing := {key: growth for key, growth in growths.items() if growth.request}:
                 growths |= self._next_level(blocks, growing)
@@ -65,12 +65,12 @@ class _Forest:
             for block, number in ((b, n) for b in held for n in range(index // partitions, self.n_trees, shares)):
                 if request := requests.get((block.fit, number)):
                     drawn = self._drawn(block, number)
-                    yield (block.fit, number), Tally(block, drawn * block.label, drawn).histograms(request)
+                    yield (block.fit, number), Tally(block.bins, drawn * block.label, drawn).histograms(request)
 
         requests = {key: growth.request for key, growth in growing.items()}
         counted = context.union([blocks.rdd] * shares).mapPartitionsWithIndex(count)
         summed = counted.reduceByKey(np.add, min(len(growing), context.defaultParallelism))
-        return summed.map(lambda pair: (pair[0], growing[pair[0]].advance(bins, pair[1]))).collectAsMap()
+        return summed.map(lambda pair: (pair[0], growing[pair[0]].advance(pair[1], bins))).collectAsMap()
 
     def _drawn(self, block: Block, number: int) -> np.ndarray:
         if not self.bootstrap:
