@@ -47,6 +47,8 @@ def als_recommend(
         return ids.withColumn(f"{side}_no", F.col(f"{side}_no").cast("int"))
 
     users, items = run_concurrently(spark, numbered, ["user", "item"])
+    # Stored, as MLlib would otherwise run these joins twice.
+    ratings = materialize(lookup(lookup(interest, users, "user"), items, "item").drop("user", "item"))
     cores = spark.sparkContext.defaultParallelism
     blocks = max(min(cores, n_pairs // MIN_BLOCK_PAIRS), math.ceil(n_pairs / MAX_BLOCK_PAIRS))
     model = ALS(
@@ -60,7 +62,7 @@ def als_recommend(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(lookup(lookup(interest, users, "user"), items, "item"))
+    ).fit(ratings)
 
     best = best_unseen(
         users.join(model.userFactors.toDF("user_no", "factors"), "user_no").drop("user_no"),

@@ -17,10 +17,14 @@ from tabflow.functions.names import column
 from tabflow.operators.joins import lookup
 from tabflow.operators.ordering import top_per_group
 from tabflow.operators.tiles import count_cells, group_sizes, shared_groups, strongest_shared_groups
+from tabflow.runtime.session import parallelism
 from tabflow.runtime.storage import materialize, materialize_all
 
 # A narrow group has at most this many rows.
 MAX_NARROW_GROUP = 64
+# One task may add up and rank the offers to a user with at most this many rows.
+MAX_LIGHT_USER = 10_000
+TASK_ROWS = 200_000
 # Cohorts are compared as matrices once their wide groups hold this many pairs per possible pair.
 CROWDED = 0.05
 
@@ -78,22 +82,36 @@ def top_neighbours(
 
 
 def recommend_from_neighbours(
-    seen: DataFrame, neighbours: DataFrame, user: str, item: str, k: int = 10
+    seen: DataFrame, neighbours: DataFrame, user: str, item: str, k: int = 10, max_light: int = MAX_LIGHT_USER
 ) -> DataFrame:
-    """Per user, the ``k`` unseen items with the highest summed ``n_together`` to their seen items."""
-    links = neighbours.groupBy(item).agg(
-        F.collect_list(F.struct("neighbour_id", "n_together")).alias("_links")
+    """Per user, the ``k`` unseen items with the highest summed ``n_together`` to their seen items.
+
+    A light user's links travel packed, once, and are unfolded, added up and ranked where they meet. A heavy
+    user's offers are spread over many tasks. ``max_light`` affects only the cost, never the result.
+    """
+    links = neighbours.groupBy(item).agg(F.collect_list(F.struct("neighbour_id", "n_together")).alias("_links"))
+    links, heavy = materialize_all(
+        links.select(item, "_links.neighbour_id", "_links.n_together"),
+        seen.groupBy(user).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_light).select(user),
     )
     # A seen item links to itself without a count, which rules it out in the same aggregation.
     itself = F.struct(column(item).alias("neighbour_id"), F.lit(None).cast("bigint").alias("n_together"))
-    offers = F.coalesce(F.array_append("_links", itself), F.array(itself))
-    scored = (
-        lookup(seen.select(user, item).distinct(), links, item)
-        .select(user, F.inline(offers))
-        .groupBy(user, F.col("neighbour_id").alias(item))
-        .agg(F.sum("n_together").alias("score"), F.bool_or(F.isnull("n_together")).alias("_seen"))
-    )
-    return top_per_group(scored.where("NOT _seen").drop("_seen"), user, [F.desc("score"), item], k)
+    offers = F.coalesce(F.array_append(F.arrays_zip("neighbour_id", "n_together"), itself), F.array(itself))
+
+    def linked(how: str) -> DataFrame:
+        return lookup(lookup(seen.select(user, item), heavy, user, how).distinct(), links, item)
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        scored = (
+            pairs.select(user, F.inline(offers))
+            .groupBy(user, F.col("neighbour_id").alias(item))
+            .agg(F.sum("n_together").alias("score"), F.bool_or(F.isnull("n_together")).alias("_seen"))
+        )
+        return top_per_group(scored.where("NOT _seen").drop("_seen"), user, [F.desc("score"), item], k)
+
+    # Links are small until unfolded, so the task count is explicit, and high enough that no task spills.
+    tasks = max(parallelism(seen.sparkSession), seen.count() // TASK_ROWS)
+    return ranked(linked("left_anti").repartition(tasks, column(user))).union(ranked(linked("left_semi")))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

@@ -3,18 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.functions.names import column
 from tabflow.operators.joins import lookup
 from tabflow.operators.ordering import top_per_group, with_group_position, with_position
 from tabflow.runtime.storage import materialize
 
+# The head of the chart is broadcast, and a user's places within it are gathered in one row.
+HEAD_ITEMS = 256
 
-def most_popular_unseen(seen: DataFrame, popularity: DataFrame, user: str, item: str, k: int = 10) -> DataFrame:
+
+def most_popular_unseen(
+    seen: DataFrame, popularity: DataFrame, user: str, item: str, k: int = 10, head_items: int = HEAD_ITEMS
+) -> DataFrame:
     """For each user in ``seen``, the ``k`` other items of highest ``score`` in ``popularity``, with ``rank_no``.
 
-    Ties go to the lower item. Users never meet the whole catalogue: each goes down the chart only
-    ``k`` places, plus one for every item on the way that they have seen.
+    Ties go to the lower item. Nearly every user finds ``k`` unseen items in the head of the chart, which takes
+    one aggregation by user. Only the others' pairs are shuffled. ``head_items`` affects only the cost.
     """
     chart = with_position(popularity.select(item, "score"), [F.desc("score"), item], "place")
+    head, seen = F.broadcast(chart.where(F.col("place") < head_items)), seen.select(user, item)
+    known = materialize(lookup(seen, head, item).groupBy(user).agg(F.collect_set("place").alias("places")))
+    depth = F.size("places") + k
+    is_served = (depth <= head_items) & column(user).isNotNull()
+    free = F.slice(F.array_except(F.sequence(F.lit(0).cast("bigint"), depth - 1), "places"), 1, k)
+    offers = known.where(is_served).select(user, F.posexplode(free).alias("rank_no", "place"))
+    served = offers.join(head, "place").select(user, item, "score", (F.col("rank_no") + 1).alias("rank_no"))
+    others = materialize(known.where(~is_served).select(user))
+    if others.isEmpty():
+        return served
+    return served.unionByName(_down_the_chart(lookup(seen, others, user, "left_semi"), chart, user, item, k))
+
+
+def _down_the_chart(seen: DataFrame, chart: DataFrame, user: str, item: str, k: int) -> DataFrame:
+    """Users never meet the whole catalogue: each goes ``k`` places down, plus one for every item seen on the way."""
     seen = materialize(lookup(seen.select(user, item).distinct(), chart, item).select(user, "place"))
     in_order = with_group_position(seen, user, F.asc_nulls_last("place"), "n_seen_above")
     on_the_way = F.col("place") - F.col("n_seen_above") < k
