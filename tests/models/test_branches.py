@@ -50,3 +50,14 @@ def test_grafted_branches_give_the_tree_of_one_block(continuous, learner, monkey
     expected = learner.fit(continuous.df)
     monkeypatch.setattr(binned, "BLOCK_ROWS", 200)
     assert same_trees(learner.fit(continuous.df), expected)
+
+
+def test_what_a_fit_collects_does_not_grow_with_its_blocks(continuous, collected, monkeypatch):
+    totals = []
+    for block_rows in (500, 50):
+        collected.clear()
+        monkeypatch.setattr(binned, "BLOCK_ROWS", block_rows)
+        DEEP.fit(continuous.df)
+        assert max(collected) <= binned.LARGE_SUMMARY_BYTES
+        totals.append(sum(collected))
+    assert totals[1] <= totals[0]
