@@ -1,13 +1,29 @@
 import gc
 
+import pytest
 from pyspark import RDD, SparkContext
 
 from tabflow.models import binned
+from tabflow.models.base import fit_folds
 from tabflow.models.boosting import GradientBoosting
+from tabflow.models.derived_features import OnTargetRates
 
 SAMPLED = GradientBoosting(rounds=2, max_leaves=8, row_share=0.9, feature_share=0.8)
 
 
+@pytest.fixture
+def rounds(monkeypatch) -> list[int]:
+    """How many trees each round of passes has grown."""
+    grown, add_trees = [], binned.ClusterBlocks.add_trees
+
+    def counted(blocks, trees):
+        grown.append(len(trees))
+        add_trees(blocks, trees)
+
+    monkeypatch.setattr(binned.ClusterBlocks, "add_trees", counted)
+    return grown
+
+
 def test_workers_do_not_search_their_libraries_for_garbage_after_every_pass(coded):
     with binned.BinnedRows.of(coded.df, 255).distributed() as blocks:
         searched, frozen = blocks.per_fit(lambda _: (len(gc.get_objects()), gc.get_freeze_count()))[0]
@@ -26,3 +42,16 @@ def test_every_stage_of_shared_passes_is_one_wave_of_tasks(continuous, monkeypat
     monkeypatch.setattr(RDD, "partitionBy", counted)
     SAMPLED.fit_folds(continuous.df, "fold", 3)
     assert max(tasks) == 4
+
+
+def test_fits_on_target_rates_side_by_side_all_run_in_frozen_workers(coded, rounds, monkeypatch):
+    seen, per_fit = [], binned.ClusterBlocks.per_fit
+
+    def probed(blocks, compute):
+        seen.append(per_fit(blocks, lambda _: gc.get_freeze_count() > len(gc.get_objects()))[0])
+        return per_fit(blocks, compute)
+
+    monkeypatch.setattr(binned.ClusterBlocks, "per_fit", probed)
+    train = coded.df.selectExpr("fold", "label", "features[0] AS size", "features[1] AS code")
+    fit_folds(OnTargetRates(["size"], ["code"], SAMPLED, k=3), train, "fold", 3)
+    assert (sum(rounds), seen) == (6, [True] * 6)
