@@ -1,9 +1,11 @@
 import gc
+import time
+from dataclasses import replace
 
 import pytest
 from pyspark import RDD, SparkContext
 
-from tabflow.models import binned
+from tabflow.models import binned, boosting
 from tabflow.models.base import fit_folds
 from tabflow.models.boosting import GradientBoosting
 from tabflow.models.derived_features import OnTargetRates
@@ -55,3 +57,17 @@ def test_fits_on_target_rates_side_by_side_all_run_in_frozen_workers(coded, roun
     train = coded.df.selectExpr("fold", "label", "features[0] AS size", "features[1] AS code")
     fit_folds(OnTargetRates(["size"], ["code"], SAMPLED, k=3), train, "fold", 3)
     assert (sum(rounds), seen) == (6, [True] * 6)
+
+
+def test_trees_grow_while_the_holdout_is_measured_and_are_dropped_at_a_stop(coded, rounds, monkeypatch):
+    auc_by_round = boosting._auc_by_round
+
+    def after_five_rounds(scored):
+        deadline = time.monotonic() + 60
+        while len(rounds) < 5 and time.monotonic() < deadline:
+            time.sleep(0.05)
+        return auc_by_round(scored)
+
+    monkeypatch.setattr(boosting, "_auc_by_round", after_five_rounds)
+    stopped = replace(SAMPLED, rounds=50).fit_with_holdout(coded.df, coded.df.where("label = 1"), patience=2)
+    assert (len(rounds), stopped.curve.count(), len(stopped.model.trees)) == (5, 3, 1)
