@@ -5,10 +5,11 @@ from dataclasses import replace
 import pytest
 from pyspark import RDD, SparkContext
 
-from tabflow.models import binned, boosting
+from tabflow.models import binned, boosting, branches
 from tabflow.models.base import fit_folds
 from tabflow.models.boosting import GradientBoosting
 from tabflow.models.derived_features import OnTargetRates
+from tabflow.operators.vectors import assemble_features
 
 SAMPLED = GradientBoosting(rounds=2, max_leaves=8, row_share=0.9, feature_share=0.8)
 
@@ -71,3 +72,13 @@ def test_trees_grow_while_the_holdout_is_measured_and_are_dropped_at_a_stop(code
     monkeypatch.setattr(boosting, "_auc_by_round", after_five_rounds)
     stopped = replace(SAMPLED, rounds=50).fit_with_holdout(coded.df, coded.df.where("label = 1"), patience=2)
     assert (len(rounds), stopped.curve.count(), len(stopped.model.trees)) == (5, 3, 1)
+
+
+def test_a_narrow_table_needs_no_further_pass_for_nodes_that_fit_a_task(spark, monkeypatch):
+    levels, next_level = [], branches._next_level
+    grid = spark.range(1_100_000).selectExpr("id % 100 AS x", "id div 100 % 100 AS y", "id div 10000 AS z")
+    train = assemble_features(grid.selectExpr("*", "int(x < 50 AND y < 90) AS label"), ["x", "y", "z"])
+    monkeypatch.setattr(branches, "_next_level", lambda *arguments: levels.append(next_level(*arguments)))
+    (tree,) = GradientBoosting(rounds=1, max_leaves=3).fit(train).trees
+    assert list(tree.cut[~tree.is_leaf]) == [49.5, 89.5]
+    assert len(levels) == 1
