@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark import RDD, SparkContext
+from pyspark.sql import functions as F
 
 from tabflow.models import binned, boosting, branches
 from tabflow.models.base import fit_folds
@@ -82,3 +83,10 @@ def test_a_narrow_table_needs_no_further_pass_for_nodes_that_fit_a_task(spark, m
     (tree,) = GradientBoosting(rounds=1, max_leaves=3).fit(train).trees
     assert list(tree.cut[~tree.is_leaf]) == [49.5, 89.5]
     assert len(levels) == 1
+
+
+@pytest.mark.parametrize(("weight", "n_bytes"), [(127, 1), (128, 2)])
+def test_blocks_hold_exact_weights_in_as_few_bytes_as_they_need(continuous, weight, n_bytes):
+    with binned.BinnedRows.of(continuous.df.withColumn("weight", F.lit(weight)), 255).distributed() as blocks:
+        (held,) = blocks.rdd.map(lambda block: block.weight).collect()
+    assert (set(held), held.itemsize) == ({weight}, n_bytes)
