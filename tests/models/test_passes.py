@@ -1,15 +1,17 @@
 import gc
 import time
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark import RDD, SparkContext
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tabflow.models import binned, boosting, branches
 from tabflow.models.base import fit_folds
 from tabflow.models.boosting import GradientBoosting
-from tabflow.models.derived_features import OnTargetRates
+from tabflow.models.derived_features import OnTargetRates, OnTreeLeaves
 from tabflow.operators.vectors import assemble_features
 
 SAMPLED = GradientBoosting(rounds=2, max_leaves=8, row_share=0.9, feature_share=0.8)
@@ -90,3 +92,13 @@ def test_blocks_hold_exact_weights_in_as_few_bytes_as_they_need(continuous, weig
     with binned.BinnedRows.of(continuous.df.withColumn("weight", F.lit(weight)), 255).distributed() as blocks:
         (held,) = blocks.rdd.map(lambda block: block.weight).collect()
     assert (set(held), held.itemsize) == ({weight}, n_bytes)
+
+
+def test_a_leaf_model_stores_only_its_indicators_and_labels(coded):
+    keeps_its_rows = SimpleNamespace(fit=lambda train: train)
+    stored = fit_folds(OnTreeLeaves(SAMPLED, keeps_its_rows), coded.df, "fold", 3)[0].model
+    train = coded.df.where("fold != 0")
+    trees = SAMPLED.fit(train)
+    reached = sorted(train.select("label", trees.leaf_slots(train)).collect())
+    expected = [(label, SparseVector(trees.n_leaves, slots, [1.0, 1.0])) for label, slots in reached]
+    assert sorted(stored.collect(), key=lambda row: (row.label, list(row.features.indices))) == expected
