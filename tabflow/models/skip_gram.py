@@ -20,6 +20,7 @@ from tabflow.models.growth import on_grid
 from tabflow.operators.joins import lookup
 from tabflow.operators.ordering import with_position
 from tabflow.runtime.storage import materialize, ship_package
+from tabflow.runtime.workers import with_frozen_imports
 
 # The vectors are broadcast, so tokens times width may not exceed this.
 MAX_VALUES = 1 << 24
@@ -44,11 +45,14 @@ def context_pairs(
         numbered.withColumn("part", F.explode(parts))
         .withColumn("before", F.array(*[F.lag("centre", back).over(in_part) for back in range(1, context + 1)]))
         .where(f"part = position div {part_tokens}")
-        .select("centre", F.explode(F.array_compact("before")).alias("neighbour"))
+        .select("centre", F.explode("before").alias("neighbour"))
+        .where("neighbour IS NOT NULL")
+        .groupBy("centre", "neighbour")
+        .agg(F.count("*").alias("n"))
     )
     mirrored = F.struct(F.col("neighbour").alias("centre"), F.col("centre").alias("neighbour"))
-    both_ways = pairs.select(F.inline(F.array(F.struct("centre", "neighbour"), mirrored)))
-    return both_ways.groupBy("centre", "neighbour").agg(F.count("*").alias("n"))
+    both_ways = pairs.select(F.inline(F.array(F.struct("centre", "neighbour"), mirrored)), "n")
+    return both_ways.groupBy("centre", "neighbour").agg(F.sum("n").alias("n"))
 
 
 def sequence_embeddings(
@@ -74,7 +78,8 @@ def sequence_embeddings(
         raise ValueError(f"more than {MAX_VALUES // width} tokens reach min_count")
     counts = vocabulary.select("_number", "n").toArrow().sort_by("_number")["n"].to_numpy()
 
-    numbered = lookup(df, vocabulary.drop("n"), token, "inner")
+    # Spark overrates the vocabulary's size, and would broadcast the log or shuffle it by token instead.
+    numbered = lookup(df, F.broadcast(vocabulary.drop("n")), token, "inner")
     pairs = materialize(context_pairs(numbered, entity, "_number", order_by, context))
     blocks = _weighted_pairs(pairs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -106,7 +111,8 @@ def _train(blocks: RDD, counts: np.ndarray, width: int, epochs: int, rate: float
     noise, squares = np.cumsum(counts**0.75) / np.sum(counts**0.75), 1e-8
     for epoch in range(epochs):
         shared = blocks.context.broadcast((vectors, noise))
-        gradient = blocks.map(partial(_gradient, shared, epoch)).treeAggregate(0.0, np.add, np.add)
+        gradients = with_frozen_imports(blocks).map(partial(_gradient, shared, epoch))
+        gradient = gradients.treeAggregate(0.0, np.add, np.add)
         shared.destroy()
         squares = squares + gradient**2
         vectors = vectors + rate * gradient / np.sqrt(squares)
